@@ -1,0 +1,34 @@
+"""Random draws that are functions of a hash, so that reruns and retried tasks repeat them."""
+
+from __future__ import annotations
+
+import math
+from itertools import accumulate
+
+# A Poisson draw with mean 1 exceeds this with a chance below 1e-10.
+_LARGEST_UNIT_DRAW = 12
+
+
+def uniform(*keys: str) -> str:
+    """A number strictly between 0 and 1, fixed by the SQL expressions ``keys``."""
+    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52})"
+
+
+def standard_normal(*keys: str) -> str:
+    """A standard normal number fixed by ``keys`` (Box and Muller 1958)."""
+    return f"(sqrt(-2 * ln({uniform(*keys, '1')})) * cos(2 * pi() * {uniform(*keys, '2')}))"
+
+
+def unit_poisson(u: str) -> str:
+    """The Poisson draw with mean 1 that the uniform column ``u`` stands for."""
+    chances = (math.exp(-1) / math.factorial(count) for count in range(_LARGEST_UNIT_DRAW))
+    cases = (f"WHEN {u} < {bound}D THEN {count}" for count, bound in enumerate(accumulate(chances)))
+    return f"CASE {' '.join(cases)} ELSE {_LARGEST_UNIT_DRAW} END"
+
+
+def large_poisson(mean: str, z: str) -> str:
+    """The Poisson draw that the normal column ``z`` stands for, corrected for skewness.
+
+    From a mean of 8 on, its distribution function is within 0.001 of the exact one.
+    """
+    return f"greatest(0, floor({mean} + sqrt({mean}) * {z} + ({z} * {z} + 2) / 6))"
