@@ -11,7 +11,7 @@ from evenhand.functions import draws
 from evenhand.functions.counts import COHORT_COUNTS
 from evenhand.functions.expressions import double, named
 from evenhand.functions.metrics import FORMULAS
-from evenhand.functions.reshape import fan_out
+from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts
 from evenhand.operators.sizing import shuffle_width
 from evenhand.spec import AuditSpec
@@ -64,7 +64,8 @@ def bootstrap_intervals(
     )
     values = fan_out(totals, ["resample"], ({"metric": f"'{n}'", "x": FORMULAS[n]} for n in names))
     tail = (1 - confidence) / 2
-    return values.groupBy("metric").agg(
+    per_metric = with_blank_rows(values, "metric", names).groupBy("metric")
+    return per_metric.agg(
         *named(
             value="max(x) FILTER (WHERE resample = 0)",
             ci_low=f"percentile(x, {double(tail)}) FILTER (WHERE resample > 0)",

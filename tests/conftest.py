@@ -8,15 +8,57 @@ from pathlib import Path
 import pytest
 
 from evenhand.session import build_session
+from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
+    # A zone far from UTC shows up any result that depends on the session's zone.
+    session = build_session(4, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return samples.deliver(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def one_sided(spark, tmp_path_factory) -> str:
+    return samples.deliver(tmp_path_factory.mktemp("one_sided"), **samples.one_sided_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return samples.deliver(tmp_path_factory.mktemp("empty"), **samples.empty_tables())
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    """The data set whose fixture an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
