@@ -29,14 +29,14 @@ def count_where(condition: str = "true") -> str:
     return f"coalesce(sum(if({condition}, weight, 0)), 0)"
 
 
-def tally(suffix: str = "", within: str = "true", positive: int | str = 1) -> list[Column]:
-    """Aggregates for :data:`COUNTS` over the rows that meet ``within``.
+def count_conditions(positive: int | str = 1) -> dict[str, str]:
+    """What a case must meet to be in each of :data:`COUNTS`.
 
     ``positive`` is the positive class, or a column that holds it. A label or decision other than
     0 or 1 counts in ``n`` and in no confusion cell.
     """
     negative = f"1 - {positive}"
-    conditions = {
+    return {
         "n": "true",
         "positives": f"label = {positive}",
         "flagged": f"pred = {positive}",
@@ -45,9 +45,12 @@ def tally(suffix: str = "", within: str = "true", positive: int | str = 1) -> li
         "tn": f"label = {negative} AND pred = {negative}",
         "fn": f"label = {positive} AND pred = {negative}",
     }
-    return named(
-        **{name + suffix: count_where(f"({within}) AND {test}") for name, test in conditions.items()}
-    )
+
+
+def tally(suffix: str = "", within: str = "true", positive: int | str = 1) -> list[Column]:
+    """Aggregates for :data:`COUNTS` over the rows that meet ``within``."""
+    tests = count_conditions(positive).items()
+    return named(**{name + suffix: count_where(f"({within}) AND {test}") for name, test in tests})
 
 
 def cohort_tally(positive: int | str = 1, within: str = "true") -> list[Column]:

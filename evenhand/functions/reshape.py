@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.functions.expressions import quoted
+from evenhand.functions.expressions import named, quoted
 
 
 def fan_out(df: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -26,6 +26,23 @@ def by_attribute(df: DataFrame, attributes: Sequence[str], keep: Sequence[str] =
     return df.unpivot(list(keep), values, "attribute", "grp")
 
 
+def by_subset(
+    df: DataFrame, columns: Sequence[str], subsets: Iterable[Iterable[str]], keep: Sequence[str]
+) -> DataFrame:
+    """``(subset, *columns, *keep)``: each row once per subset, with the other columns null.
+
+    ``subset`` has one bit per column. Grouping the result gives grouping sets, in generated code
+    that does not grow with their number and so stays small enough for the JVM to compile.
+    """
+    masks = ", ".join(f"{sum(1 << columns.index(c) for c in subset)}L" for subset in subsets)
+    masked = {
+        column: f"if(getbit(subset, {bit}) = 1, {quoted(column)}, NULL)"
+        for bit, column in enumerate(columns)
+    }
+    repeated = df.withColumn("subset", F.expr(f"explode(array({masks}))"))
+    return repeated.select("subset", *named(**masked), *keep)
+
+
 def literal_rows(spark: SparkSession, column: str, values: Iterable[Any]) -> DataFrame:
     """A one-column table of the given constants."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

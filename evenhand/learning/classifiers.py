@@ -9,75 +9,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import LABELLED, tally
-from evenhand.functions.expressions import double, matches, named, quoted
+from evenhand.functions.expressions import matches, named, quoted
 from evenhand.functions.metrics import measures
-from evenhand.functions.reshape import fan_out, with_blank_rows
+from evenhand.functions.reshape import fan_out
+from evenhand.learning.logistic import LogisticModel
 from evenhand.operators.cases import with_roles
 from evenhand.operators.ranking import cross_group_auc
 from evenhand.operators.sizing import as_lookup
 from evenhand.operators.thresholds import group_threshold_search
-from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-# Just enough ridge to keep constant or redundant terms from making the fit singular.
-RIDGE = 1e-4
-
-# Probabilities stay this far from 0 and 1, so that a log loss is always finite.
-PROBABILITY_MARGIN = 1e-6
-
 # Cohort thresholds are searched on this many equal steps of probability.
-RISK_LEVELS = 200
-
-
-def fit_logistic(
-    training: DataFrame, terms: Sequence[str], target: str, offset: str = "0"
-) -> PipelineModel:
-    """A pipeline from raw columns to the chance that the SQL condition ``target`` holds.
-
-    ``offset`` is a formula added to the log-odds as it is. Rows with equal terms are collapsed
-    first, so the fit iterates over patterns rather than rows. Half a row of each class is added,
-    which lets it succeed on one class or none.
-    """
-    inputs = {f"term_{index}": formula for index, formula in enumerate(terms)}
-    derived = inputs | {"term_offset": offset}
-    selected = ", ".join(f"double({formula}) AS {name}" for name, formula in derived.items())
-    derive = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=list(inputs), outputCol="features")
-
-    counts = derive.transform(training).groupBy(*derived, *named(target=f"double({target})")).count()
-    patterns = (
-        with_blank_rows(counts, "target", [0.0, 1.0])
-        .withColumn("count", F.expr("coalesce(count, 0.5D)"))
-        .fillna(0.0)
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="target",
-        weightCol="count",
-        offsetCol="term_offset",
-        regParam=RIDGE,
-        tol=1e-8,
-    )
-    return PipelineModel([derive, assemble, regression.fit(checkpoint(assemble.transform(patterns)))])
+RISK_LEVELS = 100
 
+# A category's log-odds are taken to the nearest multiple of this during the fit, so that the
+# patterns do not multiply with the number of categories.
+OFFSET_STEP = 0.25
 
-def with_probability(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Adds the ``probability`` of a :func:`fit_logistic` model, strictly between 0 and 1."""
-    low, high = double(PROBABILITY_MARGIN), double(1 - PROBABILITY_MARGIN)
-    probability = named(probability=f"least(greatest(prediction, {low}), {high})")
-    return model.transform(cases).select(*cases.columns, *probability)
 
-
-def fit_outcome_model(cases: DataFrame, spec: AuditSpec, terms: Sequence[str]) -> PipelineModel:
+def fit_outcome_model(cases: DataFrame, spec: AuditSpec, terms: Sequence[str]) -> LogisticModel:
     """Learns the label from the labelled rows that are not held out."""
-    return fit_logistic(_training(cases, spec), terms, f"{quoted(spec.label_col)} = 1")
+    return LogisticModel.fit(_training(cases, spec), terms, f"{quoted(spec.label_col)} = 1")
 
 
 def held_out_error_rates(scored: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -110,8 +66,8 @@ def fair_decisions(
     accurate pair whose true and false positive rates differ by at most ``max_gap`` in training
     (Hardt, Price and Srebro 2016, without randomising). If a cohort lacks a label, both use 0.5.
     """
-    risks = with_probability(fit_outcome_model(cases, spec, terms), cases)
-    risks = risks.withColumn("risk_level", F.expr(f"int(probability * {RISK_LEVELS})"))
+    risk = fit_outcome_model(cases, spec, terms).probability()
+    risks = cases.withColumn("risk_level", (risk * RISK_LEVELS).cast("int"))
     even = RISK_LEVELS // 2
     by_risk = replace(spec, score_col="risk_level", pred_col=None, threshold=even)
     best = group_threshold_search(
@@ -136,11 +92,11 @@ def recover_cohort(
     )
     log_odds = named(category_log_odds="ln((count_if(is_u) + 1) / (count_if(NOT is_u) + 1))")
     categories = rows.where("NOT held_out").groupBy("category").agg(*log_odds)
-    encoded = rows.join(as_lookup(categories), "category", "left")
-    model = fit_logistic(
-        encoded.where("NOT held_out"), terms, "is_u", offset="coalesce(category_log_odds, 0)"
-    )
-    return with_probability(model, encoded).select(*cases.columns, "probability")
+    encoded = rows.join(as_lookup(categories), "category", "left").fillna(0, "category_log_odds")
+    coarse = F.rint(F.col("category_log_odds") / OFFSET_STEP) * OFFSET_STEP
+    training = encoded.where("NOT held_out").withColumn("category_log_odds", coarse)
+    model = LogisticModel.fit(training, terms, "is_u", offset="category_log_odds")
+    return encoded.select(*cases.columns, model.probability().alias("probability"))
 
 
 def cohort_leakage(recovered: DataFrame, spec: AuditSpec) -> DataFrame:

@@ -1,0 +1,70 @@
+"""A logistic model that is fitted by MLlib, stored as a readable table and scored as plain SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenhand.functions.expressions import double, named
+from evenhand.functions.reshape import with_blank_rows
+from evenhand.sources.storage import checkpoint
+
+INTERCEPT = "1"
+
+# Just enough ridge to keep constant or redundant terms from making the fit singular.
+RIDGE = 1e-4
+
+# Log-odds are held within this bound, so a probability is never exactly 0 or 1.
+MAX_LOG_ODDS = 15
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Maps each term, a SQL formula that is never null, to its coefficient in the log-odds."""
+
+    coefficients: Mapping[str, float]
+
+    @classmethod
+    def fit(
+        cls, training: DataFrame, terms: Sequence[str], target: str, offset: str | None = None
+    ) -> LogisticModel:
+        """Learns the chance that the SQL condition ``target`` holds.
+
+        ``offset`` is a term whose coefficient is fixed at 1. Rows with equal terms are collapsed
+        first, so the fit iterates over patterns rather than rows. One made-up row that is half of
+        each class is added, which lets the fit succeed on one class or on no rows at all.
+        """
+        xs = {f"x{index}": f"double({term})" for index, term in enumerate(terms)}
+        patterns = training.groupBy(*named(**xs, offset=f"double({offset or 0})")).agg(
+            *named(n="count(*)", share=f"avg(double({target}))")
+        )
+        patterns = with_blank_rows(patterns, "share", [0.5]).fillna(1, "n").fillna(0)
+        vectors = VectorAssembler(inputCols=list(xs), outputCol="features").transform(patterns)
+        regression = GeneralizedLinearRegression(
+            family="binomial", labelCol="share", weightCol="n", offsetCol="offset", regParam=RIDGE
+        )
+        fitted = regression.fit(checkpoint(vectors.drop(*xs)))
+        slopes = dict(zip(terms, fitted.coefficients.tolist()))
+        return cls({INTERCEPT: fitted.intercept} | slopes | ({offset: 1.0} if offset else {}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that :meth:`to_table` describes."""
+        return cls(dict(table.select("term", "coefficient").collect()))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """``(term, coefficient)``, one row per term."""
+        terms, values = zip(*self.coefficients.items())
+        return spark.createDataFrame(pa.table({"term": terms, "coefficient": values})).coalesce(1)
+
+    def probability(self) -> Column:
+        """The estimated chance for each row, strictly between 0 and 1."""
+        terms = sorted(self.coefficients.items())
+        log_odds = " + ".join(f"{double(value)} * double({term})" for term, value in terms)
+        return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})))")

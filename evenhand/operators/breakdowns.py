@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from evenhand.functions.counts import COHORT_COUNTS, COUNTS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.functions.metrics import FORMULAS, GROUP_RATES, measures, ratio_is_acceptable
-from evenhand.functions.reshape import by_attribute, fan_out, with_blank_rows
+from evenhand.functions.reshape import by_attribute, by_subset, fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts, with_roles
 from evenhand.operators.sizing import shuffle_width
+from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
 # The comparisons of one attribute's groups are spread over this many join keys.
@@ -87,7 +88,7 @@ def pairwise_group_gaps(
 
     Only the groups' count rows are paired, and every pair formed is a row of the result.
     """
-    groups = (
+    groups = checkpoint(
         by_attribute(with_roles(df, spec), attributes, keep=["label", "pred", "weight"])
         .where("grp IS NOT NULL")
         .groupBy("attribute", "grp")
@@ -130,27 +131,30 @@ def worst_subgroups(
     A subgroup fixes non-null values of up to ``max_conditions`` attributes and needs ``min_size``
     negatives in each cohort. Every subgroup is counted; none is skipped by a heuristic.
     """
-    counts = ["n_u", "fp_u", "tn_u", "n_p", "fp_p", "tn_p"]
+    counts = ["fp_u", "tn_u", "fp_p", "tn_p"]
     negatives = df.where(F.col(spec.label_col) == 1 - spec.positive_label)
-    subsets = [
-        list(subset)
-        for size in range(1, max_conditions + 1)
-        for subset in combinations(attributes, size)
-    ]
     # Each cell is about to be repeated per subset, so keep the cells spread over every task.
     cells = cohort_counts(negatives, spec, attributes).repartition(
         shuffle_width(df.sparkSession), *attributes
     )
-    fixes_null = " OR ".join(f"grouping({a}) = 0 AND {a} IS NULL" for a in map(quoted, attributes))
+    subsets = [
+        subset for size in range(1, max_conditions + 1) for subset in combinations(attributes, size)
+    ]
+    n_values = " + ".join(f"int({name} IS NOT NULL)" for name in map(quoted, attributes))
     conditions = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes)
     ranking = [F.round("fpr_gap_pp", GAP_DECIMALS).desc(), "subgroup"]
     return (
-        cells.groupingSets(subsets, *attributes)
-        .agg(*pooled(counts), *named(fixes_null=fixes_null))
-        .where(f"least(n_u, n_p) >= {int(min_size)} AND NOT fixes_null")
-        .select(F.concat_ws(" & ", *conditions).alias("subgroup"), *counts, *measures("fpr_gap_pp"))
+        by_subset(cells, attributes, subsets, keep=counts)
+        .where(f"bit_count(subset) = {n_values}")
+        .groupBy(*attributes)
+        .agg(*pooled(counts))
+        .select(
+            F.concat_ws(" & ", *conditions).alias("subgroup"),
+            *named(n_u="fp_u + tn_u", n_p="fp_p + tn_p"),
+            *measures("fpr_gap_pp"),
+        )
+        .where(f"least(n_u, n_p) >= {int(min_size)}")
         .orderBy(*ranking)
         .limit(top)
-        .withColumn("place", F.row_number().over(Window.orderBy(*ranking)))
-        .select("place", "subgroup", "n_u", "n_p", "fpr_gap_pp")
+        .select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
     )

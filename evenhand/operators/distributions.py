@@ -17,7 +17,7 @@ from evenhand.functions.reshape import with_blank_rows
 from evenhand.operators.cases import cohort_rows, with_roles
 from evenhand.operators.ordered import exact_quantiles
 from evenhand.operators.sizing import as_lookup
-from evenhand.sources.storage import checkpoint
+from evenhand.sources.storage import checkpoint, fits_one_task
 from evenhand.spec import AuditSpec
 
 CURVE = ["grp", "label"]
@@ -57,12 +57,12 @@ def score_histogram(df: DataFrame, spec: AuditSpec, bin_width: float = 1) -> Dat
 
 def score_quartiles(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(grp, label, n, q1, median, q3)``, exact and linearly interpolated."""
-    return _quartiles(labelled_scores(df, spec))
+    return _quartiles(_score_counts(df, spec))
 
 
 def score_box(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """Quartiles, the most extreme scores within the fences, and the number of scores beyond."""
-    counts = checkpoint(_score_counts(df, spec))
+    counts = _score_counts(df, spec)
     inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
     return (
         counts.join(_quartiles(counts).drop("n"), CURVE)
@@ -97,11 +97,13 @@ def score_density(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: floa
     scores. A curve needs two different scores. The work is the distinct scores times the grid, so
     prefer :func:`approx_score_density` for a continuous score.
     """
-    counts = checkpoint(_score_counts(df, spec))
-    means = counts.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
-    spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
-    shapes = _curve_shapes(counts.join(means, CURVE), spread)
-    return _kernel_sums(counts.join(shapes, CURVE), gridsize, cut)
+    return _exact_density(_score_counts(df, spec), gridsize, cut)
+
+
+def score_violin(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: float = 2) -> DataFrame:
+    """:func:`score_density` with each curve's :func:`score_quartiles` on its rows, from one scan."""
+    counts = _score_counts(df, spec)
+    return _exact_density(counts, gridsize, cut).join(_quartiles(counts), CURVE)
 
 
 def approx_score_density(
@@ -141,13 +143,24 @@ def approx_score_quartiles(
 
 
 def _score_counts(df: DataFrame, spec: AuditSpec) -> DataFrame:
-    return labelled_scores(df, spec).groupBy(*CURVE, "score").agg(*named(n="sum(n)"))
+    return checkpoint(labelled_scores(df, spec).groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
 
 
-def _quartiles(scores: DataFrame) -> DataFrame:
+def _quartiles(counts: DataFrame) -> DataFrame:
+    """Spark's ``percentile`` holds a curve's distinct scores in memory, so it gets only a few."""
     steps = {"q1": 1, "median": 2, "q3": 3}
+    if fits_one_task(counts):
+        picks = {name: f"percentile(score, {step / 4}, n)" for name, step in steps.items()}
+        return counts.groupBy(*CURVE).agg(*named(n="sum(n)", **picks))
     picks = {name: f"max(quantile) FILTER (WHERE step = {step})" for name, step in steps.items()}
-    return exact_quantiles(scores, CURVE, "score", 4).groupBy(*CURVE, "n").agg(*named(**picks))
+    return exact_quantiles(counts, CURVE, "score", 4).groupBy(*CURVE, "n").agg(*named(**picks))
+
+
+def _exact_density(counts: DataFrame, gridsize: int, cut: float) -> DataFrame:
+    means = counts.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
+    spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
+    shapes = _curve_shapes(counts.join(means, CURVE), spread)
+    return _kernel_sums(counts.join(shapes, CURVE), gridsize, cut)
 
 
 def _curve_shapes(scores: DataFrame, spread: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.functions.counts import CELL_NAME, COUNTS, pooled, tally
+from evenhand.functions.counts import CELL_NAME, COUNTS, count_conditions, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.functions.metrics import measures
 from evenhand.functions.reshape import fan_out
@@ -18,43 +19,39 @@ from evenhand.spec import AuditSpec
 SKETCH_LOG_REGISTERS = 14
 
 
-def first_visit_audit(df: DataFrame, spec: AuditSpec, person_col: str, time_col: str) -> DataFrame:
-    """Each cohort group's rates on people's ``first`` case and on their ``later`` ones.
+def first_visit_audit(
+    df: DataFrame, spec: AuditSpec, groups: Sequence[Any], person_col: str, time_col: str
+) -> DataFrame:
+    """The rates of each of ``groups`` on people's ``first`` case and on their ``later`` ones.
 
     A person's cases of every group are ordered by time, nulls last, and then by id. Only then are
-    cases outside the cohorts dropped. The first case is found as a minimum that is aggregated
-    before the shuffle, so a person with very many cases is not a hot key.
+    other groups' cases dropped. Each person is reduced to their counts and their earliest case
+    before the shuffle, so one with very many cases is not a hot key.
     """
-    rows = with_roles(df.dropna(subset=[person_col]), spec).withColumns(
-        {
-            "grp": F.expr("if(in_u OR in_p, grp, NULL)"),
-            "label": F.expr("if(label IN (0, 1), label, NULL)"),
-        }
-    )
-    kind = ["grp", "label", "pred"]
+    listed, places = F.lit(list(groups)), range(len(groups))
+    rows = with_roles(df.dropna(subset=[person_col]), spec)
+    rows = rows.withColumn("place", F.array_position(listed, F.col("grp")) - 1)
     time = quoted(time_col)
-    kinds = (
-        distinct_cases(rows, spec, [person_col, time_col, *kind])
-        .groupBy(person_col, *kind)
-        .agg(
-            *named(
-                size="count(*)",
-                earliest=f"min(struct({time} IS NULL, {time}, {quoted(spec.id_col)}))",
-            )
-        )
-    )
-    # By now a person has one row per kind of case, however often they came.
-    is_first = f"int(earliest = min(earliest) OVER (PARTITION BY {quoted(person_col)}))"
-    visits = fan_out(
-        kinds.withColumn("n_first", F.expr(is_first)),
-        [person_col, *kind],
-        [{"visit": "'first'", "weight": "n_first"}, {"visit": "'later'", "weight": "size - n_first"}],
+    earliest = f"min(struct({time} IS NULL, {time}, {quoted(spec.id_col)}, place, label, pred))"
+    totals = (count for place in places for count in tally(str(place), f"place = {place}"))
+    persons = (
+        distinct_cases(rows, spec, [person_col, time_col, "place", "label", "pred", "weight"])
+        .groupBy(person_col)
+        .agg(*named(earliest=earliest), *totals)
+        .select("*", "earliest.place", "earliest.label", "earliest.pred")
     )
+
+    visits = []
+    for place in places:
+        tests = count_conditions().items()
+        first = {count: f"if(place = {place} AND {test}, 1L, 0L)" for count, test in tests}
+        later = {count: f"{count}{place} - {first[count]}" for count in COUNTS}
+        visits.append({"place": str(place), "visit": "'first'"} | first)
+        visits.append({"place": str(place), "visit": "'later'"} | later)
     return (
-        visits.where("weight > 0 AND grp IS NOT NULL")
-        .groupBy(person_col, "grp", "visit")
-        .agg(*tally())
-        .groupBy("grp", "visit")
+        fan_out(persons, [], visits)
+        .where("n > 0")
+        .groupBy(F.get(listed, "place").alias("grp"), "visit")
         .agg(*pooled(COUNTS), *named(n_persons="count(*)"))
         .select("grp", "visit", "n", "n_persons", *measures("predicted_pct", "fpr_pct", "fnr_pct"))
     )

@@ -17,7 +17,7 @@ from evenhand.operators.cases import cohort_rows, distinct_cases, with_roles
 from evenhand.operators.distributions import labelled_scores
 from evenhand.operators.ordered import running_totals
 from evenhand.operators.sizing import as_lookup
-from evenhand.sources.storage import checkpoint
+from evenhand.sources.storage import scratch_table
 from evenhand.spec import AuditSpec
 
 
@@ -141,7 +141,7 @@ def top_share_parity(
     counts = ["n", "u", "p"]
 
     scored = with_roles(df.dropna(subset=by), spec).where(is_finite("score"))
-    cases = checkpoint(
+    cases = scratch_table(
         distinct_cases(scored, spec, [*by, "score", "in_u", "in_p"]).select(
             *by,
             "score",

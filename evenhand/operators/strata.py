@@ -12,6 +12,7 @@ from evenhand.functions.expressions import named, quoted
 from evenhand.functions.metrics import difference, selection_rate
 from evenhand.functions.reshape import by_attribute, fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts, cohort_rows, distinct_cases
+from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
 BOTH_COHORTS = "n_u > 0 AND n_p > 0"
@@ -84,7 +85,7 @@ def proxy_association(df: DataFrame, spec: AuditSpec, features: Sequence[str]) -
     Every distinct value is a category, null included. Mutual information is in nats. Both measures
     are null unless both cohorts are present.
     """
-    cells = (
+    cells = checkpoint(
         by_attribute(cohort_rows(df, spec), features, keep=["in_u", "in_p", "weight"])
         .groupBy(*named(feature="attribute", category="grp"))
         .agg(*named(n_u="sum(if(in_u, weight, 0))", n_p="sum(if(in_p, weight, 0))"))

@@ -1,34 +1,28 @@
 """Stored tables that are kept current batch by batch.
 
-Each batch is applied under its name in one atomic commit. A batch whose name is on record is
-skipped, so after a stop the same calls can simply be made again.
+Rows name their batch through a non-null expression, such as the year in which they were filed, and
+a batch must be whole when it is first delivered. Each batch is one atomic commit under its name.
+Rows of a batch that is on record are filtered out, so after a stop the same call can simply be made
+again. All pending batches are reduced together, in one scan of the delivery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import CELLS, pooled
 from evenhand.functions.expressions import named, period_start, quoted
 from evenhand.operators.cases import distinct_cases, group_counts
 from evenhand.operators.sizing import broadcast_if_small
-from evenhand.sources.storage import checkpoint
+from evenhand.sources.storage import checkpoint, scratch_table
 from evenhand.sources.versioned import VersionedTable
 from evenhand.spec import AuditSpec
 
-
-def yearly_batches(df: DataFrame, time_col: str) -> dict[str, DataFrame]:
-    """Splits a table into one named batch per calendar year of a non-null column, oldest first.
-
-    A table without rows is one empty batch.
-    """
-    year = F.year(time_col)
-    years = sorted(df.agg(F.collect_set(year)).first()[0])
-    return {str(number): df.where(year == number) for number in years} or {"empty": df}
+# The batch name under which a table is created.
+INITIAL = "_initial"
 
 
 def report_facts(spec: AuditSpec) -> dict[str, str]:
@@ -47,11 +41,11 @@ class CaseTable:
 
     The table is partitioned by the year of the case, and a batch rewrites only the years it
     touches. An erased case keeps nothing but its id and year, so that later reports cannot bring
-    it back or be mistaken for reports on an unknown case.
+    it back or be mistaken for reports on an unknown case. Those go to ``<path>/unmatched_reports``.
     """
 
     def __init__(self, spark: SparkSession, spec: AuditSpec, path: str) -> None:
-        self._spark, self._spec, self._path = spark, spec, path
+        self._spec, self._path = spec, path
         self._table = VersionedTable(spark, f"{path}/cases", partition_col="case_year")
 
     def create(self, df: DataFrame, time_col: str) -> None:
@@ -63,35 +57,38 @@ class CaseTable:
         unamended = named(
             report_id="bigint(NULL)", reported_at="cast(NULL AS timestamp_ntz)", erased="false"
         )
-        self._table.commit(cases.select("*", *unamended), "initial")
+        self._table.commit(cases.select("*", *unamended), INITIAL)
 
-    def apply(self, batch: str, reports: DataFrame) -> None:
-        """Merges a batch of reports, and stores those on unknown cases apart."""
-        if batch in self._table.batches:
-            return
+    def apply(self, reports: DataFrame, batch: Column) -> None:
+        """Merges each new batch of reports, and stores the reports on unknown cases apart."""
         key = self._spec.id_col
+        pending = _pending(reports, batch, self._table)
+        if pending.isEmpty():
+            return
         facts = {f"new_{name}": f"max({fact})" for name, fact in report_facts(self._spec).items()}
         index = self._table.read().select(key, "case_year")
-        changes = checkpoint(reports.groupBy(key).agg(*named(**facts)).join(index, key, "left"))
-        sizes = dict(changes.groupBy("case_year").count().collect())
+        changes = scratch_table(
+            pending.groupBy(key, "batch").agg(*named(**facts)).join(index, key, "left")
+        )
+        summary = named(size="count(*)", known="count(case_year)", years="collect_set(case_year)")
+        batches = sorted(changes.groupBy("batch").agg(*summary).collect())
 
         unknown = changes.where("case_year IS NULL").select(key)
-        strays = reports.join(broadcast_if_small(unknown, sizes.pop(None, 0)), key, "left_semi")
-        strays.write.mode("overwrite").parquet(self._unmatched_path(batch))
+        n_unknown = sum(row.size - row.known for row in batches)
+        strays = pending.join(broadcast_if_small(unknown, n_unknown), key, "left_semi")
+        writer = strays.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self._path}/unmatched_reports", mode="overwrite")
 
-        known = broadcast_if_small(changes.dropna(subset=["case_year"]), sum(sizes.values()))
-        touched = self._table.read(sizes).join(known.drop("case_year"), key, "left")
-        self._table.commit(self._amended(touched), batch)
+        for name, size, _, years in batches:
+            own = changes.where(F.col("batch") == name).select(key, *facts)
+            touched = self._table.read(years).join(broadcast_if_small(own, size), key, "left")
+            self._table.commit(self._amended(touched), name)
 
     def read(self) -> DataFrame:
         """The current cases, with the ``report_id`` that gave each its label, if any."""
         current = self._table.read().where("NOT erased")
         return current.select(self._spec.id_col, *self._spec.role_cols, "report_id")
 
-    def unmatched_reports(self) -> DataFrame:
-        """The reports of the applied batches that name no stored case."""
-        return self._spark.read.parquet(*map(self._unmatched_path, self._table.batches[1:]))
-
     def _amended(self, rows: DataFrame) -> DataFrame:
         is_newer = """new_finding IS NOT NULL AND (report_id IS NULL
             OR (new_finding.reported_at, new_finding.report_id) > (reported_at, report_id))"""
@@ -108,9 +105,6 @@ class CaseTable:
         kept = {column: f"if({erased}, NULL, {value})" for column, value in values.items()}
         return rows.select(self._spec.id_col, "case_year", *named(**kept, erased=erased))
 
-    def _unmatched_path(self, batch: str) -> str:
-        return f"{self._path}/unmatched_reports/batch={quote(batch, safe='')}"
-
 
 class MonthlyCounts:
     """Stored confusion counts per unit, group and month, to which each batch of rows is added."""
@@ -121,17 +115,26 @@ class MonthlyCounts:
         self._spec, self._time_col, self._by = spec, time_col, by
         self._table = VersionedTable(spark, f"{path}/monthly_counts")
 
-    def add(self, batch: str, rows: DataFrame) -> None:
-        """Upserts the counts of ``rows``. Earlier batches are never read again."""
-        if batch in self._table.batches:
-            return
+    def add(self, rows: DataFrame, batch: Column) -> None:
+        """Upserts the counts of each new batch. Earlier batches are never counted again."""
         keys, counts = [*self._by, "grp", "month_start"], ["n", *CELLS]
         month = named(month_start=period_start(self._time_col, "month"))
-        merged = group_counts(rows, self._spec, [*self._by, *month]).select(*keys, *counts)
-        if self._table.batches:
-            merged = self.read().unionByName(merged).groupBy(*keys).agg(*pooled(counts))
-        self._table.commit(merged, batch)
+        pending = _pending(rows, batch, self._table)
+        added = checkpoint(group_counts(pending, self._spec, ["batch", *self._by, *month]))
+
+        for name in sorted(added.agg(F.collect_set("batch")).first()[0]):
+            merged = added.where(F.col("batch") == name).select(*keys, *counts)
+            if self._table.batches:
+                merged = self.read().unionByName(merged).groupBy(*keys).agg(*pooled(counts))
+            self._table.commit(merged, name)
+        if not self._table.batches:
+            self._table.commit(added.select(*keys, *counts), INITIAL)
 
     def read(self) -> DataFrame:
         """``(*by, grp, month_start, n, tp, fp, tn, fn)`` over all batches added so far."""
         return self._table.read()
+
+
+def _pending(rows: DataFrame, batch: Column, table: VersionedTable) -> DataFrame:
+    named_rows = rows.withColumn("batch", batch.cast("string"))
+    return named_rows.where(~F.col("batch").isin(table.batches))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.expressions import band, is_finite
 from evenhand.learning import classifiers, isotonic, odds, raking, segments, surrogate
+from evenhand.learning.logistic import LogisticModel
 from evenhand.operators.cases import distinct_cases
 from evenhand.operators.validation import rejection_reason
 from evenhand.plans.screenings import (
@@ -25,7 +25,7 @@ from evenhand.plans.screenings import (
     audited,
 )
 from evenhand.sources.sinks import write_table
-from evenhand.sources.storage import checkpoint, fresh_folder
+from evenhand.sources.storage import fresh_folder, scratch_table
 
 # Models learn from earlier screenings and are judged on later and undated ones.
 HELD_OUT = "(screened_at < TIMESTAMP_NTZ '2022-01-01') IS NOT TRUE"
@@ -43,8 +43,10 @@ RECORD_TERMS = {
     "c_charge_degree": ["c_charge_degree <=> 'M'"],
 }
 BLIND_TERMS = list(chain.from_iterable(RECORD_TERMS.values()))
+
+# The continuous score enters in quarter points, so that rows still collapse into few patterns.
 SCORE_TERMS = [
-    f"if({is_finite('raw_score')}, least(greatest(raw_score, -10), 10), 0)",
+    f"if({is_finite('raw_score')}, rint(4 * least(greatest(raw_score, -10), 10)) / 4, 0)",
     "if(decile_score BETWEEN 1 AND 10, decile_score - 5, 0)",
 ]
 
@@ -97,17 +99,17 @@ def learn_baseline_model(
     published score's ``held_out_error_rates`` per group.
     """
     output_dir = output_dir or fresh_folder(spark, "baseline_model")
-    cases = checkpoint(_cases(spark, data_dir, *SPEC.role_cols))
-    path = f"{output_dir}/model"
-    classifiers.fit_outcome_model(cases, SPEC, BLIND_TERMS).write().overwrite().save(path)
-    scored = classifiers.with_probability(PipelineModel.load(path), cases)
+    cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols))
+    fitted = classifiers.fit_outcome_model(cases, SPEC, BLIND_TERMS)
+    stored = LogisticModel.from_table(write_table(fitted.to_table(spark), output_dir, "model"))
+    scored = cases.withColumn("probability", stored.probability())
     write_table(classifiers.held_out_error_rates(scored, SPEC), output_dir, "held_out_error_rates")
     return scored.select("screening_id", "held_out", "probability")
 
 
 def learn_fair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learns a high-risk decision whose error rates are nearly equal between the groups."""
-    cases = checkpoint(_cases(spark, data_dir, *SPEC.role_cols, "raw_score"))
+    cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols, "raw_score"))
     terms = [*BLIND_TERMS, *SCORE_TERMS, f"race = '{UNPRIVILEGED}'"]
     return classifiers.fair_decisions(cases, SPEC, terms).select("screening_id", "held_out", "pred")
 
@@ -119,12 +121,11 @@ def learn_group_proxy(
 
     Stores ``leakage``, the held-out area under the ROC curve.
     """
-    cases = checkpoint(_cases(spark, data_dir, "race", "agency_id"))
-    recovered = classifiers.recover_cohort(cases, SPEC, BLIND_TERMS, "agency_id")
-    scored = checkpoint(recovered.select("screening_id", "held_out", "probability", "race"))
+    cases = scratch_table(_cases(spark, data_dir, "race", "agency_id"))
+    scored = classifiers.recover_cohort(cases, SPEC, BLIND_TERMS, "agency_id")
     folder = output_dir or fresh_folder(spark, "group_proxy")
     write_table(classifiers.cohort_leakage(scored, SPEC), folder, "leakage")
-    return scored.drop("race")
+    return scored.select("screening_id", "held_out", "probability")
 
 
 def explain_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ resume. A streaming job given ``every``, such as ``"5 minutes"``, keeps running
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenhand.operators.upkeep import CaseTable, MonthlyCounts, yearly_batches
+from evenhand.operators.upkeep import CaseTable, MonthlyCounts
 from evenhand.plans.screenings import SPEC, all_screenings, audited, audited_stream
 from evenhand.sources.storage import fresh_folder
 from evenhand.sources.tables import read_table, stream_table
@@ -22,9 +23,7 @@ def apply_outcome_reports(
     """Merges each year's late outcomes, corrections and erasures into the stored screenings."""
     table = CaseTable(spark, SPEC, output_dir or fresh_folder(spark, "outcome_reports"))
     table.create(all_screenings(spark, data_dir), "screened_at")
-    reports = read_table(spark, data_dir, "outcome_reports")
-    for year, batch in yearly_batches(reports, "filed_at").items():
-        table.apply(year, batch)
+    table.apply(read_table(spark, data_dir, "outcome_reports"), batch=F.year("filed_at"))
     return table.read().select("screening_id", "race", "decile_score", "two_year_recid", "report_id")
 
 
@@ -34,8 +33,7 @@ def incremental_audit(
     """Adds each year's filings to stored monthly confusion counts, without recounting old ones."""
     folder = output_dir or fresh_folder(spark, "incremental_audit")
     counts = MonthlyCounts(spark, SPEC, folder, "screened_at", by=["agency_id"])
-    for year, batch in yearly_batches(audited(spark, data_dir), "filed_at").items():
-        counts.add(year, batch)
+    counts.add(audited(spark, data_dir), batch=F.year("filed_at"))
     return counts.read()
 
 

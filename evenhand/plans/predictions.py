@@ -19,14 +19,11 @@ RECENCY = ["scored_at", "prediction_id"]
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs each screening with its latest prediction from any model, if it has one."""
-    return _with_latest_prediction(spark, data_dir).selectExpr(
-        "screening_id",
-        "race AS grp",
-        "two_year_recid AS label",
-        "prediction_id",
-        "model_name",
-        "probability",
-        "pred",
+    supplied = ["model_name", "probability", "pred"]
+    latest = _latest(spark, data_dir, ["screening_id"], supplied)
+    pairs = candidates.attach_predictions(all_screenings(spark, data_dir), latest, "screening_id")
+    return pairs.selectExpr(
+        "screening_id", "race AS grp", "two_year_recid AS label", "prediction_id", *supplied
     )
 
 
@@ -35,36 +32,36 @@ def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -
 
     With ``strict``, any violation but a missing score raises ``InvalidDataError``.
     """
+    latest = _latest(spark, data_dir, ["screening_id"], ["pred"])
+    pairs = candidates.attach_predictions(all_screenings(spark, data_dir), latest, "screening_id")
     every_copy = replace(SUPPLIED_DECISIONS, id_col=None, weight_col="n_copies")
-    return validation.validate_dataset(_with_latest_prediction(spark, data_dir), every_copy, strict)
+    return validation.validate_dataset(pairs, every_copy, strict)
 
 
 def model_fairness_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compares the candidate models' decisions on accuracy and on the fairness metrics."""
-    pairs = _pairs_per_model(spark, data_dir)
+    pairs = _pairs_per_model(spark, data_dir, "pred")
     return candidates.model_comparison(pairs, SUPPLIED_DECISIONS, "model_name")
 
 
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures how well each candidate model's probabilities match each group's outcomes."""
-    pairs = _pairs_per_model(spark, data_dir)
+    pairs = _pairs_per_model(spark, data_dir, "probability")
     return candidates.model_calibration(pairs, SUPPLIED_PROBABILITIES, "model_name")
 
 
 def model_decision_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows whose errors each candidate model would mend or cause by replacing the score."""
-    pairs = _pairs_per_model(spark, data_dir)
+    pairs = _pairs_per_model(spark, data_dir, "pred")
     return candidates.decision_flips(pairs, SUPPLIED_DECISIONS, "model_name")
 
 
-def _with_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions = read_table(spark, data_dir, "predictions")
-    latest = candidates.latest_per_key(predictions, ["screening_id"], RECENCY)
-    return candidates.attach_predictions(all_screenings(spark, data_dir), latest, "screening_id")
+def _latest(spark: SparkSession, data_dir: str, per: list[str], values: list[str]) -> DataFrame:
+    predictions = read_table(spark, data_dir, "predictions").select(*per, *RECENCY, *values)
+    return candidates.latest_per_key(predictions, per, RECENCY)
 
 
-def _pairs_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audited screenings with each model's latest prediction, even if that one is unusable."""
-    predictions = read_table(spark, data_dir, "predictions")
-    latest = candidates.latest_per_key(predictions, ["screening_id", "model_name"], RECENCY)
+def _pairs_per_model(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+    """Audited screenings with each model's latest ``value``, even if that one is unusable."""
+    latest = _latest(spark, data_dir, ["screening_id", "model_name"], [value])
     return candidates.attach_predictions(audited(spark, data_dir), latest, "screening_id")

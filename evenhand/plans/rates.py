@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.operators import groups, persons
-from evenhand.plans.screenings import SPEC, all_screenings, audited, working_table
+from evenhand.plans.screenings import RACES, SPEC, all_screenings, audited, working_table
 from evenhand.sources.tables import read_table
 from evenhand.spec import AuditSpec
 
@@ -79,7 +79,7 @@ def crosstab_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_screening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits first screenings apart from later ones, so that frequent returners do not dominate."""
     screenings = all_screenings(spark, data_dir)
-    return persons.first_visit_audit(screenings, SPEC, "person_id", "screened_at")
+    return persons.first_visit_audit(screenings, SPEC, RACES, "person_id", "screened_at")
 
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:

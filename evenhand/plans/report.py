@@ -78,12 +78,10 @@ def _condensed(table: DataFrame) -> tuple[DataFrame, AuditSpec]:
 
 
 def _chart_tables(counts: DataFrame, spec: AuditSpec) -> dict[str, DataFrame]:
-    curves = distributions.score_density(counts, spec)
-    quartiles = distributions.score_quartiles(counts, spec)
     return {
         "outcome_by_race": groups.crosstab_pct(counts, spec, ["race"]),
         "outcome_by_sex": groups.crosstab_pct(counts, spec, ["sex"]),
         "actual_vs_predicted": groups.actual_vs_predicted(counts, spec),
         "confusion_pct": groups.confusion_matrix(counts, spec),
-        "score_distribution": curves.join(quartiles, distributions.CURVE),
+        "score_distribution": distributions.score_violin(counts, spec),
     }

@@ -27,7 +27,7 @@ NULL_MARKER = "N/A"
 UNPARSED = "_unparsed"
 
 # An integer field holds a sign and up to nine digits, which always fits 32 bits.
-INTEGER_FIELD = r"\A[+-]?[0-9]{1,9}\z"
+INTEGER_FIELD = "[+-]?[0-9]{1,9}"
 
 # What type inference takes for a whole number and for a decimal number.
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
@@ -63,13 +63,17 @@ def scan_csv(
 
 
 def check_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """All records, typed. A malformed one also has its ``reason`` and its text in ``line``."""
+    """All records, typed. A malformed one also has its ``reason`` and its text in ``line``.
+
+    A column of the files that has one of those two names is numbered like any repeated name.
+    """
     fields = read_fields(spark, path, schema.names, **options)
     verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     text = F.coalesce(UNPARSED, F.to_csv(F.struct(*map(quoted, schema.names)), verbatim))
     reason = malformation(schema)
     line = F.when(reason.isNotNull(), text)
-    return fields.select(*typed_columns(schema), reason.alias("reason"), line.alias("line"))
+    checked = fields.select(reason, line, *typed_columns(schema))
+    return checked.toDF(*unique_names(["reason", "line", *schema.names]))
 
 
 def infer_schema(spark: SparkSession, path: str, **options: str) -> StructType:
@@ -113,17 +117,19 @@ def split_fields(line: Column, names: Sequence[str]) -> Column:
 
 def malformation(schema: StructType) -> Column:
     """Why a record of text fields does not fit ``schema``; null when it does."""
-    not_integer, not_castable = ["false"], ["false"]
+    integers, not_castable = ["'0'"], ["false"]
     for field in schema:
         name = quoted(field.name)
         if field.dataType == IntegerType():
-            not_integer.append(f"{name} NOT RLIKE r'{INTEGER_FIELD}'")
+            integers.append(name)
         elif field.dataType != StringType():
             not_castable.append(f"{name} IS NOT NULL AND {_typed(field)} IS NULL")
+    # One match over the non-null integer fields, a line each, costs far less than one per field.
+    lines, pattern = ", ".join(integers), rf"\A0(?:\n{INTEGER_FIELD})*+\z"
     return F.expr(
-        f"""CASE WHEN {UNPARSED} IS NOT NULL THEN 'field_count'
-                 WHEN {" OR ".join(not_integer)} THEN 'bad_integer'
-                 WHEN {" OR ".join(not_castable)} THEN 'bad_value' END"""
+        rf"""CASE WHEN {UNPARSED} IS NOT NULL THEN 'field_count'
+                  WHEN concat_ws('\n', {lines}) NOT RLIKE r'{pattern}' THEN 'bad_integer'
+                  WHEN {" OR ".join(not_castable)} THEN 'bad_value' END"""
     )
 
 

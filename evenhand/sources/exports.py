@@ -115,7 +115,8 @@ def check_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def _lines(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each file's non-empty lines, numbered from 1. Line 1 is always there, with a null text."""
-    split = F.expr(r"posexplode(split(coalesce(content, ''), '\r?\n')) AS (place, text)")
+    content = r"replace(coalesce(content, ''), '\r\n', '\n')"
+    split = F.expr(rf"posexplode(split({content}, '\n')) AS (place, text)")
     return (
         exports.select("file_id", *keep, split)
         .where("place = 0 OR text != ''")

@@ -17,6 +17,16 @@ from evenhand.functions.reshape import with_blank_rows
 
 SLICE_COL = "slice_key"
 
+# With these, padding, quotes, line breaks, nulls and empty text all survive a trip through CSV.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # Report tables are small, so their jobs are submitted side by side rather than one after another.
 CONCURRENT_WRITES = 8
 
@@ -32,7 +42,7 @@ def write_table(
     if not name.isidentifier():
         raise ValueError(f"a table name must be a plain word, not {name!r}")
     path = f"{output_dir}/{name}"
-    options = {"header": True, "escape": '"', "multiLine": True} if format == "csv" else {}
+    options = CSV_OPTIONS if format == "csv" else {}
     df.write.partitionBy(*partition_by).save(path, format, mode="overwrite", **options)
     return df.sparkSession.read.load(path, format, df.schema, **options)
 

@@ -31,11 +31,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once into the shared folder and returns it with its lineage cut."""
+    """Computes an aggregate once into the shared folder and returns it with its lineage cut."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Telling the optimiser that there is only one partition spares later steps their shuffles.
+    return stored.coalesce(1) if fits_one_task(stored) else stored
+
+
+def fits_one_task(checkpointed: DataFrame) -> bool:
+    """Whether adaptive execution found a checkpointed result small enough for one partition."""
+    return checkpointed.rdd.getNumPartitions() == 1
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for a row per case: Parquet is smaller and is read by column."""
+    path = fresh_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Folder:

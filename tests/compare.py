@@ -17,7 +17,10 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """Asserts that both sides hold the same rows, with floats equal to within ``tolerance``."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    got, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
+    got, wanted = list(map(tuple, rows)), list(map(tuple, expected))
+    inexact = {place for row in got for place, value in enumerate(row) if isinstance(value, float)}
+    for side in (got, wanted):
+        side.sort(key=lambda row: _sort_key(row, inexact))
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}: {got[:5]} / {wanted[:5]}"
     for left, right in zip(got, wanted):
         same = all(_equal(a, b, tolerance) for a, b in zip(left, right, strict=True))
@@ -41,10 +44,11 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [value for value in row if isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
+def _sort_key(row: tuple, inexact: set[int]) -> tuple:
+    """Orders by the exact columns first, so that rounding noise cannot reorder rows."""
+    exact = [str(value) for place, value in enumerate(row) if place not in inexact]
+    numbers = (row[place] for place in sorted(inexact))
+    return exact, [(str(x), 0) if x is None or math.isnan(x) else ("", x) for x in numbers]
 
 
 def _equal(left, right, tolerance: float) -> bool:

@@ -10,11 +10,22 @@ import pytest
 from evenhand.session import build_session
 from tests import samples
 
+TEST_SETTINGS = {
+    # A zone far from UTC shows up any result that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    # The rest suit a thousand tiny queries, whose time goes into planning and compiling.
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's zone.
-    session = build_session(4, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    session = build_session(local_cores=4, settings=TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

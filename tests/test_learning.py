@@ -217,7 +217,7 @@ def test_baseline_beats_priors_alone_and_stores_its_work(spark, medium, tmp_path
     share = np.mean([row["two_year_recid"] for row in labelled(medium, False)])
     assert log_loss(predicted) <= 0.98 * log_loss(share)
 
-    assert (tmp_path / "model" / "stages").is_dir()
+    assert spark.read.parquet(str(tmp_path / "model")).count() == len(modelling.BLIND_TERMS) + 1
     deciders = {"model": lambda row: chance[row["screening_id"]] >= 0.5, "score": flagged}
     expected = [
         (name, race, 100 * np.mean([decide(r) for r in own if r["two_year_recid"] == 0]))
