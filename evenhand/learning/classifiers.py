@@ -101,10 +101,13 @@ def recover_cohort(
 
 def cohort_leakage(recovered: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(n_u, n_p, auc)`` of :func:`recover_cohort` on the held-out rows; 0.5 means no leak."""
+    # Whole billionths keep the order of the probabilities, and need no sketch to be ranked.
     held_out = recovered.where("held_out").select(
-        "held_out", "probability", matches(spec.unprivileged).cast("int").alias("is_u")
+        "held_out",
+        *named(billionths="int(probability * 1e9)"),
+        matches(spec.unprivileged).cast("int").alias("is_u"),
     )
-    as_outcome = AuditSpec(group_col="held_out", label_col="is_u", score_col="probability")
+    as_outcome = AuditSpec(group_col="held_out", label_col="is_u", score_col="billionths")
     area = cross_group_auc(held_out, as_outcome, [True])
     return area.selectExpr("n_positive AS n_u", "n_negative AS n_p", "auc")
 

@@ -13,7 +13,7 @@ from evenhand.functions.expressions import double, named
 from evenhand.functions.metrics import FORMULAS
 from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts
-from evenhand.operators.sizing import shuffle_width
+from evenhand.operators.sizing import spread
 from evenhand.spec import AuditSpec
 
 DEFAULT_METRICS = ("disparate_impact_predictions", "fpr_gap_pp", "fnr_gap_pp")
@@ -44,11 +44,9 @@ def bootstrap_intervals(
         .agg(*named(persons="count(*)"))
     )
     shared = f"persons >= {SHARED_DRAW_FROM}"
-    units = (
-        profiles.withColumn("member", F.expr(f"explode(sequence(1, if({shared}, 1, persons)))"))
-        .withColumn("unit", F.xxhash64(*COHORT_COUNTS, "member", F.lit(seed)))
-        .repartition(shuffle_width(df.sparkSession), "unit")
-    )
+    members = F.expr(f"explode(sequence(1, if({shared}, 1, persons)))")
+    unit = F.xxhash64(*COHORT_COUNTS, "member", F.lit(seed))
+    units = spread(profiles.withColumn("member", members).withColumn("unit", unit), ["unit"])
     # Resample 0 takes everyone exactly once and so gives the value itself.
     key = ("unit", "resample")
     noise = f"if({shared}, {draws.standard_normal(*key)}, {draws.uniform(*key)})"

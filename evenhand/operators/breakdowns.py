@@ -17,7 +17,7 @@ from evenhand.functions.expressions import named, quoted
 from evenhand.functions.metrics import FORMULAS, GROUP_RATES, measures, ratio_is_acceptable
 from evenhand.functions.reshape import by_attribute, by_subset, fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts, with_roles
-from evenhand.operators.sizing import shuffle_width
+from evenhand.operators.sizing import shuffle_width, spread
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
@@ -103,7 +103,8 @@ def pairwise_group_gaps(
     unprivileged = side("_u", f"pmod(hash(grp), {PAIR_SALTS})")
     privileged = side("_p", f"explode(sequence(0, {PAIR_SALTS - 1}))")
     return (
-        unprivileged.join(privileged, ["attribute", "salt"])
+        unprivileged.repartition(shuffle_width(df.sparkSession), "attribute", "salt")
+        .join(privileged, ["attribute", "salt"])
         .where("grp_u != grp_p")
         .select(
             "attribute",
@@ -133,10 +134,7 @@ def worst_subgroups(
     """
     counts = ["fp_u", "tn_u", "fp_p", "tn_p"]
     negatives = df.where(F.col(spec.label_col) == 1 - spec.positive_label)
-    # Each cell is about to be repeated per subset, so keep the cells spread over every task.
-    cells = cohort_counts(negatives, spec, attributes).repartition(
-        shuffle_width(df.sparkSession), *attributes
-    )
+    cells = spread(cohort_counts(negatives, spec, attributes), attributes)
     subsets = [
         subset for size in range(1, max_conditions + 1) for subset in combinations(attributes, size)
     ]

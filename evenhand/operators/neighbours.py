@@ -9,8 +9,9 @@ only ever searched by a bounded number of points.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,6 @@ from evenhand.operators.sizing import broadcast_if_small
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-RADIUS_GROWTH = 4
-
 
 def neighbour_consistency(df: DataFrame, spec: AuditSpec, k: int = 5) -> DataFrame:
     """``(grp, n, consistency)``: the mean share of a case's neighbours that share its decision.
@@ -58,31 +57,44 @@ def _neighbourhoods(members: DataFrame, axes: Sequence[str], k: int) -> DataFram
     n_cases = points.agg(*pooled(["near"])).first().near
     settled = F.col("near") >= min(k + 1, n_cases)
 
-    found, radius = [points], 1
-    while n_open := (open_points := found[-1].where(~settled)).count():
-        found.append(checkpoint(_search(open_points.select(*axes), n_open, points, radius, k)))
-        radius *= RADIUS_GROWTH
+    found = [points]
+    for radius in _radii():
+        queries = found[-1].where(~settled).select(*axes)
+        n_queries = queries.count()
+        if not n_queries:
+            break
+        found.append(checkpoint(_search(queries, n_queries, points, radius, k)))
     return reduce(DataFrame.unionByName, found).where(settled)
 
 
-def _search(queries: DataFrame, n_queries: int, points: DataFrame, radius: int, k: int) -> DataFrame:
-    """Counts each query's cases out to its ``k``-th neighbour, looking no farther than ``radius``."""
+def _radii() -> Iterator[int]:
+    """1, 2, 8, 32 and so on: small steps while many points are open, long ones for the outliers."""
+    yield 1
+    yield from (2 * 4**step for step in count())
+
+
+def _search(
+    queries: DataFrame, n_queries: int, points: DataFrame, radius: int, k: int
+) -> DataFrame:
+    """Counts each query's cases out to its ``k``-th neighbour, but not beyond ``radius``."""
     axes = queries.columns
     cells = [f"cell_{axis}" for axis in axes]
     side = 2 * radius
 
     # Cells this wide put every point within the radius in one of two cells along each axis.
-    probes = queries
-    for axis, cell in zip(axes, cells):
-        lowest = f"floor(({axis} - {radius}) / {side})"
-        probes = probes.withColumn(cell, F.expr(f"explode(array({lowest}, {lowest} + 1))"))
+    corners = queries.withColumn("corner", F.expr(f"explode(sequence(0, {2 ** len(axes) - 1}))"))
+    probed = (
+        f"floor(({axis} - {radius}) / {side}) + getbit(corner, {bit})"
+        for bit, axis in enumerate(axes)
+    )
+    probes = corners.select(*axes, *named(**dict(zip(cells, probed))))
     located = points.select(
         *named(**{cell: f"floor({axis} / {side})" for axis, cell in zip(axes, cells)}),
         *named(**{f"other_{axis}": axis for axis in axes}),
         "near",
         "near_flagged",
     )
-    squared = " + ".join(f"pow({axis} - other_{axis}, 2)" for axis in axes)
+    squared = " + ".join(f"double({a} - other_{a}) * ({a} - other_{a})" for a in axes)
     rings = (
         located.join(broadcast_if_small(probes, n_queries * 2 ** len(axes)), cells)
         .withColumn("squared", F.expr(squared))

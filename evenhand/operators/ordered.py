@@ -17,15 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from evenhand.functions.expressions import named
-from evenhand.operators.sizing import shuffle_width
-from evenhand.sources.storage import checkpoint
+from evenhand.operators.sizing import as_lookup, shuffle_width
 
 RANGE = "value_range"
 RANGES_PER_PARTITION = 2
 
-# Beyond this many ranges, an extra scan to find the wanted ones costs less than shuffling them all.
-PRUNE_ABOVE_RANGES = 512
-
 
 def running_totals(
     rows: DataFrame,
@@ -49,7 +45,7 @@ def running_totals(
             must hold for a run of values taken together whenever it holds for one of them, so that
             whole ranges can be skipped.
     """
-    ranged, n_cuts = _with_ranges(rows.select(*keys, value, *measures), value)
+    ranged = _with_ranges(rows.select(*keys, value, *measures), value)
     order = F.desc_nulls_first if descending else F.asc_nulls_first
     combined = {name: F.expr(f"{combine}({name})") for name in measures}
     merged = named(**{name: f"{combine}({name})" for name in measures})
@@ -70,10 +66,12 @@ def running_totals(
         }
         return source.groupBy(*keys, RANGE).agg(*merged).withColumns(balances)
 
-    if only and n_cuts > PRUNE_ABOVE_RANGES:
-        ranges = checkpoint(per_range(ranged))
-        wanted = ranges.where(only).agg(F.collect_set(RANGE)).first()[0]
-        values = per_value(ranged.where(F.col(RANGE).isin(wanted)))
+    if only:
+        # One more scan finds the wanted ranges, and only their rows are ever shuffled.
+        ranges = as_lookup(per_range(ranged).where(only))
+        slot = F.struct(*keys, RANGE)
+        wanted = ranges.select(slot.alias("wanted"))
+        values = per_value(ranged.join(wanted, slot == F.col("wanted"), "left_semi"))
     else:
         values = per_value(ranged)
         ranges = per_range(values)
@@ -119,11 +117,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int
     )
 
 
-def _with_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
-    """Adds a range number that never falls as the value rises, and counts the sketched cuts."""
+def _with_ranges(rows: DataFrame, value: str) -> DataFrame:
+    """Adds a range number that never falls as the value rises."""
     if isinstance(rows.schema[value].dataType, (ByteType, ShortType, IntegerType)):
         # 32 bits split into at most 65,536 ranges of 65,536 values, with no look at the data.
-        return rows.withColumn(RANGE, F.shiftright(value, 16)), 0
+        return rows.withColumn(RANGE, F.shiftright(value, 16))
 
     n_ranges = RANGES_PER_PARTITION * shuffle_width(rows.sparkSession)
     # Adding zero turns negative zero into zero, which must fall in the same range.
@@ -136,4 +134,4 @@ def _with_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
         outputCol=RANGE,
         handleInvalid="keep",
     )
-    return splitter.transform(rows), len(cuts)
+    return splitter.transform(rows)

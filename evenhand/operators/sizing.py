@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deals rows out over every task by a hash of ``columns``, before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a small table to a single one.
+    """
+    return df.repartition(shuffle_width(df.sparkSession), F.xxhash64(*columns))
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Marks a narrow table of known size for broadcast when it fits."""
     return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df

@@ -54,6 +54,11 @@ def test_exact_quantiles(spark, kind, parts):
 @pytest.mark.parametrize("job", ["raw_score_percentiles", "top_share_parity"])
 def test_the_paths_taken_on_a_large_cluster_give_the_same_rows(spark, awkward, monkeypatch, job):
     monkeypatch.setattr(ordered, "RANGES_PER_PARTITION", 100)
-    monkeypatch.setattr(ordered, "PRUNE_ABOVE_RANGES", 1)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     assert_matches_definition(catalog.jobs()[job](spark, awkward), job, awkward)
+
+
+@pytest.mark.parametrize("job", ["score_quartiles", "score_box", "score_density", "agency_gap_tests"])
+def test_counts_that_span_several_partitions_give_the_same_rows(spark, awkward, settings, job):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_matches_definition(catalog.jobs()[job](spark, awkward), job, awkward)
