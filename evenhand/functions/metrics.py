@@ -99,7 +99,7 @@ def measures(*names: str) -> list[Column]:
 
 
 def ratio_is_acceptable(value: str, upper: float | None = None) -> str:
-    """Whether a ratio is strictly above :data:`MIN_RATIO`, and strictly below ``upper`` if given."""
+    """Whether a ratio lies strictly between :data:`MIN_RATIO` and ``upper``, if that is given."""
     judged = f"round({value}, {LIMIT_DECIMALS})"
     below_upper = "true" if upper is None else f"{judged} < {double(upper)}"
     return f"({judged} > {double(MIN_RATIO)} AND {below_upper})"

@@ -67,4 +67,5 @@ class LogisticModel:
         """The estimated chance for each row, strictly between 0 and 1."""
         terms = sorted(self.coefficients.items())
         log_odds = " + ".join(f"{double(value)} * double({term})" for term, value in terms)
-        return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})))")
+        bounded = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
+        return F.expr(f"1 / (1 + exp(-{bounded}))")

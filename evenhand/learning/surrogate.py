@@ -53,7 +53,8 @@ def explain_score_gap(
         for place, feature in enumerate(features)
     }
     error = average(f"variance + pow({' + '.join([intercept, *effects])} - mean, 2)", "held_out")
-    spread = f"{average('variance + mean * mean', 'held_out')} - pow({average('mean', 'held_out')}, 2)"
+    mean_square = average("variance + mean * mean", "held_out")
+    spread = f"{mean_square} - pow({average('mean', 'held_out')}, 2)"
     summary = patterns.agg(
         *named(**parts, score_gap=gap("mean"), held_out_r2=f"1 - try_divide({error}, {spread})")
     )

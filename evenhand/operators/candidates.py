@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.counts import LABELLED, count_where
 from evenhand.functions.expressions import named, quoted
-from evenhand.functions.metrics import CLASSIFIER_METRICS, measures
-from evenhand.operators.cases import cohort_counts, decision, with_roles
+from evenhand.functions.metrics import CLASSIFIER_METRICS, GROUP_RATES, measures
+from evenhand.operators.cases import (
+    cohort_counts,
+    decision,
+    distinct_cases,
+    group_counts,
+    with_roles,
+)
 from evenhand.spec import AuditSpec
 
 
@@ -88,6 +94,30 @@ def decision_flips(pairs: DataFrame, spec: AuditSpec, model_col: str) -> DataFra
     )
 
 
+def model_coverage(
+    cases: DataFrame, predictions: DataFrame, spec: AuditSpec, model_col: str
+) -> DataFrame:
+    """How much of each group a model decided on, and whether those cases are typical of it.
+
+    ``predictions`` has one row per case and model. Returns ``(model, grp, n_covered, covered_pct,
+    covered_actual_pct, actual_pct)``; the last two are the percentage labelled 1 among the covered
+    cases and in the whole group. If they differ, the model was judged on a biased sample.
+    """
+    everyone = distinct_cases(cases, spec, [spec.group_col, spec.label_col])
+    groups = everyone.groupBy(*named(own_grp=quoted(spec.group_col))).agg(
+        *named(size="count(*)", actual_pct=f"100 * avg(if({quoted(spec.label_col)} = 1, 1, 0))")
+    )
+    pairs = _decided(attach_predictions(cases, predictions, spec.id_col), spec)
+    covered = group_counts(pairs, spec, [model_col])
+    return covered.join(groups, F.expr("grp <=> own_grp")).select(
+        model_col,
+        "grp",
+        *named(n_covered="n", covered_pct="100 * n / size"),
+        *named(covered_actual_pct=GROUP_RATES["actual_pct"]),
+        "actual_pct",
+    )
+
+
 def _decided(pairs: DataFrame, spec: AuditSpec) -> DataFrame:
     if spec.pred_col is None:
         raise ValueError("auditing a model's decisions needs pred_col")

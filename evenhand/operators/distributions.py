@@ -101,7 +101,7 @@ def score_density(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: floa
 
 
 def score_violin(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: float = 2) -> DataFrame:
-    """:func:`score_density` with each curve's :func:`score_quartiles` on its rows, from one scan."""
+    """:func:`score_density` with each curve's :func:`score_quartiles`, from one scan."""
     counts = _score_counts(df, spec)
     return _exact_density(counts, gridsize, cut).join(_quartiles(counts), CURVE)
 

@@ -157,10 +157,10 @@ def acceptance_check(
 
 
 def inequality_index(df: DataFrame, spec: AuditSpec) -> DataFrame:
-    """``(alpha, total_index, between_index)``: generalised entropy of errors (Speicher et al. 2018).
+    """``(alpha, total_index, between_index)``: the generalised entropy of the errors.
 
-    A case's benefit is ``pred - label + 1``, so it is 0 for a false negative, 1 for a right
-    decision and 2 for a false positive, and both indices follow from the confusion counts.
+    A case's benefit is ``pred - label + 1`` (Speicher et al. 2018): 0 for a false negative, 1 for a
+    right decision and 2 for a false positive. So both indices follow from the confusion counts.
     """
     groups = (
         group_counts(df, spec)

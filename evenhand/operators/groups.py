@@ -61,6 +61,21 @@ def group_size(df: DataFrame, spec: AuditSpec) -> DataFrame:
     return _per_group(df, spec, "n")
 
 
+def predictive_values(df: DataFrame, spec: AuditSpec) -> DataFrame:
+    """``(grp, n, ppv_pct, npv_pct, accuracy_pct)``: how often each decision proves right.
+
+    When base rates differ, equal predictive values and equal error rates cannot both hold
+    (Chouldechova 2017), so an audit should show both. ``n`` counts the rows in a confusion cell.
+    """
+    return group_counts(df, spec).selectExpr(
+        "grp",
+        "tp + fp + tn + fn AS n",
+        "100 * try_divide(tp, tp + fp) AS ppv_pct",
+        "100 * try_divide(tn, tn + fn) AS npv_pct",
+        "100 * try_divide(tp + tn, tp + fp + tn + fn) AS accuracy_pct",
+    )
+
+
 def cohort_scorecard(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(cohort, n, tp, fp, tn, fn, fpr_pct, fnr_pct)``: two rows, even for an absent cohort."""
     counts = ("n", *CELLS)

@@ -93,16 +93,16 @@ def _between_variance(gaps: DataFrame) -> tuple[float, float]:
     tau2, mean = 0.0, 0.0
     for _ in range(MAX_ITERATIONS):
         w, d = f"pow(variance + {double(tau2)}, -1)", f"(gap - {double(mean)})"
-        sums = {f"w{a}d{b}": f"sum(pow({w}, {a}) * pow({d}, {b}))" for a in (1, 2) for b in range(3)}
-        at = gaps.agg(*named(units="count(*)", **sums)).first()
-        if at.units == 0:
+        # Deviations are taken from the previous mean and then corrected by how far it moved.
+        moments = (f"sum(pow({w}, {a}) * pow({d}, {b}))" for a in (1, 2) for b in (0, 1, 2))
+        units, w_sum, wd, wdd, ww, wwd, wwdd = gaps.selectExpr("count(*)", *moments).first()
+        if units == 0:
             break
-        shift = at.w1d1 / at.w1d0
+        shift = wd / w_sum
         mean += shift
-        scatter = at.w1d2 - shift * at.w1d1
-        freedom = at.units - 1
+        scatter, freedom = wdd - shift * wd, units - 1
         if freedom == 0 or scatter <= freedom * (1 + TOLERANCE):
             break
-        descent = at.w2d2 - 2 * shift * at.w2d1 + shift**2 * at.w2d0
+        descent = wwdd - 2 * shift * wwd + shift**2 * ww
         tau2 += scatter * (scatter - freedom) / (freedom * descent)
     return tau2, mean

@@ -51,7 +51,7 @@ def neighbour_consistency(df: DataFrame, spec: AuditSpec, k: int = 5) -> DataFra
 
 
 def _neighbourhoods(members: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """``(*axes, near, near_flagged)``: the cases in each point's neighbourhood, its own included."""
+    """``(*axes, near, near_flagged)``: each point's neighbourhood, its own cases included."""
     points = members.groupBy(*axes).agg(*named(near="sum(n)", near_flagged="sum(flagged)"))
     points = checkpoint(points)
     n_cases = points.agg(*pooled(["near"])).first().near

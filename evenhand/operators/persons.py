@@ -104,7 +104,8 @@ def review_sample(
     stratum = [*by, "grp", "cell"]
     rows = with_roles(df, spec).withColumn("cell", F.expr(CELL_NAME)).dropna(subset=stratum)
     cases = distinct_cases(rows, spec, stratum)
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(spec.id_col, F.lit(seed)), spec.id_col)
+    ticket = F.xxhash64(spec.id_col, F.lit(seed))
+    lottery = Window.partitionBy(*stratum).orderBy(ticket, spec.id_col)
     drawn = cases.withColumn("draw", F.row_number().over(lottery)).where(f"draw <= {int(size)}")
     sizes = cases.groupBy(*stratum).agg(*named(stratum_size="count(*)"))
     return drawn.join(sizes, stratum).select(spec.id_col, *stratum, "stratum_size")

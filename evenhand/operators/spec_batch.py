@@ -19,8 +19,9 @@ def audit_spec_batch(df: DataFrame, spec: AuditSpec, requests: DataFrame) -> Dat
     """Runs every audit in ``requests`` on the label and score columns that ``spec`` names.
 
     A request has a unique ``spec_name``, a ``threshold``, a ``positive_label`` and two selectors,
-    ``privileged`` and ``unprivileged``: arrays of structs whose fields are columns of ``df``. A null
-    field matches anything. A request whose cohorts could overlap is ``rejected`` and has no figures.
+    ``privileged`` and ``unprivileged``: arrays of structs whose fields are columns of ``df``. A
+    null field matches anything. A request whose cohorts could overlap is ``rejected`` and has no
+    figures.
 
     The table is condensed first. Each condensed row then lists the selector entries that would
     match it, which turns wildcard matching into an equi-join.

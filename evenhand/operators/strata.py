@@ -1,4 +1,4 @@
-"""Comparing like with like: gaps within strata, matched cases, and features that proxy the group."""
+"""Comparing like with like: gaps within strata, matched cases, and proxies for the group."""
 
 from __future__ import annotations
 

@@ -23,9 +23,8 @@ def counts_by_threshold(
     Scores are first reduced to the highest threshold they reach, so the table that is repeated per
     threshold is small even for a continuous score.
     """
-    reached = " ".join(
-        f"WHEN score >= {double(cut)} THEN {double(cut)}" for cut in sorted(thresholds, reverse=True)
-    )
+    highest_first = map(double, sorted(thresholds, reverse=True))
+    reached = " ".join(f"WHEN score >= {cut} THEN {cut}" for cut in highest_first)
     decided = (
         cohort_rows(df, spec)
         .groupBy(*by, "in_u", "in_p", "label", *named(reached=f"CASE {reached} END"))

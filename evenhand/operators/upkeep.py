@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from evenhand.functions.counts import CELLS, pooled
 from evenhand.functions.expressions import named, period_start, quoted
 from evenhand.operators.cases import distinct_cases, group_counts
+from evenhand.operators.revisions import report_facts
 from evenhand.operators.sizing import broadcast_if_small
 from evenhand.sources.storage import checkpoint, scratch_table
 from evenhand.sources.versioned import VersionedTable
@@ -25,17 +26,6 @@ from evenhand.spec import AuditSpec
 INITIAL = "_initial"
 
 
-def report_facts(spec: AuditSpec) -> dict[str, str]:
-    """What an outcome report says about its case, as values of which the greatest wins.
-
-    A report has the case's id, ``report_id``, ``reported_at``, ``expunged`` and the label found.
-    Since a maximum ignores order and repeats, so does everything built on these.
-    """
-    label = quoted(spec.label_col)
-    finding = f"if({label} IN (0, 1), struct(reported_at, report_id, {label} AS label), NULL)"
-    return {"finding": finding, "erased": "expunged"}
-
-
 class CaseTable:
     """One stored row per case, amended by late outcomes, corrections and erasures.
 

@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.operators import bootstrap, breakdowns, inference, neighbours, strata, trends
-from evenhand.plans.screenings import PERSONAL_RECORD, SPEC, age_band, all_screenings, audited
+from evenhand.operators import (
+    bootstrap,
+    breakdowns,
+    inference,
+    neighbours,
+    revisions,
+    strata,
+    trends,
+)
+from evenhand.plans.screenings import (
+    PERSONAL_RECORD,
+    SCORE_BANDS,
+    SPEC,
+    age_band,
+    all_screenings,
+    audited,
+)
 from evenhand.sources.tables import read_table
 
 
@@ -65,6 +80,17 @@ def proxy_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return strata.proxy_association(audited(spark, data_dir), SPEC, features)
 
 
+def score_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whether scores overridden by hand move one group toward high risk more often."""
+    return revisions.score_overrides(audited(spark, data_dir), SPEC, "score_text", SCORE_BANDS)
+
+
+def outcome_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whether later reports correct or erase one group's outcomes more often."""
+    reports = read_table(spark, data_dir, "outcome_reports")
+    return revisions.outcome_revisions(audited(spark, data_dir), reports, SPEC)
+
+
 def agency_gap_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests which agencies' false positive gaps exceed chance, allowing for how many are tested."""
     return inference.gap_tests(audited(spark, data_dir), SPEC, "agency_id")

@@ -24,7 +24,8 @@ def apply_outcome_reports(
     table = CaseTable(spark, SPEC, output_dir or fresh_folder(spark, "outcome_reports"))
     table.create(all_screenings(spark, data_dir), "screened_at")
     table.apply(read_table(spark, data_dir, "outcome_reports"), batch=F.year("filed_at"))
-    return table.read().select("screening_id", "race", "decile_score", "two_year_recid", "report_id")
+    current = table.read()
+    return current.select("screening_id", "race", "decile_score", "two_year_recid", "report_id")
 
 
 def incremental_audit(
@@ -64,7 +65,7 @@ def stream_windowed_rates(
 def stream_parity_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Raises one alert per unbroken run of quarters in which an agency breaches the parity limit."""
+    """Raises one alert per unbroken run of quarters in which an agency breaches parity."""
     screenings, sink = audited_stream(spark, data_dir), _sink(spark, output_dir, every)
     return monitors.parity_alerts(screenings, SPEC, "agency_id", "screened_at", sink).final()
 

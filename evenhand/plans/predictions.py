@@ -56,6 +56,13 @@ def model_decision_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.decision_flips(pairs, SUPPLIED_DECISIONS, "model_name")
 
 
+def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks that each candidate model was tried on a like share and kind of both groups."""
+    latest = _latest(spark, data_dir, ["screening_id", "model_name"], ["pred"])
+    screenings = audited(spark, data_dir)
+    return candidates.model_coverage(screenings, latest, SUPPLIED_DECISIONS, "model_name")
+
+
 def _latest(spark: SparkSession, data_dir: str, per: list[str], values: list[str]) -> DataFrame:
     predictions = read_table(spark, data_dir, "predictions").select(*per, *RECENCY, *values)
     return candidates.latest_per_key(predictions, per, RECENCY)

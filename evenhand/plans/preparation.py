@@ -76,7 +76,8 @@ def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the all-numeric table of encoded attributes, features, label and decision."""
-    return prepare.feature_frame(audited(spark, data_dir), SPEC, BINARY_CODES, "predicted_high_risk")
+    screenings = audited(spark, data_dir)
+    return prepare.feature_frame(screenings, SPEC, BINARY_CODES, "predicted_high_risk")
 
 
 def tag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

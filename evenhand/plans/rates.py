@@ -60,6 +60,11 @@ def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.group_size(audited(spark, data_dir), SPEC)
 
 
+def predictive_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows whether a high-risk or low-risk decision is equally reliable in both groups."""
+    return groups.predictive_values(audited(spark, data_dir), SPEC)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each group's four confusion cells, as counts and as shares of the actual class."""
     return groups.confusion_matrix(audited(spark, data_dir), SPEC)

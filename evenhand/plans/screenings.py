@@ -22,6 +22,9 @@ SEXES = ("Male", "Female")
 DECILES = range(1, 11)
 HIGH_RISK_FROM = 5
 
+# The lowest and highest published score of each band named in score_text.
+SCORE_BANDS = {"low": (1, 4), "medium": (5, 7), "high": (8, 10)}
+
 # The display text of each outcome.
 OUTCOME_NAMES = {1: "Reincidió", 0: "No Reincidió"}
 
@@ -74,7 +77,7 @@ def audited_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def working_table(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The audited groups' eleven columns, plus two originals, the outcome's text and the decision."""
+    """The audited groups' eleven columns, two originals, the outcome's text and the decision."""
     table = prepare.project_columns(records, [*keep, *AUDIT_COLUMNS])
     table = prepare.filter_groups(table, "race", RACES)
     table = prepare.keep_original(table, ["sex", "race"])

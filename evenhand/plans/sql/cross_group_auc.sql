@@ -14,7 +14,8 @@ WITH scores AS (
 ), ranked AS (
     SELECT comparisons.*, label, (rank() OVER upward + count(*) OVER upward) / 2 AS mean_rank
     FROM comparisons LEFT JOIN scores
-      ON name = score_name AND grp = CASE label WHEN 1 THEN positive_grp WHEN 0 THEN negative_grp END
+      ON name = score_name
+     AND grp = CASE label WHEN 1 THEN positive_grp WHEN 0 THEN negative_grp END
     WINDOW upward AS (PARTITION BY score_name, positive_grp, negative_grp ORDER BY score)
 )
 SELECT score_name, positive_grp, negative_grp,

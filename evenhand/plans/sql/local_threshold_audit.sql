@@ -1,6 +1,7 @@
 WITH decided AS (
     SELECT grp, label, unnest(['common', 'local']) AS policy,
-           unnest([pred, coalesce(decile_score >= coalesce(local_threshold, 5), false)::INT]) AS pred
+           unnest([pred, coalesce(decile_score >= coalesce(local_threshold, 5), false)::INT])
+               AS pred
     FROM audited LEFT JOIN agencies USING (agency_id)
 )
 SELECT policy, grp, count(*) AS n, count(*) FILTER (pred = 1) AS n_flagged,

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole audit runs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,7 +21,7 @@ DEFAULTS = {
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on the master that ``spark-submit`` names, or on ``local_cores`` of this machine."""
+    """A session on the master that ``spark-submit`` names, or on ``local_cores`` local cores."""
     builder = SparkSession.builder.appName("evenhand").config(map=DEFAULTS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")

@@ -114,7 +114,8 @@ def parity_alerts(
     can open one, join two or withdraw one.
     """
     quarter = named(quarter=period_start(time_col, "quarter"))
-    by_quarter = cohort_counts(cases.dropna(subset=[unit_col, time_col]), spec, [unit_col, *quarter])
+    placed = cases.dropna(subset=[unit_col, time_col])
+    by_quarter = cohort_counts(placed, spec, [unit_col, *quarter])
     within_limit = metrics.shares_within("flagged_u", "n_u", "flagged_p", "n_p", max_gap)
 
     def alerts(counts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from evenhand.functions.counts import CELLS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
-from evenhand.operators.upkeep import report_facts
+from evenhand.operators.revisions import case_facts, merge_facts
 from evenhand.spec import AuditSpec
 from evenhand.streaming.history import BatchLog
 from evenhand.streaming.live import LiveTable, Sink, maintain
@@ -77,23 +77,15 @@ def live_confusion_counts(
     erased. Each batch withdraws what the cases it touches counted for and adds what they count for
     now, so a correction moves a case and never adds one.
     """
-    key = spec.id_col
-    delivered = with_roles(cases, spec).select(key, *named(own="struct(grp, label, pred)"))
-    reported = reports.select(key, *named(**report_facts(spec)))
-    log = BatchLog(cases.sparkSession, f"{sink.folder}/facts", key)
-
-    def per_case(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(key).agg(
-            *named(own="max(own)", finding="max(finding)", erased="max(erased)")
-        )
+    log = BatchLog(cases.sparkSession, f"{sink.folder}/facts", spec.id_col)
 
     def counted(facts: DataFrame, weight: int) -> DataFrame:
-        standing = per_case(facts).where("own IS NOT NULL AND erased IS NOT TRUE")
+        standing = merge_facts(facts, spec).where("own IS NOT NULL AND NOT erased")
         label = F.coalesce("finding.label", "own.label").alias("label")
         return standing.select("own.grp", "own.pred", label, F.lit(weight).alias("weight"))
 
     def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
-        new = log.append(per_case(batch), batch_id)
+        new = log.append(merge_facts(batch, spec), batch_id)
         old = log.earlier(new, batch_id)
         moves = counted(new.unionByName(old), +1).unionByName(counted(old, -1))
         change = (
@@ -103,7 +95,7 @@ def live_confusion_counts(
         )
         return _add_to(stored, change, ["grp"]).where("tp + fp + tn + fn + n_unknown > 0")
 
-    return maintain(delivered.unionByName(reported, allowMissingColumns=True), sink, update, "append")
+    return maintain(case_facts(cases, reports, spec), sink, update, "append")
 
 
 def _add_to(stored: DataFrame | None, change: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ class Stop(Exception):
 
 
 def stop_before_marker(marker: str, after: int = 0):
-    """Lets ``after`` markers of that name through, then stops with the data written but unmarked."""
+    """Lets ``after`` such markers through, then stops with the data written but unmarked."""
     return _stop_at_marker(marker, after, write_it=False)
 
 

@@ -125,7 +125,8 @@ def awkward_tables() -> dict[str, list[dict]]:
             for number in range(80)
         ],
         "labels": [
-            {"doc_id": number, "quality": rng.choice([0, 1, 1, 2, None])} for number in range(20, 99)
+            {"doc_id": number, "quality": rng.choice([0, 1, 1, 2, None])}
+            for number in range(20, 99)
         ],
     }
 
@@ -183,6 +184,7 @@ def _awkward_screenings(rng: random.Random) -> list[dict]:
 def _awkward_predictions(rng: random.Random, screenings: list[dict]) -> list[dict]:
     times = {row["screening_id"]: row["screened_at"] for row in screenings}
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
+    delays = [0 * day, day, day + tick, -tick]
     rows = []
     for number in range(1200):
         case = rng.choice([2, rng.randrange(950), rng.randrange(950)])
@@ -191,7 +193,7 @@ def _awkward_predictions(rng: random.Random, screenings: list[dict]) -> list[dic
                 "prediction_id": number,
                 "screening_id": case,
                 "model_name": rng.choice(["a", "a", "b", ""]),
-                "scored_at": (times.get(case) or START) + rng.choice([0 * day, day, day + tick, -tick]),
+                "scored_at": (times.get(case) or START) + rng.choice(delays),
                 "probability": rng.choice([rng.random(), 0.3, 0.0, 1.0, 1.5, math.nan, None]),
                 "pred": rng.choice([0, 1, 0, 1, 2, None]),
             }

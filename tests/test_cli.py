@@ -26,7 +26,8 @@ def test_run_stores_the_result(spark, small, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, message", [("group_size", "does not take --strict"), ("label_fairness_audit", "bad_label")]
+    "job, message",
+    [("group_size", "does not take --strict"), ("label_fairness_audit", "bad_label")],
 )
 def test_a_refusal_is_one_line_and_a_failing_exit_code(small, capsys, job, message):
     with pytest.raises(SystemExit, match="1"):
@@ -46,7 +47,8 @@ def test_report_takes_columns_groups_threshold_and_positive_label(tmp_path, caps
 def test_audit_of_a_csv_file_with_extra_columns(spark, tmp_path):
     lines = [record(U, "0", "9"), record(U, "1", "8"), record(P, "0", "1"), record(P, "1", "8")]
     source = tmp_path / "scores.csv"
-    source.write_text("\n".join([f"{HEADER},reason", *(f"{line},x" for line in lines), "cut,short"]))
+    widened = (f"{line},x" for line in lines)
+    source.write_text("\n".join([f"{HEADER},reason", *widened, "cut,short"]))
     cli.main(["audit-csv", str(source), "--output", str(tmp_path)])
     assert dict(spark.read.parquet(str(tmp_path / "metrics")).collect())["fpr_gap_pp"] == 100
     assert spark.read.parquet(str(tmp_path / "quarantine")).first().line == "cut,short"

@@ -63,7 +63,7 @@ def test_any_text_survives_the_trip_through_landed_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "stray, dtype",
-    [("+12345678901234567890", "integer"), ("-1.5e-3", "double"), (" 3", "string"), ("NaN", "string")],
+    [("+" + "9" * 20, "integer"), ("-1.5e-3", "double"), (" 3", "string"), ("NaN", "string")],
 )
 def test_one_value_in_any_file_decides_a_type(spark, tmp_path, stray, dtype):
     files = [export(1, f"{HEADER}\n{record()}"), export(2, f"{HEADER}\n{record(age=stray)}")]

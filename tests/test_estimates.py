@@ -140,7 +140,8 @@ def brute_consistency(data_dir, features=FEATURES, k=5):
     for index, row in enumerate(cases):
         distances = np.delete(((points - points[index]) ** 2).sum(axis=1), index)
         near = distances <= np.sort(distances)[:k].max()
-        agreement[row["race"]].append((np.delete(decisions, index)[near] == decisions[index]).mean())
+        agrees = np.delete(decisions, index)[near] == decisions[index]
+        agreement[row["race"]].append(agrees.mean())
     return [(race, len(shares), float(np.mean(shares))) for race, shares in agreement.items()]
 
 
@@ -190,7 +191,8 @@ def test_sample_takes_five_per_stratum_without_favouring_any_id(spark, data_dir)
 
 def test_sample_ignores_row_order(spark, awkward, tmp_path):
     reversed_rows = deliver(tmp_path, screenings=load(awkward)[::-1])
-    assert_rows(rates.review_sample(spark, reversed_rows), rates.review_sample(spark, awkward).collect())
+    original = rates.review_sample(spark, awkward).collect()
+    assert_rows(rates.review_sample(spark, reversed_rows), original)
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "small", "awkward", "empty"], indirect=True)

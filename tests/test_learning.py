@@ -74,7 +74,7 @@ def test_odds_ratios_maximise_the_likelihood(spark, data_dir):
         pytest.param(lambda row: {"sex": "Male"}, id="constant term"),
         pytest.param(lambda row: {"race": "Other"}, id="no rows"),
         pytest.param(lambda row: {"decile_score": (row["age"] or 0) // 8}, id="separated"),
-        pytest.param(lambda row: {"decile_score": 1} if row["race"] == P else {}, id="never flagged"),
+        pytest.param(lambda row: {"decile_score": 1} if row["race"] == P else {}, id="no flags"),
         pytest.param(lambda row: {"decile_score": 9} if row["race"] == U else {}, id="all flagged"),
     ],
 )
@@ -118,8 +118,8 @@ def test_raking_agrees_with_iterative_proportional_fitting(spark, data_dir):
     [
         pytest.param(["MF", "MM"], ["MF", "MM", "FF", "FM"], id="a level is missing"),
         pytest.param(["MF", "FM"], ["MF", "MM", "MM", "FF", "FM"], id="factors move together"),
-        pytest.param(["MF", "FM", "MM"], ["MF", "MM", "FF", "FF", "FM"], id="needs a zero weight"),
-        pytest.param(["MF", "FM", "MM"], ["MF", "MM", "FM"] + ["FF"] * 5, id="needs a negative one"),
+        pytest.param(["MF", "FM", "MM"], ["MF", "MM", "FF", "FF", "FM"], id="a zero weight"),
+        pytest.param(["MF", "FM", "MM"], ["MF", "MM", "FM"] + ["FF"] * 5, id="a negative one"),
     ],
 )
 def test_raking_is_null_only_for_the_group_without_weights(spark, tmp_path, own_cells, other_cells):
@@ -163,6 +163,9 @@ def test_recalibration_does_not_depend_on_partitions_or_batches(spark, small, se
 
 @every_data_set
 def test_segments_partition_the_rows_and_beat_every_pair_of_cuts(spark, data_dir):
+    def within(values, low, high):
+        return (low <= values) & (values <= high)
+
     def loss(flags):
         return flags.sum() * (1 - flags.mean()) if len(flags) else 0
 
@@ -179,11 +182,12 @@ def test_segments_partition_the_rows_and_beat_every_pair_of_cuts(spark, data_dir
         assert len(segments) <= 8
         assert sorted(s.segment for s in segments) == list(range(1, len(segments) + 1))
         members = [
-            (s.age_low <= age) & (age <= s.age_high) & (s.priors_low <= priors) & (priors <= s.priors_high)
+            within(age, s.age_low, s.age_high) & within(priors, s.priors_low, s.priors_high)
             for s in segments
         ]
         assert (np.sum(members, axis=0) == 1).all()
-        assert [(s.n, s.n_flagged) for s in segments] == [(m.sum(), flags[m].sum()) for m in members]
+        counted = [(inside.sum(), flags[inside].sum()) for inside in members]
+        assert [(s.n, s.n_flagged) for s in segments] == counted
         best_pair = min(
             sum(loss(flags[2 * (age > a) + (priors > b) == quadrant]) for quadrant in range(4))
             for a, b in product(set(age), set(priors))
@@ -193,8 +197,8 @@ def test_segments_partition_the_rows_and_beat_every_pair_of_cuts(spark, data_dir
 
 def test_segments_find_a_chequerboard_that_no_single_cut_improves(spark, tmp_path):
     rows = [
-        screening(10 * age + priors, score=9 * ((age < 22) == (priors < 2)), age=age, priors_count=priors)
-        for age, priors in product(range(20, 24), range(4))
+        screening(number, score=9 * ((age < 22) == (priors < 2)), age=age, priors_count=priors)
+        for number, (age, priors) in enumerate(product(range(20, 24), range(4)))
     ]
     result = modelling.learn_error_segments(spark, deliver(tmp_path, screenings=rows))
     assert_rows(
@@ -281,8 +285,8 @@ def test_gap_is_attributed_to_the_feature_that_causes_it(spark, tmp_path):
     # The score is one more than the priors, plus one point for the unprivileged group.
     cases = [(U, 2), (U, 3), (U, 4), (U, 7), (P, 0), (P, 1), (P, 3), (P, 4)]
     rows = [
-        screening(number, race, score=1 + priors + (race == U), priors_count=priors, screened_at=when)
-        for number, ((race, priors), when) in enumerate(product(cases, [datetime(2021, 1, 1), None]))
+        screening(number, race, score=1 + priors + (race == U), priors_count=priors, screened_at=at)
+        for number, ((race, priors), at) in enumerate(product(cases, [datetime(2021, 1, 1), None]))
     ]
     result = modelling.explain_score_gap(spark, deliver(tmp_path, screenings=rows))
     causes = dict.fromkeys(modelling.RECORD_TERMS, 0.0) | {"priors_count": 2.0, "unexplained": 1.0}

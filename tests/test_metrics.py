@@ -134,10 +134,9 @@ def test_sweep_takes_fractional_thresholds(table):
 
 
 def test_column_names_need_not_be_identifiers(everyone):
-    spec = AuditSpec(
-        "the team", "won?", "a.b`c", privileged=[{"the team": "P"}], unprivileged=[{"the team": "U"}]
-    )
-    report = fairness.fairness_report(everyone.toDF("the team", "won?", "a.b`c"), spec)
+    names = ("a team", "won?", "a.b`c")
+    spec = AuditSpec(*names, privileged=[{"a team": "P"}], unprivileged=[{"a team": "U"}])
+    report = fairness.fairness_report(everyone.toDF(*names), spec)
     assert_rows(report, [(name, values[0]) for name, values in METRICS.items()])
 
 
@@ -179,7 +178,8 @@ def test_laws_of_the_report(spark, rows):
     equal_opportunity = plain["equal_opportunity_difference"]
     assert plain["fnr_gap_pp"] == pytest.approx(-100 * equal_opportunity, nan_ok=True)
 
-    swapped = report(rows, replace(SPEC, privileged=SPEC.unprivileged, unprivileged=SPEC.privileged))
+    other_way = replace(SPEC, privileged=SPEC.unprivileged, unprivileged=SPEC.privileged)
+    swapped = report(rows, other_way)
     for name, value in plain.items():
         if not name.startswith("disparate_impact"):
             assert swapped[name] == pytest.approx(-value, nan_ok=True)

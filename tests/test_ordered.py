@@ -46,7 +46,8 @@ def test_exact_quantiles(spark, kind, parts):
     expected = []
     for key in {row[0] for row in rows}:
         values = [float(x) for k, x, n in rows if k == key for _ in range(n)]
-        expected += [(key, len(values), i, np.quantile(values, i / parts)) for i in range(parts + 1)]
+        quantiles = enumerate(np.quantile(values, np.linspace(0, 1, parts + 1)))
+        expected += [(key, len(values), step, quantile) for step, quantile in quantiles]
     table = frame(spark, rows, f"key string, x {kind}, n bigint")
     assert_rows(ordered.exact_quantiles(table, ["key"], "x", parts), expected)
 
@@ -58,7 +59,9 @@ def test_the_paths_taken_on_a_large_cluster_give_the_same_rows(spark, awkward, m
     assert_matches_definition(catalog.jobs()[job](spark, awkward), job, awkward)
 
 
-@pytest.mark.parametrize("job", ["score_quartiles", "score_box", "score_density", "agency_gap_tests"])
+@pytest.mark.parametrize(
+    "job", ["score_quartiles", "score_box", "score_density", "agency_gap_tests"]
+)
 def test_counts_that_span_several_partitions_give_the_same_rows(spark, awkward, settings, job):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_matches_definition(catalog.jobs()[job](spark, awkward), job, awkward)

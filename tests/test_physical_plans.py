@@ -15,12 +15,9 @@ SINGLE_SCAN_JOBS = [
     "threshold_sweep",
     "fairness_rollup",
     "intersectional_cube",
-    "pairwise_group_gaps",
     "conditional_parity",
-    "proxy_association",
     "matched_case_disagreement",
     "audit_spec_batch",
-    "score_quartiles",
     "calibration_by_decile",
     "review_sample",
     "first_screening_audit",
@@ -48,6 +45,13 @@ def test_screenings_are_scanned_once_without_python_or_a_cross_join(spark, small
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("job", ["pairwise_group_gaps", "proxy_association", "score_quartiles"])
+def test_counts_that_are_used_twice_come_from_their_checkpoint(spark, small, job):
+    plan = executed_plan(spark, small, job)
+    assert "screenings.parquet" not in plan
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
 def test_the_report_reads_three_columns_of_two_groups_and_shuffles_once(spark, small):
     plan = executed_plan(spark, small, "fairness_report")
     assert "ReadSchema: struct<race:string,decile_score:int,two_year_recid:int>" in plan
@@ -66,4 +70,5 @@ def test_the_sample_is_cut_down_before_its_shuffle(spark, small):
 
 
 def test_reading_a_slice_skips_the_other_folders(spark, small):
-    assert re.search(r"PartitionFilters: \[[^]]*slice_key", executed_plan(spark, small, "slice_group"))
+    plan = executed_plan(spark, small, "slice_group")
+    assert re.search(r"PartitionFilters: \[[^]]*slice_key", plan)

@@ -39,7 +39,8 @@ def test_comparing_cohorts_needs_selectors(spark, small):
 
 
 def test_threshold_is_inclusive_and_never_flags_a_missing_score(spark):
-    scores = frame(spark, enumerate([4.999, 5, None, math.nan, math.inf]), "i int, decile_score double")
+    values = [4.999, 5, None, math.nan, math.inf]
+    scores = frame(spark, enumerate(values), "i int, decile_score double")
     decided = prepare.threshold_score(scores, SPEC).select("i", "pred")
     assert_rows(decided, enumerate([0, 1, 0, 0, 1]))
 

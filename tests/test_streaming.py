@@ -1,4 +1,4 @@
-"""Streaming jobs give their batch definition's result, however rows arrive and wherever they stop."""
+"""Streaming jobs match their batch definitions, however rows arrive and wherever they stop."""
 
 from datetime import date, datetime
 from itertools import count
