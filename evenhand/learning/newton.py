@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-TOLERANCE = 1e-6
+# Convergence is quadratic, so a step this small leaves an error of about its square.
+TOLERANCE = 1e-5
 SINGULAR_CONDITION = 1e12
 MAX_HALVINGS = 40
 

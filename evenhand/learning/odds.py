@@ -47,7 +47,10 @@ def adjusted_odds_ratios(df: DataFrame, spec: AuditSpec, terms: Mapping[str, str
 def _likelihood(patterns: DataFrame, coefficients: np.ndarray) -> Evaluation:
     size = len(coefficients)
     upper = np.triu_indices(size)
-    predictor = " + ".join(f"{double(value)} * x{i}" for i, value in enumerate(coefficients))
+    # As an array, the coefficients stay out of the generated code, which is then compiled once.
+    values, xs = ", ".join(map(double, coefficients)), ", ".join(f"x{i}" for i in range(size))
+    products = f"zip_with(array({values}), array({xs}), (value, x) -> value * x)"
+    predictor = f"aggregate({products}, 0D, (total, product) -> total + product)"
     # Both chances are computed directly, since 1 - p would lose a tiny one.
     chance, against = "1 / (1 + exp(-eta))", "1 / (1 + exp(eta))"
     rows = patterns.withColumn("eta", F.expr(predictor)).selectExpr(
@@ -55,11 +58,11 @@ def _likelihood(patterns: DataFrame, coefficients: np.ndarray) -> Evaluation:
         f"flagged * {against} - (n - flagged) * {chance} AS residual",
         f"n * {chance} * {against} AS variance",
     )
-    value, *sums = rows.selectExpr(
+    [(value, *sums)] = rows.selectExpr(
         "sum(flagged * eta - n * greatest(eta, 0) - n * log1p(exp(-abs(eta))))",
         *(f"sum(residual * x{i})" for i in range(size)),
         *(f"sum(variance * x{i} * x{j})" for i, j in zip(*upper)),
-    ).first()
+    ).collect()
     curvature = np.zeros((size, size))
     curvature[upper] = curvature.T[upper] = sums[size:]
     return Evaluation(value, np.array(sums[:size]), curvature)

@@ -44,12 +44,12 @@ def error_segments(
         for column, axis in ((x_col, "x"), (y_col, "y"))
         for end, extreme in (("low", "min"), ("high", "max"))
     }
-    reading_order = Window.partitionBy("grp").orderBy("quadrant", "beyond")
+    segment = F.row_number().over(Window.partitionBy("grp").orderBy("quadrant", "beyond"))
     return (
         quadrants.join(_best_cut(quadrants, min_size), ["grp", "quadrant"], "left")
         .groupBy("grp", "quadrant", *named(beyond="if(along_x, x, y) > cut"))
         .agg(*named(**edges, n="sum(n)", n_flagged="sum(flagged)"))
-        .select("grp", F.row_number().over(reading_order).alias("segment"), *edges, "n", "n_flagged")
+        .select("grp", segment.alias("segment"), *edges, "n", "n_flagged")
     )
 
 

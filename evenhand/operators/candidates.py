@@ -107,8 +107,8 @@ def model_coverage(
     groups = everyone.groupBy(*named(own_grp=quoted(spec.group_col))).agg(
         *named(size="count(*)", actual_pct=f"100 * avg(if({quoted(spec.label_col)} = 1, 1, 0))")
     )
-    pairs = _decided(attach_predictions(cases, predictions, spec.id_col), spec)
-    covered = group_counts(pairs, spec, [model_col])
+    pairs = attach_predictions(cases, predictions, spec.id_col)
+    covered = group_counts(pairs.where(decision(spec).isin(0, 1)), spec, [model_col])
     return covered.join(groups, F.expr("grp <=> own_grp")).select(
         model_col,
         "grp",

@@ -9,9 +9,8 @@ only ever searched by a bounded number of points.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ from evenhand.operators.sizing import broadcast_if_small
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
+# When no more points than this are open, even comparing each with every point is a linear job.
+FEW_QUERIES = 32
+
 
 def neighbour_consistency(df: DataFrame, spec: AuditSpec, k: int = 5) -> DataFrame:
     """``(grp, n, consistency)``: the mean share of a case's neighbours that share its decision.
@@ -57,20 +59,22 @@ def _neighbourhoods(members: DataFrame, axes: Sequence[str], k: int) -> DataFram
     n_cases = points.agg(*pooled(["near"])).first().near
     settled = F.col("near") >= min(k + 1, n_cases)
 
-    found = [points]
-    for radius in _radii():
+    found, radius = [points], 0
+    while True:
         queries = found[-1].where(~settled).select(*axes)
         n_queries = queries.count()
         if not n_queries:
             break
+        radius = _next_radius(radius, n_queries)
         found.append(checkpoint(_search(queries, n_queries, points, radius, k)))
     return reduce(DataFrame.unionByName, found).where(settled)
 
 
-def _radii() -> Iterator[int]:
-    """1, 2, 8, 32 and so on: small steps while many points are open, long ones for the outliers."""
-    yield 1
-    yield from (2 * 4**step for step in count())
+def _next_radius(radius: int, n_queries: int) -> int:
+    """Small steps while many points are open, and long ones for the last outliers."""
+    if radius < 2:
+        return radius + 1
+    return radius * (64 if radius > 2 and n_queries <= FEW_QUERIES else 4)
 
 
 def _search(
@@ -102,9 +106,11 @@ def _search(
         .groupBy(*axes, "squared")
         .agg(*pooled(["near", "near_flagged"]))
     )
-    closer = F.sum("near").over(Window.partitionBy(*axes).orderBy("squared")) - F.col("near")
+    # Each task keeps only a query's nearest rings, so an outlier does not gather every point.
+    outward = Window.partitionBy(*axes).orderBy("squared")
+    nearest = rings.withColumn("ring", F.row_number().over(outward)).where(f"ring <= {int(k) + 1}")
     return (
-        rings.withColumn("closer", closer)
+        nearest.withColumn("closer", F.sum("near").over(outward) - F.col("near"))
         .where(f"closer <= {int(k)}")
         .groupBy(*axes)
         .agg(*pooled(["near", "near_flagged"]))

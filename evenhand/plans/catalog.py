@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+@cache
 def definitions() -> dict[str, str]:
     """DuckDB SQL for each job whose result SQL can state, over views named after the tables.
 
