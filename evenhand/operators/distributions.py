@@ -122,7 +122,7 @@ def approx_score_density(
 
 
 def approx_score_quartiles(
-    df: DataFrame, spec: AuditSpec, by: Sequence[str] = (), accuracy: int = 10_000
+    df: DataFrame, spec: AuditSpec, by: Sequence[str] = (), accuracy: int = 2_500
 ) -> DataFrame:
     """Exact size and extremes, and sketched quartiles within ``1 / accuracy`` of their rank."""
     _require_unweighted(spec)

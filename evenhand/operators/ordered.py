@@ -20,7 +20,13 @@ from evenhand.functions.expressions import named
 from evenhand.operators.sizing import as_lookup, shuffle_width
 
 RANGE = "value_range"
-RANGES_PER_PARTITION = 2
+
+# Ranges are sized to keep every task busy, within these bounds on their rows.
+MIN_RANGE_ROWS = 10_000
+MAX_RANGE_ROWS = 20_000_000
+
+# Only the places of the cuts are estimated from a sample. Results do not depend on them.
+SAMPLED_ROWS_PER_RANGE = 100
 
 
 def running_totals(
@@ -45,7 +51,7 @@ def running_totals(
             must hold for a run of values taken together whenever it holds for one of them, so that
             whole ranges can be skipped.
     """
-    ranged = _with_ranges(rows.select(*keys, value, *measures), value)
+    ranged, n_cuts = _with_ranges(rows.select(*keys, value, *measures), value)
     order = F.desc_nulls_first if descending else F.asc_nulls_first
     combined = {name: F.expr(f"{combine}({name})") for name in measures}
     merged = named(**{name: f"{combine}({name})" for name in measures})
@@ -66,7 +72,7 @@ def running_totals(
         }
         return source.groupBy(*keys, RANGE).agg(*merged).withColumns(balances)
 
-    if only:
+    if only and n_cuts:
         # One more scan finds the wanted ranges, and only their rows are ever shuffled.
         ranges = as_lookup(per_range(ranged).where(only))
         slot = F.struct(*keys, RANGE)
@@ -117,21 +123,30 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int
     )
 
 
-def _with_ranges(rows: DataFrame, value: str) -> DataFrame:
-    """Adds a range number that never falls as the value rises."""
+def _with_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Adds a range number that never falls as the value rises, and counts the cuts it placed."""
     if isinstance(rows.schema[value].dataType, (ByteType, ShortType, IntegerType)):
         # 32 bits split into at most 65,536 ranges of 65,536 values, with no look at the data.
-        return rows.withColumn(RANGE, F.shiftright(value, 16))
+        return rows.withColumn(RANGE, F.shiftright(value, 16)), 0
 
-    n_ranges = RANGES_PER_PARTITION * shuffle_width(rows.sparkSession)
     # Adding zero turns negative zero into zero, which must fall in the same range.
     rows = rows.withColumn(value, F.expr(f"{value} + 0"))
+    cuts = _even_cuts(rows.select(value))
+    if not cuts:
+        return rows.withColumn(RANGE, F.lit(0)), 0
+    splits = [-math.inf, *cuts, math.inf]
+    splitter = Bucketizer(splits=splits, inputCol=value, outputCol=RANGE, handleInvalid="keep")
+    return splitter.transform(rows), len(cuts)
+
+
+def _even_cuts(values: DataFrame) -> list[float]:
+    """Rising values that cut a one-column table into ranges of about equal size."""
+    n_rows = values.count()
+    busy = min(2 * shuffle_width(values.sparkSession), n_rows // MIN_RANGE_ROWS)
+    n_ranges = max(busy, math.ceil(n_rows / MAX_RANGE_ROWS))
+    if n_ranges < 2:
+        return []
+    sample = values.sample(min(1.0, SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows), seed=0)
     fractions = [index / n_ranges for index in range(1, n_ranges)]
-    cuts = sorted(set(filter(math.isfinite, rows.approxQuantile(value, fractions, 0.5 / n_ranges))))
-    splitter = Bucketizer(
-        splits=[-math.inf, *(cuts or [0.0]), math.inf],
-        inputCol=value,
-        outputCol=RANGE,
-        handleInvalid="keep",
-    )
-    return splitter.transform(rows)
+    cuts = sample.approxQuantile(values.columns[0], fractions, 0.1 / n_ranges)
+    return sorted(set(filter(math.isfinite, cuts)))

@@ -1,4 +1,4 @@
-"""Decisions that depend on size: how wide to shuffle, and when to broadcast."""
+"""Decisions that depend on size: how wide to shuffle, and when to broadcast or to salt."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from evenhand.sources.storage import checkpoint
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# A join key is salted when it may hold this share of a table's rows.
+HOT_SHARE = 0.01
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a large shuffle over."""
@@ -42,3 +45,16 @@ def as_lookup(df: DataFrame) -> DataFrame:
     """
     stored = checkpoint(df)
     return broadcast_if_small(stored, stored.count())
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, salt_from: str) -> DataFrame:
+    """The inner join of two large tables, where a ``key`` may be hot in ``many``.
+
+    One pass without a wide shuffle lists at most ``1 / HOT_SHARE`` candidates for hot keys. Their
+    rows are dealt over all tasks by a hash of ``salt_from``, and only their partners are repeated.
+    """
+    hot = many.freqItems([key], HOT_SHARE).first()[0]
+    salts = F.when(F.col(key).isin(hot), shuffle_width(many.sparkSession)).otherwise(1)
+    dealt = many.withColumn("salt", F.pmod(F.hash(salt_from), salts))
+    repeated = one.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "salt"]).drop("salt")

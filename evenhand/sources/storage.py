@@ -46,8 +46,12 @@ def fits_one_task(checkpointed: DataFrame) -> bool:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for a row per case: Parquet is smaller and is read by column."""
-    path = fresh_folder(df.sparkSession, "scratch")
+    """Like :func:`checkpoint`, for a row per case: Parquet is smaller and is read by column.
+
+    The table lasts until the application ends.
+    """
+    root = shared_root(df.sparkSession)
+    path = f"{root}/{Folder(df.sparkSession, root).reserve('scratch', until_exit=True)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -96,10 +100,16 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise OSError(f"could not create {target}")
 
-    def reserve(self, prefix: str) -> str:
-        """Names a new subfolder that belongs to this object alone."""
+    def reserve(self, prefix: str, until_exit: bool = False) -> str:
+        """Names a new subfolder that belongs to this object alone.
+
+        With ``until_exit``, the subfolder is removed when the application ends.
+        """
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._made_here.add(name)
+        if until_exit:
+            self._fs.mkdirs(self._child(name))
+            self._fs.deleteOnExit(self._child(name))
         return name
 
     def release_all_but(self, in_use: set[str]) -> None:

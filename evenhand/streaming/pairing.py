@@ -2,7 +2,7 @@
 
 Spark's stream-stream join would hold both streams in executor state for ever, with all of a hot
 key in one task. Here each micro-batch is an ordinary batch join against a log of earlier
-deliveries, so rows are combined before the shuffle and adaptive execution can split a hot key.
+deliveries, so rows are combined before the shuffle and a hot key can be salted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from evenhand.functions.counts import CELLS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
 from evenhand.operators.revisions import case_facts, merge_facts
+from evenhand.operators.sizing import salted_join
 from evenhand.spec import AuditSpec
 from evenhand.streaming.history import BatchLog
 from evenhand.streaming.live import LiveTable, Sink, maintain
@@ -54,14 +55,16 @@ def live_prediction_pairs(
         left = cases_from.where("prediction_id IS NULL").select(*case_side.columns)
         right = predictions_from.where("prediction_id IS NOT NULL").select(*model_side.columns)
         in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
-        return left.join(right, key).where(in_time)
+        return salted_join(right, left, key, salt_from="prediction_id").where(in_time)
 
     def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
         old = deliveries.earlier(batch, batch_id)
         new = deliveries.append(batch.distinct().subtract(old), batch_id)
         # A pair is made in the batch that delivers the later of its two sides.
-        made = pairs.append(pair(new, new.unionByName(old)).unionByName(pair(old, new)), batch_id)
-        added = made.groupBy("model_name", "grp").agg(*named(**counts))
+        made = pair(new, new.unionByName(old))
+        if batch_id > 0:
+            made = made.unionByName(pair(old, new))
+        added = pairs.append(made, batch_id).groupBy("model_name", "grp").agg(*named(**counts))
         return _add_to(stored, added, ["model_name", "grp"])
 
     both = case_side.unionByName(model_side, allowMissingColumns=True)

@@ -17,6 +17,11 @@ VALUES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_RANGE_ROWS", 5)
+
+
 def sample(kind):
     rng = random.Random(kind)
     keys = ["a", "a", "b", None]
@@ -52,9 +57,17 @@ def test_exact_quantiles(spark, kind, parts):
     assert_rows(ordered.exact_quantiles(table, ["key"], "x", parts), expected)
 
 
-@pytest.mark.parametrize("job", ["raw_score_percentiles", "top_share_parity"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "raw_score_percentiles",
+        "top_share_parity",
+        "roc_curve",
+        "cross_group_auc",
+        "score_distribution_distance",
+    ],
+)
 def test_the_paths_taken_on_a_large_cluster_give_the_same_rows(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(ordered, "RANGES_PER_PARTITION", 100)
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     assert_matches_definition(catalog.jobs()[job](spark, awkward), job, awkward)
 

@@ -5,7 +5,10 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from evenhand.operators import ordered
+from evenhand.operators.sizing import salted_join
 from evenhand.plans import catalog
 
 SINGLE_SCAN_JOBS = [
@@ -59,7 +62,8 @@ def test_the_report_reads_three_columns_of_two_groups_and_shuffles_once(spark, s
     assert plan.count("Exchange") == 1
 
 
-def test_no_window_of_the_curve_spans_the_scores_of_a_whole_group(spark, small):
+def test_no_window_of_the_curve_spans_the_scores_of_a_whole_group(spark, small, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_RANGE_ROWS", 100)
     plan = executed_plan(spark, small, "roc_curve")
     by_score = [line for line in plan.splitlines() if "Sort [" in line and "score#" in line]
     assert by_score and all("value_range" in line for line in by_score)
@@ -72,3 +76,13 @@ def test_the_sample_is_cut_down_before_its_shuffle(spark, small):
 def test_reading_a_slice_skips_the_other_folders(spark, small):
     plan = executed_plan(spark, small, "slice_group")
     assert re.search(r"PartitionFilters: \[[^]]*slice_key", plan)
+
+
+def test_a_hot_join_key_is_dealt_over_several_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    many = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(many, spark.range(2000).toDF("key"), "key", salt_from="id")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == [i for i in range(3000) if i < 2000 or i % 3 == 0]
+    assert len({row.task for row in rows if row.key == 0}) > 1
