@@ -1,9 +1,9 @@
 """Stored tables that are kept current batch by batch.
 
-Rows name their batch through a non-null expression, such as the year in which they were filed, and
-a batch must be whole when it is first delivered. Each batch is one atomic commit under its name.
-Rows of a batch that is on record are filtered out, so after a stop the same call can simply be made
-again. All pending batches are reduced together, in one scan of the delivery.
+Rows give their batch as a whole number from 0, such as the year in which they were filed. Each
+batch is one atomic commit, recorded with its number and size. A batch that is on record is skipped,
+so after a stop the same call can simply be made again. A batch that has grown since, as the current
+year does, takes the place of its earlier delivery. All pending batches are reduced in one scan.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from evenhand.sources.storage import checkpoint, scratch_table
 from evenhand.sources.versioned import VersionedTable
 from evenhand.spec import AuditSpec
 
-# The batch name under which a table is created.
-INITIAL = "_initial"
+# The name of the commit that creates a table.
+INITIAL = "initial"
 
 
 class CaseTable:
@@ -51,10 +51,10 @@ class CaseTable:
 
     def apply(self, reports: DataFrame, batch: Column) -> None:
         """Merges each new batch of reports, and stores the reports on unknown cases apart."""
-        key = self._spec.id_col
-        pending = _pending(reports, batch, self._table)
-        if pending.isEmpty():
+        pending, commits = _pending(reports, batch, self._table)
+        if not commits:
             return
+        key = self._spec.id_col
         facts = {f"new_{name}": f"max({fact})" for name, fact in report_facts(self._spec).items()}
         index = self._table.read().select(key, "case_year")
         changes = scratch_table(
@@ -69,10 +69,10 @@ class CaseTable:
         writer = strays.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self._path}/unmatched_reports", mode="overwrite")
 
-        for name, size, _, years in batches:
-            own = changes.where(F.col("batch") == name).select(key, *facts)
+        for number, size, _, years in batches:
+            own = changes.where(F.col("batch") == number).select(key, *facts)
             touched = self._table.read(years).join(broadcast_if_small(own, size), key, "left")
-            self._table.commit(self._amended(touched), name)
+            self._table.commit(self._amended(touched), commits[number])
 
     def read(self) -> DataFrame:
         """The current cases, with the ``report_id`` that gave each its label, if any."""
@@ -80,6 +80,7 @@ class CaseTable:
         return current.select(self._spec.id_col, *self._spec.role_cols, "report_id")
 
     def _amended(self, rows: DataFrame) -> DataFrame:
+        """Stored rows after the ``new_finding`` and ``new_erased`` that are joined to them."""
         is_newer = """new_finding IS NOT NULL AND (report_id IS NULL
             OR (new_finding.reported_at, new_finding.report_id) > (reported_at, report_id))"""
         values = {column: quoted(column) for column in self._spec.role_cols}
@@ -97,34 +98,54 @@ class CaseTable:
 
 
 class MonthlyCounts:
-    """Stored confusion counts per unit, group and month, to which each batch of rows is added."""
+    """Stored confusion counts per unit, group and month, to which each batch of rows is added.
+
+    Each batch's own counts are kept beside the totals, so that they can be withdrawn if it grows.
+    """
+
+    TOTALS = -1
+    COUNTS = ("n", *CELLS)
 
     def __init__(
         self, spark: SparkSession, spec: AuditSpec, path: str, time_col: str, by: Sequence[str] = ()
     ) -> None:
         self._spec, self._time_col, self._by = spec, time_col, by
-        self._table = VersionedTable(spark, f"{path}/monthly_counts")
+        self._keys = [*by, "grp", "month_start"]
+        self._table = VersionedTable(spark, f"{path}/monthly_counts", partition_col="batch")
 
     def add(self, rows: DataFrame, batch: Column) -> None:
-        """Upserts the counts of each new batch. Earlier batches are never counted again."""
-        keys, counts = [*self._by, "grp", "month_start"], ["n", *CELLS]
+        """Upserts the counts of each new batch into the totals."""
+        pending, commits = _pending(rows, batch, self._table)
         month = named(month_start=period_start(self._time_col, "month"))
-        pending = _pending(rows, batch, self._table)
-        added = checkpoint(group_counts(pending, self._spec, ["batch", *self._by, *month]))
-
-        for name in sorted(added.agg(F.collect_set("batch")).first()[0]):
-            merged = added.where(F.col("batch") == name).select(*keys, *counts)
-            if self._table.batches:
-                merged = self.read().unionByName(merged).groupBy(*keys).agg(*pooled(counts))
-            self._table.commit(merged, name)
+        counts = group_counts(pending, self._spec, ["batch", *self._by, *month])
+        counts = checkpoint(counts.select(*self._keys, *self.COUNTS, "batch"))
+        for number, name in commits.items():
+            own = counts.where(F.col("batch") == number)
+            self._table.commit(own.unionByName(self._totals_with(own, number)), name)
         if not self._table.batches:
-            self._table.commit(added.select(*keys, *counts), INITIAL)
+            self._table.commit(counts, INITIAL)
 
     def read(self) -> DataFrame:
         """``(*by, grp, month_start, n, tp, fp, tn, fn)`` over all batches added so far."""
-        return self._table.read()
-
+        return self._table.read([self.TOTALS]).drop("batch")
 
-def _pending(rows: DataFrame, batch: Column, table: VersionedTable) -> DataFrame:
-    named_rows = rows.withColumn("batch", batch.cast("string"))
-    return named_rows.where(~F.col("batch").isin(table.batches))
+    def _totals_with(self, own: DataFrame, number: int) -> DataFrame:
+        totals = own
+        if self._table.batches:
+            signed = {n: F.expr(f"if(batch = {number}, -{n}, {n})") for n in self.COUNTS}
+            stored = self._table.read([self.TOTALS, number]).withColumns(signed)
+            totals = stored.unionByName(own).groupBy(*self._keys).agg(*pooled(self.COUNTS))
+        return totals.where("n > 0").withColumn("batch", F.lit(self.TOTALS))
+
+
+def _pending(
+    rows: DataFrame, batch: Column, table: VersionedTable
+) -> tuple[DataFrame, dict[int, str]]:
+    """The rows of the batches that are not on record, and the name to commit each one under."""
+    numbered = rows.withColumn("batch", batch.cast("int"))
+    sizes = dict(numbered.groupBy("batch").count().collect())
+    if any(number is None or number < 0 for number in sizes):
+        raise ValueError("every row needs a batch number of 0 or more")
+    names = {number: f"{number} ({size} rows)" for number, size in sorted(sizes.items())}
+    commits = {number: name for number, name in names.items() if name not in table.batches}
+    return numbered.where(F.col("batch").isin(list(commits))), commits

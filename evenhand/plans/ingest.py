@@ -31,7 +31,7 @@ def stage_once(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores every unreadable line with its place and reason, so that its sender can repair it."""
-    rejected = exports.malformed_lines(_exports(spark, data_dir))
+    rejected = exports.quarantine_of(exports.sort_exports(_exports(spark, data_dir)))
     return write_table(rejected, output_dir or fresh_folder(spark, "csv_quarantine"), "quarantine")
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenhand.operators import distributions, fairness, groups, profile, validation
 from evenhand.operators.cases import condense
-from evenhand.plans.screenings import RACES, SPEC, all_screenings, working_table
+from evenhand.plans.screenings import AUDIT_COLUMNS, RACES, SPEC, all_screenings, working_table
 from evenhand.sources import csv, exports, sinks
 from evenhand.sources.storage import checkpoint, fresh_folder
 from evenhand.sources.tables import read_table
@@ -42,8 +43,11 @@ def audit_csv_files(
     spark: SparkSession, csv_path: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
     """:func:`audit_end_to_end` for headed CSV files that have at least the audit's columns."""
-    records = csv.check_csv(spark, csv_path, csv.infer_schema(spark, csv_path))
-    return audit_records(records, output_dir, strict)
+    declared = {name: exports.RECORD[name].dataType for name in AUDIT_COLUMNS}
+    schema = StructType()
+    for name in csv.header_names(spark, csv_path):
+        schema.add(name, declared.get(name, "string"))
+    return audit_records(csv.check_csv(spark, csv_path, schema), output_dir, strict)
 
 
 def audit_records(records: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

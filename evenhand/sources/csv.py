@@ -78,11 +78,7 @@ def check_csv(spark: SparkSession, path: str, schema: StructType, **options: str
 
 def infer_schema(spark: SparkSession, path: str, **options: str) -> StructType:
     """The schema of headed CSV files, from their header and all their values."""
-    headless = {"escape": '"'} | options | {"header": "false"}
-    header = spark.read.options(**headless).csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header to take column names from")
-    names = unique_names(name or f"unnamed_{place}" for place, name in enumerate(header))
+    names = header_names(spark, path, **options)
     types = {"integer": "long", "double": "double", "string": "string"}
     schema = StructType()
     for column in sorted(infer_types(read_fields(spark, path, names, **options), names).collect()):
@@ -90,6 +86,15 @@ def infer_schema(spark: SparkSession, path: str, **options: str) -> StructType:
     return schema
 
 
+def header_names(spark: SparkSession, path: str, **options: str) -> list[str]:
+    """The column names in the header of a CSV file or folder, made unique."""
+    headless = {"escape": '"'} | options | {"header": "false"}
+    header = spark.read.options(**headless).csv(path).first()
+    if header is None:
+        raise ValueError(f"{path} has no header to take column names from")
+    return unique_names(name or f"unnamed_{place}" for place, name in enumerate(header))
+
+
 def unique_names(header: Iterable[str]) -> list[str]:
     """Leaves the first use of each name alone and numbers the later ones. Case is ignored."""
     names: dict[str, str] = {}

@@ -43,10 +43,10 @@ LANDED_RECORD = StructType([*ORIGIN, *RECORD])
 LANDED_FORMAT = {"header": "false", "lineSep": "\n"}
 
 
-def export_fields(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``(file_id, *keep, line_no, line)`` and the text fields of every record."""
-    records = _lines(exports, keep).where("line_no > 1")
-    return records.select("*", csv.split_fields(_parsable_line(), RECORD.names))
+def export_fields(exports: DataFrame) -> DataFrame:
+    """The text fields of every record, as :func:`evenhand.sources.csv.read_fields` gives them."""
+    records = _lines(exports).where("line_no > 1")
+    return records.select(csv.split_fields(_parsable_line(), RECORD.names))
 
 
 def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,11 +71,14 @@ def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def malformed_lines(exports: DataFrame) -> DataFrame:
-    """``(file_id, line_no, reason, line)`` for every record that cannot be read."""
-    reason = csv.malformation(RECORD).alias("reason")
-    judged = export_fields(exports).select(*ORIGIN.names, reason, "line")
-    return judged.where("reason IS NOT NULL")
+def records_of(sections: DataFrame) -> DataFrame:
+    """The typed well-formed records among the rows of :func:`sort_exports`, with their place."""
+    return sections.where("section = 'records'").select(*LANDED_RECORD.names)
+
+
+def quarantine_of(sections: DataFrame) -> DataFrame:
+    """``(file_id, line_no, reason, line)`` of the malformed rows of :func:`sort_exports`."""
+    return sections.where("section = 'quarantine'").select(*ORIGIN.names, "reason", "line")
 
 
 def ingest_summary(sections: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Landing a source once and reusing it, without ever trusting an interrupted landing.
 
-Each attempt writes to a new subfolder of the target and only then names that subfolder in a marker
-file. A target that exists but has no marker is incomplete, whatever files it holds, and is done
-again. Spark's own ``mode("ignore")`` would accept it.
+Each attempt writes to a new subfolder of the target and only then records that subfolder and its
+size in a marker file. A target without a marker is incomplete, whatever files it holds, and is done
+again; Spark's own ``mode("ignore")`` would accept it. A landing that has lost files is refused.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
     if not folder.has(COMPLETE_MARKER):
         attempt = folder.reserve("data")
         write(f"{target}/{attempt}")
-        folder.write_marker(COMPLETE_MARKER, attempt)
-    landed = folder.read_marker(COMPLETE_MARKER)
-    if not (landed and folder.has(landed)):
-        raise FileNotFoundError(f"{target} is marked complete, but its data is gone")
-    return f"{target}/{landed}"
+        receipt = {"folder": attempt, "bytes": folder.size(attempt)}
+        folder.write_marker(COMPLETE_MARKER, json.dumps(receipt))
+    receipt = json.loads(folder.read_marker(COMPLETE_MARKER))
+    if folder.size(receipt["folder"]) != receipt["bytes"]:
+        raise OSError(f"{target} is marked complete, but its files have changed since")
+    return f"{target}/{receipt['folder']}"
 
 
 def stage_once(

@@ -80,6 +80,10 @@ class Folder:
         entries = self._fs.listStatus(self._child(inside))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int | None:
+        """The bytes of all the files under a subfolder; ``None`` if it does not exist."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.has(name) else None
+
     def read_marker(self, name: str) -> str:
         """The text of a small file."""
         stream = self._fs.open(self._child(name))

@@ -15,7 +15,8 @@ def ingest_exports(exports: DataFrame, sender_col: str, sink: Sink) -> LiveTable
 
     The tables are ``section=records``, ``section=quarantine`` and ``section=files`` under
     ``<sink.folder>/exports``. Spark's file sink commits all three together, once per batch, and
-    the query holds no state. Read them through that parent folder, which honours the commits.
+    the query holds no state. Read that parent folder, which honours the commits, and pick a table
+    with ``records_of`` or ``quarantine_of``.
 
     The result is ``(sender, n_files, n_empty_files, n_records, n_malformed)``, counted from what
     is stored.

@@ -47,8 +47,9 @@ def test_report_takes_columns_groups_threshold_and_positive_label(tmp_path, caps
 def test_audit_of_a_csv_file_with_extra_columns(spark, tmp_path):
     lines = [record(U, "0", "9"), record(U, "1", "8"), record(P, "0", "1"), record(P, "1", "8")]
     source = tmp_path / "scores.csv"
+    bad = record(age="unknown") + ",x"
     widened = (f"{line},x" for line in lines)
-    source.write_text("\n".join([f"{HEADER},reason", *widened, "cut,short"]))
+    source.write_text("\n".join([f"{HEADER},reason", *widened, bad]))
     cli.main(["audit-csv", str(source), "--output", str(tmp_path)])
     assert dict(spark.read.parquet(str(tmp_path / "metrics")).collect())["fpr_gap_pp"] == 100
-    assert spark.read.parquet(str(tmp_path / "quarantine")).first().line == "cut,short"
+    assert spark.read.parquet(str(tmp_path / "quarantine")).first().line == bad

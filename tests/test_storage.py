@@ -16,7 +16,18 @@ from evenhand.sources.tables import read_table
 from evenhand.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_rows
 from tests.faults import Stop, stop_before_marker
-from tests.samples import HEADER, U, deliver, export, frame, load, outcome, record, screening
+from tests.samples import (
+    HEADER,
+    U,
+    awkward_tables,
+    deliver,
+    export,
+    frame,
+    load,
+    outcome,
+    record,
+    screening,
+)
 
 
 def files_in(folder: Path) -> dict:
@@ -53,9 +64,10 @@ def test_an_empty_target_is_not_a_landing(spark, tmp_path):
     assert staging.stage_once(spark, spark.range(3), str(tmp_path)).count() == 3
 
 
-def test_a_marker_without_its_data_fails_clearly(spark, tmp_path):
-    (tmp_path / staging.COMPLETE_MARKER).write_text("data-lost")
-    with pytest.raises(FileNotFoundError, match="data is gone"):
+def test_a_landing_that_lost_a_file_fails_clearly(spark, tmp_path):
+    staging.stage_once(spark, spark.range(3), str(tmp_path))
+    next(tmp_path.rglob("*.parquet")).unlink()
+    with pytest.raises(OSError, match="files have changed"):
         staging.stage_once(spark, spark.range(3), str(tmp_path))
 
 
@@ -166,6 +178,22 @@ def test_batches_resume_after_a_stop_and_are_skipped_on_a_rerun(spark, awkward,
     assert files_in(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (monitoring.apply_outcome_reports, "outcome_reports"),
+        (monitoring.incremental_audit, "screenings"),
+    ],
+)
+def test_rows_filed_in_a_year_that_was_already_applied_are_not_lost(spark, tmp_path, job, feed):
+    tables, output = awkward_tables(), str(tmp_path / "output")
+    rows = [row for row in tables[feed] if row["filed_at"].year < 2023]
+    data_dir = deliver(tmp_path / "data", **tables | {feed: rows[::2]})
+    job(spark, data_dir, output)
+    deliver(tmp_path / "data", **{feed: rows[1::2]})
+    assert_matches_definition(job(spark, data_dir, output), job.__name__, data_dir)
+
+
 def test_reports_may_come_in_any_order_and_more_than_once(spark, tmp_path):
     cases = [screening(1), screening(2), screening(3, label=9, screened_at=datetime(2019, 1, 1))]
     reports = [
@@ -180,15 +208,15 @@ def test_reports_may_come_in_any_order_and_more_than_once(spark, tmp_path):
 
     table = CaseTable(spark, SPEC, str(tmp_path / "table"))
     table.create(all_screenings(spark, data_dir), "screened_at")
-    for name, year in (("b", "2022"), ("a/late", "2021"), ("b again", "2022")):
-        table.apply(filed.where(f"year(filed_at) = {year}"), F.lit(name))
+    for number, year in enumerate([2022, 2021, 2022]):
+        table.apply(filed.where(f"year(filed_at) = {year}"), F.lit(number))
     assert_rows(table.read(), [(1, U, 1, 3, 1), (3, U, 9, 3, None)])
     unmatched = spark.read.parquet(str(tmp_path / "table" / "unmatched_reports"))
-    assert_rows(unmatched.select("report_id", "batch"), [(5, "a/late")])
+    assert_rows(unmatched.select("report_id", "batch"), [(5, 1)])
 
 
 def test_a_batch_delivered_twice_is_counted_once(spark, small, tmp_path):
     counts = MonthlyCounts(spark, SPEC, str(tmp_path), "screened_at", by=["agency_id"])
     for _ in range(2):
-        counts.add(audited(spark, small), F.lit("everything"))
+        counts.add(audited(spark, small), F.lit(7))
     assert_matches_definition(counts.read(), "incremental_audit", small)

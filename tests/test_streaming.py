@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from evenhand.plans import monitoring
 from evenhand.plans.screenings import SPEC, audited_stream
+from evenhand.sources.exports import quarantine_of, records_of
 from evenhand.streaming import monitors
 from evenhand.streaming.live import Sink
 from tests.compare import assert_matches_definition, assert_rows
@@ -62,11 +63,8 @@ def test_exports_are_ingested_once_even_when_a_batch_is_replayed(spark, awkward,
     assert_matches_definition(result, "stream_csv_ingest", awkward)
 
     stored = spark.read.parquet(str(output / "exports"))
-    place = ["file_id", "line_no", "reason", "line"]
-    quarantine = stored.where("section = 'quarantine'").select(*place)
-    records = stored.where("section = 'records'").drop("section", "agency_id", *place)
-    assert_matches_definition(quarantine, "csv_quarantine", awkward)
-    assert_matches_definition(records, "scan_csv", awkward)
+    assert_matches_definition(quarantine_of(stored), "csv_quarantine", awkward)
+    assert_matches_definition(records_of(stored).drop("file_id", "line_no"), "scan_csv", awkward)
 
 
 def test_late_rows_unite_and_withdraw_alerts_while_the_query_runs(spark, tmp_path):
