@@ -23,7 +23,9 @@ from evenhand.operators.sizing import broadcast_if_small
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-# When no more points than this are open, even comparing each with every point is a linear job.
+FIRST_RADIUS = 2
+
+# With this few points open the radius may leap, since even reaching every point is a linear job.
 FEW_QUERIES = 32
 
 
@@ -59,24 +61,18 @@ def _neighbourhoods(members: DataFrame, axes: Sequence[str], k: int) -> DataFram
     n_cases = points.agg(*pooled(["near"])).first().near
     settled = F.col("near") >= min(k + 1, n_cases)
 
-    found, radius = [points], 0
+    found, radius = [points], None
     while True:
         queries = found[-1].where(~settled).select(*axes)
         n_queries = queries.count()
         if not n_queries:
             break
-        radius = _next_radius(radius, n_queries)
+        growth = 64 if n_queries <= FEW_QUERIES else 4
+        radius = radius * growth if radius else FIRST_RADIUS
         found.append(checkpoint(_search(queries, n_queries, points, radius, k)))
     return reduce(DataFrame.unionByName, found).where(settled)
 
 
-def _next_radius(radius: int, n_queries: int) -> int:
-    """Small steps while many points are open, and long ones for the last outliers."""
-    if radius < 2:
-        return radius + 1
-    return radius * (64 if radius > 2 and n_queries <= FEW_QUERIES else 4)
-
-
 def _search(
     queries: DataFrame, n_queries: int, points: DataFrame, radius: int, k: int
 ) -> DataFrame:
