@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from evenhand.functions.counts import pooled
 from evenhand.functions.expressions import double, named, quoted
 from evenhand.operators.cases import distinct_cases, with_roles
-from evenhand.operators.sizing import broadcast_if_small
+from evenhand.operators.sizing import broadcast_if_small, spread
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
@@ -88,7 +88,7 @@ def _search(
         for bit, axis in enumerate(axes)
     )
     probes = corners.select(*axes, *named(**dict(zip(cells, probed))))
-    located = points.select(
+    located = spread(points, axes).select(
         *named(**{cell: f"floor({axis} / {side})" for axis, cell in zip(axes, cells)}),
         *named(**{f"other_{axis}": axis for axis in axes}),
         "near",
