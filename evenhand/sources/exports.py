@@ -117,14 +117,22 @@ def check_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each file's non-empty lines, numbered from 1. Line 1 is always there, with a null text."""
+    """Each file's non-empty lines, numbered from 1. Line 1 is always there, with a null text.
+
+    When the scan has fewer tasks than there are cores, one large file could hold up the whole job,
+    so the lines are dealt out before they are parsed. A larger input is not shuffled.
+    """
     content = r"replace(coalesce(content, ''), '\r\n', '\n')"
     split = F.expr(rf"posexplode(split({content}, '\n')) AS (place, text)")
-    return (
+    lines = (
         exports.select("file_id", *keep, split)
         .where("place = 0 OR text != ''")
         .select("file_id", *keep, *named(line_no="place + 1", line="if(place = 0, NULL, text)"))
     )
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if exports.isStreaming or exports.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_id", "line_no")
 
 
 def _parsable_line() -> Column:
