@@ -22,6 +22,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A SQL literal of type string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(**formulas: str) -> list[Column]:
     """One column per keyword, computed by its SQL formula."""
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]

@@ -16,7 +16,7 @@ from evenhand.functions.counts import LABELLED, tally
 from evenhand.functions.expressions import matches, named, quoted
 from evenhand.functions.metrics import measures
 from evenhand.functions.reshape import fan_out
-from evenhand.learning.logistic import LogisticModel
+from evenhand.learning.linear import LinearModel
 from evenhand.operators.cases import with_roles
 from evenhand.operators.ranking import cross_group_auc
 from evenhand.operators.sizing import as_lookup
@@ -31,9 +31,9 @@ RISK_LEVELS = 100
 OFFSET_STEP = 0.25
 
 
-def fit_outcome_model(cases: DataFrame, spec: AuditSpec, terms: Sequence[str]) -> LogisticModel:
+def fit_outcome_model(cases: DataFrame, spec: AuditSpec, terms: Sequence[str]) -> LinearModel:
     """Learns the label from the labelled rows that are not held out."""
-    return LogisticModel.fit(_training(cases, spec), terms, f"{quoted(spec.label_col)} = 1")
+    return LinearModel.fit(_training(cases, spec), terms, quoted(spec.label_col), "binomial")
 
 
 def held_out_error_rates(scored: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -95,13 +95,13 @@ def recover_cohort(
     encoded = rows.join(as_lookup(categories), "category", "left").fillna(0, "category_log_odds")
     coarse = F.rint(F.col("category_log_odds") / OFFSET_STEP) * OFFSET_STEP
     training = encoded.where("NOT held_out").withColumn("category_log_odds", coarse)
-    model = LogisticModel.fit(training, terms, "is_u", offset="category_log_odds")
+    model = LinearModel.fit(training, terms, "is_u", "binomial", offset="category_log_odds")
     return encoded.select(*cases.columns, model.probability().alias("probability"))
 
 
 def cohort_leakage(recovered: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(n_u, n_p, auc)`` of :func:`recover_cohort` on the held-out rows; 0.5 means no leak."""
-    # Whole billionths keep the order of the probabilities, and need no sketch to be ranked.
+    # Whole billionths keep the order of the probabilities, and are ranked in a single scan.
     held_out = recovered.where("held_out").select(
         "held_out",
         *named(billionths="int(probability * 1e9)"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import count_where, pooled
-from evenhand.functions.expressions import double, named
+from evenhand.functions.expressions import double, named, text
 from evenhand.functions.reshape import fan_out
 from evenhand.learning.newton import Evaluation, maximise
 from evenhand.operators.cases import with_roles
@@ -38,10 +38,11 @@ def adjusted_odds_ratios(df: DataFrame, spec: AuditSpec, terms: Mapping[str, str
     fitted = maximise(partial(_likelihood, patterns), np.array(reach), MAX_STEPS) if n else None
 
     logs = ["double(NULL)"] * len(terms) if fitted is None else map(double, fitted)
-    rows = ({"place": str(place), "odds_ratio": f"exp({log})"} for place, log in enumerate(logs))
-    return fan_out(patterns.agg(*pooled(["n"])), ["n"], rows).select(
-        F.get(F.lit(list(terms)), "place").alias("term"), "odds_ratio", "n"
+    rows = (
+        {"term": text(term), "odds_ratio": f"exp({log})", "n": "n"}
+        for term, log in zip(terms, logs)
     )
+    return fan_out(patterns.agg(*pooled(["n"])), [], rows)
 
 
 def _likelihood(patterns: DataFrame, coefficients: np.ndarray) -> Evaluation:

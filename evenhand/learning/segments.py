@@ -7,7 +7,9 @@ on the grid of attribute values, and no window spans more than one of its axes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import count_where, pooled
@@ -17,8 +19,6 @@ from evenhand.operators.cases import with_roles
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-COUNTS = ("n", "flagged")
-
 
 def error_segments(
     df: DataFrame, spec: AuditSpec, x_col: str, y_col: str, min_size: int = 30
@@ -53,58 +53,62 @@ def error_segments(
     )
 
 
-def _loss(*parts: str) -> str:
-    """The summed ``flagged * (1 - flagged / n)`` of parts, each a template for either count."""
-    counted = ((part.format("flagged"), part.format("n")) for part in parts)
-    return " + ".join(f"({hit}) * (1 - coalesce(try_divide({hit}, {n}), 0))" for hit, n in counted)
+@dataclass(frozen=True)
+class _Region:
+    """How many rows part of the grid holds, and how many of them are flagged."""
+
+    n: Column
+    flagged: Column
+
+    @classmethod
+    def of(cls, suffix: str = "") -> _Region:
+        return cls(F.col(f"n{suffix}"), F.col(f"flagged{suffix}"))
+
+    def columns(self, suffix: str) -> dict[str, Column]:
+        return {f"n{suffix}": self.n, f"flagged{suffix}": self.flagged}
+
+    def over(self, window: WindowSpec) -> _Region:
+        return _Region(F.sum(self.n).over(window), F.sum(self.flagged).over(window))
 
+    def __sub__(self, other: _Region) -> _Region:
+        return _Region(self.n - other.n, self.flagged - other.flagged)
 
-def _window_sums(**windows: tuple[str, str]) -> list[str]:
-    """For each ``name=(template, window)``, both counts summed as ``<count>_<name>``."""
-    return [
-        f"sum({source.format(count)}) OVER ({window}) AS {count}_{name}"
-        for name, (source, window) in windows.items()
-        for count in COUNTS
-    ]
+    def loss(self) -> Column:
+        """``flagged * (1 - flagged / n)``, which is 0 for a pure or empty region."""
+        return self.flagged * (1 - self.flagged / F.greatest(self.n, F.lit(1)))
 
 
 def _best_cross(cells: DataFrame) -> DataFrame:
     """``(grp, x_cut, y_cut)``: the pair of cuts with the least loss, by two-way prefix sums."""
-    places = (
-        cells.select("grp", "x")
-        .distinct()
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY grp ORDER BY x) AS place",
-            "count(*) OVER (PARTITION BY grp) AS n_places",
-        )
-    )
-    # Within one y, a cell's running sum holds for every x cut up to the next cell's.
-    line = "PARTITION BY grp, y"
-    along = f"{line} ORDER BY place"
+    group = Window.partitionBy("grp")
+    numbering = {"place": F.rank().over(group.orderBy("x")), "last": F.count("*").over(group)}
+    places = cells.select("grp", "x").distinct().withColumns(numbering)
+
+    # Every x is a possible cut for every y, so each cell also stands in for the empty ones after
+    # it, and the first of its line for those before it.
+    same_y = Window.partitionBy("grp", "y")
+    along = same_y.orderBy("place")
+    start = F.when(F.row_number().over(along) == 1, 1).otherwise(F.col("place"))
+    stop = F.coalesce(F.lead("place").over(along) - 1, "last")
     grid = (
         cells.join(places, ["grp", "x"])
-        .selectExpr(
-            "*",
-            *_window_sums(left=("{}", along), line=("{}", line)),
-            f"if(row_number() OVER ({along}) = 1, 1, place) AS first_cut",
-            f"coalesce(lead(place) OVER ({along}) - 1, n_places) AS last_cut",
-        )
-        .withColumn("cut", F.expr("explode(sequence(first_cut, last_cut))"))
+        .withColumn("span", F.sequence(start, stop))
+        .withColumn("cut", F.explode("span"))
     )
-    left = "if(cut < place, 0, {}_left)"
-    whole = "PARTITION BY grp, cut"
-    upward = f"{whole} ORDER BY y"
-    sums = _window_sums(
-        both=(left, upward), x=(left, whole), y=("{}_line", upward), all=("{}_line", whole)
-    )
-    loss = _loss(
-        "{0}_both", "{0}_x - {0}_both", "{0}_y - {0}_both", "{0}_all - {0}_x - {0}_y + {0}_both"
+    cell = _Region(F.expr("if(cut = place, n, 0)"), F.expr("if(cut = place, flagged, 0)"))
+    grid = grid.withColumns(
+        cell.over(same_y.orderBy("cut")).columns("_to_x") | cell.over(same_y).columns("_line")
     )
+
+    to_x, line, same_x = _Region.of("_to_x"), _Region.of("_line"), Window.partitionBy("grp", "cut")
+    left, whole = to_x.over(same_x), line.over(same_x)
+    lower_left, lower = to_x.over(same_x.orderBy("y")), line.over(same_x.orderBy("y"))
+    lower_right = lower - lower_left
+    quadrants = [lower_left, lower_right, left - lower_left, whole - left - lower_right]
     return (
-        grid.selectExpr("grp", "cut", "y", *sums)
+        grid.withColumn("loss", sum(quadrant.loss() for quadrant in quadrants))
         .groupBy("grp")
-        .agg(*named(best=f"min(struct({loss} AS loss, cut, y))"))
+        .agg(*named(best="min(struct(loss, cut, y))"))
         .selectExpr("grp", "best.cut AS place", "best.y AS y_cut")
         .join(places, ["grp", "place"])
         .selectExpr("grp", "x AS x_cut", "y_cut")
@@ -112,17 +116,20 @@ def _best_cross(cells: DataFrame) -> DataFrame:
 
 
 def _best_cut(quadrants: DataFrame, min_size: int) -> DataFrame:
-    """``(grp, quadrant, along_x, cut)``: the single cut with the least loss, where there is one."""
+    """``(grp, quadrant, along_x, cut)``: the single cut that gains most, where any does."""
     axes = [{"along_x": "true", "cut": "x"}, {"along_x": "false", "cut": "y"}]
-    axis = "PARTITION BY grp, quadrant, along_x"
-    loss = _loss("{0}_below", "{0}_all - {0}_below")
+    axis = Window.partitionBy("grp", "quadrant", "along_x")
+    below, whole = _Region.of().over(axis.orderBy("cut")), _Region.of().over(axis)
+    above = whole - below
     return (
-        fan_out(quadrants, ["grp", "quadrant", *COUNTS], axes)
+        fan_out(quadrants, ["grp", "quadrant", "n", "flagged"], axes)
         .groupBy("grp", "quadrant", "along_x", "cut")
-        .agg(*pooled(COUNTS))
-        .selectExpr("*", *_window_sums(below=("{}", f"{axis} ORDER BY cut"), all=("{}", axis)))
-        .where(f"least(n_below, n_all - n_below) >= {int(min_size)} AND {loss} < {_loss('{}_all')}")
+        .agg(*pooled(["n", "flagged"]))
+        .withColumns(
+            {"gain": whole.loss() - below.loss() - above.loss(), "size": F.least(below.n, above.n)}
+        )
+        .where(f"gain > 0 AND size >= {int(min_size)}")
         .groupBy("grp", "quadrant")
-        .agg(*named(best=f"min(struct({loss} AS loss, along_x, cut))"))
+        .agg(*named(best="max(struct(gain, along_x, cut))"))
         .select("grp", "quadrant", "best.along_x", "best.cut")
     )

@@ -1,78 +1,69 @@
-"""Explaining the gap in mean score with a stand-in for a formula that is not published."""
+"""Explaining the gap in mean score with a stand-in for a formula that is not published.
+
+The stand-in is additive: ``features`` maps each feature to the SQL terms through which it acts.
+Cases have a boolean ``held_out`` column, as for the classifiers.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from evenhand.functions.expressions import double, is_finite, named
+from evenhand.functions.expressions import is_finite, named, text
 from evenhand.functions.reshape import fan_out
+from evenhand.learning.linear import LinearModel
 from evenhand.operators.cases import cohort_rows
-from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-# Just enough ridge to keep constant or redundant terms from making the fit singular.
-RIDGE = 1e-6
+Features = Mapping[str, Sequence[str]]
+
+
+def fit_stand_in(cases: DataFrame, spec: AuditSpec, features: Features) -> LinearModel:
+    """Learns the score from the rows that are not held out.
+
+    The cohort is a term too, so that no feature takes the blame for a direct effect of it.
+    """
+    terms = [*chain.from_iterable(features.values()), "in_u IS TRUE"]
+    return LinearModel.fit(_scored(cases, spec).where("NOT held_out"), terms, "score", "gaussian")
 
 
-def explain_score_gap(
-    cases: DataFrame, spec: AuditSpec, features: Mapping[str, Sequence[str]]
+def attribute_gap(
+    cases: DataFrame, spec: AuditSpec, features: Features, stand_in: LinearModel
 ) -> DataFrame:
     """``(feature, contribution, share_pct, score_gap, held_out_r2)``, with an ``unexplained`` row.
 
-    The stand-in is additive: each feature acts through its own non-null SQL formulas. A feature's
-    contribution is the cohorts' difference in its mean effect (Oaxaca 1973; Blinder 1973), and the
-    contributions sum to ``score_gap``. The cohort is a term of the fit, so that features do not
-    take the blame for a direct effect. ``held_out_r2`` is the share of the score's variance that
-    the stand-in reproduces on the rows marked ``held_out``, which the fit does not see.
+    A feature's contribution is the cohorts' difference in its mean effect (Oaxaca 1973; Blinder
+    1973), and the contributions sum to ``score_gap``. ``held_out_r2`` says how far to trust them:
+    it is the share of the held-out scores' variance that the stand-in reproduces.
     """
-    owners = [feature for feature, formulas in features.items() for _ in formulas]
-    formulas = [formula for group in features.values() for formula in group]
-    xs = {f"x{index}": f"double({x})" for index, x in enumerate([*formulas, "in_u IS TRUE"])}
-    patterns = checkpoint(
-        cohort_rows(cases, spec)
-        .where(is_finite("score"))
-        .groupBy("held_out", "in_u", "in_p", *named(**xs))
-        .agg(*named(n="count(*)", mean="avg(double(score))", variance="var_pop(score)"))
-    )
-    intercept, slopes = _fit(patterns.where("NOT held_out"), list(xs))
-    effects = [f"{slope} * {x}" for slope, x in zip(slopes, xs)]
-
-    def average(value: str, among: str) -> str:
-        return f"sum(n * ({value})) FILTER (WHERE {among}) / sum(n) FILTER (WHERE {among})"
 
     def gap(value: str) -> str:
-        return f"{average(value, 'in_u')} - {average(value, 'in_p')}"
-
-    parts = {
-        f"part{place}": gap(" + ".join(e for e, owner in zip(effects, owners) if owner == feature))
-        for place, feature in enumerate(features)
-    }
-    error = average(f"variance + pow({' + '.join([intercept, *effects])} - mean, 2)", "held_out")
-    mean_square = average("variance + mean * mean", "held_out")
-    spread = f"{mean_square} - pow({average('mean', 'held_out')}, 2)"
-    summary = patterns.agg(
-        *named(**parts, score_gap=gap("mean"), held_out_r2=f"1 - try_divide({error}, {spread})")
+        return f"avg({value}) FILTER (WHERE in_u) - avg({value}) FILTER (WHERE in_p)"
+
+    parts = {f"part{i}": gap(stand_in.formula(terms)) for i, terms in enumerate(features.values())}
+    summary = _scored(cases, spec).agg(
+        *named(
+            **parts,
+            score_gap=gap("score"),
+            error=f"avg(pow(score - {stand_in.formula()}, 2)) FILTER (WHERE held_out)",
+            variance="var_pop(score) FILTER (WHERE held_out)",
+        )
     )
-    contributions = [*parts, " - ".join(["score_gap", *parts])]
-    rows = ({"place": str(place), "contribution": part} for place, part in enumerate(contributions))
-    return fan_out(summary, ["score_gap", "held_out_r2"], rows).select(
-        F.get(F.lit([*features, "unexplained"]), "place").alias("feature"),
-        "contribution",
-        *named(share_pct="100 * try_divide(contribution, score_gap)"),
-        "score_gap",
-        "held_out_r2",
+    contributions = dict(zip(features, parts)) | {"unexplained": " - ".join(["score_gap", *parts])}
+    rows = (
+        {
+            "feature": text(feature),
+            "contribution": contribution,
+            "share_pct": f"100 * try_divide({contribution}, score_gap)",
+            "score_gap": "score_gap",
+            "held_out_r2": "1 - try_divide(error, variance)",
+        }
+        for feature, contribution in contributions.items()
     )
+    return fan_out(summary, [], rows)
 
 
-def _fit(training: DataFrame, xs: list[str]) -> tuple[str, list[str]]:
-    """The least-squares intercept and slopes as SQL literals; nulls without training rows."""
-    if training.isEmpty():
-        return "double(NULL)", ["double(NULL)"] * len(xs)
-    regression = GeneralizedLinearRegression(labelCol="mean", weightCol="n", regParam=RIDGE)
-    model = regression.fit(VectorAssembler(inputCols=xs, outputCol="features").transform(training))
-    return double(model.intercept), list(map(double, model.coefficients))
+def _scored(cases: DataFrame, spec: AuditSpec) -> DataFrame:
+    return cohort_rows(cases, spec).where(is_finite("score"))

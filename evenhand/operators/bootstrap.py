@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions import draws
 from evenhand.functions.counts import COHORT_COUNTS
-from evenhand.functions.expressions import double, named
+from evenhand.functions.expressions import double, named, text
 from evenhand.functions.metrics import FORMULAS
 from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts
@@ -60,7 +60,7 @@ def bootstrap_intervals(
         .groupBy("resample")
         .agg(*named(**{count: f"sum(times * {count})" for count in COHORT_COUNTS}))
     )
-    values = fan_out(totals, ["resample"], ({"metric": f"'{n}'", "x": FORMULAS[n]} for n in names))
+    values = fan_out(totals, ["resample"], ({"metric": text(n), "x": FORMULAS[n]} for n in names))
     tail = (1 - confidence) / 2
     per_metric = with_blank_rows(values, "metric", names).groupBy("metric")
     return per_metric.agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import COHORT_COUNTS, COUNTS, pooled, tally
-from evenhand.functions.expressions import named, quoted
+from evenhand.functions.expressions import named, quoted, text
 from evenhand.functions.metrics import FORMULAS, GROUP_RATES, measures, ratio_is_acceptable
 from evenhand.functions.reshape import by_attribute, by_subset, fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts, with_roles
@@ -40,28 +40,18 @@ def fairness_rollup(
     counts = cohort_counts(df, spec, [unit_col]).join(
         units.select(unit_col, parent_col), unit_col, "left"
     )
-    levels = fan_out(
-        counts,
-        COHORT_COUNTS,
-        [
-            {"depth": "0", parent: "NULL", unit: "NULL"},
-            {"depth": "1", parent: parent, unit: "NULL"},
-            {"depth": "2", parent: parent, unit: unit},
-        ],
-    )
-    names = ["all", parent_col.removesuffix("_id"), unit_col.removesuffix("_id")]
+    levels = [
+        {"level": "'all'", parent: "NULL", unit: "NULL"},
+        {"level": text(parent_col.removesuffix("_id")), parent: parent, unit: "NULL"},
+        {"level": text(unit_col.removesuffix("_id")), parent: parent, unit: unit},
+    ]
+    keys = ["level", parent_col, unit_col]
+    gaps = measures("disparate_impact_predictions", "fpr_gap_pp", "fnr_gap_pp")
     return (
-        with_blank_rows(levels, "depth", [0])
-        .groupBy("depth", parent_col, unit_col)
+        with_blank_rows(fan_out(counts, COHORT_COUNTS, levels), "level", ["all"])
+        .groupBy(*keys)
         .agg(*pooled(COHORT_COUNTS))
-        .select(
-            F.get(F.lit(names), "depth").alias("level"),
-            parent_col,
-            unit_col,
-            "n_u",
-            "n_p",
-            *measures("disparate_impact_predictions", "fpr_gap_pp", "fnr_gap_pp"),
-        )
+        .select(*keys, "n_u", "n_p", *gaps)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions import metrics
 from evenhand.functions.counts import cohort_tally, count_where
-from evenhand.functions.expressions import named
+from evenhand.functions.expressions import named, text
 from evenhand.functions.reshape import fan_out
 from evenhand.operators.cases import cohort_counts, cohort_rows, group_counts
 from evenhand.operators.validation import rejection_reason, require_valid
@@ -63,7 +63,7 @@ def error_rate_gaps(
     rates = {"fpr": metrics.fpr, "fnr": metrics.fnr}
     rows = (
         {
-            "metric": f"'{name}'",
+            "metric": text(name),
             "unprivileged_pct": f"100 * {rates[name]('_u')}",
             "privileged_pct": f"100 * {rates[name]('_p')}",
             "gap_pp": f"100 * {metrics.difference(rates[name])}",
@@ -101,7 +101,7 @@ def label_audit(
     }
     rows = (
         {
-            "metric": f"'{name}'",
+            "metric": text(name),
             "value": metrics.LABEL_METRICS[name],
             "ideal": ideal,
             "acceptable": acceptable,
@@ -145,7 +145,7 @@ def acceptance_check(
         impact, parity = metrics.ratio(rate), metrics.difference(rate)
         rows.append(
             {
-                "basis": f"'{basis}'",
+                "basis": text(basis),
                 "impact_ratio": impact,
                 "parity_difference": parity,
                 "ratio_ok": metrics.ratio_is_acceptable(impact),
@@ -192,7 +192,7 @@ def inequality_index(df: DataFrame, spec: AuditSpec) -> DataFrame:
 
 
 def _metric_rows(counts: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    rows = ({"metric": f"'{name}'", "value": metrics.FORMULAS[name]} for name in names)
+    rows = ({"metric": text(name), "value": metrics.FORMULAS[name]} for name in names)
     return fan_out(counts, keep, rows)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from evenhand.functions.counts import CELLS, LABELLED, tally
-from evenhand.functions.expressions import named
+from evenhand.functions.expressions import named, text
 from evenhand.functions.metrics import GROUP_RATES, measures
 from evenhand.functions.reshape import by_attribute, fan_out
 from evenhand.operators.cases import cohort_rows, group_counts, with_roles
@@ -81,7 +81,7 @@ def cohort_scorecard(df: DataFrame, spec: AuditSpec) -> DataFrame:
     counts = ("n", *CELLS)
     wide = cohort_rows(df, spec).agg(*tally("_u", "in_u"), *tally("_p", "in_p"))
     rows = (
-        {"cohort": f"'{cohort}'"} | {count: count + side for count in counts}
+        {"cohort": text(cohort)} | {count: count + side for count in counts}
         for cohort, side in (("privileged", "_p"), ("unprivileged", "_u"))
     )
     return fan_out(wide, [], rows).select("*", *measures(*ERROR_RATES)).fillna(0, ERROR_RATES)

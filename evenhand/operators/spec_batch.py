@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import cohort_tally
@@ -27,35 +28,21 @@ def audit_spec_batch(df: DataFrame, spec: AuditSpec, requests: DataFrame) -> Dat
     match it, which turns wildcard matching into an equi-join.
     """
     attributes = requests.schema["privileged"].dataType.elementType.names
-    fields = list(map(quoted, attributes))
+    requests = requests.withColumn("rejected", _cohorts_overlap(attributes))
+    sides = [
+        {"in_u": "true", "in_p": "false", "entry": "unprivileged"},
+        {"in_u": "false", "in_p": "true", "entry": "privileged"},
+    ]
+    settings = ["spec_name", "rejected", "threshold", "positive_label"]
+    selectors = fan_out(requests.where("NOT rejected"), settings, sides)
+    entries = selectors.withColumn("entry", F.explode("entry"))
 
-    agree = " AND ".join(f"(a.{field} = b.{field}) IS NOT FALSE" for field in fields)
-    overlap = f"""exists(privileged, a -> exists(unprivileged,
-        b -> a IS NOT NULL AND b IS NOT NULL AND {agree})) IS TRUE"""
-    requests = requests.withColumn("rejected", F.expr(overlap))
-
-    entries = fan_out(
-        requests.where("NOT rejected"),
-        ["spec_name", "rejected", "threshold", "positive_label"],
-        [
-            {"in_u": "true", "in_p": "false", "selector": "unprivileged"},
-            {"in_u": "false", "in_p": "true", "selector": "privileged"},
-        ],
-    )
-    entries = entries.withColumn("entry", F.explode("selector")).drop("selector")
-
-    patterns = (
-        ", ".join(f"if({fixed}, {field}, NULL) AS {field}" for field, fixed in zip(fields, mask))
-        for mask in product((True, False), repeat=len(fields))
-    )
-    matching = f"array_distinct(array({', '.join(f'struct({p})' for p in patterns)}))"
     cells = (
         with_roles(df, spec)
         .groupBy(*attributes, "label", "score")
         .agg(*named(weight="sum(weight)"))
-        .withColumn("entry", F.expr(f"explode({matching})"))
+        .withColumn("entry", F.explode(_matching_entries(attributes)))
     )
-
     # A row that matches several entries of one selector is still in that cohort only once.
     members = cells.join(entries, "entry").drop("entry").distinct()
     return (
@@ -70,3 +57,17 @@ def audit_spec_batch(df: DataFrame, spec: AuditSpec, requests: DataFrame) -> Dat
             *measures("statistical_parity_difference", *CLASSIFIER_METRICS),
         )
     )
+
+
+def _cohorts_overlap(attributes: Sequence[str]) -> Column:
+    """Whether two entries, one of each selector, differ in no field that both of them set."""
+    agree = " AND ".join(f"(a.{name} = b.{name}) IS NOT FALSE" for name in map(quoted, attributes))
+    both_match = f"a IS NOT NULL AND b IS NOT NULL AND {agree}"
+    return F.expr(f"exists(privileged, a -> exists(unprivileged, b -> {both_match})) IS TRUE")
+
+
+def _matching_entries(attributes: Sequence[str]) -> Column:
+    """Every entry that matches a row: each field is either the row's own value or unset."""
+    choices = ((name, f"NULL AS {name}") for name in map(quoted, attributes))
+    entries = (f"struct({', '.join(fields)})" for fields in product(*choices))
+    return F.expr(f"array_distinct(array({', '.join(entries)}))")

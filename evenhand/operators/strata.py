@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.functions.counts import cohort_tally, pooled
-from evenhand.functions.expressions import named, quoted
+from evenhand.functions.counts import cohort_tally, count_where, pooled
+from evenhand.functions.expressions import named, quoted, text
 from evenhand.functions.metrics import difference, selection_rate
 from evenhand.functions.reshape import by_attribute, fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts, cohort_rows, distinct_cases
@@ -25,27 +25,26 @@ def conditional_parity(df: DataFrame, spec: AuditSpec, controls: Sequence[str])
     gap in flagged rates less the gap within strata is what the cohorts' make-up accounts for.
     """
     counts = ["n_u", "n_p", "flagged_u", "flagged_p"]
-    subsets = [*([control] for control in controls), controls]
-    keyed = fan_out(
-        cohort_counts(df, spec, controls),
-        counts,
-        (
-            {"subset": str(index)}
-            | {quoted(name): quoted(name) if name in subset else "NULL" for name in controls}
-            for index, subset in enumerate(subsets)
-        ),
+    subsets = {control: [control] for control in controls} | {"all": controls}
+    copies = (
+        {"control": text(control)}
+        | {quoted(name): quoted(name) if name in subset else "NULL" for name in controls}
+        for control, subset in subsets.items()
+    )
+    strata = (
+        fan_out(cohort_counts(df, spec, controls), counts, copies)
+        .groupBy("control", *controls)
+        .agg(*pooled(counts))
+        .where(BOTH_COHORTS)
     )
     gap = f"100 * {difference(selection_rate)}"
-    strata = keyed.groupBy("subset", *controls).agg(*pooled(counts)).where(BOTH_COHORTS)
+    weighted_gap = f"sum((n_u + n_p) * {gap}) / sum(n_u + n_p)"
     return (
-        with_blank_rows(strata, "subset", range(len(subsets)))
-        .groupBy("subset")
-        .agg(*named(n_strata="count(n_u)", gaps=f"sum((n_u + n_p) * {gap})"), *pooled(counts))
-        .select(
-            F.get(F.lit([*controls, "all"]), "subset").alias("control"),
-            "n_strata",
-            *named(n_rows="n_u + n_p", pooled_gap_pp=gap),
-            *named(within_gap_pp="try_divide(gaps, n_u + n_p)"),
+        with_blank_rows(strata, "control", subsets)
+        .groupBy("control")
+        .agg(*named(n_strata="count(n_u)", within_gap_pp=weighted_gap), *pooled(counts))
+        .selectExpr(
+            "control", "n_strata", "n_u + n_p AS n_rows", f"{gap} AS pooled_gap_pp", "within_gap_pp"
         )
     )
 
@@ -85,40 +84,31 @@ def proxy_association(df: DataFrame, spec: AuditSpec, features: Sequence[str]) -
     Every distinct value is a category, null included. Mutual information is in nats. Both measures
     are null unless both cohorts are present.
     """
-    cells = checkpoint(
+    categories = checkpoint(
         by_attribute(cohort_rows(df, spec), features, keep=["in_u", "in_p", "weight"])
         .groupBy(*named(feature="attribute", category="grp"))
-        .agg(*named(n_u="sum(if(in_u, weight, 0))", n_p="sum(if(in_p, weight, 0))"))
+        .agg(*named(n_u=count_where("in_u"), n_p=count_where("in_p")))
     )
     # One row per feature, so the broadcast is bounded by the caller's list.
-    margins = cells.groupBy("feature").agg(
-        *named(
-            n="sum(n_u + n_p)",
-            share_u="try_divide(sum(n_u), sum(n_u + n_p))",
-            share_p="try_divide(sum(n_p), sum(n_u + n_p))",
-        )
+    shares = categories.groupBy("feature").agg(
+        *named(share_u="if(sum(n_u) > 0 AND sum(n_p) > 0, sum(n_u) / sum(n_u + n_p), NULL)")
     )
-    information, chi_square = [], []
-    for side in ("_u", "_p"):
-        seen, expected = f"n{side}", f"((n_u + n_p) * share{side})"
-        information.append(f"if({seen} = 0, 0, {seen} * ln(try_divide({seen}, {expected})))")
-        chi_square.append(f"try_divide(pow({seen} - {expected}, 2), {expected})")
-    terms = cells.join(F.broadcast(margins), "feature").select(
-        "feature",
-        "n",
-        *named(
-            information=f"if(share_u * share_p > 0, ({' + '.join(information)}) / n, NULL)",
-            chi_square=f"try_divide({' + '.join(chi_square)}, n)",
-        ),
+    cells = fan_out(
+        categories.join(F.broadcast(shares), "feature"),
+        ["feature"],
+        [
+            {"seen": "n_u", "expected": "(n_u + n_p) * share_u"},
+            {"seen": "n_p", "expected": "(n_u + n_p) * (1 - share_u)"},
+        ],
     )
     return (
-        with_blank_rows(terms, "feature", features)
+        with_blank_rows(cells, "feature", features)
         .groupBy("feature")
         .agg(
             *named(
-                n_values="count(n)",
-                mutual_information="sum(information)",
-                cramers_v="sqrt(sum(chi_square))",
+                n_values="count(seen) div 2",
+                mutual_information="sum(seen * ln(nullif(seen, 0) / expected)) / sum(seen)",
+                cramers_v="sqrt(sum(pow(seen - expected, 2) / expected) / sum(seen))",
             )
         )
     )

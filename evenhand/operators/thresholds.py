@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import cohort_tally, tally
-from evenhand.functions.expressions import double, named, quoted
+from evenhand.functions.expressions import double, named, quoted, text
 from evenhand.functions.metrics import measures, shares_within
 from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_rows, condense, with_roles
@@ -59,7 +59,7 @@ def local_threshold_audit(
     rows = with_roles(condensed, weighted).join(lookup, on, "left")
     common = double(spec.threshold)
     policies = (
-        {"policy": f"'{policy}'", "pred": f"if(score >= {threshold}, 1, 0)"}
+        {"policy": text(policy), "pred": f"if(score >= {threshold}, 1, 0)"}
         for policy, threshold in (("common", common), ("local", f"coalesce(cutoff, {common})"))
     )
     return (

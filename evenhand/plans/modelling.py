@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.expressions import band, is_finite
 from evenhand.learning import classifiers, isotonic, odds, raking, segments, surrogate
-from evenhand.learning.logistic import LogisticModel
+from evenhand.learning.linear import LinearModel
 from evenhand.operators.cases import distinct_cases
 from evenhand.operators.validation import rejection_reason
 from evenhand.plans.screenings import (
@@ -101,7 +101,7 @@ def learn_baseline_model(
     output_dir = output_dir or fresh_folder(spark, "baseline_model")
     cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols))
     fitted = classifiers.fit_outcome_model(cases, SPEC, BLIND_TERMS)
-    stored = LogisticModel.from_table(write_table(fitted.to_table(spark), output_dir, "model"))
+    stored = LinearModel.from_table(write_table(fitted.to_table(spark), output_dir, "model"))
     scored = cases.withColumn("probability", stored.probability())
     write_table(classifiers.held_out_error_rates(scored, SPEC), output_dir, "held_out_error_rates")
     return scored.select("screening_id", "held_out", "probability")
@@ -128,10 +128,18 @@ def learn_group_proxy(
     return scored.select("screening_id", "held_out", "probability")
 
 
-def explain_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributes the groups' gap in mean published score to the parts of the record."""
-    cases = _cases(spark, data_dir, *SPEC.role_cols).where(F.col("decile_score").isin(*DECILES))
-    return surrogate.explain_score_gap(cases, SPEC, RECORD_TERMS)
+def explain_score_gap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Attributes the groups' gap in mean published score to the parts of the record.
+
+    Stores ``stand_in``, the model of the score that the attribution rests on.
+    """
+    on_scale = F.col("decile_score").isin(*DECILES)
+    cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols).where(on_scale))
+    stand_in = surrogate.fit_stand_in(cases, SPEC, RECORD_TERMS)
+    write_table(stand_in.to_table(spark), output_dir or fresh_folder(spark, "gap"), "stand_in")
+    return surrogate.attribute_gap(cases, SPEC, RECORD_TERMS, stand_in)
 
 
 def _cases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from evenhand.functions.expressions import named, quoted
+from evenhand.functions.expressions import named, quoted, text
 from evenhand.functions.reshape import fan_out
 
 NULL_MARKER = "N/A"
@@ -150,20 +150,23 @@ def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
     Records with the wrong number of fields are ignored.
     """
     summaries, rows = {}, []
-    for place, name in enumerate(map(quoted, names)):
-        width = f"""CASE WHEN {name} IS NULL THEN NULL
-                         WHEN {name} RLIKE r'{WHOLE_NUMBER}' THEN 0
-                         WHEN {name} RLIKE r'{DECIMAL_NUMBER}' THEN 1 ELSE 2 END"""
-        summaries[f"width{place}"] = f"coalesce(max({width}), 2)"
-        summaries[f"nulls{place}"] = f"count_if({name} IS NULL)"
-        rows.append({"place": str(place), "width": f"width{place}", "n_null": f"nulls{place}"})
-    summary = fields.where(f"{UNPARSED} IS NULL").agg(*named(**summaries))
-    return fan_out(summary, [], rows).select(
-        *named(column_no="place + 1"),
-        F.get(F.lit(list(names)), "place").alias("column_name"),
-        *named(dtype="array('integer', 'double', 'string')[width]", is_numeric="width < 2"),
-        "n_null",
-    )
+    for number, name in enumerate(names, 1):
+        value = quoted(name)
+        kind = f"""CASE WHEN {value} IS NULL THEN NULL
+                        WHEN {value} RLIKE r'{WHOLE_NUMBER}' THEN 0
+                        WHEN {value} RLIKE r'{DECIMAL_NUMBER}' THEN 1 ELSE 2 END"""
+        summaries[f"widest{number}"] = f"coalesce(max({kind}), 2)"
+        summaries[f"nulls{number}"] = f"count_if({value} IS NULL)"
+        rows.append(
+            {
+                "column_no": str(number),
+                "column_name": text(name),
+                "dtype": f"array('integer', 'double', 'string')[widest{number}]",
+                "is_numeric": f"widest{number} < 2",
+                "n_null": f"nulls{number}",
+            }
+        )
+    return fan_out(fields.where(f"{UNPARSED} IS NULL").agg(*named(**summaries)), [], rows)
 
 
 def _text_schema(names: Sequence[str]) -> StructType:

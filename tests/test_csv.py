@@ -12,7 +12,7 @@ from tests.samples import HEADER, deliver, export, record
 
 
 def test_header_repeats_quotes_and_null_markers(spark, tmp_path):
-    header = "score,note,Score,score_1,share"
+    header = "score,note,Score,score_1,it's \\n"
     (tmp_path / "a.csv").write_bytes(f'﻿{header}\r\n1,"say ""hi"", go",N/A,x,1\r\n'.encode())
     (tmp_path / "b.csv").write_text(f'{header}\n\n2, a\\b ,"7","N/A",2.5e0\ntoo,short')
     table = csv.scan_csv(spark, str(tmp_path))
@@ -21,7 +21,7 @@ def test_header_repeats_quotes_and_null_markers(spark, tmp_path):
         ("note", "string"),
         ("Score_1", "bigint"),
         ("score_1_1", "string"),
-        ("share", "double"),
+        ("it's \\n", "double"),
     ]
     assert_rows(table, [(1, 'say "hi", go', None, "x", 1.0), (2, " a\\b ", 7, None, 2.5)])
 
