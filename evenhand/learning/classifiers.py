@@ -19,7 +19,7 @@ from evenhand.functions.reshape import fan_out
 from evenhand.learning.linear import LinearModel
 from evenhand.operators.cases import with_roles
 from evenhand.operators.ranking import cross_group_auc
-from evenhand.operators.sizing import as_lookup
+from evenhand.operators.sizing import lookup_join
 from evenhand.operators.thresholds import group_threshold_search
 from evenhand.spec import AuditSpec
 
@@ -92,7 +92,7 @@ def recover_cohort(
     )
     log_odds = named(category_log_odds="ln((count_if(is_u) + 1) / (count_if(NOT is_u) + 1))")
     categories = rows.where("NOT held_out").groupBy("category").agg(*log_odds)
-    encoded = rows.join(as_lookup(categories), "category", "left").fillna(0, "category_log_odds")
+    encoded = lookup_join(rows, categories, ["category"], "left").fillna(0, "category_log_odds")
     coarse = F.rint(F.col("category_log_odds") / OFFSET_STEP) * OFFSET_STEP
     training = encoded.where("NOT held_out").withColumn("category_log_odds", coarse)
     model = LinearModel.fit(training, terms, "is_u", "binomial", offset="category_log_odds")

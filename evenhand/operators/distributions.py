@@ -16,7 +16,7 @@ from evenhand.functions.expressions import double, is_finite, named
 from evenhand.functions.reshape import with_blank_rows
 from evenhand.operators.cases import cohort_rows, with_roles
 from evenhand.operators.ordered import exact_quantiles
-from evenhand.operators.sizing import as_lookup
+from evenhand.operators.sizing import lookup_join
 from evenhand.sources.storage import checkpoint, fits_one_task
 from evenhand.spec import AuditSpec
 
@@ -65,7 +65,7 @@ def score_box(df: DataFrame, spec: AuditSpec) -> DataFrame:
     counts = _score_counts(df, spec)
     inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
     return (
-        counts.join(_quartiles(counts).drop("n"), CURVE)
+        _with_figures(counts, _quartiles(counts).drop("n"))
         .groupBy(*CURVE, "q1", "median", "q3")
         .agg(
             *named(
@@ -112,9 +112,9 @@ def approx_score_density(
     """:func:`score_density` to within 1% of each curve's peak, in two scans and no wide shuffle."""
     _require_unweighted(spec)
     scores = labelled_scores(df, spec)
-    shapes = as_lookup(_curve_shapes(scores, "stddev_samp(score)"))
+    shapes = _curve_shapes(scores, "stddev_samp(score)")
     bins = (
-        scores.join(shapes, CURVE)
+        lookup_join(scores, shapes, CURVE)
         .groupBy(*shapes.columns, *named(bin=f"floor((score - low) / h * {BINS_PER_BANDWIDTH})"))
         .agg(*named(score="low + avg(score - low)", n="count(*)"))
     )
@@ -146,6 +146,13 @@ def _score_counts(df: DataFrame, spec: AuditSpec) -> DataFrame:
     return checkpoint(labelled_scores(df, spec).groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
 
 
+def _with_figures(counts: DataFrame, figures: DataFrame) -> DataFrame:
+    """Puts each curve's figures beside its score counts."""
+    if fits_one_task(counts):
+        return counts.join(figures, CURVE)
+    return lookup_join(counts, figures, CURVE)
+
+
 def _quartiles(counts: DataFrame) -> DataFrame:
     """Spark's ``percentile`` holds a curve's distinct scores in memory, so it gets only a few."""
     steps = {"q1": 1, "median": 2, "q3": 3}
@@ -159,8 +166,8 @@ def _quartiles(counts: DataFrame) -> DataFrame:
 def _exact_density(counts: DataFrame, gridsize: int, cut: float) -> DataFrame:
     means = counts.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
     spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
-    shapes = _curve_shapes(counts.join(means, CURVE), spread)
-    return _kernel_sums(counts.join(shapes, CURVE), gridsize, cut)
+    shapes = _curve_shapes(_with_figures(counts, means), spread)
+    return _kernel_sums(_with_figures(counts, shapes), gridsize, cut)
 
 
 def _curve_shapes(scores: DataFrame, spread: str) -> DataFrame:

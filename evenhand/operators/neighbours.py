@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from evenhand.functions.counts import pooled
 from evenhand.functions.expressions import double, named, quoted
 from evenhand.operators.cases import distinct_cases, with_roles
-from evenhand.operators.sizing import broadcast_if_small, spread
+from evenhand.operators.sizing import lookup_join, spread
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
@@ -96,7 +96,7 @@ def _search(
     )
     squared = " + ".join(f"double({a} - other_{a}) * ({a} - other_{a})" for a in axes)
     rings = (
-        located.join(broadcast_if_small(probes, n_queries * 2 ** len(axes)), cells)
+        lookup_join(located, probes, cells, lookup_rows=n_queries * 2 ** len(axes))
         .withColumn("squared", F.expr(squared))
         .where(f"squared <= {double(radius**2)}")
         .groupBy(*axes, "squared")

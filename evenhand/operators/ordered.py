@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from evenhand.functions.expressions import named
-from evenhand.operators.sizing import as_lookup, shuffle_width
+from evenhand.operators.sizing import lookup_join, shuffle_width
+from evenhand.sources.storage import checkpoint
 
 RANGE = "value_range"
 
@@ -74,10 +75,12 @@ def running_totals(
 
     if only and n_cuts:
         # One more scan finds the wanted ranges, and only their rows are ever shuffled.
-        ranges = as_lookup(per_range(ranged).where(only))
-        slot = F.struct(*keys, RANGE)
-        wanted = ranges.select(slot.alias("wanted"))
-        values = per_value(ranged.join(wanted, slot == F.col("wanted"), "left_semi"))
+        ranges = checkpoint(per_range(ranged).where(only))
+        slot = F.struct(*keys, RANGE).alias("slot")
+        wanted = lookup_join(
+            ranged.select("*", slot), ranges.select(slot), ["slot"], "left_semi", ranges.count()
+        )
+        values = per_value(wanted)
     else:
         values = per_value(ranged)
         ranges = per_range(values)

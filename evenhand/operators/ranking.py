@@ -16,7 +16,7 @@ from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_rows, distinct_cases, with_roles
 from evenhand.operators.distributions import labelled_scores
 from evenhand.operators.ordered import running_totals
-from evenhand.operators.sizing import as_lookup
+from evenhand.operators.sizing import lookup_join
 from evenhand.sources.storage import scratch_table
 from evenhand.spec import AuditSpec
 
@@ -161,7 +161,7 @@ def top_share_parity(
             seats_left=f"{quota} - (n_through - n)",
         ),
     )
-    tied = cases.join(as_lookup(cuts), [*by, "score"])
+    tied = lookup_join(cases, cuts, [*by, "score"])
     last_seat = running_totals(tied, cuts.columns, "case_id", counts, only=_reaches("seats_left"))
     selected = last_seat.select(
         *by,

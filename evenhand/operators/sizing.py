@@ -32,29 +32,40 @@ def spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Marks a narrow table of known size for broadcast when it fits."""
+    """Marks a narrow table of known size for broadcast when it fits. For joins on unique keys."""
     return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
 
 
-def as_lookup(df: DataFrame) -> DataFrame:
-    """Prepares a narrow derived table for joining to a large one.
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Joins a narrow table to a large one whose keys may be hot, by broadcast or else by salting.
 
-    The table is computed once and counted. If it is small it is broadcast, and the large side is
-    never shuffled. If not, both sides of the join are plain shuffles, which is the shape in which
-    adaptive execution splits a hot key over many tasks.
+    Unless its size is given as ``lookup_rows``, the lookup is computed once and counted.
     """
-    stored = checkpoint(df)
-    return broadcast_if_small(stored, stored.count())
+    if lookup_rows is None:
+        lookup = checkpoint(lookup)
+        lookup_rows = lookup.count()
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, salt_from: str) -> DataFrame:
-    """The inner join of two large tables, where a ``key`` may be hot in ``many``.
+def salted_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join of two large tables, where a key may be hot in ``rows``.
 
     One pass without a wide shuffle lists at most ``1 / HOT_SHARE`` candidates for hot keys. Their
-    rows are dealt over all tasks by a hash of ``salt_from``, and only their partners are repeated.
+    rows are dealt over all tasks by a hash of the row, and only their partners are repeated.
     """
-    hot = many.freqItems([key], HOT_SHARE).first()[0]
-    salts = F.when(F.col(key).isin(hot), shuffle_width(many.sparkSession)).otherwise(1)
-    dealt = many.withColumn("salt", F.pmod(F.hash(salt_from), salts))
-    repeated = one.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "salt"]).drop("salt")
+    key = F.xxhash64(*on)
+    hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    salts = F.when(key.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash("*"), salts))
+    repeated = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "salt"], how).drop("salt")

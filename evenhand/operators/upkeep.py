@@ -17,7 +17,7 @@ from evenhand.functions.counts import CELLS, pooled
 from evenhand.functions.expressions import named, period_start, quoted
 from evenhand.operators.cases import distinct_cases, group_counts
 from evenhand.operators.revisions import report_facts
-from evenhand.operators.sizing import broadcast_if_small
+from evenhand.operators.sizing import broadcast_if_small, lookup_join
 from evenhand.sources.storage import checkpoint, scratch_table
 from evenhand.sources.versioned import VersionedTable
 from evenhand.spec import AuditSpec
@@ -65,7 +65,7 @@ class CaseTable:
 
         unknown = changes.where("case_year IS NULL").select(key)
         n_unknown = sum(row.size - row.known for row in batches)
-        strays = pending.join(broadcast_if_small(unknown, n_unknown), key, "left_semi")
+        strays = lookup_join(pending, unknown, [key], "left_semi", n_unknown)
         writer = strays.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self._path}/unmatched_reports", mode="overwrite")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.operators.sizing import broadcast_if_small
+from evenhand.operators.sizing import lookup_join
 from evenhand.sources.storage import checkpoint
 
 
@@ -37,5 +37,5 @@ class BatchLog:
         size, low, high = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
         log = self._spark.read.schema(rows.schema).parquet(self._path)
         nearby = log.where(F.col("batch") < batch_id).where(F.col(self._key).between(low, high))
-        shared = nearby.join(broadcast_if_small(keys, size), self._key, "left_semi")
+        shared = lookup_join(nearby, keys, [self._key], "left_semi", size)
         return checkpoint(shared.select(*rows.columns))

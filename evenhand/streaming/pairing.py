@@ -55,7 +55,7 @@ def live_prediction_pairs(
         left = cases_from.where("prediction_id IS NULL").select(*case_side.columns)
         right = predictions_from.where("prediction_id IS NOT NULL").select(*model_side.columns)
         in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
-        return salted_join(right, left, key, salt_from="prediction_id").where(in_time)
+        return salted_join(right, left, [key]).where(in_time)
 
     def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
         old = deliveries.earlier(batch, batch_id)

@@ -7,9 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from evenhand.operators import ordered
-from evenhand.operators.sizing import salted_join
+from evenhand.operators import ordered, sizing
 from evenhand.plans import catalog
+from tests.compare import assert_rows
 
 SINGLE_SCAN_JOBS = [
     "fairness_report",
@@ -82,7 +82,16 @@ def test_a_hot_join_key_is_dealt_over_several_tasks(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     many = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = salted_join(many, spark.range(2000).toDF("key"), "key", salt_from="id")
+    joined = sizing.salted_join(many, spark.range(2000).toDF("key"), ["key"])
     rows = joined.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in rows) == [i for i in range(3000) if i < 2000 or i % 3 == 0]
     assert len({row.task for row in rows if row.key == 0}) > 1
+
+
+@pytest.mark.parametrize(
+    "job", ["approx_score_density", "learn_group_proxy", "apply_outcome_reports"]
+)
+def test_salting_gives_the_same_rows_as_broadcasting(spark, awkward, monkeypatch, job):
+    broadcast = catalog.jobs()[job](spark, awkward).collect()
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
+    assert_rows(catalog.jobs()[job](spark, awkward), broadcast)

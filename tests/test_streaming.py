@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from evenhand.operators import sizing
 from evenhand.plans import monitoring
 from evenhand.plans.screenings import SPEC, audited_stream
 from evenhand.sources.exports import quarantine_of, records_of
@@ -33,7 +34,7 @@ def deliver_third(folder, third):
         monitoring.stream_delayed_outcomes,
     ],
 )
-def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path, job):
+def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path, monkeypatch, job):
     output = str(tmp_path / "output")
     data_dir = deliver_third(tmp_path / "data", 0)
     assert_matches_definition(job(spark, data_dir, output), job.__name__, data_dir)
@@ -43,6 +44,8 @@ def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path,
         with fault("_commit.json"), pytest.raises(StreamingQueryException, match="stopped at"):
             job(spark, data_dir, output)
 
+    # The last delivery is joined as one too large to broadcast would be.
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     deliver_third(tmp_path / "data", 2)
     result = job(spark, data_dir, output)
     assert_matches_definition(result, job.__name__, awkward)
