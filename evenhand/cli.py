@@ -15,6 +15,7 @@ from evenhand.plans.report import audit_csv_files
 from evenhand.session import build_session
 from evenhand.sources.csv import scan_csv
 from evenhand.sources.sinks import write_table
+from evenhand.sources.tables import verify_tables
 from evenhand.spec import AuditSpec
 
 
@@ -39,6 +40,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = {name: getattr(args, name) for name in ("strict", "every") if getattr(args, name)}
     if unknown := options.keys() - accepted.keys():
         raise ValueError(f"{args.job} does not take --{unknown.pop()}")
+    verify_tables(spark, args.data)
     if "output_dir" in accepted:
         return job(spark, args.data, output_dir=args.output, **options)
     result = job(spark, args.data, **options)

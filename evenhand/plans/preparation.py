@@ -21,15 +21,14 @@ from evenhand.plans.screenings import (
 )
 from evenhand.sources import sinks
 from evenhand.sources.storage import fresh_folder
+from evenhand.sources.tables import read_as_stored
 
 
 def prepare_audit_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Builds and stores the audit's working table, replacing an earlier one."""
-    # A declared schema would turn a missing column into nulls, so take the files' own.
-    source = spark.read.parquet(f"{data_dir}/screenings.parquet")
-    table = working_table(source, keep=["screening_id"])
+    table = working_table(read_as_stored(spark, data_dir, "screenings"), keep=["screening_id"])
     table = prepare.cast_label(table, "two_year_recid", "two_year_recid_binary")
     return sinks.write_table(table, output_dir or fresh_folder(spark, "prepare"), "audit_table")
 
@@ -76,7 +75,7 @@ def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the all-numeric table of encoded attributes, features, label and decision."""
-    screenings = audited(spark, data_dir)
+    screenings = prepare.filter_groups(read_as_stored(spark, data_dir, "screenings"), "race", RACES)
     return prepare.feature_frame(screenings, SPEC, BINARY_CODES, "predicted_high_risk")
 
 

@@ -6,10 +6,15 @@ mean UTC, so calendar arithmetic on them does not depend on the session's time z
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from evenhand.sources.storage import Folder
 
+# Spark's error for a folder that a stream has not received any file in.
+NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 _COHORT = "array<struct<race: string, sex: string, c_charge_degree: string>>"
 
 SCHEMAS = {
@@ -46,6 +51,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Reads a table with its files' own schema, so that a missing or retyped column shows."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def verify_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raises ``ValueError`` if a table that is present lacks a declared column.
+
+    :func:`read_table` would read such a column as nulls, and a null score flags nobody.
+    """
+    present = [name for name in SCHEMAS if Folder(spark, data_dir).has(f"{name}.parquet")]
+    for name in present:
+        try:
+            stored = read_as_stored(spark, data_dir, name).columns
+        except AnalysisException as error:
+            if error.getCondition() == NO_FILES_YET:
+                continue
+            raise
+        missing = [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in stored]
+        if missing:
+            raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -35,6 +35,14 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(small, capsys, job, messa
     assert message in capsys.readouterr().err
 
 
+def test_run_refuses_a_table_that_lacks_a_column_but_not_one_without_files(spark, tmp_path, capsys):
+    (tmp_path / "screenings.parquet").mkdir()
+    spark.range(1).toDF("agency_id").write.parquet(str(tmp_path / "agencies.parquet"))
+    with pytest.raises(SystemExit):
+        cli.main(["run", "fairness_rollup", "--data", str(tmp_path)])
+    assert "agencies lacks required columns: agency_name, district" in capsys.readouterr().err
+
+
 def test_report_takes_columns_groups_threshold_and_positive_label(tmp_path, capsys):
     table = tmp_path / "loans.csv"
     table.write_text("zone,repaid,points\nn,1,0.9\nn,0,0.1\ns,1,0.2\ne,0,0.4\n")
