@@ -252,7 +252,7 @@ def _awkward_exports() -> list[dict]:
     ]
     return [
         export(1, "\n".join([HEADER, *lines])),
-        export(2, "\r\n".join(["﻿" + HEADER, *lines, ""])),
+        export(2, "\r\n".join(["\ufeff" + HEADER, *lines, ""])),
         export(3, None, agency_id=None),
         export(4, "", agency_id=None),
         export(5, HEADER, agency_id=2),

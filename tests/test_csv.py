@@ -13,7 +13,7 @@ from tests.samples import HEADER, deliver, export, record
 
 def test_header_repeats_quotes_and_null_markers(spark, tmp_path):
     header = "score,note,Score,score_1,it's \\n"
-    (tmp_path / "a.csv").write_bytes(f'﻿{header}\r\n1,"say ""hi"", go",N/A,x,1\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes(f'\ufeff{header}\r\n1,"say ""hi"", go",N/A,x,1\r\n'.encode())
     (tmp_path / "b.csv").write_text(f'{header}\n\n2, a\\b ,"7","N/A",2.5e0\ntoo,short')
     table = csv.scan_csv(spark, str(tmp_path))
     assert table.dtypes == [
@@ -46,7 +46,7 @@ def test_a_file_without_a_header_has_no_schema(spark, tmp_path):
 
 def test_any_text_survives_the_trip_through_landed_files(spark, tmp_path):
     rng = random.Random(3)
-    pieces = ["a", " ", ",", '"', "\\", "N/A", "é", "\t", "#", "'", "\0", " ", "😀"]
+    pieces = ["a", " ", ",", '"', "\\", "N/A", "é", "\t", "#", "'", "\0", "\u2028", "😀"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3000)]
     texts.append("long, " * 50_000)
 
