@@ -58,7 +58,7 @@ def lookup_join(
         lookup_rows = lookup.count()
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if how != "left" and lookup_rows <= FILTER_KEYS:
+    if how in ("inner", "left_semi") and lookup_rows <= FILTER_KEYS:
         rows = likely_matches(rows, lookup, on)
     return salted_join(rows, lookup, on, how)
 

@@ -113,11 +113,16 @@ def read_fields(spark: SparkSession, path: str, names: Sequence[str], **options:
     return reader.schema(_text_schema(names)).csv(path)
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """Expands a line, in a ``select``, into the columns that :func:`read_fields` returns."""
-    ddl = ", ".join(f"{quoted(name)} string" for name in _text_schema(names).names)
+def with_fields(df: DataFrame, line: Column, names: Sequence[str]) -> DataFrame:
+    """Parses ``line`` and adds the columns that :func:`read_fields` would give for it."""
+    # The parser drops a byte order mark that starts a task's first line, so a blank field leads.
+    ddl = ", ".join(f"{quoted(name)} string" for name in ("_lead", *names, UNPARSED))
+    # It also ends a line at U+FFFF, so a line feed, which no line holds, takes that one's place.
+    shielded = F.concat(F.lit(","), F.replace(line, F.lit("\uffff"), F.lit("\n")))
+    restored = {name: F.expr(rf"replace({quoted(name)}, '\n', '\uffff')") for name in names}
     # A generator keeps the optimiser from parsing the line again for each field a filter uses.
-    return F.inline(F.array(F.from_csv(line, ddl, PARSER_OPTIONS)))
+    fields = F.inline(F.array(F.from_csv(shielded, ddl, PARSER_OPTIONS)))
+    return df.select("*", fields).withColumns(restored).drop("_lead")
 
 
 def malformation(schema: StructType) -> Column:

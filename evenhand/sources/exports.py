@@ -46,7 +46,7 @@ LANDED_FORMAT = {"header": "false", "lineSep": "\n"}
 def export_fields(exports: DataFrame) -> DataFrame:
     """The text fields of every record, as :func:`evenhand.sources.csv.read_fields` gives them."""
     records = _lines(exports).where("line_no > 1")
-    return records.select(csv.split_fields(_parsable_line(), RECORD.names))
+    return csv.with_fields(records, _parsable_line(), RECORD.names)
 
 
 def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +56,7 @@ def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     records. ``quarantine`` has each malformed ``line`` with its ``reason``. Writing this frame
     partitioned by ``section`` stores all three in one pass and under one commit.
     """
-    parsed = _lines(exports, keep).select("*", csv.split_fields(_parsable_line(), RECORD.names))
+    parsed = csv.with_fields(_lines(exports, keep), _parsable_line(), RECORD.names)
     judged = parsed.withColumn("reason", F.when(F.expr("line_no > 1"), csv.malformation(RECORD)))
     section = """CASE WHEN line_no = 1 THEN 'files'
                       WHEN reason IS NULL THEN 'records' ELSE 'quarantine' END"""

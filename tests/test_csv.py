@@ -46,7 +46,7 @@ def test_a_file_without_a_header_has_no_schema(spark, tmp_path):
 
 def test_any_text_survives_the_trip_through_landed_files(spark, tmp_path):
     rng = random.Random(3)
-    pieces = ["a", " ", ",", '"', "\\", "N/A", "é", "\t", "#", "'", "\0", "\u2028", "😀"]
+    pieces = ["a", " ", ",", '"', "\\", "N/A", "é", "\t", "#", "'", "\0", "\u2028", "\uffff", "😀"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3000)]
     texts.append("long, " * 50_000)
 
@@ -61,6 +61,12 @@ def test_any_text_survives_the_trip_through_landed_files(spark, tmp_path):
     assert ingest.csv_quarantine(spark, data_dir).isEmpty()
 
 
+def test_a_byte_order_mark_after_the_header_is_text_on_every_line(spark, tmp_path):
+    content = "\n".join([HEADER, *["\ufeff" + record()] * 20])
+    rejected = ingest.csv_quarantine(spark, deliver(tmp_path, export_files=[export(1, content)]))
+    assert_rows(rejected.select("reason"), [("bad_integer",)] * 20)
+
+
 @pytest.mark.parametrize(
     "stray, dtype",
     [("+" + "9" * 20, "integer"), ("-1.5e-3", "double"), (" 3", "string"), ("NaN", "string")],
