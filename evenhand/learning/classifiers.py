@@ -17,7 +17,7 @@ from evenhand.functions.expressions import matches, named, quoted
 from evenhand.functions.metrics import measures
 from evenhand.functions.reshape import fan_out
 from evenhand.learning.linear import LinearModel
-from evenhand.operators.cases import with_roles
+from evenhand.operators.cases import condense, with_roles
 from evenhand.operators.ranking import cross_group_auc
 from evenhand.operators.sizing import lookup_join
 from evenhand.operators.thresholds import group_threshold_search
@@ -70,9 +70,8 @@ def fair_decisions(
     risks = cases.withColumn("risk_level", (risk * RISK_LEVELS).cast("int"))
     even = RISK_LEVELS // 2
     by_risk = replace(spec, score_col="risk_level", pred_col=None, threshold=even)
-    best = group_threshold_search(
-        _training(risks, spec), by_risk, range(RISK_LEVELS + 1), max_gap=max_gap
-    ).first()
+    counts, weighted = condense(_training(risks, spec), by_risk)
+    best = group_threshold_search(counts, weighted, range(RISK_LEVELS + 1), max_gap=max_gap).first()
     cut_u, cut_p = (best.threshold_u, best.threshold_p) if best else (even, even)
     cut = F.when(matches(spec.unprivileged), cut_u).otherwise(cut_p)
     return risks.select(*cases.columns, (F.col("risk_level") >= cut).cast("int").alias("pred"))
