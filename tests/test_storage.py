@@ -46,6 +46,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_root(session)
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    context = Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "file:/made"]})
+    session = Mock(sparkContext=context, **{"conf.get.return_value": None})
+    assert storage.shared_root(session) == "file:/made"
+    assert Path(context.setCheckpointDir.call_args.args[0]).is_dir()
+
+
 @pytest.mark.parametrize("job", [ingest.stage_once, ingest.scan_csv])
 def test_a_complete_landing_is_reused_without_the_source(spark, small, tmp_path, job):
     first = job(spark, small, str(tmp_path)).collect()
