@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.spec import Selector
@@ -17,6 +17,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def double(value: float) -> str:
     """A SQL literal of type double; a bare ``0.1`` would be a decimal."""
     return f"double('{float(value)!r}')"

@@ -17,7 +17,7 @@ from evenhand.functions.reshape import with_blank_rows
 from evenhand.operators.cases import cohort_rows, with_roles
 from evenhand.operators.ordered import exact_quantiles
 from evenhand.operators.sizing import lookup_join
-from evenhand.sources.storage import checkpoint, fits_one_task
+from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
 CURVE = ["grp", "label"]
@@ -65,7 +65,7 @@ def score_box(df: DataFrame, spec: AuditSpec) -> DataFrame:
     counts = _score_counts(df, spec)
     inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
     return (
-        _with_figures(counts, _quartiles(counts).drop("n"))
+        lookup_join(counts, _quartiles(counts).drop("n"), CURVE)
         .groupBy(*CURVE, "q1", "median", "q3")
         .agg(
             *named(
@@ -146,19 +146,8 @@ def _score_counts(df: DataFrame, spec: AuditSpec) -> DataFrame:
     return checkpoint(labelled_scores(df, spec).groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
 
 
-def _with_figures(counts: DataFrame, figures: DataFrame) -> DataFrame:
-    """Puts each curve's figures beside its score counts."""
-    if fits_one_task(counts):
-        return counts.join(figures, CURVE)
-    return lookup_join(counts, figures, CURVE)
-
-
 def _quartiles(counts: DataFrame) -> DataFrame:
-    """Spark's ``percentile`` holds a curve's distinct scores in memory, so it gets only a few."""
     steps = {"q1": 1, "median": 2, "q3": 3}
-    if fits_one_task(counts):
-        picks = {name: f"percentile(score, {step / 4}, n)" for name, step in steps.items()}
-        return counts.groupBy(*CURVE).agg(*named(n="sum(n)", **picks))
     picks = {name: f"max(quantile) FILTER (WHERE step = {step})" for name, step in steps.items()}
     return exact_quantiles(counts, CURVE, "score", 4).groupBy(*CURVE, "n").agg(*named(**picks))
 
@@ -166,8 +155,8 @@ def _quartiles(counts: DataFrame) -> DataFrame:
 def _exact_density(counts: DataFrame, gridsize: int, cut: float) -> DataFrame:
     means = counts.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
     spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
-    shapes = _curve_shapes(_with_figures(counts, means), spread)
-    return _kernel_sums(_with_figures(counts, shapes), gridsize, cut)
+    shapes = _curve_shapes(lookup_join(counts, means, CURVE), spread)
+    return _kernel_sums(lookup_join(counts, shapes, CURVE), gridsize, cut)
 
 
 def _curve_shapes(scores: DataFrame, spread: str) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.functions.expressions import named, quoted
+from evenhand.functions.expressions import quoted, spare_name
 from evenhand.sources.storage import checkpoint
 
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
-# A Bloom filter of this many 64-bit words stays useful up to about sixteen keys per word.
-FILTER_WORDS = 2**21
-FILTER_KEYS = 16 * FILTER_WORDS
-
 # A join key is salted when it may hold this share of a table's rows.
 HOT_SHARE = 0.01
 
@@ -50,32 +47,16 @@ def lookup_join(
 ) -> DataFrame:
     """Joins a narrow table to a large one whose keys may be hot, by broadcast or else by salting.
 
-    Unless its size is given as ``lookup_rows``, the lookup is computed once and counted. When it is
-    too large to broadcast, a filter of fixed size still keeps most unmatched rows from the shuffle.
+    Unless its size is given as ``lookup_rows``, the lookup is computed once and counted.
     """
     if lookup_rows is None:
         lookup = checkpoint(lookup)
         lookup_rows = lookup.count()
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if how in ("inner", "left_semi") and lookup_rows <= FILTER_KEYS:
-        rows = likely_matches(rows, lookup, on)
     return salted_join(rows, lookup, on, how)
 
 
-def likely_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every row whose key is in ``lookup``, and few others, without shuffling ``rows``.
-
-    Each key sets three bits of one word of a Bloom filter, which is broadcast as a table.
-    """
-    key = ", ".join(map(quoted, on))
-    word = f"pmod(xxhash64({key}), {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(3))
-    words = lookup.groupBy(*named(word_no=word)).agg(*named(word_bits=f"bit_or({bits})"))
-    all_set = F.expr(f"{word} = word_no AND (({bits}) & ~word_bits) = 0")
-    return rows.join(F.broadcast(words), all_set, "left_semi")
-
-
 def salted_join(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -87,6 +68,8 @@ def salted_join(
     key = F.xxhash64(*on)
     hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     salts = F.when(key.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash("*"), salts))
-    repeated = partners.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "salt"], how).drop("salt")
+    salt = spare_name("salt", rows, partners)
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*hashable), salts))
+    repeated = partners.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, salt], how).drop(salt)

@@ -7,7 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenhand.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,25 +38,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(df.sparkSession))
-    stored = df.checkpoint()
-    # Telling the optimiser that there is only one partition spares later steps their shuffles.
-    return stored.coalesce(1) if fits_one_task(stored) else stored
-
-
-def fits_one_task(checkpointed: DataFrame) -> bool:
-    """Whether adaptive execution found a checkpointed result small enough for one partition."""
-    return checkpointed.rdd.getNumPartitions() == 1
+    return df.checkpoint()
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, for a row per case: Parquet is smaller and is read by column.
 
-    The table lasts until the application ends.
+    The table lasts until the application ends. The shuffles that led to it are never read again,
+    so Spark is told to free their disk space at once.
     """
-    root = shared_root(df.sparkSession)
-    path = f"{root}/{Folder(df.sparkSession, root).reserve('scratch', until_exit=True)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    root = shared_root(spark)
+    path = f"{root}/{Folder(spark, root).reserve('scratch', until_exit=True)}/rows"
+    with temporary_settings(spark, {FREE_SHUFFLES_SETTING: "true"}):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Folder:

@@ -78,14 +78,6 @@ def test_reading_a_slice_skips_the_other_folders(spark, small):
     assert re.search(r"PartitionFilters: \[[^]]*slice_key", plan)
 
 
-def test_the_key_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "FILTER_WORDS", 256)
-    keys = spark.range(0, 100_000, 100).toDF("key")
-    kept = sizing.likely_matches(spark.range(100_000).toDF("key"), keys, ["key"])
-    assert kept.where("key % 100 = 0").count() == 1000
-    assert kept.count() < 3000
-
-
 def test_a_hot_join_key_is_dealt_over_several_tasks(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
