@@ -37,12 +37,13 @@ class Graph:
         while layer_size := layer_size // degree:
             levels[:layer_size] += 1
         offsets = np.concatenate([[0], np.cumsum((levels + 2) * degree)])
-        graph = cls(vectors, offsets, np.full(offsets[-1], NO_NODE, np.int32), degree)
+        links = np.full(offsets[-1], NO_NODE, np.int32)
+        graph = cls(_on_sphere(vectors), offsets, links, degree)
         for level in range(levels[0], -1, -1):
             nodes = np.flatnonzero(levels[1:] == level) + 1
             for start in range(0, len(nodes), BATCH):
                 graph._insert(nodes[start : start + BATCH], level, beam)
-        return graph
+        return cls(vectors, offsets, links, degree)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` best nodes found for each query, best first, padded with ``NO_NODE``."""
@@ -138,6 +139,18 @@ class Graph:
         return self.offsets[nodes][..., None] + first + np.arange(self._capacity(layer))
 
 
+def _on_sphere(vectors: np.ndarray) -> np.ndarray:
+    """The stereographic projection, on which links are chosen.
+
+    By raw inner product, all of a tight cluster would link to its few longest vectors, and the
+    rest could not be reached. On a sphere the inner product is a true measure of distance, and
+    the longest vectors, which searches end at, lie close together around one pole.
+    """
+    squares = np.square(vectors).sum(axis=1, keepdims=True)
+    typical = np.median(squares)
+    return np.hstack([2 * np.sqrt(typical) * vectors, squares - typical]) / (squares + typical)
+
+
 def _largest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(scores, -count, axis=1)[:, -count:]
 
