@@ -1,14 +1,13 @@
-"""Stored tables that are kept current batch by batch.
+"""Stored tables that are kept current delivery by delivery.
 
-Rows give their batch as a whole number from 0, such as the year in which they were filed. Each
-batch is one atomic commit, recorded with its number and size. A batch that is on record is skipped,
-so after a stop the same call can simply be made again. A batch that has grown since, as the current
-year does, takes the place of its earlier delivery. All pending batches are reduced in one scan.
+A delivery has a name, and its rows fall into batches, such as the years in which they were filed.
+Each batch is one atomic commit, recorded under the delivery's name and its own. A batch that is on
+record is skipped, so after a stop the same call can simply be made again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,65 +21,68 @@ from evenhand.sources.storage import checkpoint, scratch_table
 from evenhand.sources.versioned import VersionedTable
 from evenhand.spec import AuditSpec
 
-# The name of the commit that creates a table.
-INITIAL = "initial"
-
 
 class CaseTable:
     """One stored row per case, amended by late outcomes, corrections and erasures.
 
-    The table is partitioned by the year of the case, and a batch rewrites only the years it
-    touches. An erased case keeps nothing but its id and year, so that later reports cannot bring
-    it back or be mistaken for reports on an unknown case. Those go to ``<path>/unmatched_reports``.
+    A batch of reports is only appended to ``<path>/unmatched_reports``, and takes effect at once
+    because reading merges that table in. :meth:`compact` folds it into ``<path>/cases`` and leaves
+    behind the reports whose case has not arrived. An erased case keeps nothing but its id, so that
+    neither a later report nor a second delivery can bring it back.
     """
 
     def __init__(self, spark: SparkSession, spec: AuditSpec, path: str) -> None:
-        self._spec, self._path = spec, path
-        self._table = VersionedTable(spark, f"{path}/cases", partition_col="case_year")
+        self._spec = spec
+        self._cases = VersionedTable(spark, f"{path}/cases")
+        self._reports = VersionedTable(spark, f"{path}/unmatched_reports")
 
-    def create(self, df: DataFrame, time_col: str) -> None:
-        """Stores the distinct cases of ``df``, unless the table already exists."""
-        if self._table.batches:
+    def insert(self, rows: DataFrame, delivery: str) -> None:
+        """Appends the distinct cases of a delivery that the table does not have yet."""
+        if delivery in self._cases.batches:
             return
-        dated = df.withColumn("case_year", F.expr(f"coalesce(year({quoted(time_col)}), 0)"))
-        cases = distinct_cases(dated, self._spec, [*self._spec.role_cols, "case_year"])
+        key = self._spec.id_col
+        cases = distinct_cases(rows, self._spec, self._spec.role_cols)
+        if self._cases.batches:
+            cases = cases.join(self._cases.read().select(key), key, "left_anti")
         unamended = named(
             report_id="bigint(NULL)", reported_at="cast(NULL AS timestamp_ntz)", erased="false"
         )
-        self._table.commit(cases.select("*", *unamended), INITIAL)
+        self._cases.append(cases.select("*", *unamended), delivery)
 
-    def apply(self, reports: DataFrame, batch: Column) -> None:
-        """Merges each new batch of reports, and stores the reports on unknown cases apart."""
-        pending, commits = _pending(reports, batch, self._table)
-        if not commits:
-            return
-        key = self._spec.id_col
-        facts = {f"new_{name}": f"max({fact})" for name, fact in report_facts(self._spec).items()}
-        index = self._table.read().select(key, "case_year")
-        changes = scratch_table(
-            pending.groupBy(key, "batch").agg(*named(**facts)).join(index, key, "left")
-        )
-        summary = named(size="count(*)", known="count(case_year)", years="collect_set(case_year)")
-        batches = sorted(changes.groupBy("batch").agg(*summary).collect())
+    def apply(self, reports: DataFrame, delivery: str, batch: Column) -> None:
+        """Commits each new batch of a delivery, writing no more rows than it has reports."""
+        distinct = scratch_table(reports.distinct().withColumn("batch", batch))
+        for name, rows in _pending_batches(distinct, delivery, self._reports):
+            self._reports.append(rows, name)
 
-        unknown = changes.where("case_year IS NULL").select(key)
-        n_unknown = sum(row.size - row.known for row in batches)
-        strays = lookup_join(pending, unknown, [key], "left_semi", n_unknown)
-        writer = strays.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self._path}/unmatched_reports", mode="overwrite")
+    def compact(self) -> None:
+        """Rewrites the cases once with all reports merged in, unless nothing has changed.
 
-        for number, size, _, years in batches:
-            own = changes.where(F.col("batch") == number).select(key, *facts)
-            touched = self._table.read(years).join(broadcast_if_small(own, size), key, "left")
-            self._table.commit(self._amended(touched), commits[number])
+        Merging a report twice changes nothing, so a stop between the two commits is harmless.
+        """
+        if self._is_compact():
+            return
+        self._cases.commit(self._merged(), f"compaction {len(self._cases.batches)}")
+        key, reports = self._spec.id_col, self._reports.read()
+        unknown = reports.select(key).distinct().join(self._cases.read(), key, "left")
+        strays = lookup_join(reports, unknown.where("erased IS NULL").select(key), [key])
+        self._reports.commit(strays.select(*reports.columns), self._cases.batches[-1])
 
     def read(self) -> DataFrame:
         """The current cases, with the ``report_id`` that gave each its label, if any."""
-        current = self._table.read().where("NOT erased")
-        return current.select(self._spec.id_col, *self._spec.role_cols, "report_id")
+        current = self._cases.read() if self._is_compact() else self._merged()
+        columns = (self._spec.id_col, *self._spec.role_cols, "report_id")
+        return current.where("NOT erased").select(*columns)
+
+    def _is_compact(self) -> bool:
+        return not self._reports.batches or self._reports.batches[-1:] == self._cases.batches[-1:]
+
+    def _merged(self) -> DataFrame:
+        key, reports = self._spec.id_col, self._reports.read()
+        facts = {f"new_{name}": f"max({fact})" for name, fact in report_facts(self._spec).items()}
+        changes = broadcast_if_small(reports.groupBy(key).agg(*named(**facts)), reports.count())
+        rows = self._cases.read().join(changes, key, "left")
 
-    def _amended(self, rows: DataFrame) -> DataFrame:
-        """Stored rows after the ``new_finding`` and ``new_erased`` that are joined to them."""
         is_newer = """new_finding IS NOT NULL AND (report_id IS NULL
             OR (new_finding.reported_at, new_finding.report_id) > (reported_at, report_id))"""
         values = {column: quoted(column) for column in self._spec.role_cols}
@@ -94,16 +96,12 @@ class CaseTable:
             values[column] = f"if({is_newer}, {found}, {quoted(column)})"
         erased = "(erased OR new_erased IS TRUE)"
         kept = {column: f"if({erased}, NULL, {value})" for column, value in values.items()}
-        return rows.select(self._spec.id_col, "case_year", *named(**kept, erased=erased))
+        return rows.select(key, *named(**kept, erased=erased))
 
 
 class MonthlyCounts:
-    """Stored confusion counts per unit, group and month, to which each batch of rows is added.
+    """Stored confusion counts per unit, group and month, to which each batch of rows is added."""
 
-    Each batch's own counts are kept beside the totals, so that they can be withdrawn if it grows.
-    """
-
-    TOTALS = -1
     COUNTS = ("n", *CELLS)
 
     def __init__(
@@ -111,41 +109,28 @@ class MonthlyCounts:
     ) -> None:
         self._spec, self._time_col, self._by = spec, time_col, by
         self._keys = [*by, "grp", "month_start"]
-        self._table = VersionedTable(spark, f"{path}/monthly_counts", partition_col="batch")
+        self._table = VersionedTable(spark, f"{path}/monthly_counts")
 
-    def add(self, rows: DataFrame, batch: Column) -> None:
-        """Upserts the counts of each new batch into the totals."""
-        pending, commits = _pending(rows, batch, self._table)
+    def add(self, rows: DataFrame, delivery: str, batch: Column) -> None:
+        """Counts a delivery in one scan, and upserts each of its new batches into the totals."""
         month = named(month_start=period_start(self._time_col, "month"))
-        counts = group_counts(pending, self._spec, ["batch", *self._by, *month])
+        counts = group_counts(rows, self._spec, [batch.alias("batch"), *self._by, *month])
         counts = checkpoint(counts.select(*self._keys, *self.COUNTS, "batch"))
-        for number, name in commits.items():
-            own = counts.where(F.col("batch") == number)
-            self._table.commit(own.unionByName(self._totals_with(own, number)), name)
+        for name, own in _pending_batches(counts, delivery, self._table):
+            both = self._table.read().unionByName(own) if self._table.batches else own
+            self._table.commit(both.groupBy(*self._keys).agg(*pooled(self.COUNTS)), name)
         if not self._table.batches:
-            self._table.commit(counts, INITIAL)
+            self._table.commit(counts.drop("batch"), delivery)
 
     def read(self) -> DataFrame:
         """``(*by, grp, month_start, n, tp, fp, tn, fn)`` over all batches added so far."""
-        return self._table.read([self.TOTALS]).drop("batch")
-
-    def _totals_with(self, own: DataFrame, number: int) -> DataFrame:
-        totals = own
-        if self._table.batches:
-            signed = {n: F.expr(f"if(batch = {number}, -{n}, {n})") for n in self.COUNTS}
-            stored = self._table.read([self.TOTALS, number]).withColumns(signed)
-            totals = stored.unionByName(own).groupBy(*self._keys).agg(*pooled(self.COUNTS))
-        return totals.where("n > 0").withColumn("batch", F.lit(self.TOTALS))
-
-
-def _pending(
-    rows: DataFrame, batch: Column, table: VersionedTable
-) -> tuple[DataFrame, dict[int, str]]:
-    """The rows of the batches that are not on record, and the name to commit each one under."""
-    numbered = rows.withColumn("batch", batch.cast("int"))
-    sizes = dict(numbered.groupBy("batch").count().collect())
-    if any(number is None or number < 0 for number in sizes):
-        raise ValueError("every row needs a batch number of 0 or more")
-    names = {number: f"{number} ({size} rows)" for number, size in sorted(sizes.items())}
-    commits = {number: name for number, name in names.items() if name not in table.batches}
-    return numbered.where(F.col("batch").isin(list(commits))), commits
+        return self._table.read()
+
+
+def _pending_batches(
+    rows: DataFrame, delivery: str, table: VersionedTable
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the rows of each value of ``batch`` that is not on record."""
+    for (batch,) in rows.select("batch").distinct().orderBy("batch").collect():
+        if (name := f"{delivery}/{batch}") not in table.batches:
+            yield name, rows.where(F.col("batch").eqNullSafe(batch)).drop("batch")

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.operators.prepare import filter_groups
 from evenhand.operators.upkeep import CaseTable, MonthlyCounts
-from evenhand.plans.screenings import SPEC, all_screenings, audited, audited_stream
+from evenhand.plans.screenings import RACES, SPEC, audited_stream
+from evenhand.sources.deliveries import deliveries
 from evenhand.sources.storage import fresh_folder
 from evenhand.sources.tables import read_table, stream_table
 from evenhand.streaming import ingest, monitors, pairing
@@ -21,9 +23,13 @@ def apply_outcome_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merges each year's late outcomes, corrections and erasures into the stored screenings."""
-    table = CaseTable(spark, SPEC, output_dir or fresh_folder(spark, "outcome_reports"))
-    table.create(all_screenings(spark, data_dir), "screened_at")
-    table.apply(read_table(spark, data_dir, "outcome_reports"), batch=F.year("filed_at"))
+    folder = output_dir or fresh_folder(spark, "outcome_reports")
+    table = CaseTable(spark, SPEC, folder)
+    for name, screenings in deliveries(spark, data_dir, "screenings", folder):
+        table.insert(screenings, name)
+    for name, reports in deliveries(spark, data_dir, "outcome_reports", folder):
+        table.apply(reports, name, batch=F.year("filed_at"))
+    table.compact()
     current = table.read()
     return current.select("screening_id", "race", "decile_score", "two_year_recid", "report_id")
 
@@ -34,7 +40,8 @@ def incremental_audit(
     """Adds each year's filings to stored monthly confusion counts, without recounting old ones."""
     folder = output_dir or fresh_folder(spark, "incremental_audit")
     counts = MonthlyCounts(spark, SPEC, folder, "screened_at", by=["agency_id"])
-    counts.add(audited(spark, data_dir), batch=F.year("filed_at"))
+    for name, screenings in deliveries(spark, data_dir, "screenings", folder):
+        counts.add(filter_groups(screenings, "race", RACES), name, batch=F.year("filed_at"))
     return counts.read()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +57,25 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def literal_path(uri: str) -> str:
+    """A file's address as Spark reports it, made into a path that is not read as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def stored_columns(table: DataFrame) -> set[str] | None:
+    """The lower-case column names in a file of a Parquet table; ``None`` if it has no files.
+
+    Like Spark's own inference this reads one footer, but without starting a job for it.
+    """
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+
+
 class Folder:
     """A folder of the file system that Spark reads and writes, for what DataFrames cannot do."""
 
@@ -68,6 +89,10 @@ class Folder:
         """Whether the path names one file rather than a folder."""
         return self._fs.isFile(self._root)
 
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        return self._fs.makeQualified(self._root).depth()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder under this relative path."""
         return self._fs.exists(self._child(name))

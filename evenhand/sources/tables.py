@@ -6,14 +6,13 @@ mean UTC, so calendar arithmetic on them does not depend on the session's time z
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.sources.storage import Folder
-
-# Spark's error for a folder that a stream has not received any file in.
-NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+from evenhand.sources.storage import Folder, literal_path, stored_columns
 
 _COHORT = "array<struct<race: string, sex: string, c_charge_degree: string>>"
 
@@ -36,6 +35,9 @@ SCHEMAS = {
         report_id bigint, screening_id bigint, reported_at timestamp_ntz, filed_at timestamp_ntz,
         expunged boolean, two_year_recid int
     """,
+    "score_edits": """
+        edit_id bigint, screening_id bigint, edited_at timestamp_ntz, old_score int, new_score int
+    """,
     "agencies": "agency_id bigint, agency_name string, district string, local_threshold int",
     "audit_specs": f"""
         spec_name string, threshold int, positive_label int,
@@ -46,9 +48,28 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads a table with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Reads a table, or some of its :func:`table_files`, with its declared types.
+
+    Spark would read a declared column that is not stored as nulls, and a null score flags nobody.
+    Such a column is left out instead, so a job that needs it stops with its name.
+    """
+    paths = [f"{name}.parquet"] if files is None else map(literal_path, files)
+    table = spark.read.schema(SCHEMAS[name]).parquet(*(f"{data_dir}/{path}" for path in paths))
+    stored = stored_columns(table)
+    absent = [] if stored is None else [column for column in table.columns if column not in stored]
+    return table.drop(*absent) if absent else table
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The size and time of each file of a table, by its place in ``data_dir``. None is opened."""
+    listing = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile").selectExpr(
+        "_metadata.file_path", "concat(length, ' bytes at ', unix_millis(modificationTime))"
+    )
+    depth = Folder(spark, data_dir).depth()
+    return {urlsplit(uri).path.split("/", depth + 1)[-1]: stamp for uri, stamp in listing.collect()}
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,18 +78,10 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def verify_tables(spark: SparkSession, data_dir: str) -> None:
-    """Raises ``ValueError`` if a table that is present lacks a declared column.
-
-    :func:`read_table` would read such a column as nulls, and a null score flags nobody.
-    """
+    """Raises ``ValueError`` if a table that is present lacks a declared column."""
     present = [name for name in SCHEMAS if Folder(spark, data_dir).has(f"{name}.parquet")]
     for name in present:
-        try:
-            stored = read_as_stored(spark, data_dir, name).columns
-        except AnalysisException as error:
-            if error.getCondition() == NO_FILES_YET:
-                continue
-            raise
+        stored = read_table(spark, data_dir, name).columns
         missing = [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in stored]
         if missing:
             raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
@@ -83,4 +96,4 @@ def stream_table(
         # A file stream takes a folder or a pattern, so name a lone file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*read_table(spark, data_dir, name).columns)

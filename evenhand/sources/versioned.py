@@ -1,25 +1,22 @@
 """A Parquet table that takes each batch of changes completely or not at all.
 
 Plain Parquet cannot be overwritten while it is being read, nor safely when a job may stop halfway.
-So a commit writes the changed partitions to a new folder and then adds one small file that lists
-where every partition now lives and which batches are included. A folder without that file is
-ignored. One writer at a time is assumed.
+So a commit writes its rows to a new folder and then adds one small file that lists the folders
+which now make up the table and the batches they include. A folder without that file is ignored.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.sources.storage import Folder
 
 COMMIT_FILE = "_commit.json"
-PART_PREFIX = "part="
 
 
 @dataclass(frozen=True)
@@ -27,27 +24,18 @@ class _Commit:
     number: int = 0
     schema: dict | None = None
     batches: list[str] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
     """A stored table with atomic commits and a record of the batches it holds.
 
     Args:
-        partition_col: A non-null integer column. A commit replaces only the partitions that it has
-            rows for. Without it, a commit replaces the whole table.
         remember: How many of the latest batch names to keep; all of them by default.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_col: str | None = None,
-        remember: int | None = None,
-    ) -> None:
-        self._spark, self._path = spark, path
-        self._partition_col, self._remember = partition_col, remember
+    def __init__(self, spark: SparkSession, path: str, remember: int | None = None) -> None:
+        self._spark, self._path, self._remember = spark, path, remember
         self._folder = Folder(spark, path)
         self._current = self._latest_commit()
 
@@ -56,51 +44,44 @@ class VersionedTable:
         """The names of the batches applied so far, oldest first."""
         return list(self._current.batches)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or of the given ones."""
+    def read(self) -> DataFrame:
+        """The committed rows."""
         if self._current.schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        paths = [
-            f"{self._path}/{folder}/{PART_PREFIX}{part}"
-            for part, folder in self._current.folders.items()
-            if partitions is None or int(part) in partitions
-        ]
+        paths = [f"{self._path}/{folder}" for folder in self._current.folders]
         return self._spark.read.schema(StructType.fromJson(self._current.schema)).parquet(*paths)
 
     def commit(self, rows: DataFrame, batch: str) -> None:
-        """Makes ``rows`` the new content of their partitions and records ``batch`` as applied.
+        """Makes ``rows`` the whole content of the table and records ``batch`` as applied.
 
         Versions that this object wrote itself are removed once they are two commits old. Those of
         earlier runs are left alone; :meth:`superseded` lists them.
         """
+        self._write(rows, batch, kept=[])
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Adds ``rows`` without rewriting any others, and records ``batch`` as applied."""
+        self._write(rows, batch, kept=self._current.folders)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to purge."""
+        unused = sorted(set(self._folder.names()) - set(self._current.folders))
+        return [f"{self._path}/{version}" for version in unused]
+
+    def _write(self, rows: DataFrame, batch: str, kept: list[str]) -> None:
         previous = self._current
         version = self._folder.reserve(f"v{previous.number + 1:010d}")
-        part = F.col(self._partition_col) if self._partition_col else F.lit(0)
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self._path}/{version}")
-
-        written = (name for name in self._folder.names(version) if name.startswith(PART_PREFIX))
-        kept = previous.folders if self._partition_col else {}
+        rows.write.parquet(f"{self._path}/{version}")
         batches = [*previous.batches, batch]
         current = _Commit(
             number=previous.number + 1,
             schema=rows.schema.jsonValue(),
             batches=batches[-self._remember :] if self._remember else batches,
-            folders=kept | {name.removeprefix(PART_PREFIX): version for name in written},
+            folders=[*kept, version],
         )
         self._folder.write_marker(f"{version}/{COMMIT_FILE}", json.dumps(asdict(current)))
         self._current = current
-        in_use = {version, *current.folders.values(), *previous.folders.values()}
-        self._folder.release_all_but(in_use)
-
-    def superseded(self) -> list[str]:
-        """The data folders that the table no longer reads, for a retention job to purge."""
-        live = {(folder, PART_PREFIX + part) for part, folder in self._current.folders.items()}
-        return [
-            f"{self._path}/{version}/{name}"
-            for version in self._folder.names()
-            for name in self._folder.names(version)
-            if name.startswith(PART_PREFIX) and (version, name) not in live
-        ]
+        self._folder.release_all_but({*current.folders, *previous.folders})
 
     def _latest_commit(self) -> _Commit:
         for version in reversed(self._folder.names()):

@@ -18,7 +18,6 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from evenhand.sources.storage import Folder
@@ -12,6 +13,11 @@ class Stop(Exception):
     """Stands in for the process being killed."""
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written, to tell whether a rerun touched any."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def stop_before_marker(marker: str, after: int = 0):
     """Lets ``after`` such markers through, then stops with the data written but unmarked."""
     return _stop_at_marker(marker, after, write_it=False)
