@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.counts import LABELLED, count_where
 from evenhand.functions.expressions import named, quoted
-from evenhand.functions.metrics import CLASSIFIER_METRICS, GROUP_RATES, measures
-from evenhand.operators.cases import (
-    cohort_counts,
-    decision,
-    distinct_cases,
-    group_counts,
-    with_roles,
-)
+from evenhand.functions.metrics import CLASSIFIER_METRICS, measures
+from evenhand.operators.cases import cohort_counts, decision, distinct_cases, with_roles
 from evenhand.spec import AuditSpec
 
 
@@ -35,10 +29,10 @@ def attach_predictions(truth: DataFrame, predictions: DataFrame, on: str) -> Dat
     """Pairs each case with its predictions by key; a case without any keeps one row of nulls.
 
     Rows of ``truth`` that share a key are copies. They are merged before the join, which keeps a
-    much-copied case from skewing it, and ``n_copies`` says how many there were.
+    much-copied case from skewing it, and ``n_copies`` says how many there were. Merging compares
+    whole rows, so pass only the columns that are needed.
     """
-    values = {column: f"first({quoted(column)})" for column in truth.columns if column != on}
-    cases = truth.groupBy(on).agg(*named(**values, n_copies="count(*)"))
+    cases = truth.groupBy(*map(quoted, truth.columns)).agg(*named(n_copies="count(*)"))
     return cases.join(predictions, on, "left")
 
 
@@ -53,6 +47,7 @@ def model_calibration(
     pairs: DataFrame, spec: AuditSpec, model_col: str, bins: int = 10
 ) -> DataFrame:
     """Brier score and binned calibration error per model and group; the score is a probability."""
+    spec.require_readable(model_col)
     binned = (
         with_roles(pairs, spec)
         .where(f"{LABELLED} AND score BETWEEN 0 AND 1")
@@ -79,6 +74,7 @@ def model_calibration(
 
 def decision_flips(pairs: DataFrame, spec: AuditSpec, model_col: str) -> DataFrame:
     """The errors that each model would mend or cause by replacing the thresholded score."""
+    spec.require_readable(model_col)
     flips = {
         "n_same": "pred = current",
         "fp_mended": "label = 0 AND current = 1 AND pred = 0",
@@ -101,20 +97,30 @@ def model_coverage(
 
     ``predictions`` has one row per case and model. Returns ``(model, grp, n_covered, covered_pct,
     covered_actual_pct, actual_pct)``; the last two are the percentage labelled 1 among the covered
-    cases and in the whole group. If they differ, the model was judged on a biased sample.
+    cases and in the whole group. If they differ, the model was judged on a biased sample. Every
+    model gets a row for every group, also for one that it was never tried on.
     """
+    deciders = F.collect_set(F.when(decision(spec).isin(0, 1), F.col(model_col)))
+    decided = predictions.groupBy(spec.id_col).agg(F.sort_array(deciders).alias("deciders"))
     everyone = distinct_cases(cases, spec, [spec.group_col, spec.label_col])
-    groups = everyone.groupBy(*named(own_grp=quoted(spec.group_col))).agg(
-        *named(size="count(*)", actual_pct=f"100 * avg(if({quoted(spec.label_col)} = 1, 1, 0))")
+    patterns = (
+        everyone.join(decided, spec.id_col, "left")
+        .groupBy(*named(grp=quoted(spec.group_col)), "deciders")
+        .agg(*named(n="count(*)", positives=f"count_if({quoted(spec.label_col)} = 1)"))
+        .withColumn("models", predictions.agg(F.collect_set(model_col)).scalar())
     )
-    pairs = attach_predictions(cases, predictions, spec.id_col)
-    covered = group_counts(pairs.where(decision(spec).isin(0, 1)), spec, [model_col])
-    return covered.join(groups, F.expr("grp <=> own_grp")).select(
-        model_col,
-        "grp",
-        *named(n_covered="n", covered_pct="100 * n / size"),
-        *named(covered_actual_pct=GROUP_RATES["actual_pct"]),
-        "actual_pct",
+    covered = f"FILTER (WHERE array_contains(deciders, {quoted(model_col)}))"
+    return (
+        patterns.withColumn(model_col, F.explode("models"))
+        .groupBy(model_col, "grp")
+        .agg(
+            *named(
+                n_covered=f"coalesce(sum(n) {covered}, 0)",
+                covered_pct=f"100 * coalesce(sum(n) {covered}, 0) / sum(n)",
+                covered_actual_pct=f"100 * sum(positives) {covered} / sum(n) {covered}",
+                actual_pct="100 * sum(positives) / sum(n)",
+            )
+        )
     )
 
 

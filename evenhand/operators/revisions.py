@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.functions.counts import LABELLED, count_where
-from evenhand.functions.expressions import double, named, quoted
-from evenhand.operators.cases import with_roles
-from evenhand.operators.prepare import recode
+from evenhand.functions.counts import CELL_NAME, CELLS, LABELLED
+from evenhand.functions.expressions import double, named, period_start, quoted
+from evenhand.functions.metrics import measures
+from evenhand.operators.cases import distinct_cases, with_roles
+from evenhand.operators.groups import ERROR_RATES
 from evenhand.spec import AuditSpec
 
+FACTS = ("own", "finding", "erased")
+
 
 def report_facts(spec: AuditSpec) -> dict[str, str]:
     """What an outcome report says about its case, as values of which the greatest wins.
@@ -25,17 +29,20 @@ def report_facts(spec: AuditSpec) -> dict[str, str]:
     return {"finding": finding, "erased": "expunged"}
 
 
-def case_facts(cases: DataFrame, reports: DataFrame, spec: AuditSpec) -> DataFrame:
-    """``(id, own, finding, erased)``: the cases and their reports as one batch or stream."""
-    delivered = with_roles(cases, spec).select(spec.id_col, *named(own="struct(grp, label, pred)"))
-    reported = reports.select(spec.id_col, *named(**report_facts(spec)))
+def case_facts(
+    cases: DataFrame, reports: DataFrame, spec: AuditSpec, shared: Sequence[Column] = ()
+) -> DataFrame:
+    """``(id, *shared, own, finding, erased)``: cases and their reports as one batch or stream."""
+    own = named(own="struct(grp, label, pred)")
+    delivered = with_roles(cases, spec).select(spec.id_col, *shared, *own)
+    reported = reports.select(spec.id_col, *shared, *named(**report_facts(spec)))
     return delivered.unionByName(reported, allowMissingColumns=True)
 
 
-def merge_facts(facts: DataFrame, spec: AuditSpec) -> DataFrame:
+def merge_facts(facts: DataFrame, spec: AuditSpec, per: Sequence[str] = ()) -> DataFrame:
     """One row of :func:`case_facts` per id. Unlike a join, this merges rows before the shuffle."""
     merged = named(own="max(own)", finding="max(finding)", erased="max(erased) IS TRUE")
-    return facts.groupBy(spec.id_col).agg(*merged)
+    return facts.groupBy(spec.id_col, *per).agg(*merged)
 
 
 def outcome_revisions(cases: DataFrame, reports: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -57,30 +64,70 @@ def outcome_revisions(cases: DataFrame, reports: DataFrame, spec: AuditSpec) ->
     )
 
 
-def score_overrides(
-    df: DataFrame, spec: AuditSpec, band_col: str, bands: Mapping[str, tuple[float, float]]
+def counts_as_of(
+    cases: DataFrame, reports: DataFrame, spec: AuditSpec, groups: Sequence[Any], filed_col: str
 ) -> DataFrame:
-    """How often each group's score lies above or below the band that is printed beside it.
+    """Each group's confusion counts at the end of each month, from what was filed by then.
+
+    Returns ``(month_start, grp, tp, fp, tn, fn, n_unknown, fpr_pct, fnr_pct)`` for each of
+    ``groups`` and each month in which either table has a filing. A case is visited only in the
+    months that change it, and the months are running sums of those moves.
+    """
+    month = named(month_start=period_start(filed_col, "month"))
+    facts = merge_facts(case_facts(cases, reports, spec, month), spec, ["month_start"])
+    history = Window.partitionBy(spec.id_col).orderBy("month_start")
+    known = facts.withColumns({fact: F.max(fact).over(history) for fact in FACTS}).select(
+        spec.id_col,
+        "month_start",
+        "own.grp",
+        "own.pred",
+        *named(label="coalesce(finding.label, own.label)", counts="own IS NOT NULL AND NOT erased"),
+    )
+    cells = [*CELLS, "n_unknown"]
+    moved = {cell: f"count_if(cell = '{cell}') - count_if(was = '{cell}')" for cell in cells}
+    moves = (
+        known.withColumn("cell", F.expr(f"if(counts, coalesce({CELL_NAME}, 'n_unknown'), NULL)"))
+        .withColumn("was", F.lag("cell").over(history))
+        .groupBy("month_start", F.col("grp").alias("mover"))
+        .agg(*named(**moved))
+    )
+    so_far = "OVER (PARTITION BY grp ORDER BY month_start)"
+    return (
+        moves.withColumn("grp", F.explode(F.lit(list(groups))))
+        .groupBy("month_start", "grp")
+        .agg(*named(**{cell: f"sum(if(mover = grp, {cell}, 0))" for cell in cells}))
+        .select("month_start", "grp", *named(**{cell: f"sum({cell}) {so_far}" for cell in cells}))
+        .select("*", *measures(*ERROR_RATES))
+        .fillna(0, ERROR_RATES)
+    )
+
+
+def score_overrides(cases: DataFrame, edits: DataFrame, spec: AuditSpec, scale: range) -> DataFrame:
+    """What edits by hand did to the scores of each group's ``n`` distinct cases.
 
-    An override by hand changes the score and leaves the band. ``bands`` maps each lower-case band
-    name to its lowest and highest score; rows with another band or a score outside them all are
-    left out. ``net_flagged_pp`` is what the overrides added to the group's flagged percentage.
+    An edit has the case's id, ``edit_id``, ``edited_at`` and ``old_score``. The score before a
+    case's earliest edit is compared with its score now, so edits that cancel out move nothing. A
+    case is ``unclear`` if either score is missing or off the ``scale``. ``net_flagged_pp`` is what
+    the edits added to the group's flagged percentage.
     """
-    rows = with_roles(df, spec).withColumn("band", F.lower(F.trim(band_col)))
-    rows = recode(rows, "band", {name: low for name, (low, _) in bands.items()}, "low")
-    rows = recode(rows, "band", {name: high for name, (_, high) in bands.items()}, "high")
-    lows, highs = zip(*bands.values())
+    first = edits.groupBy(spec.id_col).agg(*named(first="min((edited_at, edit_id, old_score))"))
+    current = distinct_cases(with_roles(cases, spec), spec, ["grp", "score"])
+    on_scale = f"BETWEEN {scale[0]} AND {scale[-1]}"
+    before = f"if(first.old_score {on_scale} AND score {on_scale}, first.old_score, NULL)"
     threshold = double(spec.threshold)
     return (
-        rows.where(F.col("low").isNotNull() & F.col("score").between(min(lows), max(highs)))
+        current.join(first, spec.id_col, "left")
+        .withColumn("before", F.expr(before))
         .groupBy("grp")
         .agg(
             *named(
-                n=count_where(),
-                n_raised=count_where("score > high"),
-                n_lowered=count_where("score < low"),
-                n_flags_added=count_where(f"high < {threshold} AND score >= {threshold}"),
-                n_flags_removed=count_where(f"low >= {threshold} AND score < {threshold}"),
+                n="count(*)",
+                n_edited="count(first)",
+                n_unclear="count(first) - count(before)",
+                n_raised="count_if(score > before)",
+                n_lowered="count_if(score < before)",
+                n_flags_added=f"count_if(before < {threshold} AND score >= {threshold})",
+                n_flags_removed=f"count_if(before >= {threshold} AND score < {threshold})",
             )
         )
         .withColumn("net_flagged_pp", F.expr("100 * (n_flags_added - n_flags_removed) / n"))

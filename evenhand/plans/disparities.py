@@ -15,8 +15,9 @@ from evenhand.operators import (
     trends,
 )
 from evenhand.plans.screenings import (
+    DECILES,
     PERSONAL_RECORD,
-    SCORE_BANDS,
+    RACES,
     SPEC,
     age_band,
     all_screenings,
@@ -82,7 +83,8 @@ def proxy_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whether scores overridden by hand move one group toward high risk more often."""
-    return revisions.score_overrides(audited(spark, data_dir), SPEC, "score_text", SCORE_BANDS)
+    edits = read_table(spark, data_dir, "score_edits")
+    return revisions.score_overrides(audited(spark, data_dir), edits, SPEC, DECILES)
 
 
 def outcome_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +93,13 @@ def outcome_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.outcome_revisions(audited(spark, data_dir), reports, SPEC)
 
 
+def audit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduces each past month's error rates from what had been filed by its end."""
+    screenings = all_screenings(spark, data_dir)
+    reports = read_table(spark, data_dir, "outcome_reports")
+    return revisions.counts_as_of(screenings, reports, SPEC, RACES, "filed_at")
+
+
 def agency_gap_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests which agencies' false positive gaps exceed chance, allowing for how many are tested."""
     return inference.gap_tests(audited(spark, data_dir), SPEC, "agency_id")

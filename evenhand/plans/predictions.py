@@ -21,8 +21,8 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs each screening with its latest prediction from any model, if it has one."""
     supplied = ["model_name", "probability", "pred"]
     latest = _latest(spark, data_dir, ["screening_id"], supplied)
-    pairs = candidates.attach_predictions(all_screenings(spark, data_dir), latest, "screening_id")
-    return pairs.selectExpr(
+    truth = all_screenings(spark, data_dir).select("screening_id", "race", "two_year_recid")
+    return candidates.attach_predictions(truth, latest, "screening_id").selectExpr(
         "screening_id", "race AS grp", "two_year_recid AS label", "prediction_id", *supplied
     )
 
@@ -33,7 +33,9 @@ def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -
     With ``strict``, any violation but a missing score raises ``InvalidDataError``.
     """
     latest = _latest(spark, data_dir, ["screening_id"], ["pred"])
-    pairs = candidates.attach_predictions(all_screenings(spark, data_dir), latest, "screening_id")
+    checked = [*SPEC.role_cols, *SPEC.feature_cols, *SPEC.category_cols]
+    truth = all_screenings(spark, data_dir).select("screening_id", *checked)
+    pairs = candidates.attach_predictions(truth, latest, "screening_id")
     every_copy = replace(SUPPLIED_DECISIONS, id_col=None, weight_col="n_copies")
     return validation.validate_dataset(pairs, every_copy, strict)
 
@@ -71,4 +73,5 @@ def _latest(spark: SparkSession, data_dir: str, per: list[str], values: list[str
 def _pairs_per_model(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
     """Audited screenings with each model's latest ``value``, even if that one is unusable."""
     latest = _latest(spark, data_dir, ["screening_id", "model_name"], [value])
-    return candidates.attach_predictions(audited(spark, data_dir), latest, "screening_id")
+    truth = audited(spark, data_dir).select("screening_id", *SPEC.role_cols)
+    return candidates.attach_predictions(truth, latest, "screening_id")

@@ -22,8 +22,8 @@ SEXES = ("Male", "Female")
 DECILES = range(1, 11)
 HIGH_RISK_FROM = 5
 
-# The lowest and highest published score of each band named in score_text.
-SCORE_BANDS = {"low": (1, 4), "medium": (5, 7), "high": (8, 10)}
+# Every race that the agencies record, in its proper spelling.
+ALL_RACES = (*RACES, "Hispanic", "Asian", "Native American", "Other")
 
 # The display text of each outcome.
 OUTCOME_NAMES = {1: "Reincidió", 0: "No Reincidió"}

@@ -128,6 +128,15 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"doc_id": number, "quality": rng.choice([0, 1, 1, 2, None])}
             for number in range(20, 99)
         ],
+        "score_edits": [
+            {
+                "edit_id": number,
+                "screening_id": rng.choice([4, rng.randrange(950)]),
+                "edited_at": START + timedelta(days=rng.randrange(3)),
+                "old_score": rng.choice([None, *range(-1, 12)]),
+            }
+            for number in range(400)
+        ],
     }
 
 
