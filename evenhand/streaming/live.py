@@ -10,11 +10,20 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from evenhand.session import temporary_settings
 from evenhand.sources.versioned import VersionedTable
 
 # Takes a micro-batch, its id and the stored table (None at first), and returns the new table.
 Update = Callable[[DataFrame, int, DataFrame | None], DataFrame]
 
+# State with one entry per case outgrows the heap, so it goes to RocksDB.
+PER_CASE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Keeps two queries that start at once from restoring each other's settings.
 _SETTINGS_LOCK = Lock()
 
@@ -25,10 +34,14 @@ class Sink:
 
     Starting a job again with the same ``folder`` resumes it. With ``every``, such as
     ``"5 minutes"``, the job keeps running; without, it stops once it has caught up.
+
+    State with one entry per unit and period is small, and every partition costs files per batch, so
+    it gets ``summary_partitions`` rather than the session's number. The first run fixes that.
     """
 
     folder: str
     every: str | None = None
+    summary_partitions: int = 8
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Starts a query that records its progress in this sink."""
@@ -84,15 +97,5 @@ def maintain(
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Applies session settings while a query starts. The query keeps its own copy of them."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    with _SETTINGS_LOCK, temporary_settings(spark, settings):
+        yield

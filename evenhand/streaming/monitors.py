@@ -15,18 +15,7 @@ from evenhand.functions.counts import COHORT_COUNTS, cohort_tally, count_where,
 from evenhand.functions.expressions import month_number, named, period_start, quoted
 from evenhand.operators.cases import cohort_counts, cohort_rows, with_roles
 from evenhand.spec import AuditSpec
-from evenhand.streaming.live import LiveTable, Sink, maintain, query_settings
-
-# State with one entry per case outgrows the heap, so it goes to RocksDB.
-PER_CASE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# State with one entry per unit and period is small, and every partition costs files per batch.
-PER_PERIOD_STATE = {"spark.sql.shuffle.partitions": "8"}
+from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
 
 LIVE_METRICS = (
     "disparate_impact_labels",
@@ -141,7 +130,8 @@ def parity_alerts(
 
 def _publish(counts: DataFrame, derive: Callable[[DataFrame], DataFrame], sink: Sink) -> LiveTable:
     """Replaces the stored table with one derived from all of a small streaming aggregate."""
-    with query_settings(counts.sparkSession, PER_PERIOD_STATE):
+    partitions = {"spark.sql.shuffle.partitions": str(sink.summary_partitions)}
+    with query_settings(counts.sparkSession, partitions):
         return maintain(counts, sink, lambda batch, _id, _stored: derive(batch), "complete")
 
 
@@ -150,7 +140,8 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies
     before the shuffle. In a stream, ``current_timestamp`` is the batch's own logged time, the same
-    on a replay, so a row is new exactly when its first and latest sightings coincide.
+    on a replay, so a row is new exactly when its first and latest sightings coincide. That
+    assumes that no two batches start in the same millisecond.
     """
     return (
         rows.withColumn("seen_at", F.current_timestamp())

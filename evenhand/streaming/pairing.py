@@ -1,8 +1,7 @@
 """Joining two streams whose rows may be years apart and arrive in either order.
 
-Spark's stream-stream join would hold both streams in executor state for ever, with all of a hot
-key in one task. Here each micro-batch is an ordinary batch join against a log of earlier
-deliveries, so rows are combined before the shuffle and a hot key can be salted.
+What has arrived is kept in Spark's RocksDB state and looked up by id, so a micro-batch costs as much
+as its own rows, however long the history is.
 """
 
 from __future__ import annotations
@@ -15,11 +14,13 @@ from pyspark.sql import functions as F
 from evenhand.functions.counts import CELLS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
-from evenhand.operators.revisions import case_facts, merge_facts
-from evenhand.operators.sizing import salted_join
+from evenhand.operators.revisions import case_facts
 from evenhand.spec import AuditSpec
-from evenhand.streaming.history import BatchLog
-from evenhand.streaming.live import LiveTable, Sink, maintain
+from evenhand.streaming.keyed import maximum_changes, merged_per_task
+from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
+
+# As a case's verdict, this sorts after every finding, so an erasure is final.
+ERASED = "erased"
 
 
 def live_prediction_pairs(
@@ -29,12 +30,16 @@ def live_prediction_pairs(
     time_col: str,
     sink: Sink,
     within_hours: int = 24,
+    salts: int = 4,
 ) -> LiveTable:
     """Pairs cases with the binary predictions made within ``within_hours`` after them.
 
     A prediction has the case's id, ``prediction_id``, ``model_name``, ``scored_at`` and ``pred``.
     Copies on either side count once. The pairs are appended to ``<sink.folder>/pairs``, and the
     result is ``(model_name, grp, n_pairs, n_flagged, n_disagree)``.
+
+    One case's predictions are dealt over ``salts`` tasks, each of which keeps the case. That
+    number must stay the same for the life of a sink.
     """
     spark, key = cases.sparkSession, spec.id_col
     case_side = with_roles(cases.dropna(subset=[time_col]), spec).select(
@@ -43,32 +48,27 @@ def live_prediction_pairs(
     model_side = predictions.where("pred IN (0, 1)").select(
         key, "prediction_id", "model_name", "scored_at", "pred"
     )
-    deliveries = BatchLog(spark, f"{sink.folder}/deliveries", key)
-    pairs = BatchLog(spark, f"{sink.folder}/pairs", key)
+    repeated = _once(case_side, key).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    dealt = _once(model_side, "prediction_id")
+    dealt = dealt.withColumn("salt", F.pmod(F.hash("prediction_id"), F.lit(salts)))
+    in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
+    pairs = dealt.join(repeated, [key, "salt"]).where(in_time).drop("salt")
     counts = {
         "n_pairs": "count(*)",
         "n_flagged": "count_if(pred = 1)",
         "n_disagree": "count_if(pred != current)",
     }
 
-    def pair(cases_from: DataFrame, predictions_from: DataFrame) -> DataFrame:
-        left = cases_from.where("prediction_id IS NULL").select(*case_side.columns)
-        right = predictions_from.where("prediction_id IS NOT NULL").select(*model_side.columns)
-        in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
-        return salted_join(right, left, [key]).where(in_time)
-
     def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
-        old = deliveries.earlier(batch, batch_id)
-        new = deliveries.append(batch.distinct().subtract(old), batch_id)
-        # A pair is made in the batch that delivers the later of its two sides.
-        made = pair(new, new.unionByName(old))
-        if batch_id > 0:
-            made = made.unionByName(pair(old, new))
-        added = pairs.append(made, batch_id).groupBy("model_name", "grp").agg(*named(**counts))
+        # A replayed batch replaces its own folder.
+        path = f"{sink.folder}/pairs/batch={batch_id}"
+        batch.write.parquet(path, mode="overwrite")
+        made = spark.read.schema(batch.schema).parquet(path)
+        added = made.groupBy("model_name", "grp").agg(*named(**counts))
         return _add_to(stored, added, ["model_name", "grp"])
 
-    both = case_side.unionByName(model_side, allowMissingColumns=True)
-    return maintain(both, sink, update, "append")
+    with query_settings(spark, PER_CASE_STATE):
+        return maintain(pairs, sink, update, "append")
 
 
 def live_confusion_counts(
@@ -77,28 +77,41 @@ def live_confusion_counts(
     """Keeps ``(grp, tp, fp, tn, fn, n_unknown)`` right as outcomes and erasures are reported.
 
     A case counts once, under the label of its latest report or else its own, and not at all once
-    erased. Each batch withdraws what the cases it touches counted for and adds what they count for
-    now, so a correction moves a case and never adds one.
+    erased. Each batch withdraws what the cases it changes counted for and adds what they count for
+    now, so a correction moves a case and never adds one. Ids must be whole numbers.
     """
-    log = BatchLog(cases.sparkSession, f"{sink.folder}/facts", spec.id_col)
-
-    def counted(facts: DataFrame, weight: int) -> DataFrame:
-        standing = merge_facts(facts, spec).where("own IS NOT NULL AND NOT erased")
-        label = F.coalesce("finding.label", "own.label").alias("label")
-        return standing.select("own.grp", "own.pred", label, F.lit(weight).alias("weight"))
+    facts = case_facts(cases, reports, spec)
+    # A finding is written as text that sorts by time and then id, and ends in the label found.
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', finding.reported_at)"
+    finding = f"concat({_sortable(micros)}, {_sortable('finding.report_id')}, int(finding.label))"
+    as_text = named(
+        own="coalesce(to_json(own), '')", verdict=f"coalesce(if(erased, '{ERASED}', {finding}), '')"
+    )
+    moves = maximum_changes(facts.select(spec.id_col, *as_text), spec.id_col)
 
-    def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
-        new = log.append(merge_facts(batch, spec), batch_id)
-        old = log.earlier(new, batch_id)
-        moves = counted(new.unionByName(old), +1).unionByName(counted(old, -1))
+    def update(batch: DataFrame, _: int, stored: DataFrame | None) -> DataFrame:
+        label = "if(verdict = '', own.label, int(right(verdict, 1)))"
         change = (
-            moves.groupBy("grp")
+            batch.where(f"own != '' AND verdict != '{ERASED}'")
+            .withColumn("own", F.from_json("own", facts.schema["own"].dataType))
+            .select("own.grp", "own.pred", "weight", *named(label=label))
+            .groupBy("grp")
             .agg(*tally())
             .selectExpr("grp", *CELLS, "n - tp - fp - tn - fn AS n_unknown")
         )
         return _add_to(stored, change, ["grp"]).where("tp + fp + tn + fn + n_unknown > 0")
 
-    return maintain(case_facts(cases, reports, spec), sink, update, "append")
+    with query_settings(cases.sparkSession, PER_CASE_STATE):
+        return maintain(moves, sink, update, "append")
+
+
+def _once(rows: DataFrame, key: str) -> DataFrame:
+    return merged_per_task(rows, rows.columns).dropDuplicates([key])
+
+
+def _sortable(number: str) -> str:
+    """Sixteen hexadecimal digits that sort as the signed 64-bit number does."""
+    return f"lpad(hex(bigint({number}) ^ shiftleft(1L, 63)), 16, '0')"
 
 
 def _add_to(stored: DataFrame | None, change: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,15 +6,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from evenhand.operators import sizing
 from evenhand.plans import monitoring
 from evenhand.plans.screenings import SPEC, audited_stream
 from evenhand.sources.exports import quarantine_of, records_of
-from evenhand.streaming import monitors
+from evenhand.sources.tables import stream_table
+from evenhand.streaming import monitors, pairing
 from evenhand.streaming.live import Sink
 from tests.compare import assert_matches_definition, assert_rows
 from tests.faults import stop_after_marker, stop_before_marker
-from tests.samples import P, U, awkward_tables, deliver, outcome, screening
+from tests.samples import START, P, U, awkward_tables, deliver, outcome, screening
 
 FEEDS = ("screenings", "predictions", "outcome_reports", "export_files")
 
@@ -34,7 +34,7 @@ def deliver_third(folder, third):
         monitoring.stream_delayed_outcomes,
     ],
 )
-def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path, monkeypatch, job):
+def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path, job):
     output = str(tmp_path / "output")
     data_dir = deliver_third(tmp_path / "data", 0)
     assert_matches_definition(job(spark, data_dir, output), job.__name__, data_dir)
@@ -44,8 +44,6 @@ def test_nothing_is_lost_or_counted_twice_across_stops(spark, awkward, tmp_path,
         with fault("_commit.json"), pytest.raises(StreamingQueryException, match="stopped at"):
             job(spark, data_dir, output)
 
-    # The last delivery is joined as one too large to broadcast would be.
-    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
     deliver_third(tmp_path / "data", 2)
     result = job(spark, data_dir, output)
     assert_matches_definition(result, job.__name__, awkward)
@@ -107,6 +105,33 @@ def test_a_correction_moves_a_screening_and_an_erasure_withdraws_it(spark, tmp_p
     assert_rows(counts_after(reports=[outcome(3, 7, erase=True, day=1)]), [])
 
 
+@pytest.mark.parametrize("feed", ["outcome_reports", "predictions"])
+def test_a_batch_reads_no_more_state_as_the_history_grows(spark, tmp_path, settings, feed):
+    settings("spark.sql.shuffle.partitions", "1")
+    for day in range(20):
+        # Each day's late rows name one of the very first screenings and one of the newest.
+        late = list(enumerate([day, 640 * day + 100], 2 * day))
+        scored = {"model_name": "a", "scored_at": START, "pred": 1}
+        data_dir = deliver(
+            tmp_path / "data",
+            screenings=[screening(640 * day + number) for number in range(640)],
+            outcome_reports=[outcome(key, case, label=1) for key, case in late],
+            predictions=[scored | {"prediction_id": key, "screening_id": c} for key, c in late],
+        )
+    streams = [stream_table(spark, data_dir, name, 1) for name in ("screenings", feed)]
+    if feed == "predictions":
+        live = pairing.live_prediction_pairs(*streams, SPEC, "screened_at", Sink(str(tmp_path)))
+        assert_rows(live.final(), [("a", U, 40, 40, 40)])
+    else:
+        live = pairing.live_confusion_counts(*streams, SPEC, Sink(str(tmp_path)))
+        assert_rows(live.final(), [(U, 0, 0, 20 * 640 - 40, 40, 0)])
+    lookups = [
+        sum(operator.customMetrics["rocksdbGetCount"] for operator in batch.stateOperators)
+        for batch in live.query.recentProgress
+    ]
+    assert len(lookups) == 20 and 0 < sum(lookups[-5:]) <= 1.1 * sum(lookups[1:6])
+
+
 def test_a_feed_without_files_has_an_empty_report_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "screenings.parquet").mkdir()
     before = spark.conf.getAll
