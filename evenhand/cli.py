@@ -48,7 +48,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _audit_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return audit_csv_files(spark, args.source, args.output, args.strict)
+    handling = {"strict": args.strict, "keep_invalid": args.keep_invalid}
+    audit_csv_files(spark, args.source, args.output, dict(args.option), **handling)
+    return spark.read.parquet(f"{args.output}/metrics")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +92,17 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit-csv", parents=[common], help="audit headed CSV files")
     audit.add_argument("source", help="a CSV file or a folder of them")
     audit.add_argument("--output", required=True, help="folder for the report's tables")
-    audit.add_argument("--strict", action="store_true", help="stop on invalid rows")
+    audit.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a setting of Spark's CSV reader, such as sep or encoding",
+    )
+    invalid = audit.add_mutually_exclusive_group()
+    invalid.add_argument("--strict", action="store_true", help="stop on invalid rows")
+    invalid.add_argument("--keep-invalid", action="store_true", help="audit invalid rows too")
     audit.set_defaults(action=_audit_csv)
 
     report = commands.add_parser("report", parents=[common], help="eight metrics of any table")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenhand.operators import distributions, fairness, groups, profile, validation
+from evenhand.operators import distributions, fairness, groups, prepare, profile, validation
 from evenhand.operators.cases import condense
 from evenhand.plans.screenings import AUDIT_COLUMNS, RACES, SPEC, all_screenings, working_table
-from evenhand.sources import csv, exports, sinks
-from evenhand.sources.storage import checkpoint, fresh_folder
+from evenhand.sources import exports, ordinary_csv, sinks
+from evenhand.sources.staging import Source
+from evenhand.sources.storage import checkpoint, fresh_folder, scratch_table
 from evenhand.sources.tables import read_table
 from evenhand.spec import AuditSpec
 
@@ -21,9 +24,10 @@ def audit_end_to_end(
     """Runs the whole audit, from the raw exports to stored tables, and returns the eight metrics.
 
     ``output_dir`` receives the landed CSV files, which a rerun reuses; ``quarantine``, with every
-    malformed or invalid record and its reason; the five chart tables; ``profile``,
-    ``group_scorecard`` and ``metrics``; and last of all ``manifest``, which lists the others. With
-    ``strict``, an invalid record raises ``InvalidDataError`` once the quarantine is stored.
+    malformed or invalid record and its reason; the five chart tables; ``score_histogram`` and
+    ``score_box``; ``profile``, ``group_scorecard``, ``metrics`` and ``verdicts``; and last of all
+    ``manifest``, which lists the others. With ``strict``, an invalid record raises
+    ``InvalidDataError`` once the quarantine is stored.
     """
     output_dir = output_dir or fresh_folder(spark, "audit")
     landed = exports.land_exports(
@@ -40,52 +44,83 @@ def write_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def audit_csv_files(
-    spark: SparkSession, csv_path: str, output_dir: str, strict: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    options: Mapping[str, str] | None = None,
+    *,
+    strict: bool = False,
+    keep_invalid: bool = False,
+    more_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """:func:`audit_end_to_end` for headed CSV files that have at least the audit's columns."""
-    declared = {name: exports.RECORD[name].dataType for name in AUDIT_COLUMNS}
-    schema = StructType()
-    for name in csv.header_names(spark, csv_path):
-        schema.add(name, declared.get(name, "string"))
-    return audit_records(csv.check_csv(spark, csv_path, schema), output_dir, strict)
+    """Stores the tables of :func:`audit_end_to_end` for a folder of ordinary CSV files.
+
+    Returns the audited records with ``predicted_high_risk``. A file that lacks a needed column
+    raises ``ValueError`` before anything is stored.
+
+    Args:
+        options: Settings of Spark's CSV reader, such as ``sep``.
+        keep_invalid: Audits readable records as they are, whatever they lack.
+        more_columns: The name and type of columns to return besides the audit's own.
+    """
+    schema = StructType([exports.RECORD[name] for name in AUDIT_COLUMNS])
+    for name, kind in (more_columns or {}).items():
+        schema.add(name, kind)
+    records = scratch_table(ordinary_csv.check_files(spark, csv_path, schema, options))
+    audit_records(records, output_dir, strict, keep_invalid)
+    audited = _judged(records, keep_invalid).where("reason IS NULL").select(*schema.names)
+    return prepare.threshold_score(audited, SPEC, "predicted_high_risk")
 
 
-def audit_records(records: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
+def audit_records(
+    records: DataFrame, output_dir: str, strict: bool = False, keep_invalid: bool = False
+) -> DataFrame:
     """Audits typed records, of which those with a ``reason`` could not be read.
 
-    The records are scanned twice, for the quarantine and for a small table of counts. Every other
-    table is derived from those counts.
+    The records are read once, into a table that is narrow but for the rejected ones. That gives the
+    quarantine and a small table of counts, from which every other table is derived.
     """
     width = len(working_table(records).columns)
-    invalid = F.when(F.col("race").isin(*RACES), validation.rejection_reason(SPEC))
-    judged = records.withColumns(
-        {"malformed": F.expr("reason IS NOT NULL"), "reason": F.coalesce("reason", invalid)}
-    )
-    quarantine = sinks.write_table(judged.where("reason IS NOT NULL"), output_dir, "quarantine")
+    rejected = F.expr("if(reason IS NULL, NULL, struct(*)) AS rejected")
+    parsed = scratch_table(_judged(records, keep_invalid).select(*AUDIT_COLUMNS, rejected))
+    rejects = parsed.where("rejected IS NOT NULL").select("rejected.*")
+    quarantine = sinks.write_table(rejects, output_dir, "quarantine")
     if strict:
         validation.require_valid(quarantine.where("NOT malformed"), SPEC)
 
-    counts, spec = _condensed(working_table(judged.where("reason IS NULL")))
+    counts, spec = _condensed(working_table(parsed.where("rejected.reason IS NULL")))
     results = _chart_tables(counts, spec) | {
-        "profile": profile.dataset_profile(counts, spec, n_cols=width),
-        "group_scorecard": groups.group_scorecard(counts, spec),
-        "metrics": fairness.fairness_report(counts, spec),
+        "score_box": lambda: distributions.score_box(counts, spec),
+        "score_histogram": lambda: distributions.score_histogram(counts, spec),
+        "profile": lambda: profile.dataset_profile(counts, spec, n_cols=width),
+        "group_scorecard": lambda: groups.group_scorecard(counts, spec),
+        "metrics": lambda: fairness.fairness_report(counts, spec),
+        "verdicts": lambda: fairness.acceptance_check(counts, spec),
     }
     stored = sinks.write_tables(results, output_dir) | {"quarantine": quarantine}
     sinks.write_table(sinks.manifest(stored), output_dir, "manifest")
     return stored["metrics"]
 
 
+def _judged(records: DataFrame, keep_invalid: bool) -> DataFrame:
+    """The audited groups' records and all ``malformed`` ones, with a ``reason`` if rejected."""
+    relevant = records.where(F.col("reason").isNotNull() | F.col("race").isin(*RACES))
+    invalid = F.lit(None) if keep_invalid else validation.rejection_reason(SPEC)
+    return relevant.withColumns(
+        {"malformed": F.expr("reason IS NOT NULL"), "reason": F.coalesce("reason", invalid)}
+    )
+
+
 def _condensed(table: DataFrame) -> tuple[DataFrame, AuditSpec]:
     counts, spec = condense(table, SPEC, keep=["sex"])
     return checkpoint(counts), spec
 
 
-def _chart_tables(counts: DataFrame, spec: AuditSpec) -> dict[str, DataFrame]:
+def _chart_tables(counts: DataFrame, spec: AuditSpec) -> dict[str, Source]:
     return {
-        "outcome_by_race": groups.crosstab_pct(counts, spec, ["race"]),
-        "outcome_by_sex": groups.crosstab_pct(counts, spec, ["sex"]),
-        "actual_vs_predicted": groups.actual_vs_predicted(counts, spec),
-        "confusion_pct": groups.confusion_matrix(counts, spec),
-        "score_distribution": distributions.score_violin(counts, spec),
+        "score_distribution": lambda: distributions.score_violin(counts, spec),
+        "outcome_by_race": lambda: groups.crosstab_pct(counts, spec, ["race"]),
+        "outcome_by_sex": lambda: groups.crosstab_pct(counts, spec, ["sex"]),
+        "actual_vs_predicted": lambda: groups.actual_vs_predicted(counts, spec),
+        "confusion_pct": lambda: groups.confusion_matrix(counts, spec),
     }

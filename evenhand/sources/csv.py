@@ -1,5 +1,6 @@
 """Strict CSV reading on top of Spark's own parser.
 
+Each non-empty line is a record, and lines end in LF or CRLF.
 Fields are separated by commas and may be quoted, with a doubled quote standing for one quote.
 Backslashes are plain text and nothing is trimmed. Empty and ``N/A`` fields are null, quoted or
 not. A record is malformed when it has the wrong number of fields (``field_count``), an integer
@@ -12,6 +13,7 @@ than plain integers and would not say why it rejected a record.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +25,13 @@ from evenhand.functions.reshape import fan_out
 
 NULL_MARKER = "N/A"
 
-# Holds the whole line when a record has the wrong number of fields, and is null otherwise.
+# A record's text, and a column that is null unless the record has the wrong number of fields.
+LINE = "_line"
 UNPARSED = "_unparsed"
 
+# One field: an optional quoted part, which may never be closed, and then all up to a comma.
+FIELD = '(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+
 # An integer field holds a sign and up to nine digits, which always fits 32 bits.
 INTEGER_FIELD = "[+-]?[0-9]{1,9}"
 
@@ -38,67 +44,53 @@ PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": UNPARSED,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "nullValue": NULL_MARKER,
-    "emptyValue": NULL_MARKER,
     # With pruning, the parser stops counting fields when a query needs only some of them.
     "columnPruning": "false",
-    # The parser fails the task on a line with more fields than this, instead of rejecting it.
-    "maxColumns": str(2**20),
 }
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
-) -> DataFrame:
-    """The well-formed records of a CSV file or folder, typed. Each file starts with a header.
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The well-formed records of a CSV file or folder, typed. All files have the same header.
 
     Without ``schema``, names come from the header and types from all the values, which costs an
     extra scan. Of a repeated name, the first keeps it and later ones get ``_1``, ``_2`` and so on.
-    ``options`` go to Spark's CSV reader.
     """
     if schema is None:
-        schema = infer_schema(spark, path, **options)
-    fields = read_fields(spark, path, schema.names, **options)
+        schema = infer_schema(spark, path)
+    fields = read_fields(spark, path, schema.names)
     return fields.where(malformation(schema).isNull()).select(*typed_columns(schema))
 
 
-def check_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """All records, typed. A malformed one also has its ``reason`` and its text in ``line``.
+def check_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All records, typed. A malformed one also has its ``reason`` and its unchanged ``line``."""
+    return judged(read_fields(spark, path, schema.names), schema)
 
-    A column of the files that has one of those two names is numbered like any repeated name.
-    """
-    fields = read_fields(spark, path, schema.names, **options)
-    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    text = F.coalesce(UNPARSED, F.to_csv(F.struct(*map(quoted, schema.names)), verbatim))
+
+def judged(fields: DataFrame, schema: StructType) -> DataFrame:
+    """``(reason, line, *schema)`` from text fields; a field of either name is numbered."""
     reason = malformation(schema)
-    line = F.when(reason.isNotNull(), text)
-    checked = fields.select(reason, line, *typed_columns(schema))
+    checked = fields.select(reason, F.when(reason.isNotNull(), F.col(LINE)), *typed_columns(schema))
     return checked.toDF(*unique_names(["reason", "line", *schema.names]))
 
 
-def infer_schema(spark: SparkSession, path: str, **options: str) -> StructType:
+def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of headed CSV files, from their header and all their values."""
-    names = header_names(spark, path, **options)
+    header = _lines(spark, path).first()
+    if header is None:
+        raise ValueError(f"{path} has no header to take column names from")
+    names = unique_names(next(csv.reader(header)))
     types = {"integer": "long", "double": "double", "string": "string"}
     schema = StructType()
-    for column in sorted(infer_types(read_fields(spark, path, names, **options), names).collect()):
+    for column in sorted(infer_types(read_fields(spark, path, names), names).collect()):
         schema.add(column.column_name, types[column.dtype])
     return schema
 
 
-def header_names(spark: SparkSession, path: str, **options: str) -> list[str]:
-    """The column names in the header of a CSV file or folder, made unique."""
-    headless = {"escape": '"'} | options | {"header": "false"}
-    header = spark.read.options(**headless).csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header to take column names from")
-    return unique_names(name or f"unnamed_{place}" for place, name in enumerate(header))
-
-
 def unique_names(header: Iterable[str]) -> list[str]:
     """Leaves the first use of each name alone and numbers the later ones. Case is ignored."""
     names: dict[str, str] = {}
-    for wanted in header:
+    for place, given in enumerate(header):
+        wanted = given or f"unnamed_{place}"
         name, repeats = wanted, 0
         while name.lower() in names:
             repeats += 1
@@ -107,24 +99,37 @@ def unique_names(header: Iterable[str]) -> list[str]:
     return list(names.values())
 
 
-def read_fields(spark: SparkSession, path: str, names: Sequence[str], **options: str) -> DataFrame:
-    """Every record of a CSV file or folder as text fields, plus :data:`UNPARSED`."""
-    reader = spark.read.options(**(PARSER_OPTIONS | {"header": "true"} | options))
-    return reader.schema(_text_schema(names)).csv(path)
-
-
-def with_fields(df: DataFrame, line: Column, names: Sequence[str]) -> DataFrame:
-    """Parses ``line`` and adds the columns that :func:`read_fields` would give for it."""
-    # The parser drops a byte order mark that starts a task's first line, so a blank field leads.
-    ddl = ", ".join(f"{quoted(name)} string" for name in ("_lead", *names, UNPARSED))
-    # It also ends a line at U+FFFF, so a line feed, which no line holds, takes that one's place.
-    shielded = F.concat(F.lit(","), F.replace(line, F.lit("\uffff"), F.lit("\n")))
+def read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Every record as :data:`LINE`, text fields and :data:`UNPARSED`. No header is a record."""
+    lines = _lines(spark, path)
+    records = lines.where(~F.col(LINE).isin(list(lines.first() or [])))
+    return with_fields(records, LINE, names)
+
+
+def with_fields(df: DataFrame, line_col: str, names: Sequence[str]) -> DataFrame:
+    """Parses a column of lines, and adds their text fields and :data:`UNPARSED`."""
+    line = quoted(line_col)
+    # The parser fails its task on a line of very many fields, so it sees only one too many. It
+    # would also keep a quote that opens at the very end of a line as text, so that is closed.
+    parsable = rf"""CASE
+        WHEN {line} RLIKE r'\A(?:{FIELD},){{{len(names)}}}' THEN '{"," * len(names)}'
+        WHEN endswith({line}, ',"') AND regexp_count({line}, '"') % 2 = 1 THEN concat({line}, '"')
+        ELSE {line} END"""
+    # It drops a byte order mark that starts a task's first line, so a blank field leads. And it
+    # ends a line at U+FFFF, so a line feed, which no line holds, takes that one's place.
+    shielded = F.expr(rf"concat(',', replace({parsable}, '\uffff', '\n'))")
     restored = {name: F.expr(rf"replace({quoted(name)}, '\n', '\uffff')") for name in names}
+    options = PARSER_OPTIONS | {"nullValue": NULL_MARKER, "emptyValue": NULL_MARKER}
     # A generator keeps the optimiser from parsing the line again for each field a filter uses.
-    fields = F.inline(F.array(F.from_csv(shielded, ddl, PARSER_OPTIONS)))
+    fields = F.inline(F.array(F.from_csv(shielded, text_schema(["_lead", *names]), options)))
     return df.select("*", fields).withColumns(restored).drop("_lead")
 
 
+def text_schema(names: Sequence[str]) -> str:
+    """The schema under which every field is read as text."""
+    return ", ".join(f"{quoted(name)} string" for name in (*names, UNPARSED))
+
+
 def malformation(schema: StructType) -> Column:
     """Why a record of text fields does not fit ``schema``; null when it does."""
     integers, not_castable = ["'0'"], ["false"]
@@ -174,8 +179,11 @@ def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
     return fan_out(fields.where(f"{UNPARSED} IS NULL").agg(*named(**summaries)), [], rows)
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, UNPARSED)])
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return spark.read.text(path, lineSep="\n").where(r"value NOT IN ('', '\r')").select(
+        F.expr(line).alias(LINE)
+    )
 
 
 def _typed(field: StructField) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,13 +40,13 @@ RECORD = (
 # A landed record is the original line behind the place it came from.
 ORIGIN = StructType().add("file_id", "long").add("line_no", "integer")
 LANDED_RECORD = StructType([*ORIGIN, *RECORD])
-LANDED_FORMAT = {"header": "false", "lineSep": "\n"}
+LANDED_HEADER = ",".join(name.removesuffix("_1") for name in LANDED_RECORD.names)
 
 
 def export_fields(exports: DataFrame) -> DataFrame:
     """The text fields of every record, as :func:`evenhand.sources.csv.read_fields` gives them."""
     records = _lines(exports).where("line_no > 1")
-    return csv.with_fields(records, _parsable_line(), RECORD.names)
+    return csv.with_fields(records, "line", RECORD.names)
 
 
 def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +56,7 @@ def sort_exports(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     records. ``quarantine`` has each malformed ``line`` with its ``reason``. Writing this frame
     partitioned by ``section`` stores all three in one pass and under one commit.
     """
-    parsed = csv.with_fields(_lines(exports, keep), _parsable_line(), RECORD.names)
+    parsed = csv.with_fields(_lines(exports, keep), "line", RECORD.names)
     judged = parsed.withColumn("reason", F.when(F.expr("line_no > 1"), csv.malformation(RECORD)))
     section = """CASE WHEN line_no = 1 THEN 'files'
                       WHEN reason IS NULL THEN 'records' ELSE 'quarantine' END"""
@@ -95,25 +95,29 @@ def land_exports(spark: SparkSession, source: Source, target: str) -> str:
     """Lands the exports' records as CSV files, unless that is complete, and returns their folder.
 
     A file per export would be billions of tiny files at scale. Instead each task packs its records
-    into one large file, each line led by its ``file_id`` and ``line_no``.
+    into one large headed file, each line unchanged behind its ``file_id`` and ``line_no``.
     """
 
     def write(path: str) -> None:
         records = _lines(resolve(source)).where("line_no > 1")
-        landed = records.select(F.concat_ws(",", *ORIGIN.names, _parsable_line()))
-        landed.write.text(path, lineSep=LANDED_FORMAT["lineSep"])
+        # The last 33 bits of this number count the rows of a task, and so of its file.
+        opens_file = F.monotonically_increasing_id() % 2**33 == 0
+        header = F.when(opens_file, f"{LANDED_HEADER}\r\n").otherwise("")
+        landed = records.select(F.concat(header, F.concat_ws(",", *ORIGIN.names, "line")))
+        landed.write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
 
     return write_once(spark, target, write)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The well-formed landed records, typed, with the place each came from."""
-    return csv.scan_csv(spark, path, LANDED_RECORD, **LANDED_FORMAT)
+    return csv.scan_csv(spark, path, LANDED_RECORD)
 
 
 def check_landed(spark: SparkSession, path: str) -> DataFrame:
-    """All landed records, typed. A malformed one also has its ``reason`` and landed ``line``."""
-    return csv.check_csv(spark, path, LANDED_RECORD, **LANDED_FORMAT)
+    """All landed records, typed. A malformed one also has its ``reason`` and original ``line``."""
+    checked = csv.check_csv(spark, path, LANDED_RECORD)
+    return checked.withColumn("line", F.split("line", ",", len(ORIGIN) + 1)[len(ORIGIN)])
 
 
 def _lines(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -133,9 +137,3 @@ def _lines(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     if exports.isStreaming or exports.rdd.getNumPartitions() >= cores:
         return lines
     return lines.repartition(cores, "file_id", "line_no")
-
-
-def _parsable_line() -> Column:
-    """Closes a quote that opens at the very end of a line, which the parser would keep as text."""
-    opens_at_end = """endswith(line, ',"') AND regexp_count(line, '"') % 2 = 1"""
-    return F.expr(f"""if({opens_at_end}, concat(line, '"'), line)""")

@@ -8,12 +8,13 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import pooled
 from evenhand.functions.expressions import named
 from evenhand.functions.reshape import with_blank_rows
+from evenhand.sources.staging import Source, resolve
 
 SLICE_COL = "slice_key"
 
@@ -48,15 +49,20 @@ def write_table(
 
 
 def write_tables(
-    tables: Mapping[str, DataFrame], output_dir: str, format: str = "parquet"
+    tables: Mapping[str, Source], output_dir: str, format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Stores each table under its name and returns the stored copies."""
+    """Stores each table under its name and returns the stored copies.
+
+    A table may be given as a function, so that the jobs which build it run side by side too.
+    """
+
+    def write(name: str) -> DataFrame:
+        return write_table(resolve(tables[name]), output_dir, name, format)
+
+    spark = SparkSession.active()
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = {}
-        for name, df in tables.items():
-            write = inheritable_thread_target(df.sparkSession)(write_table)
-            writes[name] = pool.submit(write, df, output_dir, name, format)
-    return {name: write.result() for name, write in writes.items()}
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
+    return {name: finished.result() for name, finished in zip(tables, writes)}
 
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,7 +73,7 @@ def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_report(
-    tables: Mapping[str, DataFrame], output_dir: str, format: str = "parquet"
+    tables: Mapping[str, Source], output_dir: str, format: str = "parquet"
 ) -> DataFrame:
     """Stores each table under its name and returns the :func:`manifest` of the stored copies."""
     return manifest(write_tables(tables, output_dir, format))

@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql.types import StructType
 
-from evenhand.plans import ingest
+from evenhand.plans import catalog, ingest, report
 from evenhand.sources import csv
 from tests.compare import assert_rows
-from tests.samples import HEADER, deliver, export, record
+from tests.samples import HEADER, P, U, deliver, export, record
 
 
 def test_header_repeats_quotes_and_null_markers(spark, tmp_path):
@@ -75,3 +75,45 @@ def test_one_value_in_any_file_decides_a_type(spark, tmp_path, stray, dtype):
     files = [export(1, f"{HEADER}\n{record()}"), export(2, f"{HEADER}\n{record(age=stray)}")]
     types = ingest.infer_csv_types(spark, deliver(tmp_path, export_files=files))
     assert types.where("column_name = 'age'").first().dtype == dtype
+
+
+def test_a_line_of_a_million_fields_stops_no_job(spark, tmp_path):
+    commas = "," * (2**20 + 5)
+    content = "\n".join([HEADER, commas, record(charge=f'"{commas}"')])
+    data_dir = deliver(tmp_path / "data", export_files=[export(1, content)])
+
+    def run(job, *output):
+        return catalog.jobs()[job](spark, data_dir, *output)
+
+    assert_rows(run("csv_quarantine"), [(1, 2, "field_count", commas)])
+    assert_rows(run("scan_csv").select("c_charge_desc"), [(commas,)])
+    assert_rows(run("stage_once"), [(1, 1, 1)])
+    assert_rows(run("stream_csv_ingest"), [(1, 1, 0, 1, 1)])
+    assert run("infer_csv_types").where("is_numeric").count() == 9
+    assert run("audit_end_to_end", str(tmp_path)).count() == 8
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_rows(quarantine.select("reason", "line"), [("field_count", commas)])
+
+
+def test_ordinary_files_are_read_by_name_and_refused_if_one_lacks_a_column(spark, tmp_path):
+    def write(name, lines, ending, step=1):
+        text = "".join(";".join(line.split(",")[::step]) + ending for line in lines)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+
+    def audit(output):
+        source, more = str(tmp_path / "in"), {"c_charge_desc": "string"}
+        records = report.audit_csv_files(spark, source, str(output), {"sep": ";"}, more_columns=more)
+        return records.select("race", "decile_score", "c_charge_desc", "predicted_high_risk")
+
+    (tmp_path / "in").mkdir()
+    header = HEADER.replace("decile_score,score_text", "review,score_text")
+    write("a [1].csv", ["\ufeff" + header, record(U, score="7.0", charge='"a\r\nb\n;"')], "\r\n")
+    write("b.csv", [header, record(P, score="NULL", charge='"NA"'), "cut,short"], "\n", step=-1)
+    assert_rows(audit(tmp_path / "out"), [(U, 7, "a\r\nb\n;", 1), (P, None, None, 0)])
+    verdicts = spark.read.parquet(str(tmp_path / "out" / "verdicts")).where("basis = 'labels'")
+    assert_rows(verdicts.select("ratio_ok", "difference_ok"), [(True, True)])
+
+    write("c.csv", [header.replace("priors_count", "priors")], "\n")
+    with pytest.raises(ValueError, match="c.csv lacks required columns: priors_count"):
+        audit(tmp_path / "never")
+    assert not (tmp_path / "never").exists()

@@ -1,37 +1,18 @@
-"""Staging, stored reports and tables that are updated in batches: reruns, stops and replays."""
+"""Staging, stored reports and versioned tables: reruns and stops."""
 
-from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
-from evenhand.operators.upkeep import CaseTable, MonthlyCounts
 from evenhand.operators.validation import InvalidDataError
-from evenhand.plans import ingest, monitoring, preparation, report
-from evenhand.plans.screenings import SPEC, all_screenings, audited
+from evenhand.plans import ingest, preparation, report
+from evenhand.plans.screenings import all_screenings
 from evenhand.sources import sinks, staging, storage
-from evenhand.sources.tables import read_table
 from evenhand.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_rows
-from tests.faults import Stop, stop_before_marker
-from tests.samples import (
-    HEADER,
-    U,
-    awkward_tables,
-    deliver,
-    export,
-    frame,
-    load,
-    outcome,
-    record,
-    screening,
-)
-
-
-def files_in(folder: Path) -> dict:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+from tests.faults import Stop, files_in, stop_before_marker
+from tests.samples import HEADER, deliver, export, frame, load, record
 
 
 def test_scratch_folders_lie_under_the_configured_checkpoint_folder():
@@ -100,6 +81,9 @@ def test_the_whole_audit_stores_and_lists_every_table_after_a_strict_stop(spark,
         "actual_vs_predicted",
         "confusion_pct",
         "score_distribution",
+        "score_histogram",
+        "score_box",
+        "verdicts",
         "profile",
         "group_scorecard",
         "metrics",
@@ -112,6 +96,8 @@ def test_the_whole_audit_stores_and_lists_every_table_after_a_strict_stop(spark,
         "bad_sex": 2,
         "missing_feature": 2,
     }
+    unreadable = stored("quarantine").where("malformed").select("file_id", "line_no", "reason", "line")
+    assert_matches_definition(unreadable, "csv_quarantine", awkward)
     assert_rows(stored("profile").drop("predicted_pct"), [(20, 15, 2, -4, 9)])
 
 
@@ -152,16 +138,16 @@ def test_every_spelling_is_a_slice_of_its_own(spark, awkward, tmp_path):
         assert_rows(sinks.read_slice(slices, "race", race).select("screening_id", "race"), expected)
 
 
-def test_a_commit_replaces_only_its_own_partitions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), partition_col="year")
-    table.commit(frame(spark, [(1, "a"), (2, "b")], "year int, text string"), "first")
-    for text in "cde":
-        table.commit(frame(spark, [(2, text)], "year int, text string"), text)
-    reopened = VersionedTable(spark, str(tmp_path), partition_col="year")
-    assert reopened.batches == ["first", "c", "d", "e"]
-    assert_rows(reopened.read(), [(1, "a"), (2, "e")])
-    assert_rows(reopened.read([1]), [(1, "a")])
-    assert_rows(spark.read.parquet(*reopened.superseded()), [(2, "b"), (2, "d")])
+def test_a_commit_replaces_the_rows_and_an_append_adds_to_them(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.commit(spark.range(1), "first")
+    table.append(spark.range(1, 2), "more")
+    reopened = VersionedTable(spark, str(tmp_path))
+    assert_rows(reopened.read(), [(0,), (1,)])
+    reopened.commit(spark.range(5, 6), "anew")
+    assert reopened.batches == ["first", "more", "anew"]
+    assert_rows(reopened.read(), [(5,)])
+    assert_rows(spark.read.parquet(*reopened.superseded()), [(0,), (1,)])
 
 
 def test_versions_of_an_earlier_run_are_never_removed(spark, tmp_path):
@@ -173,57 +159,3 @@ def test_versions_of_an_earlier_run_are_never_removed(spark, tmp_path):
     assert earlier.items() <= files_in(tmp_path).items()
     assert len(list(tmp_path.iterdir())) == 3
     assert table.read().isEmpty()
-
-
-@pytest.mark.parametrize("job", [monitoring.apply_outcome_reports, monitoring.incremental_audit])
-def test_batches_resume_after_a_stop_and_are_skipped_on_a_rerun(spark, awkward, tmp_path, job):
-    with stop_before_marker("_commit.json", after=2), pytest.raises(Stop):
-        job(spark, awkward, str(tmp_path))
-    assert_matches_definition(job(spark, awkward, str(tmp_path)), job.__name__, awkward)
-    before = files_in(tmp_path)
-    assert_matches_definition(job(spark, awkward, str(tmp_path)), job.__name__, awkward)
-    assert files_in(tmp_path) == before
-
-
-@pytest.mark.parametrize(
-    "job, feed",
-    [
-        (monitoring.apply_outcome_reports, "outcome_reports"),
-        (monitoring.incremental_audit, "screenings"),
-    ],
-)
-def test_rows_filed_in_a_year_that_was_already_applied_are_not_lost(spark, tmp_path, job, feed):
-    tables, output = awkward_tables(), str(tmp_path / "output")
-    rows = [row for row in tables[feed] if row["filed_at"].year < 2023]
-    data_dir = deliver(tmp_path / "data", **tables | {feed: rows[::2]})
-    job(spark, data_dir, output)
-    deliver(tmp_path / "data", **{feed: rows[1::2]})
-    assert_matches_definition(job(spark, data_dir, output), job.__name__, data_dir)
-
-
-def test_reports_may_come_in_any_order_and_more_than_once(spark, tmp_path):
-    cases = [screening(1), screening(2), screening(3, label=9, screened_at=datetime(2019, 1, 1))]
-    reports = [
-        outcome(1, 1, label=1, day=5, year=2021),
-        outcome(2, 1, label=0, day=4, year=2022),
-        outcome(3, 2, label=1, year=2021),
-        outcome(4, 2, erase=True, year=2022),
-        outcome(5, 404, label=1, year=2021),
-    ]
-    data_dir = deliver(tmp_path / "data", screenings=cases, outcome_reports=reports)
-    filed = read_table(spark, data_dir, "outcome_reports")
-
-    table = CaseTable(spark, SPEC, str(tmp_path / "table"))
-    table.create(all_screenings(spark, data_dir), "screened_at")
-    for number, year in enumerate([2022, 2021, 2022]):
-        table.apply(filed.where(f"year(filed_at) = {year}"), F.lit(number))
-    assert_rows(table.read(), [(1, U, 1, 3, 1), (3, U, 9, 3, None)])
-    unmatched = spark.read.parquet(str(tmp_path / "table" / "unmatched_reports"))
-    assert_rows(unmatched.select("report_id", "batch"), [(5, 1)])
-
-
-def test_a_batch_delivered_twice_is_counted_once(spark, small, tmp_path):
-    counts = MonthlyCounts(spark, SPEC, str(tmp_path), "screened_at", by=["agency_id"])
-    for _ in range(2):
-        counts.add(audited(spark, small), F.lit(7))
-    assert_matches_definition(counts.read(), "incremental_audit", small)
