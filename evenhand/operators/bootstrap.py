@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.functions import draws
-from evenhand.functions.counts import COHORT_COUNTS
+from evenhand.functions.counts import COHORT_COUNTS, pooled
 from evenhand.functions.expressions import double, named, text
 from evenhand.functions.metrics import FORMULAS
 from evenhand.functions.reshape import fan_out, with_blank_rows
 from evenhand.operators.cases import cohort_counts
-from evenhand.operators.sizing import spread
+from evenhand.operators.sizing import shuffle_width
+from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
 DEFAULT_METRICS = ("disparate_impact_predictions", "fpr_gap_pp", "fnr_gap_pp")
 
-# People who share their counts with at least this many are drawn together, the rest one by one.
-SHARED_DRAW_FROM = 8
+# Count profiles are dealt into this many blocks, each of which one task resamples.
+BLOCKS = 32
+
+# A task holds about this many draws at a time.
+DRAWS_AT_ONCE = 2**22
 
 
 def bootstrap_intervals(
@@ -28,38 +33,22 @@ def bootstrap_intervals(
     person_col: str,
     names: Sequence[str] = DEFAULT_METRICS,
     confidence: float = 0.95,
-    resamples: int = 1000,
+    resamples: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """``(metric, value, ci_low, ci_high)``: percentile intervals from resampling whole persons.
 
-    Each person enters a resample a Poisson number of times (Hanley and MacGibbon 2006), which
-    needs no coordination between tasks. People with equal counts are interchangeable and a sum of
-    Poisson draws is again Poisson, so the resampling costs as much as the distinct count profiles,
-    of which there are thousands even for billions of people.
+    A resample draws as many persons as there are, with replacement. Persons with equal counts are
+    interchangeable, so that is one multinomial draw over the distinct count profiles, of which
+    there are thousands even for billions of people. Reruns give the same intervals.
     """
-    profiles = (
+    profiles = checkpoint(
         cohort_counts(df.dropna(subset=[person_col]), spec, [person_col])
         .groupBy(*COHORT_COUNTS)
         .agg(*named(persons="count(*)"))
+        .withColumn("block", F.pmod(F.hash(*COHORT_COUNTS), F.lit(BLOCKS)))
     )
-    shared = f"persons >= {SHARED_DRAW_FROM}"
-    members = F.expr(f"explode(sequence(1, if({shared}, 1, persons)))")
-    unit = F.xxhash64(*COHORT_COUNTS, "member", F.lit(seed))
-    units = spread(profiles.withColumn("member", members).withColumn("unit", unit), ["unit"])
-    # Resample 0 takes everyone exactly once and so gives the value itself.
-    key = ("unit", "resample")
-    noise = f"if({shared}, {draws.standard_normal(*key)}, {draws.uniform(*key)})"
-    times = f"""CASE WHEN resample = 0 THEN if({shared}, persons, 1)
-                     WHEN {shared} THEN {draws.large_poisson("persons", "noise")}
-                     ELSE {draws.unit_poisson("noise")} END"""
-    totals = (
-        units.withColumn("resample", F.expr(f"explode(sequence(0, {int(resamples)}))"))
-        .withColumn("noise", F.expr(noise))
-        .withColumn("times", F.expr(times))
-        .groupBy("resample")
-        .agg(*named(**{count: f"sum(times * {count})" for count in COHORT_COUNTS}))
-    )
+    totals = _resampled(profiles, resamples, seed).groupBy("resample").agg(*pooled(COHORT_COUNTS))
     values = fan_out(totals, ["resample"], ({"metric": text(n), "x": FORMULAS[n]} for n in names))
     tail = (1 - confidence) / 2
     per_metric = with_blank_rows(values, "metric", names).groupBy("metric")
@@ -70,3 +59,29 @@ def bootstrap_intervals(
             ci_high=f"percentile(x, {double(1 - tail)}) FILTER (WHERE resample > 0)",
         )
     )
+
+
+def _resampled(profiles: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Each block's counts in each resample. Resample 0 takes everyone once, for the value itself.
+
+    Every task makes the same draw of how many persons come from each block, and then shares its
+    own block's among its profiles. The two steps together are exactly multinomial.
+    """
+    sizes = np.zeros(BLOCKS, np.int64)
+    for block, persons in profiles.groupBy("block").sum("persons").collect():
+        sizes[block] = persons
+
+    def draw(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(count, "ascending") for count in COHORT_COUNTS])
+        block, persons = rows["block"][0].as_py(), rows["persons"].to_numpy()
+        counts = np.column_stack([rows[count] for count in COHORT_COUNTS]).astype(float)
+        shared, own = np.random.default_rng([seed, BLOCKS]), np.random.default_rng([seed, block])
+        quotas = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, block]
+        parts = np.array_split(quotas, resamples * len(persons) // DRAWS_AT_ONCE + 1)
+        drawn = [own.multinomial(part, persons / persons.sum()) @ counts for part in parts]
+        totals = np.vstack([persons @ counts, *drawn]).astype(np.int64)
+        return pa.table([np.arange(len(totals)), *totals.T], ["resample", *COHORT_COUNTS])
+
+    schema = ", ".join(f"{name} long" for name in ("resample", *COHORT_COUNTS))
+    blocks = profiles.repartition(shuffle_width(profiles.sparkSession), "block").groupBy("block")
+    return blocks.applyInArrow(draw, schema)

@@ -1,5 +1,6 @@
 """Estimates, samples and the neighbour search, checked against brute force."""
 
+import itertools
 import math
 from collections import defaultdict
 from dataclasses import replace
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evenhand.functions import draws
+from evenhand import AuditSpec
 from evenhand.operators import neighbours, sizing
+from evenhand.operators.distributions import approx_score_quartiles
 from evenhand.plans import disparities, rates, scores
 from evenhand.plans.screenings import FEATURES, SPEC, audited
 from tests.brute import audited_rows, finite, flagged, grouped
@@ -120,15 +122,29 @@ def test_undefined_metrics_have_no_interval(spark, data_dir):
     assert_rows(result, [(None, None, None)] * 3)
 
 
-@pytest.mark.parametrize("mean", [1, 8, 50])
-def test_hashed_draws_follow_the_poisson_distribution(spark, mean):
-    noise = draws.uniform("id") if mean == 1 else draws.standard_normal("id")
-    draw = draws.unit_poisson("noise") if mean == 1 else draws.large_poisson(str(mean), "noise")
-    drawn = spark.range(1_000_000).withColumn("noise", F.expr(noise)).groupBy(F.expr(draw)).count()
-    seen = dict(drawn.collect())
-    chances = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(120)]
-    shares = [seen.get(k, 0) / 1_000_000 for k in range(120)]
-    assert np.cumsum(shares) == pytest.approx(np.cumsum(chances), abs=0.004)
+@pytest.mark.parametrize("n_persons", [2, 3, 4, 5])
+def test_intervals_of_a_few_persons_agree_with_every_possible_resample(spark, tmp_path, n_persons):
+    rng, counts, rows = np.random.default_rng(n_persons), np.zeros((n_persons, 2, 3, 2)), []
+    for number in range(12 * n_persons):
+        person, side, label, flag = rng.integers([n_persons, 2, 2, 2]).tolist()
+        rows.append(screening(number, (U, P)[side], label, 9 * flag, person_id=person))
+        counts[person, side, [0, 1 + label]] += (1, flag)
+    every_draw = list(itertools.product(range(n_persons), repeat=n_persons))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        resampled = bootstrap_metrics(counts[np.array(every_draw)].sum(axis=1))
+    for row in disparities.bootstrap_intervals(spark, deliver(tmp_path, screenings=rows)).collect():
+        defined = resampled[row.metric][np.isfinite(resampled[row.metric])]
+        low, high = np.percentile(defined, [2.5, 97.5], method="inverted_cdf")
+        assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=0.25 * (high - low))
+
+
+def test_the_quartile_sketch_holds_on_one_large_group_in_many_partitions(spark):
+    size = 100_000
+    ranks = spark.range(size, numPartitions=8).selectExpr(f"double(id * 7919 % {size}) AS rank")
+    spec = AuditSpec(group_col="one", label_col="one", score_col="rank")
+    sketch = approx_score_quartiles(ranks.withColumn("one", F.lit(1)), spec).first()
+    exact = (0.25 * size, 0.5 * size, 0.75 * size)
+    assert (sketch.q1, sketch.median, sketch.q3) == pytest.approx(exact, abs=0.001 * size)
 
 
 def brute_consistency(data_dir, features=FEATURES, k=5):
