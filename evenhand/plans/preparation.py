@@ -5,9 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenhand.operators import prepare, profile, validation
+from evenhand.functions.metrics import ERROR_GAPS, measures
+from evenhand.operators import prepare, profile, repair, validation
+from evenhand.operators.cases import cohort_counts, distinct_cases
 from evenhand.plans.screenings import (
+    ALL_RACES,
     AUDIT_COLUMNS,
     BINARY_CODES,
     OUTCOME_NAMES,
@@ -20,7 +24,7 @@ from evenhand.plans.screenings import (
     working_table,
 )
 from evenhand.sources import sinks
-from evenhand.sources.storage import fresh_folder
+from evenhand.sources.storage import fresh_folder, scratch_table
 from evenhand.sources.tables import read_as_stored
 
 
@@ -123,3 +127,21 @@ def exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_label_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how far the unknown outcomes could move each group's error rates."""
     return validation.missing_label_bounds(audited(spark, data_dir), SPEC)
+
+
+def reconcile_race(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unifies the spellings of race and settles each person's conflicting records by majority.
+
+    Stores ``race_gaps``: both groups' sizes and error-rate gaps, as recorded and as resolved.
+    """
+    cases = distinct_cases(all_screenings(spark, data_dir), SPEC, ["person_id", *SPEC.role_cols])
+    mended = repair.reconcile_groups(scratch_table(cases), SPEC, "person_id", ALL_RACES)
+    recorded, resolved = (
+        cohort_counts(mended.withColumn("race", F.col(source)), SPEC).select(
+            F.lit(basis).alias("basis"), "n_u", "n_p", *measures(*ERROR_GAPS)
+        )
+        for basis, source in (("recorded", "race"), ("resolved", "resolved_race"))
+    )
+    folder = output_dir or fresh_folder(spark, "reconcile_race")
+    sinks.write_table(recorded.union(resolved), folder, "race_gaps")
+    return mended.drop(SPEC.label_col, SPEC.score_col)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.operators import distributions, ranking, thresholds, trends
+from evenhand.operators import distributions, ranking, repair, thresholds, trends
+from evenhand.operators.cases import distinct_cases
 from evenhand.plans.screenings import DECILES, RACES, RAW_SCORE_SPEC, SPEC, all_screenings, audited
+from evenhand.sources.sinks import write_table
+from evenhand.sources.storage import fresh_folder, scratch_table
 from evenhand.sources.tables import read_table
 
 
@@ -73,6 +78,24 @@ def cross_group_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.unionByName(continuous)
 
 
+def repair_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evens out the groups' distributions of the continuous score, keeping each group's order.
+
+    Stores ``repair_effect``: each group's mean score and the pooled area under the ROC curve,
+    before and after.
+    """
+    cases = distinct_cases(audited(spark, data_dir), SPEC, RAW_SCORE_SPEC.role_cols)
+    repaired = scratch_table(repair.repair_scores(scratch_table(cases), RAW_SCORE_SPEC))
+    before, after = (
+        repair.score_summary(repaired, replace(SPEC, score_col=score)).select(
+            F.lit(stage).alias("stage"), "*"
+        )
+        for stage, score in (("before", "raw_score"), ("after", "repaired_score"))
+    )
+    write_table(before.union(after), output_dir or fresh_folder(spark, "repair"), "repair_effect")
+    return repaired.select("screening_id", "grp", "raw_score", "rank_share", "repaired_score")
+
+
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whether a published score means the same observed risk in both groups."""
     return ranking.calibration_by_score(audited(spark, data_dir), SPEC)
