@@ -17,19 +17,14 @@ from evenhand.functions.expressions import matches, named, quoted
 from evenhand.functions.metrics import measures
 from evenhand.functions.reshape import fan_out
 from evenhand.learning.linear import LinearModel
-from evenhand.operators.cases import condense, with_roles
+from evenhand.operators.cases import with_roles
+from evenhand.operators.ordered import exact_quantiles
 from evenhand.operators.ranking import cross_group_auc
 from evenhand.operators.sizing import lookup_join
 from evenhand.operators.thresholds import group_threshold_search
+from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
-# Cohort thresholds are searched on this many equal steps of probability.
-RISK_LEVELS = 100
-
-# A category's log-odds are taken to the nearest multiple of this during the fit, so that the
-# patterns do not multiply with the number of categories.
-OFFSET_STEP = 0.25
-
 
 def fit_outcome_model(cases: DataFrame, spec: AuditSpec, terms: Sequence[str]) -> LinearModel:
     """Learns the label from the labelled rows that are not held out."""
@@ -58,23 +53,29 @@ def held_out_error_rates(scored: DataFrame, spec: AuditSpec) -> DataFrame:
 
 
 def fair_decisions(
-    cases: DataFrame, spec: AuditSpec, terms: Sequence[str], max_gap: float = 0.02
+    cases: DataFrame,
+    spec: AuditSpec,
+    terms: Sequence[str],
+    max_gap: float = 0.02,
+    quantiles: int = 100,
 ) -> DataFrame:
     """Adds ``pred``, a decision with nearly equal error rates in both cohorts.
 
     A risk model is learned first. Each cohort then gets its own threshold on that risk: the most
     accurate pair whose true and false positive rates differ by at most ``max_gap`` in training
     (Hardt, Price and Srebro 2016, without randomising). If a cohort lacks a label, both use 0.5.
+
+    The candidates are 0.5, 1 and the training risks at ``quantiles`` equal steps of their rank.
     """
-    risk = fit_outcome_model(cases, spec, terms).probability()
-    risks = cases.withColumn("risk_level", (risk * RISK_LEVELS).cast("int"))
-    even = RISK_LEVELS // 2
-    by_risk = replace(spec, score_col="risk_level", pred_col=None, threshold=even)
-    counts, weighted = condense(_training(risks, spec), by_risk)
-    best = group_threshold_search(counts, weighted, range(RISK_LEVELS + 1), max_gap=max_gap).first()
-    cut_u, cut_p = (best.threshold_u, best.threshold_p) if best else (even, even)
+    risks = cases.withColumn("risk", fit_outcome_model(cases, spec, terms).probability())
+    by_risk = replace(spec, score_col="risk", pred_col=None, threshold=0.5)
+    training = checkpoint(_training(risks, spec).select(*by_risk.role_cols, *named(n="1")))
+    steps = exact_quantiles(training, [], "risk", quantiles).collect()
+    candidates = sorted({0.5, 1.0, *(step.quantile for step in steps)})
+    best = group_threshold_search(training, by_risk, candidates, max_gap=max_gap).first()
+    cut_u, cut_p = (best.threshold_u, best.threshold_p) if best else (0.5, 0.5)
     cut = F.when(matches(spec.unprivileged), cut_u).otherwise(cut_p)
-    return risks.select(*cases.columns, (F.col("risk_level") >= cut).cast("int").alias("pred"))
+    return risks.select(*cases.columns, (F.col("risk") >= cut).cast("int").alias("pred"))
 
 
 def recover_cohort(
@@ -92,21 +93,16 @@ def recover_cohort(
     log_odds = named(category_log_odds="ln((count_if(is_u) + 1) / (count_if(NOT is_u) + 1))")
     categories = rows.where("NOT held_out").groupBy("category").agg(*log_odds)
     encoded = lookup_join(rows, categories, ["category"], "left").fillna(0, "category_log_odds")
-    coarse = F.rint(F.col("category_log_odds") / OFFSET_STEP) * OFFSET_STEP
-    training = encoded.where("NOT held_out").withColumn("category_log_odds", coarse)
+    training = encoded.where("NOT held_out")
     model = LinearModel.fit(training, terms, "is_u", "binomial", offset="category_log_odds")
     return encoded.select(*cases.columns, model.probability().alias("probability"))
 
 
 def cohort_leakage(recovered: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(n_u, n_p, auc)`` of :func:`recover_cohort` on the held-out rows; 0.5 means no leak."""
-    # Whole billionths keep the order of the probabilities, and are ranked in a single scan.
-    held_out = recovered.where("held_out").select(
-        "held_out",
-        *named(billionths="int(probability * 1e9)"),
-        matches(spec.unprivileged).cast("int").alias("is_u"),
-    )
-    as_outcome = AuditSpec(group_col="held_out", label_col="is_u", score_col="billionths")
+    is_u = matches(spec.unprivileged).cast("int").alias("is_u")
+    held_out = recovered.where("held_out").select("held_out", "probability", is_u)
+    as_outcome = AuditSpec(group_col="held_out", label_col="is_u", score_col="probability")
     area = cross_group_auc(held_out, as_outcome, [True])
     return area.selectExpr("n_positive AS n_u", "n_negative AS n_p", "auc")
 

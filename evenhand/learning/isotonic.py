@@ -10,7 +10,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -20,7 +19,7 @@ from evenhand.functions.expressions import named
 from evenhand.operators.distributions import labelled_scores
 from evenhand.spec import AuditSpec
 
-# The two helpers below travel with the task, so executors need not have this package installed.
+# The helper below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -45,22 +44,16 @@ def monotone_recalibration(df: DataFrame, spec: AuditSpec) -> DataFrame:
 
 
 def _pool_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pools a sorted partition while holding only one batch and the steps found so far."""
-    steps = None
+    """Pools a sorted partition in one pass, holding only one batch and the steps found so far."""
+    steps = []
     for batch in batches:
-        steps = _pool(pd.concat([steps, batch]))
-    if steps is not None:
-        yield steps
-
-
-def _pool(steps: pd.DataFrame) -> pd.DataFrame:
-    """Merges every run of steps in which the risk does not rise, until none is left."""
-    grp, low, high, n, positives = (steps[column].to_numpy() for column in steps)
-    while True:
-        risk = positives / n
-        starts = np.flatnonzero(np.r_[True, (grp[1:] != grp[:-1]) | (risk[1:] > risk[:-1])])
-        if len(starts) >= len(n):
-            return pd.DataFrame(dict(zip(steps, (grp, low, high, n, positives))))
-        ends = np.r_[starts[1:], len(n)] - 1
-        grp, low, high = grp[starts], low[starts], high[ends]
-        n, positives = np.add.reduceat(n, starts), np.add.reduceat(positives, starts)
+        for grp, low, high, n, positives in batch.itertuples(index=False, name=None):
+            while steps:
+                last_grp, last_low, _, last_n, last_positives = steps[-1]
+                if last_grp != grp or last_positives * n < positives * last_n:
+                    break
+                steps.pop()
+                low, n, positives = last_low, n + last_n, positives + last_positives
+            steps.append((grp, low, high, n, positives))
+    if steps:
+        yield pd.DataFrame(steps, columns=["grp", "score_low", "score_high", "n", "positives"])

@@ -16,6 +16,13 @@ TOLERANCE = 1e-5
 SINGULAR_CONDITION = 1e12
 MAX_HALVINGS = 40
 
+# A long step that promises less than this share of the value is running along an asymptote.
+FLAT_GAIN = 1e-9
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration ran out of steps without finding a solution or showing that there is none."""
+
 
 class Evaluation(NamedTuple):
     """A concave function's value, its gradient, and its negated second derivatives."""
@@ -26,32 +33,39 @@ class Evaluation(NamedTuple):
 
 
 def maximise(
-    evaluate: Callable[[np.ndarray], Evaluation], reach: np.ndarray, max_steps: int
+    evaluate: Callable[[np.ndarray], Evaluation],
+    reach: np.ndarray,
+    max_steps: int,
+    ceiling: float = np.inf,
 ) -> np.ndarray | None:
     """The coefficients at the unique finite maximum, or ``None`` if there is none.
 
     ``reach`` bounds the size of each coefficient's variable, so that convergence is judged by how
     far a step can move any linear predictor. When the maximum lies at infinity, each step moves
-    some predictor by about 1 and the test is never met. When it is not unique, the curvature is
-    singular.
+    some predictor by about 1 while the value levels off, or the value passes a ``ceiling`` that a
+    finite maximum cannot. When it is not unique, the curvature is singular. If the steps run out
+    with none of these signs, :class:`ConvergenceError` is raised.
     """
     coefficients = np.zeros(len(reach))
     here = evaluate(coefficients)
     for _ in range(max_steps):
         step = _newton_step(here)
-        if step is None:
+        if step is None or here.value > ceiling:
             return None
         if np.abs(step) @ reach < TOLERANCE:
             return coefficients + step
+        is_flat = here.gradient @ step < FLAT_GAIN * max(abs(here.value), 1)
         for _ in range(MAX_HALVINGS):
             there = evaluate(coefficients + step)
             if there.value >= here.value - 1e-10 * abs(here.value):
                 break
             step /= 2
         else:
-            return None
+            raise ConvergenceError("no step along Newton's direction improves the fit")
         coefficients, here = coefficients + step, there
-    return None
+    if is_flat:
+        return None
+    raise ConvergenceError(f"the fit was still improving after {max_steps} steps")
 
 
 def _newton_step(here: Evaluation) -> np.ndarray | None:

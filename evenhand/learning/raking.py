@@ -30,6 +30,7 @@ def raked_selection_rates(
     for a group that no such weights can balance. The weights are solved on the table of cell
     counts, whose size is fixed by ``groups`` and ``factors``.
     """
+    spec.require_readable(*factors)
     declared = {spec.group_col: groups, **factors}
     cell_id = F.lit(0)
     for column, levels in declared.items():
@@ -84,6 +85,8 @@ def _balance(design: np.ndarray, shares: np.ndarray, target: np.ndarray) -> np.n
         value = goal @ multipliers - weighted.sum()
         return Evaluation(value, goal - weighted @ x, (x.T * weighted) @ x)
 
+    # At a solution the dual is below the relative entropy of putting all weight on one cell.
+    ceiling = -np.log(shares.min())
     with np.errstate(over="ignore", invalid="ignore"):
-        multipliers = maximise(dual, np.abs(x).max(axis=0), MAX_STEPS)
+        multipliers = maximise(dual, np.abs(x).max(axis=0), MAX_STEPS, ceiling)
     return None if multipliers is None else np.exp(x @ multipliers)

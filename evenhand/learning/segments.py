@@ -28,6 +28,7 @@ def error_segments(
     Every row labelled 0 that has both attributes lies in exactly one segment. The last cuts leave
     at least ``min_size`` rows on each side, so that they do not chase single cases.
     """
+    spec.require_readable(x_col, y_col)
     cells = checkpoint(
         with_roles(df.dropna(subset=[spec.group_col, x_col, y_col]), spec)
         .where("label = 0")

@@ -61,6 +61,7 @@ def intersectional_cube(df: DataFrame, spec: AuditSpec, dimensions: Sequence[str
     ``rolled_up`` has one bit per dimension left out, the first being the highest, which tells a
     subtotal from a null value.
     """
+    spec.require_readable(*dimensions)
     return (
         with_roles(df, spec)
         .groupBy(*dimensions)
@@ -78,6 +79,7 @@ def pairwise_group_gaps(
 
     Only the groups' count rows are paired, and every pair formed is a row of the result.
     """
+    spec.require_readable(*attributes)
     groups = checkpoint(
         by_attribute(with_roles(df, spec), attributes, keep=["label", "pred", "weight"])
         .where("grp IS NOT NULL")
@@ -122,6 +124,7 @@ def worst_subgroups(
     A subgroup fixes non-null values of up to ``max_conditions`` attributes and needs ``min_size``
     negatives in each cohort. Every subgroup is counted; none is skipped by a heuristic.
     """
+    spec.require_readable(*attributes)
     counts = ["fp_u", "tn_u", "fp_p", "tn_p"]
     negatives = df.where(F.col(spec.label_col) == 1 - spec.positive_label)
     cells = spread(cohort_counts(negatives, spec, attributes), attributes)

@@ -11,7 +11,8 @@
 ``in_u``, ``in_p``
     whether the row is in the unprivileged or the privileged cohort
 
-These names are reserved: a table may use one for the same role, but not for a breakdown column.
+A table may have columns of these names. But unless one already has that very role, it cannot be
+read in an audit, as a breakdown or otherwise, and asking for it raises ``ValueError``.
 """
 
 from __future__ import annotations
@@ -65,11 +66,13 @@ def distinct_cases(rows: DataFrame, spec: AuditSpec, columns: Sequence[str]) ->
 
 def group_counts(df: DataFrame, spec: AuditSpec, by: Sequence[str | Column] = ()) -> DataFrame:
     """The seven counts for each group within each value of ``by``."""
+    spec.require_readable(*by)
     return with_roles(df, spec).groupBy(*by, "grp").agg(*tally())
 
 
 def cohort_counts(df: DataFrame, spec: AuditSpec, by: Sequence[str | Column] = ()) -> DataFrame:
     """Both cohorts' counts side by side for each value of ``by``; one row without ``by``."""
+    spec.require_readable(*by)
     return cohort_rows(df, spec).groupBy(*by).agg(*cohort_tally(spec.positive_label))
 
 

@@ -35,6 +35,7 @@ BINS_PER_BANDWIDTH = 64
 
 def labelled_scores(df: DataFrame, spec: AuditSpec, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, grp, label, score, n)`` for the rows that a score chart can show."""
+    spec.require_readable(*by)
     return (
         with_roles(df, spec)
         .where(f"grp IS NOT NULL AND {LABELLED} AND {is_finite('score')}")
@@ -143,7 +144,11 @@ def approx_score_quartiles(
 
 
 def _score_counts(df: DataFrame, spec: AuditSpec) -> DataFrame:
-    return checkpoint(labelled_scores(df, spec).groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
+    """Weighted scores that are cheap to read repeatedly, as a table of counts already is."""
+    scores = labelled_scores(df, spec)
+    if spec.weight_col:
+        return scores
+    return checkpoint(scores.groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
 
 
 def _quartiles(counts: DataFrame) -> DataFrame:

@@ -112,6 +112,7 @@ def crosstab_pct(df: DataFrame, spec: AuditSpec, attributes: Sequence[str]) -> D
 
     Null groups and unknown labels are left out. A group always gets both labels.
     """
+    spec.require_readable(*attributes)
     labelled = with_roles(df, spec).where(LABELLED)
     counts = (
         by_attribute(labelled, attributes, keep=["label", "pred", "weight"])

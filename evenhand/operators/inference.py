@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.expressions import double, named, normal_two_sided_tail
 from evenhand.functions.metrics import difference, selection_rate
+from evenhand.learning.newton import ConvergenceError
 from evenhand.operators.cases import cohort_counts
 from evenhand.operators.ordered import running_totals
 from evenhand.sources.storage import checkpoint
@@ -97,12 +98,12 @@ def _between_variance(gaps: DataFrame) -> tuple[float, float]:
         moments = (f"sum(pow({w}, {a}) * pow({d}, {b}))" for a in (1, 2) for b in (0, 1, 2))
         units, w_sum, wd, wdd, ww, wwd, wwdd = gaps.selectExpr("count(*)", *moments).first()
         if units == 0:
-            break
+            return tau2, mean
         shift = wd / w_sum
         mean += shift
         scatter, freedom = wdd - shift * wd, units - 1
         if freedom == 0 or scatter <= freedom * (1 + TOLERANCE):
-            break
+            return tau2, mean
         descent = wwdd - 2 * shift * wwd + shift**2 * ww
         tau2 += scatter * (scatter - freedom) / (freedom * descent)
-    return tau2, mean
+    raise ConvergenceError(f"the variance between units did not settle in {MAX_ITERATIONS} steps")

@@ -52,10 +52,14 @@ def running_totals(
             must hold for a run of values taken together whenever it holds for one of them, so that
             whole ranges can be skipped.
     """
-    ranged, n_cuts = _with_ranges(rows.select(*keys, value, *measures), value)
     order = F.desc_nulls_first if descending else F.asc_nulls_first
     combined = {name: F.expr(f"{combine}({name})") for name in measures}
     merged = named(**{name: f"{combine}({name})" for name in measures})
+    rows = rows.select(*keys, value, *measures)
+    if not (only or _has_fixed_ranges(rows, value)):
+        # Every value will be shuffled, so the input is read once and the cuts come from its counts.
+        rows = checkpoint(rows.groupBy(*keys, value).agg(*merged))
+    ranged, n_cuts = _with_ranges(rows, value)
 
     def per_value(source: DataFrame) -> DataFrame:
         return source.groupBy(*keys, RANGE, value).agg(*merged)
@@ -126,10 +130,14 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int
     )
 
 
+def _has_fixed_ranges(rows: DataFrame, value: str) -> bool:
+    """32 bits split into at most 65,536 ranges of 65,536 values, with no look at the data."""
+    return isinstance(rows.schema[value].dataType, (ByteType, ShortType, IntegerType))
+
+
 def _with_ranges(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
     """Adds a range number that never falls as the value rises, and counts the cuts it placed."""
-    if isinstance(rows.schema[value].dataType, (ByteType, ShortType, IntegerType)):
-        # 32 bits split into at most 65,536 ranges of 65,536 values, with no look at the data.
+    if _has_fixed_ranges(rows, value):
         return rows.withColumn(RANGE, F.shiftright(value, 16)), 0
 
     # Adding zero turns negative zero into zero, which must fall in the same range.

@@ -28,6 +28,7 @@ def first_visit_audit(
     other groups' cases dropped. Each person is reduced to their counts and their earliest case
     before the shuffle, so one with very many cases is not a hot key.
     """
+    spec.require_readable(person_col, time_col)
     listed, places = F.lit(list(groups)), range(len(groups))
     rows = with_roles(df.dropna(subset=[person_col]), spec)
     rows = rows.withColumn("place", F.array_position(listed, F.col("grp")) - 1)
@@ -65,6 +66,7 @@ def approx_distinct_persons(
     The overall figures merge the units' HyperLogLog sketches, so someone seen by several units
     counts once and no person id is shuffled.
     """
+    spec.require_readable(person_col, unit_col)
     person, unit, size = quoted(person_col), quoted(unit_col), SKETCH_LOG_REGISTERS
     sketches = (
         with_roles(df.dropna(subset=[person_col]), spec)
@@ -101,6 +103,7 @@ def review_sample(
     give the same sample. Spark keeps only each task's best ``size`` rows per stratum before the
     shuffle, so a large stratum never gathers in one task.
     """
+    spec.require_readable(*by)
     stratum = [*by, "grp", "cell"]
     rows = with_roles(df, spec).withColumn("cell", F.expr(CELL_NAME)).dropna(subset=stratum)
     cases = distinct_cases(rows, spec, stratum)

@@ -74,6 +74,7 @@ def tag_cohorts(df: DataFrame, spec: AuditSpec) -> DataFrame:
 
 def confusion_cell(df: DataFrame, spec: AuditSpec, keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, grp, label, pred, cell)``: each row as ``tp``, ``fp``, ``tn``, ``fn`` or null."""
+    spec.require_readable(*keep)
     return with_roles(df, spec).select(*keep, "grp", "label", "pred", *named(cell=CELL_NAME))
 
 

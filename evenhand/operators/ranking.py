@@ -134,6 +134,7 @@ def top_share_parity(
     is found first and then the last id among the cases tied at it, so neither a large unit nor a
     large tie is sorted in one task.
     """
+    spec.require_readable(*by)
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     numerator, denominator = Fraction(str(share)).as_integer_ratio()

@@ -24,6 +24,7 @@ def conditional_parity(df: DataFrame, spec: AuditSpec, controls: Sequence[str])
     A stratum is an exact value of the control, null included, that holds both cohorts. The pooled
     gap in flagged rates less the gap within strata is what the cohorts' make-up accounts for.
     """
+    spec.require_readable(*controls)
     counts = ["n_u", "n_p", "flagged_u", "flagged_p"]
     subsets = {control: [control] for control in controls} | {"all": controls}
     copies = (
@@ -57,6 +58,7 @@ def matched_case_disagreement(
     A pair is a scored case of each cohort, equal and non-null in ``by`` and ``match_on``. The
     figures are products of per-record counts, so no pair is ever formed.
     """
+    spec.require_readable(*match_on, *by)
     record = [*by, *match_on]
     scored = cohort_rows(df.dropna(subset=record), spec).where("score IS NOT NULL")
     cases = distinct_cases(
@@ -84,6 +86,7 @@ def proxy_association(df: DataFrame, spec: AuditSpec, features: Sequence[str]) -
     Every distinct value is a category, null included. Mutual information is in nats. Both measures
     are null unless both cohorts are present.
     """
+    spec.require_readable(*features)
     categories = checkpoint(
         by_attribute(cohort_rows(df, spec), features, keep=["in_u", "in_p", "weight"])
         .groupBy(*named(feature="attribute", category="grp"))

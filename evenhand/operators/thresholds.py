@@ -23,6 +23,7 @@ def counts_by_threshold(
     Scores are first reduced to the highest threshold they reach, so the table that is repeated per
     threshold is small even for a continuous score.
     """
+    spec.require_readable(*by)
     highest_first = map(double, sorted(thresholds, reverse=True))
     reached = " ".join(f"WHEN score >= {cut} THEN {cut}" for cut in highest_first)
     decided = (
@@ -54,6 +55,7 @@ def local_threshold_audit(
     ``cutoffs`` has one row per value of ``on``. Where it gives none, the common threshold applies.
     Rows are condensed before the join, so a large unit is not a hot join key.
     """
+    spec.require_readable(on, cutoff_col)
     condensed, weighted = condense(df, spec, keep=[on])
     lookup = cutoffs.select(on, *named(cutoff=quoted(cutoff_col)))
     rows = with_roles(condensed, weighted).join(lookup, on, "left")

@@ -82,6 +82,7 @@ def exclusion_funnel(df: DataFrame, spec: AuditSpec, by: Sequence[str] = ()) ->
 
     Rows outside the cohorts are reported under the group ``not_audited``.
     """
+    spec.require_readable(*by)
     outside = f"other_{spec.group_col}"
     fates = [outside, *rejection_tests(spec), "valid"]
     rows = with_roles(df.withColumn("rejection", rejection_reason(spec)), spec)

@@ -13,7 +13,6 @@ from evenhand.learning.linear import LinearModel
 from evenhand.operators.cases import distinct_cases
 from evenhand.operators.validation import rejection_reason
 from evenhand.plans.screenings import (
-    DECILES,
     PERSONAL_RECORD,
     RACES,
     RAW_SCORE_SPEC,
@@ -33,9 +32,9 @@ HELD_OUT = "(screened_at < TIMESTAMP_NTZ '2022-01-01') IS NOT TRUE"
 PLAUSIBLE_AGE = "age BETWEEN 18 AND 100"
 
 # How each part of a record enters a model. A missing or implausible value takes a typical one,
-# and a long tail is flattened by a logarithm and cut off, so every formula is finite on every row.
+# and a long tail is flattened by a logarithm, so every formula is finite on every row.
 _AGE = f"if({PLAUSIBLE_AGE}, age, 35) / 35"
-_COUNTS = {count: f"least(greatest({count}, 0), 100)" for count in RECORD_COUNTS}
+_COUNTS = {count: f"greatest({count}, 0)" for count in RECORD_COUNTS}
 RECORD_TERMS = {
     "sex": ["sex <=> 'Female'"],
     "age": [f"{_AGE} - 1", f"ln({_AGE})"],
@@ -44,9 +43,9 @@ RECORD_TERMS = {
 }
 BLIND_TERMS = list(chain.from_iterable(RECORD_TERMS.values()))
 
-# The continuous score enters in quarter points, so that rows still collapse into few patterns.
+# A score that is missing or off its scale counts as a middling one.
 SCORE_TERMS = [
-    f"if({is_finite('raw_score')}, rint(4 * least(greatest(raw_score, -10), 10)) / 4, 0)",
+    f"if({is_finite('raw_score')}, raw_score, 0)",
     "if(decile_score BETWEEN 1 AND 10, decile_score - 5, 0)",
 ]
 
@@ -133,10 +132,10 @@ def explain_score_gap(
 ) -> DataFrame:
     """Attributes the groups' gap in mean published score to the parts of the record.
 
-    Stores ``stand_in``, the model of the score that the attribution rests on.
+    Every distinct screening with a score counts. Stores ``stand_in``, the model of the score that
+    the attribution rests on.
     """
-    on_scale = F.col("decile_score").isin(*DECILES)
-    cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols).where(on_scale))
+    cases = scratch_table(_cases(spark, data_dir, *SPEC.role_cols))
     stand_in = surrogate.fit_stand_in(cases, SPEC, RECORD_TERMS)
     write_table(stand_in.to_table(spark), output_dir or fresh_folder(spark, "gap"), "stand_in")
     return surrogate.attribute_gap(cases, SPEC, RECORD_TERMS, stand_in)

@@ -58,6 +58,22 @@ class AuditSpec:
         for first, second in product(self.privileged, self.unprivileged):
             if all(first[column] == second[column] for column in first.keys() & second.keys()):
                 raise ValueError(f"cohort selectors {first} and {second} can match the same row")
+        self.require_readable(*self.role_cols, *self.feature_cols, self.id_col, self.weight_col)
+
+    def require_readable(self, *columns: object) -> None:
+        """Raises ``ValueError`` for a column name that the operators take over for another role."""
+        roles = {
+            "grp": self.group_col,
+            "label": self.label_col,
+            "score": self.score_col,
+            "pred": self.pred_col,
+            "weight": self.weight_col,
+            "in_u": None,
+            "in_p": None,
+        }
+        for name in columns:
+            if isinstance(name, str) and roles.get(name.lower(), name) != name:
+                raise ValueError(f"the audit uses the name {name!r} itself; rename that column")
 
     @property
     def cohort_cols(self) -> list[str]:

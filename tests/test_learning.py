@@ -294,6 +294,11 @@ def test_gap_is_attributed_to_the_feature_that_causes_it(spark, tmp_path):
     assert_rows(result, expected, tolerance=1e-3)
 
 
+def test_the_explained_gap_includes_scores_off_the_scale(spark, tmp_path):
+    rows = [screening(1, U, score=11), screening(2, P, score=-1), screening(3, P, score=3)]
+    assert modelling.explain_score_gap(spark, deliver(tmp_path, screenings=rows)).first().score_gap == 10
+
+
 @pytest.mark.parametrize("data_dir", ["one_sided", "empty"], indirect=True)
 def test_there_is_no_gap_to_explain_without_both_groups(spark, data_dir):
     result = modelling.explain_score_gap(spark, data_dir).select("contribution", "score_gap")

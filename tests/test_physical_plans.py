@@ -24,7 +24,8 @@ SINGLE_SCAN_JOBS = [
     "calibration_by_decile",
     "review_sample",
     "first_screening_audit",
-    "bootstrap_intervals",
+    "model_coverage",
+    "audit_as_of",
 ]
 
 
@@ -48,7 +49,9 @@ def test_screenings_are_scanned_once_without_python_or_a_cross_join(spark, small
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("job", ["pairwise_group_gaps", "proxy_association", "score_quartiles"])
+@pytest.mark.parametrize(
+    "job", ["pairwise_group_gaps", "proxy_association", "score_quartiles", "roc_curve"]
+)
 def test_counts_that_are_used_twice_come_from_their_checkpoint(spark, small, job):
     plan = executed_plan(spark, small, job)
     assert "screenings.parquet" not in plan
@@ -62,6 +65,12 @@ def test_the_report_reads_three_columns_of_two_groups_and_shuffles_once(spark, s
     assert plan.count("Exchange") == 1
 
 
+def test_copies_of_a_screening_are_merged_by_hashing_rather_than_sorting(spark, small):
+    plan = executed_plan(spark, small, "attach_predictions").splitlines()
+    merges = [line for line in plan if "Aggregate" in line and "race#" in line]
+    assert merges and all("HashAggregate" in line for line in merges)
+
+
 def test_no_window_of_the_curve_spans_the_scores_of_a_whole_group(spark, small, monkeypatch):
     monkeypatch.setattr(ordered, "MIN_RANGE_ROWS", 100)
     plan = executed_plan(spark, small, "roc_curve")
