@@ -74,7 +74,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(numbers, lambda number: F.slice(items, number * width + 1, width))
 
     def within(block: Column, opening: Column) -> Column:
-        return let(opening, lambda start: F.transform(block, lambda _, i: fold(block, i + 1, start)))
+        return let(opening, lambda base: F.transform(block, lambda _, i: fold(block, i + 1, base)))
 
     def chain(blocks: Column) -> Column:
         return let(

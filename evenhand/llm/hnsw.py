@@ -95,8 +95,8 @@ class Graph:
         entries = self._descend(vectors, level)
         for layer in range(level, -1, -1):
             entries, scores = self._explore(vectors, entries, layer, beam)
-            offered = _best_first(np.hstack([entries, peers]), np.hstack([scores, peer_scores]), beam)
-            chosen = self._diverse(*offered, self.degree)
+            offered = np.hstack([entries, peers]), np.hstack([scores, peer_scores])
+            chosen = self._diverse(*_best_first(*offered, beam), self.degree)
             self.links[self._slots(new, layer)[:, : chosen.shape[1]]] = chosen
             self._link_back(new, chosen, layer)
 

@@ -202,7 +202,8 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
 def _style(element: Element, outer: _Context) -> tuple[str, _Context]:
     """How an element is displayed, and what its children inherit."""
     tag, attributes = element.tag, element.attributes
-    if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+    is_closed = tag == "dialog" and "open" not in attributes
+    if tag in NEVER_SHOWN or "hidden" in attributes or is_closed:
         return "none", outer
     display = "block" if tag in OWN_LINE else "inline"
     context = outer._replace(preformatted=True) if tag in PREFORMATTED else outer

@@ -202,9 +202,10 @@ class Scanner:
 
 def _chained(chain: Span, match: Span) -> Span:
     gain = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
-    if chain.covered + gain <= match.covered:
+    covered = chain.covered + gain
+    if covered <= match.covered:
         return match
-    return chain._replace(end=match.end, template_end=match.template_end, covered=chain.covered + gain)
+    return chain._replace(end=match.end, template_end=match.template_end, covered=covered)
 
 
 def _mostly_overlap(first: Span, second: Span) -> bool:

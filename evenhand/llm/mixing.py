@@ -91,12 +91,11 @@ def plan_mix(
 
     passes = F.array(*(F.col("middle") + k * F.col("source_size") for k in range(max_repeats)))
     due = F.filter(passes, lambda offset: (offset < F.col("target")) & (F.col("size") > 0))
+    moments = F.transform(due, lambda offset: _moment(F.col("rates"), offset))
     added = {
         "source_size": F.col("source_size"),
         "target": F.col("target"),
-        "positions": F.transform(
-            due, lambda offset: let(_moment(F.col("rates"), offset), lambda t: _demand(all_rates, t))
-        ),
+        "positions": F.transform(moments, lambda moment: _demand(all_rates, moment)),
         "taken": F.col("size") * F.size(due),
     }
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)

@@ -39,7 +39,7 @@ INDEX = pa.schema(
 ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # The queries that a task holds beside one shard.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2**14
 
 
 def build_index(
@@ -153,7 +153,7 @@ def _nearest(
     def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not nodes.num_rows or not block.num_rows:
             return ANSWERS.empty_table()
-        return pa.Table.from_batches(_answers(nodes, block, k, candidates), ANSWERS).combine_chunks()
+        return pa.Table.from_batches(_answers(nodes, block, k, candidates)).combine_chunks()
 
     keys = [*SHARD, "block"]
     shards, blocks = (_spread(s, keys, n_shards * n_blocks).groupBy(*keys) for s in (served, asked))
@@ -197,8 +197,8 @@ def _answers(
     query_ids, queries = block["id"].to_numpy(), _matrix(block)
 
     for start in range(0, len(queries), BATCH):
-        part = slice(start, start + BATCH)
-        for own, query, found in zip(query_ids[part], queries[part], candidates(graph, queries[part])):
+        batch = queries[start : start + BATCH]
+        for own, query, found in zip(query_ids[start:], batch, candidates(graph, batch)):
             found = found[found != NO_NODE]
             # Adding in order gives equal vectors equal scores, whichever shard holds them.
             scores = np.cumsum(graph.vectors[found] * query, axis=1)[:, -1]

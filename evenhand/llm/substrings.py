@@ -41,12 +41,15 @@ ROUTE_SHARE = 1 / 16
 # An odd multiplier that rolls the hashes of words into the hash of a run.
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 
-PLACES = pa.list_(pa.int32())
-LOADS = pa.schema({"route": pa.int64(), "id": pa.int64(), "words": pa.int64(), "common": pa.bool_()})
+LOADS = pa.schema(
+    {"route": pa.int64(), "id": pa.int64(), "words": pa.int64(), "common": pa.bool_()}
+)
 # ``version`` tells apart different texts under one id; ``starts`` is wherever a passage stands.
-OCCURRENCE = {"id": pa.int64(), "version": pa.int32(), "starts": PLACES}
+OCCURRENCE = {"id": pa.int64(), "version": pa.int32(), "starts": pa.list_(pa.int32())}
 PASSAGES = pa.schema({"route": pa.int64(), **OCCURRENCE, "text": pa.binary()})
-FINDINGS = pa.schema({**OCCURRENCE, "offset": pa.int32(), "length": pa.int32(), "open": pa.binary()})
+FINDINGS = pa.schema(
+    {**OCCURRENCE, "offset": pa.int32(), "length": pa.int32(), "open": pa.binary()}
+)
 REMAINDER = pa.schema(
     {
         "n_words": pa.int64(),

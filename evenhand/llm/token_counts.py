@@ -76,11 +76,13 @@ def _piece_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     seen.clear()
         yield as_batch(seen)
 
+    def count_pieces(pre_token: bytes) -> int:
+        return len(encoder.pieces(pre_token.decode()))
+
     encoded = texts.select(F.col("text").cast("binary"))
     tallies = encoded.mapInArrow(tally, "pre_token string, n long")
     distinct = tallies.groupBy("pre_token").agg(F.sum("n").alias("n_documents"))
-    n_pieces = map_texts(F.col("pre_token"), lambda data: len(encoder.pieces(data.decode())), "long")
-    return distinct.withColumn("n_pieces", n_pieces)
+    return distinct.withColumn("n_pieces", map_texts(F.col("pre_token"), count_pieces, "long"))
 
 
 def _commonest(pieces: DataFrame, n_common: int, max_bytes: int = 128) -> dict[str, int]:

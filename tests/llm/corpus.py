@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "Twice the SAME",
     "Twice the SAME",
-    "﻿nul\0 no\xa0break \x1c\x85 ÀÉİ 😀 漢字 end\r\n",
+    "\ufeffnul\0 no\xa0break \x1c\x85 ÀÉİ 😀 漢字\u2028end\r\n",
 ]
 
 

@@ -42,7 +42,8 @@ def test_matching_statistics_equal_a_plain_search(sequences, text):
 
 def test_the_job_finds_every_mention_in_samples_and_odd_rows(spark, small, tmp_path):
     texts = [row["text"] for row in stored_rows(small)] + ODD_TEXTS + list(NOTICES.values())
-    texts += ["MIT_License mit-license", "émit license, mit licensed", "Lesser General Public\nLicense"]
+    texts += ["MIT_License mit-license", "émit license, mit licensed"]
+    texts += ["Lesser General Public\nLicense"]
     texts += [prose(1, 100_000) + " apache license", "mit license " * 20_000]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for row, text in zip(in_order(jobs.license_mentions(spark, str(tmp_path))), texts, strict=True):

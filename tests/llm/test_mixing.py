@@ -44,13 +44,14 @@ def test_the_job_meets_the_targets_of_the_samples(spark, medium):
 
 
 def test_odd_rows_are_mixed_alike_under_any_partitioning(spark, settings):
-    names = ["hot"] * 5 + [None, "", "Z", "￿", "😀"]
+    names = ["hot"] * 5 + [None, "", "Z", "\uffff", "😀"]
     rows = [(i, names[i % 10], 1 + i % 17) for i in range(400)]
     rows += [(7, "hot", 9)] * 3 + [(None, "Z", 5), (500, "void", 0), (501, "void", None)]
     docs = with_decoys(frame(spark, rows, SCHEMA), "row key draw stretch target rates")
 
     def plan():
-        return mixing.plan_mix(docs, mixing.rotate_schedules(docs, jobs.SCHEDULES)).drop("positions")
+        schedules = mixing.rotate_schedules(docs, jobs.SCHEDULES)
+        return mixing.plan_mix(docs, schedules).drop("positions")
 
     first = plan().collect()
     assert len(first) == len(rows) and {row.key for row in first} == {"decoy"}

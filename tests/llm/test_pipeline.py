@@ -33,7 +33,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     final = {key: texts[key].split("\n")[0].replace("ann@example.org", "<EMAIL>") for key in clean}
     assert {row.doc_id: row.text for row in masked} == final
     assert Counter(row.doc_id for row in mixed) == Counter(clean * 2) - Counter([20])
-    assert all((row.n_chars, row.size, row.kept) == (len(row.text), "decoy", "decoy") for row in mixed)
+    assert all(row.n_chars == len(row.text) and row.size == row.kept == "decoy" for row in mixed)
     library = Tokenizer.from_file(default_tokenizer())
     assert len(encoded) == len(mixed)
     assert all(row.token_ids == library.encode(final[row.doc_id]).ids for row in encoded)

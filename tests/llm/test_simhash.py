@@ -47,7 +47,8 @@ def test_fingerprints_of_odd_texts_and_of_tied_votes():
 @pytest.mark.parametrize("key_segments, chain_length", [(1, 5), (3, 4), (3, 7), (4, 2)])
 def test_the_ring_passes_every_link_and_few_other_pairs(key_segments, chain_length):
     scheme = simhash.SimHash(key_segments=key_segments, chain_length=chain_length)
-    close = [sum(1 << b for b in bits) for n in range(5) for bits in combinations(range(0, 64, 2), n)]
+    single_bits = [1 << place for place in range(64)]
+    close = [sum(bits) for n in range(5) for bits in combinations(single_bits, n)]
     assert scheme.has_viable_chain(np.array(close, np.uint64)).all()
     if chain_length > key_segments:
         noise = np.random.default_rng(0).integers(2**64, size=10_000, dtype=np.uint64)

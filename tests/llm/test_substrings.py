@@ -61,7 +61,8 @@ def test_hot_passages_and_odd_rows_equal_brute_force(spark, window, shard_words)
     footer, almost = prose(0, 20), prose(1, 12)
     rows = [(i, f"{prose(i, 9, 3)} {almost} {prose(-i, 9)} {footer}") for i in range(10, 400)]
     rows += [(1000 + i, prose(i, 200, 2)) for i in range(30)]
-    rows += [(5, "la " * 30_000), (6, "la " * 20_000), (-1, prose(7, 20_000)), (7, prose(7, 25_000))]
+    rows += [(5, "la " * 30_000), (6, "la " * 20_000)]
+    rows += [(-1, prose(7, 20_000)), (7, prose(7, 25_000))]
     rows += [(3, footer), (3, footer), (3, f"also {footer}"), (None, footer)]
     rows += [(4, footer), (4, prose(4, 20)), *enumerate(ODD_TEXTS, 2000)]
     docs = with_decoys(frame(spark, rows, "doc_id long, text string"), "id key cuts n_words route")

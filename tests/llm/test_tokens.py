@@ -20,7 +20,7 @@ HARD_TEXTS = [
     "a<|endoftext|>b  <|endoftext|> <|endoftext| it's I'LL  \n\n x",
     "-" * 10_001 + "=" * 333 + "a" * 100_000 + " " * 1000 + "0" * 1001,
     prose(1, 30_000).replace(" ", ""),
-    "xᲉy ࢏ \U00010940 \U0001e5f1 ²½",
+    "x\u1c89y \u088f \U00010940 \U0001e5f1 ²½",
 ]
 
 
@@ -87,7 +87,8 @@ def test_odd_rows_are_counted_one_by_one(spark, library, n_common):
 
 
 def test_both_jobs_agree_with_the_library_on_the_samples(spark, small, library):
-    docs = [(row["doc_id"], row["text"], ids_of(library, row["text"])) for row in stored_rows(small)]
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(small)}
+    docs = [(key, text, ids_of(library, text)) for key, text in texts.items()]
     assert_rows(
         jobs.token_counts(spark, small),
         [(key, len(text.encode()), len(ids), len(ids) > 512) for key, text, ids in docs],
