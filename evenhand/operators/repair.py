@@ -38,7 +38,8 @@ def reconcile_groups(
     rows = recode(cases.withColumn(cleaned, letters), cleaned, by_letters, cleaned)
 
     votes = ", ".join(f"count_if({quoted(cleaned)} = {text(value)})" for value in spellings)
-    leader = f"array({', '.join(map(text, spellings))})[array_position(votes, array_max(votes)) - 1]"
+    listed = ", ".join(map(text, spellings))
+    leader = f"array({listed})[array_position(votes, array_max(votes)) - 1]"
     leaders = "size(filter(votes, count -> count > 0 AND count = array_max(votes)))"
     verdicts = named(
         majority=f"if({leaders} = 1, {leader}, NULL)", conflict="size(array_remove(votes, 0L)) > 1"
@@ -94,15 +95,13 @@ def score_summary(df: DataFrame, spec: AuditSpec) -> DataFrame:
     rows = cohort_rows(df, spec).where(is_finite("score")).withColumn("everyone", F.lit(True))
     pooled = AuditSpec("everyone", label_col="label", score_col="score", weight_col="weight")
     area = cross_group_auc(rows, pooled, [True]).select("auc")
-    means = {
-        f"mean_score{side}": f"try_divide(sum(if(in{side}, score * weight, 0)), sum(if(in{side}, weight, 0)))"
-        for side in ("_u", "_p")
-    }
-    return rows.agg(*named(**means)).withColumn("auc", area.scalar())
+    mean = "try_divide(sum(if({0}, score * weight, 0)), sum(if({0}, weight, 0)))"
+    means = named(mean_score_u=mean.format("in_u"), mean_score_p=mean.format("in_p"))
+    return rows.agg(*means).withColumn("auc", area.scalar())
 
 
 def _with_score_at_rank(wanted: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Adds ``at_rank``: the least score of the cohort ``among_u`` whose last rank reaches ``rank``."""
+    """Adds ``at_rank``: the score with that ``rank`` in the cohort that ``among_u`` names."""
     blocks = f"sequence((n_through - n + 1) div {RANKS_PER_BLOCK}, n_through div {RANKS_PER_BLOCK})"
     offered = ranked.selectExpr(
         "in_u AS among_u", "n_through AS rank", "score AS offer", f"explode({blocks}) AS block"

@@ -1,11 +1,10 @@
 """Strict CSV reading on top of Spark's own parser.
 
-Each non-empty line is a record, and lines end in LF or CRLF.
-Fields are separated by commas and may be quoted, with a doubled quote standing for one quote.
-Backslashes are plain text and nothing is trimmed. Empty and ``N/A`` fields are null, quoted or
-not. A record is malformed when it has the wrong number of fields (``field_count``), an integer
-field that is not an integer (``bad_integer``) or another value that does not fit its type
-(``bad_value``). Malformed records never stop a read.
+Each non-empty line is a record, and lines end in LF or CRLF. Fields are separated by commas and
+may be quoted, with a doubled quote standing for one quote. Backslashes are plain text and nothing
+is trimmed. Empty and ``N/A`` fields are null, quoted or not. A record is malformed when it has the
+wrong number of fields (``field_count``), an integer field that is not an integer (``bad_integer``)
+or another value that does not fit its type (``bad_value``). Malformed records never stop a read.
 
 Every field is parsed as text and typed afterwards, because Spark's own conversion accepts more
 than plain integers and would not say why it rejected a record.

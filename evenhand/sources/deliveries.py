@@ -24,7 +24,7 @@ class Delivery(NamedTuple):
 
 
 def deliveries(spark: SparkSession, data_dir: str, table: str, ledger: str) -> Iterator[Delivery]:
-    """Yields the deliveries of a table that the job keeping the folder ``ledger`` has yet to finish.
+    """Yields the deliveries of a table that the job with the folder ``ledger`` has not finished.
 
     A delivery counts as finished once the caller asks for the next. Files of finished deliveries
     are never opened again and may be removed. Raises ``ValueError`` if one has been rewritten,

@@ -59,9 +59,10 @@ def check_files(
 
 
 def _layouts(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with its files, which Spark's own listing already holds in memory."""
+    """Each distinct first line with its files, whose names Spark's listing holds in memory too."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    placed = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
+    place = F.monotonically_increasing_id().alias("at")
+    placed = lines.select("value", "_metadata.file_path", place)
     headers = placed.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
     return sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
 

@@ -40,7 +40,9 @@ def maximum_changes(rows: DataFrame, key: str) -> DataFrame:
     values = [name for name in rows.columns if name != key]
     fields = ", ".join(f"{name} string" for name in values)
 
-    def follow(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def follow(
+        _block: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         before = dict(zip(*state.get)) if state.exists else {}
         after = dict(before)
         for frame in frames:

@@ -1,7 +1,7 @@
 """Joining two streams whose rows may be years apart and arrive in either order.
 
-What has arrived is kept in Spark's RocksDB state and looked up by id, so a micro-batch costs as much
-as its own rows, however long the history is.
+What has arrived is kept in Spark's RocksDB state and looked up by id, so a micro-batch costs as
+much as its own rows, however long the history is.
 """
 
 from __future__ import annotations

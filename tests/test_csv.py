@@ -101,8 +101,8 @@ def test_ordinary_files_are_read_by_name_and_refused_if_one_lacks_a_column(spark
         (tmp_path / "in" / name).write_bytes(text.encode())
 
     def audit(output):
-        source, more = str(tmp_path / "in"), {"c_charge_desc": "string"}
-        records = report.audit_csv_files(spark, source, str(output), {"sep": ";"}, more_columns=more)
+        folders, more = (str(tmp_path / "in"), str(output)), {"c_charge_desc": "string"}
+        records = report.audit_csv_files(spark, *folders, {"sep": ";"}, more_columns=more)
         return records.select("race", "decile_score", "c_charge_desc", "predicted_high_risk")
 
     (tmp_path / "in").mkdir()

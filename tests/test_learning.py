@@ -296,7 +296,8 @@ def test_gap_is_attributed_to_the_feature_that_causes_it(spark, tmp_path):
 
 def test_the_explained_gap_includes_scores_off_the_scale(spark, tmp_path):
     rows = [screening(1, U, score=11), screening(2, P, score=-1), screening(3, P, score=3)]
-    assert modelling.explain_score_gap(spark, deliver(tmp_path, screenings=rows)).first().score_gap == 10
+    result = modelling.explain_score_gap(spark, deliver(tmp_path, screenings=rows))
+    assert result.first().score_gap == 10
 
 
 @pytest.mark.parametrize("data_dir", ["one_sided", "empty"], indirect=True)

@@ -29,7 +29,8 @@ def test_a_job_names_the_absent_column_that_it_needs(spark, small, tmp_path):
 
 @pytest.mark.parametrize("name", ["weight", "Label"])
 def test_a_column_with_the_name_of_a_role_is_harmless_until_it_is_asked_for(spark, name):
-    table = frame(spark, [(1, 0, 7, 80), (2, 1, 3, 60)], f"zone int, sick int, score int, {name} int")
+    schema = f"zone int, sick int, score int, {name} int"
+    table = frame(spark, [(1, 0, 7, 80), (2, 1, 3, 60)], schema)
     assert_rows(groups.base_rate(table, SPEC), [(1, 0.0), (2, 100.0)])
     assert groups.crosstab_pct(table, SPEC, ["score"]).count() == 4
     for operator in (

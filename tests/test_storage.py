@@ -96,8 +96,9 @@ def test_the_whole_audit_stores_and_lists_every_table_after_a_strict_stop(spark,
         "bad_sex": 2,
         "missing_feature": 2,
     }
-    unreadable = stored("quarantine").where("malformed").select("file_id", "line_no", "reason", "line")
-    assert_matches_definition(unreadable, "csv_quarantine", awkward)
+    unreadable = stored("quarantine").where("malformed")
+    lines = unreadable.select("file_id", "line_no", "reason", "line")
+    assert_matches_definition(lines, "csv_quarantine", awkward)
     assert_rows(stored("profile").drop("predicted_pct"), [(20, 15, 2, -4, 9)])
 
 

@@ -83,7 +83,11 @@ WHOLE_RESULTS = {
         ("a", U, 3, 1.4 / 3, 2 / 3, (0.01 + 0.0625 + 0.5625) / 3, (0.1 + 0.5) / 3),
         ("a", P, 2, 0.75, 0.5, 0.125, 0.25),
     ],
-    "model_decision_flips": [("a", U, 2, 1, 0, 0, 0), ("a", P, 1, 0, 1, 0, 0), ("b", P, 1, 0, 0, 0, 0)],
+    "model_decision_flips": [
+        ("a", U, 2, 1, 0, 0, 0),
+        ("a", P, 1, 0, 1, 0, 0),
+        ("b", P, 1, 0, 0, 0, 0),
+    ],
     "model_coverage": [
         ("a", U, 3, 60.0, 200 / 3, 40.0),
         ("a", P, 2, 200 / 3, 50.0, 100 / 3),
@@ -126,7 +130,8 @@ def test_the_stored_chart_tables(spark, run, tmp_path):
     h = math.sqrt(2) * 2**-0.2
     edge = (math.exp(-2) + math.exp(-((2 + 2 / h) ** 2) / 2)) / (2 * h * math.sqrt(2 * math.pi))
     curve = stored("score_distribution").where(f"grp = '{P}' AND grid_index = 0")
-    assert_rows(curve.select("x", "density", "q1", "median", "q3"), [(1 - 2 * h, edge, 1.5, 2, 2.5)])
+    assert_rows(curve.select("x", "density"), [(1 - 2 * h, edge)])
+    assert_rows(curve.select("q1", "median", "q3"), [(1.5, 2.0, 2.5)])
 
 
 def test_requested_audits(run):
@@ -157,7 +162,8 @@ def test_worst_subgroups_need_thirty_of_each_race(run):
     rows = many(30, U, 0, 9, **men) + many(30, P, 0, 1, **men)
     rows += many(30, U, 0, 1, **women) + many(10, P, 0, 9, **women)
     expected = [(1, "sex=Male", 30, 30, 100.0), (2, "sex=Male & charge=theft", 30, 30, 100.0)]
-    assert_rows(run("worst_subgroups", screenings=rows), [*expected, (3, "charge=theft", 60, 40, 25.0)])
+    expected += [(3, "charge=theft", 60, 40, 25.0)]
+    assert_rows(run("worst_subgroups", screenings=rows), expected)
 
 
 def test_gap_tests_allow_for_the_number_of_agencies(run):
