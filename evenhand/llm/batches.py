@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Texts become Python objects about this many bytes at a time, however large Spark's batches are.
-SLICE_BYTES = 2**21
+# Texts become Python objects about this many bytes or ids at a time, however large a batch is.
+SLICE_LENGTH = 2**21
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cuts a batch of texts into runs of about ``SLICE_BYTES``. No text is ever cut."""
-    sizes = pc.binary_length(texts).to_numpy()
-    run = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    """Cuts a batch of texts, as bytes or as lists of ids, into short runs. No text is ever cut."""
+    length = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    sizes = length(texts).to_numpy()
+    run = (np.cumsum(sizes) - sizes) // SLICE_LENGTH
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 

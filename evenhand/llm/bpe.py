@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.llm.batches import map_texts
+from evenhand.llm.batches import map_texts, slices
 from evenhand.llm.expressions import column, text_of
 from evenhand.llm.vocabulary import N_BYTES, Vocabulary, load_vocabulary
 
@@ -53,8 +53,9 @@ def decode(docs: DataFrame, tokenizer: str | None = None, ids_col: str = "token_
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            texts = [decoder.decode(row.values.drop_null().to_numpy()) for row in rows]
-            yield pa.array(texts, pa.string())
+            for part in slices(rows):
+                texts = [decoder.decode(row.values.drop_null().to_numpy()) for row in rows[part]]
+                yield pa.array(texts, pa.string())
 
     ids = F.coalesce(column(ids_col), F.array())
     return docs.withColumn("decoded", F.arrow_udf(spell, "string")(ids))

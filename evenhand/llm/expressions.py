@@ -20,7 +20,7 @@ def column(name: str) -> Column:
 
 def text_of(name: str) -> Column:
     """A text column with null read as the empty text."""
-    return F.coalesce(column(name), F.lit(""))
+    return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
 def words(text: Column) -> Column:

@@ -124,18 +124,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return round_trip_digests(_documents(spark, data_dir)).drop("token_ids")
+    return round_trip_digests(_documents(spark, data_dir))
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Encodes and decodes: ``(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids)``."""
+def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
+    """Encodes and decodes: ``(doc_id, n_tokens, ids_sha256, decoded_sha256, *more_columns)``."""
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.decode(bpe.encode(docs)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        *more_columns,
     )
 
 

@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenhand.functions.expressions import spare_name
 from evenhand.llm.expressions import column, let
 from evenhand.operators.sizing import broadcast_if_small, shuffle_width
 from evenhand.sources.storage import scratch_table
@@ -28,7 +29,7 @@ def rotate_schedules(
     docs: DataFrame, cycle: Sequence[Sequence[float]], source_col: str = "source"
 ) -> DataFrame:
     """``(source, schedule)``: deals ``cycle`` out to the sources by code point, null last."""
-    sources = docs.select(column(source_col).alias("source")).distinct()
+    sources = docs.select(column(source_col).cast("string").alias("source")).distinct()
     ordered = sources.orderBy(F.asc_nulls_last("source"))
     ranges = scratch_table(ordered.withColumn("part", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("part").count().collect())
@@ -102,10 +103,27 @@ def plan_mix(
     return placed.withColumns(added).select(*own, *added)
 
 
-def training_order(plan: DataFrame) -> DataFrame:
-    """One row per use of a document in a plan, with its ``position``, range-sorted by it."""
+def training_order(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row per use of a document in a plan, range-sorted by its ``position`` and then by id."""
     uses = plan.withColumn("position", F.explode("positions")).drop("positions")
-    return uses.orderBy("position")
+    return uses.orderBy("position", column(id_col))
+
+
+def with_training_index(stored: DataFrame) -> DataFrame:
+    """Numbers from 0 the rows of a :func:`training_order` that was stored and read again.
+
+    Spark reads files in any order, but their names and offsets still follow the sort. Each split
+    is counted and given its first number, so no row is shuffled.
+    """
+    split, row, shift = (spare_name(name, stored) for name in ("split", "row", "shift"))
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    placed = stored.withColumns({split: place, row: F.monotonically_increasing_id()})
+    splits = placed.groupBy(split).agg(F.count("*").alias("n"), F.min(row).alias("first"))
+    opening = _preceding(Window.orderBy(split), "n")
+    # There is one row per split, and Spark's own plan of the scan already lists them all.
+    shifts = F.broadcast(splits.select(split, (opening - F.col("first")).alias(shift)))
+    numbered = placed.join(shifts, split).withColumn("training_index", F.col(row) + F.col(shift))
+    return numbered.drop(split, row, shift)
 
 
 def _schedule_length(schedules: DataFrame) -> int:
@@ -119,7 +137,7 @@ def _schedule_length(schedules: DataFrame) -> int:
 
 def _source_key(source: Column) -> Column:
     """Inside a struct, a null source equals itself in a join."""
-    return F.struct(source.alias("source")).alias("key")
+    return F.struct(source.cast("string").alias("source")).alias("key")
 
 
 def _preceding(window: Window, amount: str) -> Column:

@@ -226,20 +226,15 @@ def redact(
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
     """Recognizers become data here, so that the steps after matching stand in the plan once."""
 
-    def confirmed(kind: Column, value: Column) -> Column:
-        return F.coalesce(*(F.when(kind == r.kind, r.confirm(value)) for r in recognizers))
-
     def spans_of(proposal: Column, layout: Column) -> Column:
         return F.transform(
             proposal.matches,
-            lambda value, i: F.when(
-                confirmed(proposal.kind, value), _scored_span(proposal, layout, value, i)
-            ),
+            lambda value, i: F.when(proposal.valid[i], _scored_span(proposal, layout, value, i)),
         )
 
     proposals = F.array(*(_proposal(text, recognizer) for recognizer in recognizers))
     by_kind = F.transform(
-        F.filter(proposals, lambda proposal: F.size(proposal.matches) > 0),
+        F.filter(proposals, lambda proposal: F.array_contains(proposal.valid, True)),
         lambda proposal: let(_layout(text, proposal), lambda layout: spans_of(proposal, layout)),
     )
     triggered = text.rlike("|".join(sorted({recognizer.trigger for recognizer in recognizers})))
@@ -248,13 +243,17 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
 
 
 def _proposal(text: Column, recognizer: Recognizer) -> Column:
-    return F.struct(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches"),
-        F.lit(recognizer.kind).alias("kind"),
-        F.lit(recognizer.pattern).alias("pattern"),
-        F.lit(recognizer.score).alias("score"),
-        F.lit(recognizer.supports.split()).cast("array<string>").alias("supports"),
-        F.lit(recognizer.doubts.split()).cast("array<string>").alias("doubts"),
+    return let(
+        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
+        lambda matches: F.struct(
+            matches.alias("matches"),
+            F.transform(matches, lambda value: recognizer.confirm(value)).alias("valid"),
+            F.lit(recognizer.kind).alias("kind"),
+            F.lit(recognizer.pattern).alias("pattern"),
+            F.lit(recognizer.score).alias("score"),
+            F.lit(recognizer.supports.split()).cast("array<string>").alias("supports"),
+            F.lit(recognizer.doubts.split()).cast("array<string>").alias("doubts"),
+        ),
     )
 
 

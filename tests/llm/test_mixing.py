@@ -61,10 +61,14 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark, settings):
     assert_rows(plan(), first)
 
 
-def test_the_order_follows_the_schedules(spark):
+def test_the_order_follows_the_schedules_and_survives_storage(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     docs = frame(spark, [(i, "early" if i % 2 else "late", 10) for i in range(2000)], SCHEMA)
     schedules = frame(spark, [("early", [1, 1, 0]), ("late", [0, 0, 1])], SCHEDULES)
-    order = mixing.training_order(mixing.plan_mix(docs, schedules, budget=1)).collect()
+    path = str(tmp_path / "order")
+    mixing.training_order(mixing.plan_mix(docs, schedules, budget=1)).write.parquet(path)
+    order = mixing.with_training_index(spark.read.parquet(path)).orderBy("training_index").collect()
+    assert [row.training_index for row in order] == list(range(2000))
 
     quarters = [order[start : start + 500] for start in range(0, 2000, 500)]
     late = [sum(row.source == "late" for row in quarter) for quarter in quarters]
