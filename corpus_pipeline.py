@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each row's token ids, with digests of them and of the text that they decode to."""
-    return jobs.round_trip_digests(docs)
+    """Gives each row's place in training and its token ids, with digests of ids and decoding."""
+    return jobs.round_trip_digests(mixing.with_training_index(docs), "training_index", "token_ids")
 
 
 STAGES = [
