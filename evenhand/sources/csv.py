@@ -110,10 +110,9 @@ def with_fields(df: DataFrame, line_col: str, names: Sequence[str]) -> DataFrame
     line = quoted(line_col)
     # The parser fails its task on a line of very many fields, so it sees only one too many. It
     # would also keep a quote that opens at the very end of a line as text, so that is closed.
-    parsable = rf"""CASE
-        WHEN {line} RLIKE r'\A(?:{FIELD},){{{len(names)}}}' THEN '{"," * len(names)}'
-        WHEN endswith({line}, ',"') AND regexp_count({line}, '"') % 2 = 1 THEN concat({line}, '"')
-        ELSE {line} END"""
+    surplus = rf"regexp_substr({line}, r'\A(?:{FIELD},){{{len(names)}}}')"
+    opens_at_end = f"""endswith({line}, ',"') AND regexp_count({line}, '"') % 2 = 1"""
+    parsable = f"""coalesce({surplus}, if({opens_at_end}, concat({line}, '"'), {line}))"""
     # It drops a byte order mark that starts a task's first line, so a blank field leads. And it
     # ends a line at U+FFFF, so a line feed, which no line holds, takes that one's place.
     shielded = F.expr(rf"concat(',', replace({parsable}, '\uffff', '\n'))")

@@ -34,7 +34,7 @@ def executed_plan(spark, data_dir, job):
     result.collect()
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.fixture(autouse=True)
