@@ -58,15 +58,15 @@ def score_histogram(df: DataFrame, spec: AuditSpec, bin_width: float = 1) -> Dat
 
 def score_quartiles(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """``(grp, label, n, q1, median, q3)``, exact and linearly interpolated."""
-    return _quartiles(_score_counts(df, spec))
+    return _quartiles(labelled_scores(df, spec))
 
 
 def score_box(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """Quartiles, the most extreme scores within the fences, and the number of scores beyond."""
-    counts = _score_counts(df, spec)
+    counts = _ScoreCounts(df, spec)
     inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
     return (
-        lookup_join(counts, _quartiles(counts).drop("n"), CURVE)
+        counts.beside(_quartiles(counts.rows).drop("n"))
         .groupBy(*CURVE, "q1", "median", "q3")
         .agg(
             *named(
@@ -98,13 +98,13 @@ def score_density(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: floa
     scores. A curve needs two different scores. The work is the distinct scores times the grid, so
     prefer :func:`approx_score_density` for a continuous score.
     """
-    return _exact_density(_score_counts(df, spec), gridsize, cut)
+    return _exact_density(_ScoreCounts(df, spec), gridsize, cut)
 
 
 def score_violin(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: float = 2) -> DataFrame:
     """:func:`score_density` with each curve's :func:`score_quartiles`, from one scan."""
-    counts = _score_counts(df, spec)
-    return _exact_density(counts, gridsize, cut).join(_quartiles(counts), CURVE)
+    counts = _ScoreCounts(df, spec)
+    return _exact_density(counts, gridsize, cut).join(_quartiles(counts.rows), CURVE)
 
 
 def approx_score_density(
@@ -143,12 +143,18 @@ def approx_score_quartiles(
     return sketched.select(*by, *CURVE, "n", "min_score", *quartiles, "max_score")
 
 
-def _score_counts(df: DataFrame, spec: AuditSpec) -> DataFrame:
-    """Weighted scores that are cheap to read repeatedly, as a table of counts already is."""
-    scores = labelled_scores(df, spec)
-    if spec.weight_col:
-        return scores
-    return checkpoint(scores.groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
+class _ScoreCounts:
+    """Each curve's weighted scores, stored for repeated reading unless they came as counts."""
+
+    def __init__(self, df: DataFrame, spec: AuditSpec) -> None:
+        self.rows = labelled_scores(df, spec)
+        if not spec.weight_col:
+            self.rows = checkpoint(self.rows.groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
+        self._n_curves = self.rows.select(*CURVE).distinct().count()
+
+    def beside(self, figures: DataFrame) -> DataFrame:
+        """Puts each curve's one row of figures beside its scores."""
+        return lookup_join(self.rows, figures, CURVE, lookup_rows=self._n_curves)
 
 
 def _quartiles(counts: DataFrame) -> DataFrame:
@@ -157,11 +163,11 @@ def _quartiles(counts: DataFrame) -> DataFrame:
     return exact_quantiles(counts, CURVE, "score", 4).groupBy(*CURVE, "n").agg(*named(**picks))
 
 
-def _exact_density(counts: DataFrame, gridsize: int, cut: float) -> DataFrame:
-    means = counts.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
+def _exact_density(counts: _ScoreCounts, gridsize: int, cut: float) -> DataFrame:
+    means = counts.rows.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
     spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
-    shapes = _curve_shapes(lookup_join(counts, means, CURVE), spread)
-    return _kernel_sums(lookup_join(counts, shapes, CURVE), gridsize, cut)
+    shapes = _curve_shapes(counts.beside(means), spread)
+    return _kernel_sums(counts.beside(shapes), gridsize, cut)
 
 
 def _curve_shapes(scores: DataFrame, spread: str) -> DataFrame:

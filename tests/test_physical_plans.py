@@ -24,6 +24,7 @@ SINGLE_SCAN_JOBS = [
     "calibration_by_decile",
     "review_sample",
     "first_screening_audit",
+    "score_quartiles",
     "model_coverage",
     "audit_as_of",
 ]
@@ -50,7 +51,7 @@ def test_screenings_are_scanned_once_without_python_or_a_cross_join(spark, small
 
 
 @pytest.mark.parametrize(
-    "job", ["pairwise_group_gaps", "proxy_association", "score_quartiles", "roc_curve"]
+    "job", ["pairwise_group_gaps", "proxy_association", "score_box", "roc_curve"]
 )
 def test_counts_that_are_used_twice_come_from_their_checkpoint(spark, small, job):
     plan = executed_plan(spark, small, job)
