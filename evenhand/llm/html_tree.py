@@ -50,7 +50,7 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+RAW_TEXT_ENDS = {tag: re.compile(rf"(?ai)</{tag}(?=[\s/>])|\Z") for tag in RAW_TEXT}
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 

@@ -55,6 +55,16 @@ def test_no_soup_of_tags_loses_or_repeats_visible_text(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", text_of(page)))) == list(range(len(tags)))
 
 
+SHARDS = """< </ > /> <!-- --> = " ' & &#x ; \xa0 title script textarea template ol th thead body
+    hidden colspan=0 rowspan=-1 start=x style=display:none style=white-space:pre""".split(" ")
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*SHARDS, *TAGS, " ", "<title>", "</title", "<table>", "<td "])))
+def test_no_wreckage_is_an_error(shards):
+    assert isinstance(text_of("".join(shards)), str)
+
+
 @pytest.mark.parametrize(
     "unit", ["<div>", "<ul><li>", "<table><td>", "<b></i>", "<td rowspan=9999>", "&#" + "9" * 5000]
 )
