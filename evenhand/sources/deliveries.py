@@ -2,6 +2,7 @@
 
 The files that a run finds new make one delivery. Their list is recorded before any is read, so a
 run that resumes after a stop sees the same rows under the same name, whatever has arrived since.
+A file is known by its full address, as in a stream, so deliveries may come in folders of their own.
 """
 
 from __future__ import annotations

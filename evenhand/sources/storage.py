@@ -89,10 +89,6 @@ class Folder:
         """Whether the path names one file rather than a folder."""
         return self._fs.isFile(self._root)
 
-    def depth(self) -> int:
-        """How many names the absolute path has."""
-        return self._fs.makeQualified(self._root).depth()
-
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder under this relative path."""
         return self._fs.exists(self._child(name))

@@ -7,7 +7,6 @@ mean UTC, so calendar arithmetic on them does not depend on the session's time z
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,20 +55,18 @@ def read_table(
     Spark would read a declared column that is not stored as nulls, and a null score flags nobody.
     Such a column is left out instead, so a job that needs it stops with its name.
     """
-    paths = [f"{name}.parquet"] if files is None else map(literal_path, files)
-    table = spark.read.schema(SCHEMAS[name]).parquet(*(f"{data_dir}/{path}" for path in paths))
+    paths = [f"{data_dir}/{name}.parquet"] if files is None else map(literal_path, files)
+    table = spark.read.schema(SCHEMAS[name]).parquet(*paths)
     stored = stored_columns(table)
     absent = [] if stored is None else [column for column in table.columns if column not in stored]
     return table.drop(*absent) if absent else table
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """The size and time of each file of a table, by its place in ``data_dir``. None is opened."""
-    listing = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile").selectExpr(
-        "_metadata.file_path", "concat(length, ' bytes at ', unix_millis(modificationTime))"
-    )
-    depth = Folder(spark, data_dir).depth()
-    return {urlsplit(uri).path.split("/", depth + 1)[-1]: stamp for uri, stamp in listing.collect()}
+    """The size and time of each file of a table, by its full address. None is opened."""
+    listing = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile")
+    stamp = "concat(length, ' bytes at ', unix_millis(modificationTime))"
+    return dict(listing.selectExpr("_metadata.file_path", stamp).collect())
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

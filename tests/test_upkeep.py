@@ -37,8 +37,8 @@ def test_a_stopped_run_resumes_even_after_more_has_arrived(
 
 def test_deliveries_of_equal_size_in_one_year_add_up(spark, tmp_path):
     totals = []
-    for size in (3, 3, 2):
-        data_dir = deliver(tmp_path / "my data", screenings=[screening(1)] * size)
+    for folder, size in (("my data", 3), ("my data", 3), ("elsewhere", 2)):
+        data_dir = deliver(tmp_path / folder, screenings=[screening(1)] * size)
         totals.append(monitoring.incremental_audit(spark, data_dir, str(tmp_path)).first().n)
     assert totals == [3, 6, 8]
 
