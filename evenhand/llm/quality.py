@@ -7,6 +7,7 @@ made of them is rejected as depleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -132,7 +133,7 @@ def _measures(text: Column) -> Column:
             "word_chars": F.length(F.array_join(all_words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(worded_lines, _surplus),
-            "n_repeat_words": let(_windows(all_words), _repeated_words),
+            "n_repeat_words": _repeated_words(all_words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -144,24 +145,35 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(all_words: Column) -> Column:
+def _repeated_words(all_words: Column) -> Column:
+    """Sorting puts equal windows side by side, so a long text needs no search for each window.
+
+    Numbers sort far faster than text. So windows are first sorted as a hash above their place, and
+    only those that share a hash are spelled out and sorted again.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [all_words[at + shift] for shift in range(REPEAT_WINDOW)]
+
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
+
     firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda _, at: F.concat_ws(" ", *(all_words[at + k] for k in range(REPEAT_WINDOW)))
-    )
+    keys = F.transform(firsts, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at)
+    suspects = F.transform(_with_equal(keys, lambda key: F.shiftright(key, 32)), spelled)
+    repeats = _with_equal(suspects, lambda suspect: suspect.text)
+    places = F.transform(repeats, lambda item: F.sequence(item.at, item.at + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
 
+def _with_equal(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that agree with another in the part by which they sort first."""
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorting puts equal windows side by side, so a long text needs no search for each window."""
+    def beside_a_twin(ordered: Column) -> Column:
+        def twin(item: Column, place: Column) -> Column:
+            return leading_part(item) == leading_part(F.get(ordered, place))
 
-    def covered(ordered: Column) -> Column:
-        twice = F.filter(
-            ordered,
-            lambda item, i: (item.window == F.get(ordered, i - 1).window)
-            | (item.window == F.get(ordered, i + 1).window),
-        )
-        places = F.transform(twice, lambda item: F.sequence(item.at, item.at + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, lambda item, i: twin(item, i - 1) | twin(item, i + 1))
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-    return F.when(_surplus(windows) == 0, 0).otherwise(let(F.sort_array(placed), covered))
+    return let(F.sort_array(items), beside_a_twin)

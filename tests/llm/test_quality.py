@@ -23,6 +23,8 @@ def test_measures_worked_out_by_hand(spark):
         "x x x": (3, 3, 0, 0, 0),
         "é😀 <b>\n \n \né😀 <b>\né😀  <b>": (6, 15, 6, 1, 6),
         "a b " * 50_000 + "end": (100_001, 100_003, 0, 0, 100_000),
+        # So many different windows that some share their hash.
+        " ".join(map(str, range(100_000, 400_000))): (300_000, 1_800_000, 0, 0, 0),
         None: (0, 0, 0, 0, 0),
     }
     judged = quality.judge(frame(spark, [(i, text, "s") for i, text in enumerate(cases)], SCHEMA))
