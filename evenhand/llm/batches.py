@@ -9,7 +9,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -38,3 +39,18 @@ def map_texts(text: Column, function: Callable[[bytes], Any], result_type: str)
                 yield pa.array(list(map(function, texts[part].to_pylist())), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(text.cast("binary"))
+
+
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcasts an object of this subpackage. On its own, Spark would send only its class name."""
+    return spark.sparkContext.broadcast(_Parcel(value))
+
+
+class _Parcel:
+    """Unpickles as the value that it wraps."""
+
+    def __init__(self, value: Any) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)

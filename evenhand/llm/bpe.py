@@ -6,15 +6,16 @@ It takes the longest token that is compatible with the one before, tries shorter
 none, and steps back from a dead end. Each prefix has one valid encoding, so a position that proved
 a dead end is never entered again, and the time is linear in the length of the text.
 
-Neither direction shuffles. Each task receives the vocabulary, whose size the file fixes.
+Neither direction shuffles. The vocabulary, whose size the file fixes, is broadcast, so a worker
+keeps it and what it has remembered from one task to the next.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.llm.batches import map_texts, slices
-from evenhand.llm.expressions import column, text_of
+from evenhand.llm.batches import broadcast_with_code, map_texts, slices
+from evenhand.llm.expressions import column, text_of, with_fields
 from evenhand.llm.vocabulary import N_BYTES, Vocabulary, load_vocabulary
 
-# What one task remembers: verdicts on pairs, and the ids of pre-tokens up to a length.
+# What one worker remembers: verdicts on pairs, and the ids of pre-tokens up to a length.
 PAIR_TABLE_ENTRIES = 2**17
 CACHED_PRE_TOKENS = 2**18
 CACHED_LENGTH = 32
@@ -39,8 +40,9 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
     or empty text has no ids. Each row is encoded alone and whole, so repeated rows stay. Other
     columns pass through, except one called ``token_ids``, which is replaced.
     """
-    encoder = Encoder(load_vocabulary(tokenizer))
-    return docs.withColumn("token_ids", map_texts(text_of(text_col), encoder.encode, "array<int>"))
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(load_vocabulary(tokenizer)))
+    ids = map_texts(text_of(text_col), lambda text: encoder.value.encode(text), "array<int>")
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(docs: DataFrame, tokenizer: str | None = None, ids_col: str = "token_ids") -> DataFrame:
@@ -61,6 +63,20 @@ def decode(docs: DataFrame, tokenizer: str | None = None, ids_col: str = "token_
     return docs.withColumn("decoded", F.arrow_udf(spell, "string")(ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one worker rather than two."""
+    vocabulary = load_vocabulary(tokenizer)
+    codec = broadcast_with_code(docs.sparkSession, (Encoder(vocabulary), Decoder(vocabulary)))
+
+    def both_ways(text: bytes) -> tuple[np.ndarray, str]:
+        encoder, decoder = codec.value
+        ids = encoder.encode(text)
+        return ids, decoder.decode(ids)
+
+    result = map_texts(text_of(text_col), both_ways, "token_ids array<int>, decoded string")
+    return with_fields(docs, result)
+
+
 class Encoder:
     """Turns text into token ids. Inside, a token is its rank, so earlier merges are smaller."""
 
@@ -81,8 +97,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a whole text in UTF-8."""
-        pieces = map(self._known.__getitem__, self._split(text))
-        return np.fromiter(chain.from_iterable(pieces), np.int32)
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self._split(text))), np.intc)
 
     def pieces(self, pre_token: str) -> tuple[int, ...]:
         """The ids of one pre-token."""
@@ -167,15 +182,19 @@ class Decoder:
 
 
 class _PieceCache(dict):
-    """The ids of short pre-tokens seen lately. It starts afresh when it is full."""
+    """The packed ids of short pre-tokens seen lately.
+
+    When it is full, its entries are set aside, and those not asked for again by the next time go.
+    """
 
     def __init__(self, pieces: Callable[[str], tuple[int, ...]]) -> None:
         super().__init__()
-        self._pieces = pieces
+        self._pieces, self._set_aside = pieces, {}
 
-    def __missing__(self, pre_token: str) -> tuple[int, ...]:
-        ids = self._pieces(pre_token)
+    def __missing__(self, pre_token: str) -> bytes:
+        ids = self._set_aside.pop(pre_token, None) or array("i", self._pieces(pre_token)).tobytes()
         if len(self) >= CACHED_PRE_TOKENS:
+            self._set_aside = dict(self)
             self.clear()
         if len(pre_token) <= CACHED_LENGTH:
             self[pre_token] = ids

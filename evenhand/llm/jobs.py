@@ -130,7 +130,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
     """Encodes and decodes: ``(doc_id, n_tokens, ids_sha256, decoded_sha256, *more_columns)``."""
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs)).select(
+    return bpe.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

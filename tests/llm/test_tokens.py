@@ -67,8 +67,8 @@ def test_broken_characters_decode_as_in_the_library(library, vocabulary):
 
 def test_odd_rows_make_the_round_trip(spark, library):
     docs = with_decoys(documents(spark, ODD_TEXTS + HARD_TEXTS), "token_ids decoded ids")
-    rows = bpe.decode(bpe.encode(docs)).collect()
-    assert len(rows) == len(ODD_TEXTS + HARD_TEXTS)
+    rows = bpe.decode(bpe.encode(docs)).collect() + bpe.round_trip(docs).collect()
+    assert len(rows) == 2 * len(ODD_TEXTS + HARD_TEXTS)
     for row in rows:
         assert (row.token_ids, row.decoded) == (ids_of(library, row.text), row.text or "")
 
@@ -78,7 +78,7 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert_rows(bpe.decode(rows).select("decoded"), [("",), ("ab",)])
 
 
-@pytest.mark.parametrize("n_common", [0, 2])
+@pytest.mark.parametrize("n_common", [0, 8])
 def test_odd_rows_are_counted_one_by_one(spark, library, n_common):
     rows = [(i % 3 or None, text) for i, text in enumerate(ODD_TEXTS * 2 + HARD_TEXTS)]
     docs = with_decoys(frame(spark, rows, "doc_id long, text string"), "row id n_tokens summary")
