@@ -113,7 +113,9 @@ def drop_near_duplicates(
     """
     key = spare_name("key", docs)
     firsts = _grouped(docs, simhash, id_col, text_col).select(F.col("first").alias(key)).distinct()
-    distinct = docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key])
+    # With the very type of the other side, the join reuses this step's shuffle of the texts.
+    own_key = row_key(id_col, text_col).cast(firsts.schema[key].dataType)
+    distinct = docs.withColumn(key, own_key).dropDuplicates([key])
     return distinct.join(firsts, key, "left_semi").drop(key)
 
 

@@ -9,7 +9,7 @@ from evenhand.llm import jobs, simhash
 from evenhand.llm.components import component_roots
 from evenhand.operators import sizing
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, stored_rows, with_decoys
+from tests.llm.corpus import ODD_TEXTS, documents, frame, plan_of, prose, stored_rows, with_decoys
 
 
 def plain_fingerprint(text):
@@ -88,5 +88,11 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(3, long), (3, other), (4, " "), (None, "no id")])
 
 
+def test_the_texts_are_shuffled_once(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(simhash.drop_near_duplicates(documents(spark, ["one"])))
+    assert plan.split("LocalTableScan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
