@@ -19,6 +19,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -194,15 +195,16 @@ def _passages_on_routes(batches: Iterator[pa.RecordBatch], window: int) -> Itera
     """Each document's distinct passages on its shared routes."""
     for batch in batches:
         for part in slices(batch["text"]):
-            found = defaultdict(set)
+            found = {}
             for row in batch[part].to_pylist():
                 words, shared = row["text"].split(), set(row["routes"])
+                owner, own = (row["id"], row["version"]), defaultdict(list)
                 cuts = (values.tolist() for values in _cut_passages(words, window))
                 for route, start, end in zip(*cuts):
                     if route in shared:
-                        text = b" ".join(words[start:end])
-                        found[route, row["id"], row["version"], text].add(start)
-            rows = [(*key, list(starts), text) for (*key, text), starts in found.items()]
+                        own[route, b" ".join(words[start:end])].append(start)
+                found[owner] = [(route, *owner, at, text) for (route, text), at in own.items()]
+            rows = list(chain.from_iterable(found.values()))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(PASSAGES)))
 
 
@@ -218,8 +220,12 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     np.minimum.at(first_owners, which, owners)
 
     index = FMIndex(Passages(symbols, bounds[:-1], bounds[1:], first_owners))
-    stream = Passages(symbols, bounds[which], bounds[which + 1], owners)
-    lengths = index.matching_statistics(stream, window)
+    # All copies of a passage after its first have the same statistics, so one stands for them.
+    kinds = 2 * which + (owners > first_owners[which])
+    _, streamed, same_as = np.unique(kinds, return_index=True, return_inverse=True)
+    starts, ends = bounds[which], bounds[which + 1]
+    stream = Passages(symbols, starts[streamed], ends[streamed], owners[streamed])
+    lengths = index.matching_statistics(stream, window)[same_as]
 
     def findings(rows: np.ndarray, offsets: np.ndarray, open_windows: pa.Array) -> pa.Table:
         occurrences = shard.select(list(OCCURRENCE)).take(rows).columns
@@ -230,9 +236,9 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     rows, offsets = np.nonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
     matched = findings(rows, offsets, pa.nulls(len(rows)))
 
-    fits = np.arange(lengths.shape[1]) + window <= (stream.ends - stream.starts)[:, None]
+    fits = np.arange(lengths.shape[1]) + window <= (ends - starts)[:, None]
     rows, offsets = np.nonzero(fits & (lengths < window) & shard["salted"].to_numpy()[:, None])
-    spelling = (words.values.take(stream.starts[rows] + offsets + k) for k in range(window))
+    spelling = (words.values.take(starts[rows] + offsets + k) for k in range(window))
     open_windows = pc.binary_join_element_wise(*spelling, pa.scalar(b" ", words.values.type))
     return pa.concat_tables([matched, findings(rows, offsets, open_windows)])
 
