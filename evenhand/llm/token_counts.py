@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,9 +87,17 @@ def _piece_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _commonest(pieces: DataFrame, n_common: int, max_bytes: int = 128) -> dict[str, int]:
-    """The pieces of the pre-tokens in most documents: at most ``n_common * max_bytes`` of text."""
+    """The pieces of the pre-tokens in most documents: at most ``n_common * max_bytes`` of text.
+
+    The cut comes from a histogram of some hundred bins. A top-k would send every task's best
+    ``n_common`` rows to a single one.
+    """
     short = pieces.where(F.octet_length("pre_token") <= max_bytes).where("n_documents > 1")
-    top = short.orderBy(F.desc("n_documents")).limit(n_common).toArrow()
+    binned = short.withColumn("bin", F.floor(8 * F.log2("n_documents")))
+    sizes = sorted(binned.groupBy("bin").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [row.bin for row, total in zip(sizes, totals) if total <= n_common]
+    top = binned.where(F.col("bin").isin(fitting)).select("pre_token", "n_pieces").toArrow()
     return dict(zip(top["pre_token"].to_pylist(), top["n_pieces"].to_pylist()))
 
 
