@@ -109,14 +109,18 @@ def training_order(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return uses.orderBy("position", column(id_col))
 
 
-def with_training_index(stored: DataFrame) -> DataFrame:
-    """Numbers from 0 the rows of a :func:`training_order` that was stored and read again.
+def with_training_index(ordered: DataFrame) -> DataFrame:
+    """Adds ``training_index``: the place from 0 of each row of a :func:`training_order`.
 
-    Spark reads files in any order, but their names and offsets still follow the sort. Each split
-    is counted and given its first number, so no row is shuffled.
+    The order may have been stored and read again, and is stored here if not. Spark reads files in
+    any order, but their names and offsets still follow the sort. Each split is counted and given
+    its first number, so no row is shuffled.
     """
+    stored = ordered if _is_plain_scan(ordered) else scratch_table(ordered)
     split, row, shift = (spare_name(name, stored) for name in ("split", "row", "shift"))
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    file = F.input_file_name()
+    # Files are numbered with five digits, and get longer names once those run out.
+    place = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
     placed = stored.withColumns({split: place, row: F.monotonically_increasing_id()})
     splits = placed.groupBy(split).agg(F.count("*").alias("n"), F.min(row).alias("first"))
     opening = _preceding(Window.orderBy(split), "n")
@@ -126,6 +130,11 @@ def with_training_index(stored: DataFrame) -> DataFrame:
     return numbered.drop(split, row, shift)
 
 
+def _is_plain_scan(df: DataFrame) -> bool:
+    """Only files are sure to fall into the same partitions whichever of their columns are read."""
+    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def _schedule_length(schedules: DataFrame) -> int:
     usable = F.forall("schedule", lambda weight: (weight >= 0) & (weight < math.inf))
     length = F.when(usable, F.size("schedule")).otherwise(0)

@@ -1,7 +1,10 @@
 from collections import defaultdict
 from itertools import accumulate, cycle
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from evenhand.llm import jobs, mixing
 from tests.compare import assert_rows
@@ -77,6 +80,20 @@ def test_the_order_follows_the_schedules_and_survives_storage(spark, settings, t
     assert [row.position for row in order] == pytest.approx([end - 5 for end in ends], abs=10)
 
 
+def test_an_order_that_was_never_stored_is_numbered_whole(spark):
+    payload = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(part)), 512) for part in range(8)))
+    order = spark.range(10_000).withColumn("text", payload).orderBy(F.desc("id"))
+    numbered = mixing.with_training_index(order).collect()
+    assert [row.id + row.training_index for row in numbered] == [9_999] * 10_000
+
+
+def test_file_numbers_may_outgrow_their_five_digits(spark, tmp_path):
+    for number in (20_000, 99_999, 100_000):
+        pq.write_table(pa.table({"file": [number]}), tmp_path / f"part-{number}.parquet")
+    numbered = mixing.with_training_index(spark.read.parquet(str(tmp_path)))
+    assert_rows(numbered, [(20_000, 0), (99_999, 1), (100_000, 2)])
+
+
 def test_an_unscheduled_source_gives_nothing_and_the_rest_stop_at_their_caps(spark):
     docs = frame(spark, [(1, "known", 10), (2, "unknown", 90)], SCHEMA)
     plan = mixing.plan_mix(docs, frame(spark, [("known", [1, 1])], SCHEDULES))
