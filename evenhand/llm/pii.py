@@ -8,8 +8,9 @@ digits, start below the threshold and so are reported only beside a supporting w
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,38 @@ CONTEXT_BYTES = 48
 SUPPORT = 0.35
 DOUBT = 0.2
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
+# What follows the country of an account number. A known length ends it before any next word.
+IBAN_REST = "|".join(
+    f"(?<={countries.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
+# Card numbers as they are printed: an issuer's first digits, and groups of 4-4-4-4 or 4-6-5.
+PRINTED_CARD = (
+    r"(?:(?=2[2-7]|[3-6])[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -31,7 +64,7 @@ class Recognizer:
         confirm: Whether a match is valid. A match that fails is dropped and not tried shorter.
         score: The score of a confirmed match before its context is weighed.
         supports, doubts: Lower-case words that make the match more or less likely.
-        trigger: A cheap expression that every match contains, to skip most texts in one scan.
+        triggers: Plain strings, one of which is in every match. A text with none is skipped.
     """
 
     kind: str
@@ -40,7 +73,7 @@ class Recognizer:
     score: float
     supports: str = ""
     doubts: str = ""
-    trigger: str = "[0-9]"
+    triggers: tuple[str, ...] = tuple("0123456789")
 
 
 def passes_luhn(value: Column) -> Column:
@@ -82,8 +115,11 @@ def _has_ipv6_groups(value: Column) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    variety = F.size(F.array_distinct(F.split(value, "")))
-    return (_digit_count(value) >= 2) & value.rlike("[A-Za-z]") & (variety >= 10)
+    return (_digit_count(value) >= 2) & value.rlike("[A-Za-z]") & (_variety(value) >= 10)
+
+
+def _variety(value: Column) -> Column:
+    return F.size(F.array_distinct(F.split(value, "")))
 
 
 def _digits(value: Column) -> Column:
@@ -108,7 +144,7 @@ RECOGNIZERS = (
         score=0.85,
         supports="email mail contact write correo courriel",
         doubts="noreply placeholder",
-        trigger="@",
+        triggers=("@",),
     ),
     Recognizer(
         "ip",
@@ -133,10 +169,30 @@ RECOGNIZERS = (
         score=0.7,
         supports="phone tel telephone telefon mobile cell call fax",
         doubts="total balance offset",
+        triggers=("+",),
+    ),
+    # Beside other digits, such as a date, the two patterns above take in too much and fail.
+    Recognizer(
+        "embedded_card",
+        rf"(?<![0-9])(?:{PRINTED_CARD}(?=[ -][0-9])|(?<=[0-9][ -]){PRINTED_CARD}(?![0-9]))",
+        confirm=passes_luhn,
+        score=0.55,
+        supports="card credit debit visa mastercard amex carte tarjeta karte",
+        doubts="isbn imei order tracking serial",
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[1-9](?:[ ().-]{0,2}[0-9]){8,14}(?=\.? )",
+        confirm=lambda value: ~value.rlike(r"^\+[0-9]+\.[0-9]+( |$)"),
+        score=0.55,
+        supports="phone tel telephone telefon mobile cell call fax",
+        doubts="total balance offset",
+        triggers=("+",),
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        r"\b[A-Z]{2}(?=[0-9]{2})"
+        rf"(?:{IBAN_REST}|[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b",
         confirm=passes_mod_97,
         score=0.8,
         supports="iban account bank transfer konto compte cuenta",
@@ -181,6 +237,25 @@ RECOGNIZERS = (
         supports="token secret password passwd key apikey bearer credential",
         doubts="commit checksum digest public",
     ),
+    # The prefixes by which widely used services mark their keys, and JSON web tokens.
+    Recognizer(
+        "access_key",
+        r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{16}\b|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++"
+        r"|(?:AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abprs]-)[\w-]{20,}+)",
+        confirm=lambda value: _variety(value) >= 10,
+        score=0.8,
+        supports="token secret key apikey bearer credential",
+        triggers=("AKIA", "ASIA", "AIza", "eyJ", "_", "glpat-", "xox"),
+    ),
+    # A block that was cut off before its closing line ends with its last line of Base64.
+    Recognizer(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+(?:Proc-Type|DEK-Info): \S++)*+"
+        r"(?:[\sA-Za-z0-9+/=\\]*+-----END [A-Z ]{1,40}-----|(?:\s*+[A-Za-z0-9+/=\\]{16,}+)++)",
+        confirm=lambda value: value.rlike("[A-Za-z0-9+/]{16}"),
+        score=0.95,
+        triggers=("-----BEGIN",),
+    ),
 )
 
 
@@ -237,14 +312,23 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
         F.filter(proposals, lambda proposal: F.array_contains(proposal.valid, True)),
         lambda proposal: let(_layout(text, proposal), lambda layout: spans_of(proposal, layout)),
     )
-    triggered = text.rlike("|".join(sorted({recognizer.trigger for recognizer in recognizers})))
+    triggered = _holds_any(text, {part for known in recognizers for part in known.triggers})
     spans = F.filter(F.flatten(by_kind), lambda span: span.score >= min_score)
     return F.when(triggered, spans).otherwise(F.array())
 
 
+def _holds_any(text: Column, parts: Collection[str]) -> Column:
+    """Single characters are sought in one scan, and longer parts without a regular expression."""
+    characters = "".join(sorted(f"\\x{{{ord(part):x}}}" for part in parts if len(part) == 1))
+    tests = [text.rlike(f"[{characters}]")] if characters else []
+    tests += [text.contains(part) for part in sorted(parts) if len(part) != 1]
+    return reduce(operator.or_, tests)
+
+
 def _proposal(text: Column, recognizer: Recognizer) -> Column:
+    found = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     return let(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
+        F.when(_holds_any(text, recognizer.triggers), found).otherwise(F.array()),
         lambda matches: F.struct(
             matches.alias("matches"),
             F.transform(matches, lambda value: recognizer.confirm(value)).alias("valid"),

@@ -68,6 +68,39 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert found(spark, cases) == list(cases.values())
 
 
+def test_numbers_are_masked_even_beside_other_digits_or_capitals(spark):
+    cases = {
+        "4111 1111 1111 1111 12/26": "<EMBEDDED_CARD> 12/26",
+        "4111111111111111 5500005555555559": "<EMBEDDED_CARD> <EMBEDDED_CARD>",
+        "in 2020 3782-822463-10005": "in 2020 <EMBEDDED_CARD>",
+        "+1 (202) 555-0143 192.0.2.144": "<EMBEDDED_PHONE> <IP>",
+        "+1 202 555 0143. 192.0.2.144": "<EMBEDDED_PHONE>. <IP>",
+        "+1 202 555 0143 (2020-01-01)": "<EMBEDDED_PHONE> (2020-01-01)",
+        "BE68 5390 0754 7034 BIC ABCDBEBB": "<IBAN> BIC ABCDBEBB",
+        "ES91 2100 0418 4502 0005 1332 EUR 100": "<IBAN> EUR 100",
+    }
+    clean = ["4111 1111 1111 1112 12/26", "2016 2017 2018 2019 2020", "+3.14159265 2.71828182 x"]
+    masked = [row.text for row in in_order(pii.redact(documents(spark, [*cases, *clean])))]
+    assert masked == [*cases.values(), *clean]
+
+
+def test_marked_keys_are_masked_without_context(spark):
+    # Each of these made-up keys is only the alphabet.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{letters}\n{letters}"
+    cases = {
+        f"use AKIA{letters[:16].upper()}.": "use <ACCESS_KEY>.",
+        f"ghp_{letters} xoxb-{letters}": "<ACCESS_KEY> <ACCESS_KEY>",
+        f"eyJ{letters}.eyJ{letters}.{letters}": "<ACCESS_KEY>",
+        f"a {block}\nab==\n-----END RSA PRIVATE KEY----- b": "a <PRIVATE_KEY> b",
+        f"{block}\ncut short": "<PRIVATE_KEY>\ncut short",
+        block + f"\n{letters}" * 20_000: "<PRIVATE_KEY>",
+    }
+    clean = ["ghp_" + "x" * 36, "it opens with -----BEGIN PRIVATE KEY----- and so on", "ASIA"]
+    masked = [row.text for row in in_order(pii.redact(documents(spark, [*cases, *clean])))]
+    assert masked == [*cases.values(), *clean]
+
+
 def test_context_moves_the_score_both_ways(spark):
     docs = documents(spark, ["host 10.0.0.1", "see 10.0.0.1", "version 10.0.0.1"])
     assert [row.spans[0].score for row in in_order(pii.find_spans(docs))] == [1.0, 0.7, 0.5]
