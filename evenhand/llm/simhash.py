@@ -6,8 +6,10 @@ others. Inside a bucket, a pair must pass the pigeonring test (Qin and Xiao, 201
 Hamming distance is counted: somewhere on the ring there must be a chain of consecutive segments
 whose every prefix stays within its proportional share of ``d``. Neither filter loses a link.
 
-Only distinct fingerprints are compared, a crowded bucket is cut into tiles of bounded size, and a
-task returns a spanning forest of the links it finds, never all its pairs.
+Only distinct fingerprints are compared, and a task returns a spanning forest of the links it finds,
+never all its pairs. A crowded bucket is cut into slices, which meet two at a time in tiles. For a
+hot bucket that would be quadratic, so its slices are first searched alone, which unites nearly all
+of a large group of near copies. Only the fingerprints left outside then meet the whole bucket.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -35,6 +37,10 @@ SEED = 42
 # A larger bucket is cut into slices of about this many fingerprints; a tile holds two slices.
 SLICE_ROWS = 512
 
+# A bucket of more slices is hot. Its first search need not find every link, and cuts each finer.
+MAX_SLICES = 16
+HOT_CUTS = 8
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -124,22 +130,28 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Dat
     masks = F.lit(simhash.key_masks().view(np.int64).tolist()).cast("array<long>")
     keyed = fingerprints.select("fingerprint").distinct().withColumn("mask", F.explode(masks))
     entries = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, values in _whole_tiles(batches):
-            yield pa.record_batch(_spanning_forest(tiles, values, simhash), ["node", "other"])
-
-    tiles = _tiles(entries).repartition(shuffle_width(entries.sparkSession), "tile")
-    return tiles.sortWithinPartitions("tile").mapInArrow(link, "node long, other long")
+    sizes = entries.groupBy("bucket").agg(_n_slices(F.count("*")).alias("slices"))
+    crowded = scratch_table(sizes.where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1))
+    is_hot = slices > MAX_SLICES
+    n_crowded, n_hot = crowded.agg(F.count("*"), F.count_if(is_hot)).first()
+
+    sliced = lookup_join(entries, crowded, ["bucket"], "left", n_crowded)
+    own = _slice_among(F.when(is_hot, HOT_CUTS * slices).otherwise(slices))
+    partners = F.when(is_hot, F.array(own)).otherwise(F.sequence(F.lit(0), slices - 1))
+    links = _link_tiles(_tiles(sliced, own, partners), simhash)
+    if not n_hot:
+        return links
+    roots = component_roots(links)
+    hot = scratch_table(_with_roots(sliced.where(is_hot).drop("slices"), roots))
+    return roots.union(_link_tiles(_outsider_tiles(hot), simhash))
 
 
 def _grouped(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``first`` row of its group."""
     fingerprint = map_texts(text_of(text_col), simhash.fingerprint, "long").alias("fingerprint")
     prints = scratch_table(docs.select(row_key(id_col, text_col).alias("key"), fingerprint))
-    roots = component_roots(spanning_links(prints, simhash)).toDF("fingerprint", "root")
-    rooted = lookup_join(prints, roots, ["fingerprint"], "left", roots.count())
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_roots(prints, component_roots(spanning_links(prints, simhash)))
 
     first = F.min(F.struct(F.col("key.id").isNull(), "key")).key
     groups = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("n"))
@@ -148,34 +160,79 @@ def _grouped(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> D
     return named.withColumn("first", F.coalesce("first", "key"))
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    """``(tile, fingerprint)``, so that any two entries of a bucket share a tile of bounded size."""
-    slices = F.ceil(F.count("*") / SLICE_ROWS).alias("slices")
-    crowded = entries.groupBy("bucket").agg(slices).where("slices > 1")
-    sliced = lookup_join(entries, crowded, ["bucket"], "left").fillna({"slices": 1})
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("slices"))
-    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Adds the ``root`` of each row's fingerprint, which is its own where it has no other."""
+    lookup = roots.toDF("fingerprint", "root")
+    rooted = lookup_join(rows, lookup, ["fingerprint"], "left", roots.count())
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _n_slices(n_rows: Column) -> Column:
+    return F.ceil(n_rows / SLICE_ROWS)
+
+
+def _slice_among(count: Column) -> Column:
+    """A fingerprint meets other companions in each of its buckets."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), count)
+
+
+def _tiles(entries: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """``(tile, fingerprint, probes)`` for each partner of an entry's slice; the lower probes."""
+    paired = entries.withColumn("other", F.explode(partners))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "fingerprint")
+    return paired.select(tile.alias("tile"), "fingerprint", (own <= F.col("other")).alias("probes"))
+
+
+def _outsider_tiles(entries: DataFrame) -> DataFrame:
+    """Tiles in which each entry outside its bucket's largest component meets all of the bucket.
+
+    The outsiders' slices are numbered first. A tile is one of them and any slice from it on.
+    """
+    components = entries.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = components.groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).root.alias("largest"),
+        _n_slices(F.max("n")).alias("inside"),
+        _n_slices(F.sum("n") - F.max("n")).alias("outside"),
+    )
+    inside, outside = F.col("inside"), F.col("outside")
+    is_outsider = F.col("root") != F.col("largest")
+    own = F.when(is_outsider, _slice_among(outside)).otherwise(outside + _slice_among(inside))
+    n_partners = F.when(is_outsider, outside + inside).otherwise(outside)
+    placed = lookup_join(entries, buckets.where(outside > 0), ["bucket"])
+    return _tiles(placed, own, F.sequence(F.lit(0), n_partners - 1))
+
+
+def _link_tiles(tiles: DataFrame, simhash: SimHash) -> DataFrame:
+    """Spans the links between each fingerprint that ``probes`` and all others of its ``tile``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_tiles(batches):
+            yield pa.record_batch(_spanning_forest(*columns, simhash), ["node", "other"])
+
+    dealt = tiles.repartition(shuffle_width(tiles.sparkSession), "tile")
+    ordered = dealt.sortWithinPartitions("tile", F.desc("probes"))
+    return ordered.mapInArrow(link, "node long, other long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Regroups batches that are sorted by tile, so that no tile is cut in two."""
-    held = np.empty((2, 0), np.int64)
+    held = np.empty((3, 0), np.int64)
     for batch in batches:
-        rows = np.hstack([held, [batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()]])
+        rows = np.hstack([held, [values.cast(pa.int64()).to_numpy() for values in batch.columns]])
         last_tile = np.searchsorted(rows[0], rows[0, -1])
         held = rows[:, last_tile:]
         yield rows[:, :last_tile]
     yield held
 
 
-def _spanning_forest(tiles: np.ndarray, values: np.ndarray, simhash: SimHash) -> list[np.ndarray]:
-    """Compares each row with the one 1, 2, 3, ... places on, for as long as they share a tile."""
+def _spanning_forest(
+    tiles: np.ndarray, values: np.ndarray, probes: np.ndarray, simhash: SimHash
+) -> list[np.ndarray]:
+    """Compares each probing row with the one 1, 2, 3, ... places on, to the end of its tile."""
     distinct, nodes = np.unique(values, return_inverse=True)
     roots = np.arange(len(distinct))
     tile_ends = np.searchsorted(tiles, tiles, side="right")
-    rows, gap = np.arange(len(tiles)), 1
+    rows, gap = np.flatnonzero(probes), 1
     while len(rows := rows[rows + gap < tile_ends[rows]]):
         differences = (values[rows] ^ values[rows + gap]).view(np.uint64)
         viable = simhash.has_viable_chain(differences)

@@ -69,6 +69,28 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, monkeypatch, settin
     assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
 
 
+def test_stragglers_join_a_large_group_whose_own_pairs_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE_ROWS", 64)
+    monkeypatch.setattr(simhash, "MAX_SLICES", 1)
+    tiled, link_tiles = [], simhash._link_tiles
+
+    def counting(tiles, scheme):
+        tiled.append(tiles.count())
+        return link_tiles(tiles, scheme)
+
+    monkeypatch.setattr(simhash, "_link_tiles", counting)
+    # A straggler four bits away links to just one member, and one five bits away to none.
+    draw, group = random.Random(3), list(range(1024))
+    stragglers = [flipped(draw.choice(group), 4 + i % 2, draw, range(10, 63)) for i in range(20)]
+    expected = plain_components({value: value for value in group + stragglers})
+    assert len(set(expected.values())) == 11
+    values = frame(spark, [(value,) for value in expected], "fingerprint long")
+    roots = component_roots(simhash.spanning_links(values))
+    assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
+    by_slice, for_outsiders = tiled
+    assert for_outsiders < 2 * by_slice
+
+
 def test_components_of_a_path_and_a_hub_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", -1)
     edges = [(i, i + 1) for i in range(12)] + [(500, i) for i in range(100, 900)] + [(50, 50)]
