@@ -31,6 +31,11 @@ def merged_per_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(merge, rows.schema.toNullable())
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the batch that first delivers it, however late its copies come."""
+    return merged_per_task(rows, rows.columns).dropDuplicates([key])
+
+
 def maximum_changes(rows: DataFrame, key: str) -> DataFrame:
     """Follows the greatest value so far of each text column, per whole-number ``key``.
 

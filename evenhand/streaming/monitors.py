@@ -1,6 +1,6 @@
 """Live metrics, sliding windows and alerts over one stream of scored cases.
 
-All state is in Spark's streaming aggregations, which combine rows before the shuffle.
+All state is in Spark's own stateful operators, and rows are combined before every shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from evenhand.functions.counts import COHORT_COUNTS, cohort_tally, count_where,
 from evenhand.functions.expressions import month_number, named, period_start, quoted
 from evenhand.operators.cases import cohort_counts, cohort_rows, with_roles
 from evenhand.spec import AuditSpec
+from evenhand.streaming.keyed import first_deliveries
 from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
 
 LIVE_METRICS = (
@@ -35,7 +36,8 @@ def live_fairness_report(cases: DataFrame, spec: AuditSpec, sink: Sink) -> LiveT
         return counts.select("*", *metrics.measures(*LIVE_METRICS))
 
     with query_settings(cases.sparkSession, PER_CASE_STATE):
-        return maintain(_first_deliveries(rows), sink, add, "update", ["n_u", "n_p", *LIVE_METRICS])
+        new_rows = first_deliveries(rows, spec.id_col)
+        return maintain(new_rows, sink, add, "append", ["n_u", "n_p", *LIVE_METRICS])
 
 
 def windowed_rates(
@@ -133,20 +135,3 @@ def _publish(counts: DataFrame, derive: Callable[[DataFrame], DataFrame], sink:
     partitions = {"spark.sql.shuffle.partitions": str(sink.summary_partitions)}
     with query_settings(counts.sparkSession, partitions):
         return maintain(counts, sink, lambda batch, _id, _stored: derive(batch), "complete")
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """In update mode, emits each distinct row once: in the batch that first delivers it.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies
-    before the shuffle. In a stream, ``current_timestamp`` is the batch's own logged time, the same
-    on a replay, so a row is new exactly when its first and latest sightings coincide. That
-    assumes that no two batches start in the same millisecond.
-    """
-    return (
-        rows.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg(*named(is_new="min(seen_at) = max(seen_at)"))
-        .where("is_new")
-        .drop("is_new")
-    )

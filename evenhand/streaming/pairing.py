@@ -16,7 +16,7 @@ from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
 from evenhand.operators.revisions import case_facts
 from evenhand.spec import AuditSpec
-from evenhand.streaming.keyed import maximum_changes, merged_per_task
+from evenhand.streaming.keyed import first_deliveries, maximum_changes
 from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
 
 # As a case's verdict, this sorts after every finding, so an erasure is final.
@@ -48,8 +48,9 @@ def live_prediction_pairs(
     model_side = predictions.where("pred IN (0, 1)").select(
         key, "prediction_id", "model_name", "scored_at", "pred"
     )
-    repeated = _once(case_side, key).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    dealt = _once(model_side, "prediction_id")
+    every_salt = F.explode(F.lit(list(range(salts))))
+    repeated = first_deliveries(case_side, key).withColumn("salt", every_salt)
+    dealt = first_deliveries(model_side, "prediction_id")
     dealt = dealt.withColumn("salt", F.pmod(F.hash("prediction_id"), F.lit(salts)))
     in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
     pairs = dealt.join(repeated, [key, "salt"]).where(in_time).drop("salt")
@@ -105,10 +106,6 @@ def live_confusion_counts(
         return maintain(moves, sink, update, "append")
 
 
-def _once(rows: DataFrame, key: str) -> DataFrame:
-    return merged_per_task(rows, rows.columns).dropDuplicates([key])
-
-
 def _sortable(number: str) -> str:
     """Sixteen hexadecimal digits that sort as the signed 64-bit number does."""
     return f"lpad(hex(bigint({number}) ^ shiftleft(1L, 63)), 16, '0')"
