@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from evenhand.llm.batches import map_texts
 from evenhand.llm.expressions import text_of, with_fields
+from evenhand.llm.html_styles import Styles
 from evenhand.llm.html_tree import BLOCKS, HEADINGS, LISTS, SECTIONS, TABLE_PARTS, Element, parse
 
 NEVER_SHOWN = frozenset(
@@ -36,7 +37,6 @@ MAX_COLUMNS = 64
 MAX_COLUMN_WIDTH = 80
 
 UNEVEN_SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
-STYLE_RULE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -45,7 +45,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     Text is invisible in scripts, styles, templates, comments and closed dialogs, under the
     ``hidden`` attribute, and under ``display: none`` or ``visibility: hidden`` in a ``style``
-    attribute. Style sheets are not applied.
+    attribute or in the page's own style sheets; see :mod:`evenhand.llm.html_styles`.
 
     A null or empty page has an empty text, and a page without a title a null one. Broken or cut-off
     markup is read as a browser would read it. Each row is rendered alone and whole, so repeated
@@ -59,9 +59,9 @@ def render(page: bytes) -> tuple[str | None, str]:
 
     Each step yields the steps for its children, so that deep nesting needs no deep recursion.
     """
-    body, title = parse(page.decode(errors="replace"))
+    body, title, sheets = parse(page.decode(errors="replace"))
     canvas = _Canvas()
-    steps = [_draw(body, canvas, _Context())]
+    steps = [_draw(body, canvas, _Context(Styles(sheets)))]
     while steps:
         if step := next(steps[-1], None):
             steps.append(step)
@@ -73,6 +73,7 @@ def render(page: bytes) -> tuple[str | None, str]:
 class _Context(NamedTuple):
     """What an element inherits from those around it."""
 
+    styles: Styles
     visible: bool = True
     preformatted: bool = False
     indent: int = 0
@@ -166,9 +167,16 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
         return
     is_block = not display.startswith(("inline", "contents"))
     blank_line = tag in PARAGRAPHS and not (tag in LISTS and outer.markers)
-    if is_block:
-        canvas.break_block(blank_line)
+    # Boxes that a style lines up, such as the items of a menu, must not run into one word.
+    is_box = tag == "li" or (tag in OWN_LINE and display.startswith("inline-"))
 
+    def set_apart() -> None:
+        if is_block:
+            canvas.break_block(blank_line)
+        elif is_box:
+            canvas.write(" ", outer)
+
+    set_apart()
     marker = ""
     if tag in LISTS:
         context = context._replace(markers=_Markers(element))
@@ -195,8 +203,7 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
         canvas.write("\n".join(_aligned(rows)), context._replace(preformatted=True))
 
     canvas.marker = canvas.marker.removesuffix(marker)
-    if is_block:
-        canvas.break_block(blank_line)
+    set_apart()
 
 
 def _style(element: Element, outer: _Context) -> tuple[str, _Context]:
@@ -207,7 +214,7 @@ def _style(element: Element, outer: _Context) -> tuple[str, _Context]:
         return "none", outer
     display = "block" if tag in OWN_LINE else "inline"
     context = outer._replace(preformatted=True) if tag in PREFORMATTED else outer
-    for rule, value in STYLE_RULE.findall(attributes.get("style", "").lower()):
+    for rule, value in outer.styles.of(element).items():
         if rule == "display":
             display = value
         elif rule == "white-space":

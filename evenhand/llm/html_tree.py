@@ -65,8 +65,8 @@ class Element:
         self.holds_table = False
 
 
-def parse(source: str) -> tuple[Element, str | None]:
-    """The body of a page and its title. What belongs in the head stays in the body, unseen."""
+def parse(source: str) -> tuple[Element, str | None, list[Element]]:
+    """A page's body, title and style sheets. What belongs in the head stays in the body, unseen."""
     builder, at = _TreeBuilder(), 0
     source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
     while markup := MARKUP.search(source, at):
@@ -81,7 +81,8 @@ def parse(source: str) -> tuple[Element, str | None]:
                 builder.text(_unescape(content) if tag in ("textarea", "title") else content)
                 at += len(content)
     builder.text(_unescape(source[at:]))
-    return builder.body, builder.title and " ".join("".join(builder.title.children).split())
+    title = builder.title and " ".join("".join(builder.title.children).split())
+    return builder.body, title, builder.sheets
 
 
 def _unescape(text: str) -> str:
@@ -100,6 +101,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.body = Element("body")
         self.title: Element | None = None
+        self.sheets: list[Element] = []
         self._open = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
@@ -124,6 +126,8 @@ class _TreeBuilder:
         element = Element(tag, attributes)
         if tag == "title" and not self.title and not self._innermost(FOREIGN):
             self.title = element
+        if tag == "style" and not self._innermost(("template",)):
+            self.sheets.append(element)
         if tag == "table" and (outer := self._innermost(("table",))):
             self._open[outer].holds_table = True
         self._attach(element)

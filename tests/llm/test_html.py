@@ -22,6 +22,7 @@ LAYOUTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><li>f</ul>g": (
         "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng"
     ),
+    "<style>li{display:inline}p{display:inline-block}</style><li>a<li>b<p>c<p>d": "a b c d",
     "<ol><li hidden>a<li><p>b<li value=5>c</ol>": "1. b\n\n5. c",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>": "a\n  b\nc\n\n  d",
     "a<pre>\n b  c\n\n\td</pre>": "a\n\n b  c\n\n\td",
@@ -45,6 +46,38 @@ def test_layout(page):
     assert text_of(page) == LAYOUTS[page]
 
 
+SHEETS = {
+    "p { margin: 0 }": "a b c",
+    "/* i{display:none} */ .ad, .other { color: red; DISPLAY: none }": "a c",
+    "@import 'x'; I#last { visibility: hidden }": "a b",
+    ".Ad, i.ad, #ad { display: none }": "a b c",
+    ".ad { display: block } b { display: none }": "a\nb\nc",
+    ".ad { display: none } .wide { display: inline }": "a b c",
+    "b { display: none !important; display: block } .wide { display: inline }": "a c",
+    "u { display: none }": "a b c",
+    "u { display: none !important }": "b c",
+    "@media print { .ad { display: none } } i { display: none }": "a b",
+    ".ad { display: none } @media (min-width: 9px) { .wide { display: inline } }": "a b c",
+    ".ad, i { display: none } p > b:not(.x, i) { display: inline }": "a b",
+    "p b { display: none } body { display: none }": "a b c",
+    "} { display: none } .ad { display: none } i { display": "a c",
+}
+
+
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet):
+    body = "<p><u style='display:inline'>a</u> <b class='ad wide'>b</b> <i id=last>c</i></p>"
+    assert text_of(f"{body}<style>{sheet}</style>") == SHEETS[sheet]
+    assert text_of(f"<style media=print>{sheet}</style>{body}") == "a b c"
+    assert text_of(f"<template><style>{sheet}</style></template>{body}") == "a b c"
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}()[],;.#*:> p", "/*", "display:none", "display:block"])))
+def test_no_broken_style_sheet_is_an_error(shards):
+    assert text_of(f"<style>{''.join(shards)}</style><div>a</div>") == "a"
+
+
 TAGS = "p b a div ul li table tr td tbody caption pre br dd select option h1 button svg".split()
 
 
