@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import accumulate
 
 import pyarrow as pa
@@ -27,6 +28,11 @@ from evenhand.sources.storage import scratch_table
 # A task passes its tally on once it holds this many distinct pre-tokens.
 TALLY_ENTRIES = 2**18
 
+# In the table of common pre-tokens, a longer one goes by a mark and its digest, which no pre-token
+# can equal. So even a very long one that many documents share stays out of the shuffle.
+SPELLED_LENGTH = 32
+DIGEST_MARK = "#"
+
 
 def count_tokens(
     docs: DataFrame,
@@ -86,19 +92,24 @@ def _piece_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return distinct.withColumn("n_pieces", map_texts(F.col("pre_token"), count_pieces, "long"))
 
 
-def _commonest(pieces: DataFrame, n_common: int, max_bytes: int = 128) -> dict[str, int]:
-    """The pieces of the pre-tokens in most documents: at most ``n_common * max_bytes`` of text.
+def _commonest(pieces: DataFrame, n_common: int) -> dict[str, int]:
+    """The pieces of the pre-tokens in most documents: at most ``n_common`` short entries.
 
     The cut comes from a histogram of some hundred bins. A top-k would send every task's best
     ``n_common`` rows to a single one.
     """
-    short = pieces.where(F.octet_length("pre_token") <= max_bytes).where("n_documents > 1")
-    binned = short.withColumn("bin", F.floor(8 * F.log2("n_documents")))
+    binned = pieces.where("n_documents > 1").withColumn("bin", F.floor(8 * F.log2("n_documents")))
     sizes = sorted(binned.groupBy("bin").count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     fitting = [row.bin for row, total in zip(sizes, totals) if total <= n_common]
-    top = binned.where(F.col("bin").isin(fitting)).select("pre_token", "n_pieces").toArrow()
-    return dict(zip(top["pre_token"].to_pylist(), top["n_pieces"].to_pylist()))
+    digest = F.concat(F.lit(DIGEST_MARK), F.sha2("pre_token", 256))
+    key = F.when(F.length("pre_token") > SPELLED_LENGTH, digest).otherwise(F.col("pre_token"))
+    top = binned.where(F.col("bin").isin(fitting)).select(key.alias("key"), "n_pieces").toArrow()
+    return dict(zip(top["key"].to_pylist(), top["n_pieces"].to_pylist()))
+
+
+def _digest(pre_token: str) -> str:
+    return DIGEST_MARK + sha256(pre_token.encode()).hexdigest()
 
 
 def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: dict[str, int]) -> DataFrame:
@@ -111,7 +122,8 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: dict[str, int
     def summarise(text: bytes) -> tuple[int, list[tuple[str, int]]]:
         common_tokens, rare = 0, []
         for pre_token, frequency in Counter(split(text)).items():
-            if n_pieces := common.get(pre_token):
+            key = _digest(pre_token) if len(pre_token) > SPELLED_LENGTH else pre_token
+            if n_pieces := common.get(key):
                 common_tokens += frequency * n_pieces
             else:
                 rare.append((pre_token, frequency))

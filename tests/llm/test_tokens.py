@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from evenhand.llm import bpe, jobs
+from evenhand.llm import bpe, jobs, token_counts
 from evenhand.llm.token_counts import count_tokens
 from evenhand.llm.vocabulary import default_tokenizer, load_vocabulary
 from tests.compare import assert_rows
@@ -86,6 +86,20 @@ def test_odd_rows_are_counted_one_by_one(spark, library, n_common):
     assert_rows(count_tokens(docs, n_common=n_common), expected)
 
 
+def test_a_long_pre_token_that_many_documents_share_is_not_shuffled(spark, library, monkeypatch):
+    stored, store = [], token_counts.scratch_table
+
+    def recording(table):
+        stored.append(store(table))
+        return stored[-1]
+
+    monkeypatch.setattr(token_counts, "scratch_table", recording)
+    texts = [f"{'=' * 5000} {'é' * 32} {'😀' * 31} {prose(i, 1)}" for i in range(6)]
+    expected = [(i, len(text.encode()), len(ids_of(library, text))) for i, text in enumerate(texts)]
+    assert_rows(count_tokens(documents(spark, texts)), expected)
+    assert [len(row.rare) for row in stored[-1].collect()] == [1] * 6
+
+
 def test_both_jobs_agree_with_the_library_on_the_samples(spark, small, library):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small)}
     docs = [(key, text, ids_of(library, text)) for key, text in texts.items()]
