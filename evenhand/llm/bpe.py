@@ -34,7 +34,7 @@ CACHED_LENGTH = 32
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
-    """Adds ``token_ids``, equal to those of the ``tokenizers`` library for the file ``tokenizer``.
+    """Adds ``token_ids``, equal to those that its own library gives for the file ``tokenizer``.
 
     Nothing is added, truncated or padded, and a special token's string becomes that token. A null
     or empty text has no ids. Each row is encoded alone and whole, so repeated rows stay. Other

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.llm.batches import map_texts
-from evenhand.llm.bpe import Encoder
 from evenhand.llm.expressions import column, text_of
-from evenhand.llm.vocabulary import Vocabulary, load_vocabulary
+from evenhand.llm.piece_counters import PieceCounter, load_piece_counter
 from evenhand.sources.storage import scratch_table
 
 # A task passes its tally on once it holds this many distinct pre-tokens.
@@ -41,20 +40,20 @@ def count_tokens(
     text_col: str = "text",
     n_common: int = 2**18,
 ) -> DataFrame:
-    """``(id_col, n_bytes, n_tokens)`` for every row, as the ``tokenizers`` library would count.
+    """``(id_col, n_bytes, n_tokens)`` for every row, as the tokenizer's library would count.
 
-    Nothing is added, truncated or padded, and a special token's string counts as one token. A null
-    or empty text has 0 bytes and 0 tokens. Rows with null or repeated ids are counted one by one,
-    and other columns are ignored.
+    Nothing is added, truncated or padded. A special token's string is one token for a ``.json``
+    file, and ordinary text for the others. A null or empty text has 0 bytes and 0 tokens. Rows with
+    null or repeated ids are counted one by one, and other columns are ignored.
 
     Args:
-        tokenizer: The path of a byte-level BPE file.
+        tokenizer: The path of a ``.json``, ``.tiktoken`` or SentencePiece ``.model`` file.
         n_common: How many pre-tokens are sent to every task. It never changes a result.
     """
-    vocabulary = load_vocabulary(tokenizer)
+    counter = load_piece_counter(tokenizer)
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    pieces = scratch_table(_piece_counts(texts, vocabulary))
-    rows = scratch_table(_frequencies(texts, vocabulary, _commonest(pieces, n_common)))
+    pieces = scratch_table(_piece_counts(texts, counter))
+    rows = scratch_table(_frequencies(texts, counter, _commonest(pieces, n_common)))
 
     rare = rows.select("row", F.explode("rare").alias("pre_token", "frequency"))
     rare_tokens = F.sum(F.col("frequency") * F.col("n_pieces")).alias("rare_tokens")
@@ -65,9 +64,9 @@ def count_tokens(
     )
 
 
-def _piece_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _piece_counts(texts: DataFrame, counter: PieceCounter) -> DataFrame:
     """``(pre_token, n_documents, n_pieces)`` for each distinct pre-token of the corpus."""
-    split, encoder = vocabulary.pre_tokenizer.split, Encoder(vocabulary)
+    split, count = counter
 
     def as_batch(seen: Counter) -> pa.RecordBatch:
         columns = [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())]
@@ -84,7 +83,7 @@ def _piece_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         yield as_batch(seen)
 
     def count_pieces(pre_token: bytes) -> int:
-        return len(encoder.pieces(pre_token.decode()))
+        return count(pre_token.decode())
 
     encoded = texts.select(F.col("text").cast("binary"))
     tallies = encoded.mapInArrow(tally, "pre_token string, n long")
@@ -112,18 +111,18 @@ def _digest(pre_token: str) -> str:
     return DIGEST_MARK + sha256(pre_token.encode()).hexdigest()
 
 
-def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: dict[str, int]) -> DataFrame:
+def _frequencies(texts: DataFrame, counter: PieceCounter, common: dict[str, int]) -> DataFrame:
     """Each row's tokens from common pre-tokens, and the frequency of each of its rare ones.
 
     The row numbers are stable only once the result is stored.
     """
-    split = vocabulary.pre_tokenizer.split
+    split = counter.split
 
     def summarise(text: bytes) -> tuple[int, list[tuple[str, int]]]:
         common_tokens, rare = 0, []
         for pre_token, frequency in Counter(split(text)).items():
             key = _digest(pre_token) if len(pre_token) > SPELLED_LENGTH else pre_token
-            if n_pieces := common.get(key):
+            if (n_pieces := common.get(key)) is not None:
                 common_tokens += frequency * n_pieces
             else:
                 rare.append((pre_token, frequency))

@@ -1,13 +1,16 @@
-"""A byte-level BPE vocabulary, read from a file of the ``tokenizers`` library."""
+"""A byte-level BPE vocabulary, read from a file of the ``tokenizers`` or ``tiktoken`` library."""
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 from tokenizers.pre_tokenizers import ByteLevel
@@ -67,9 +70,44 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Reads a tokenizer file. Raises ``ValueError`` unless it is plain byte-level BPE."""
-    config = json.loads(Path(path or default_tokenizer()).read_text("utf-8"))
-    _require_plain_byte_bpe(config)
+    """Reads a ``.json`` or ``.tiktoken`` file. Raises ``ValueError`` unless :func:`is_byte_bpe`.
+
+    A ``.tiktoken`` file holds only ranks. It gets no special tokens and the byte-level split
+    pattern, so it must not be one that was made for another pattern.
+    """
+    path = str(path or default_tokenizer())
+    if not is_byte_bpe(path):
+        raise ValueError("only byte-level BPE without normalisation or affixes is supported")
+    content = Path(path).read_text("utf-8")
+    return _from_merges(json.loads(content)) if path.endswith(".json") else _from_ranks(content)
+
+
+def is_byte_bpe(path: str) -> bool:
+    """Whether a tokenizer file holds byte-level BPE without normalisation, affixes or chance."""
+    if not path.endswith(".json"):
+        return path.endswith(".tiktoken")
+    config = json.loads(Path(path).read_text("utf-8"))
+    model, splitter = config["model"], config["pre_tokenizer"] or {}
+    model_extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_extras = ("single_word", "lstrip", "rstrip")
+    return (
+        model["type"] == "BPE"
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not config["normalizer"]
+        and not any(model.get(extra) for extra in model_extras)
+        and not any(token[extra] for token in config["added_tokens"] for extra in token_extras)
+    )
+
+
+def any_of(strings: Iterable[str]) -> re.Pattern:
+    """A pattern that captures the longest of some strings, and matches nothing if there is none."""
+    longest_first = "|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
+    return re.compile(f"({longest_first or '(?!)'})")
+
+
+def _from_merges(config: dict) -> Vocabulary:
     others = [byte for byte in range(N_BYTES) if byte not in PRINTABLE_BYTES]
     names = [chr(N_BYTES + others.index(b) if b in others else b) for b in range(N_BYTES)]
     ranks = {name: rank for rank, name in enumerate(names)}
@@ -86,27 +124,31 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(spellings, ids, merges, specials, _pre_tokenizer(specials))
 
 
-def _pre_tokenizer(specials: Iterable[str]) -> PreTokenizer:
-    longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-    special = re.compile(f"({longest_first or '(?!)'})")
-    return PreTokenizer(special, _split_pattern(PLANE), _split_pattern(N_PLANES * PLANE))
+def _from_ranks(content: str) -> Vocabulary:
+    ids = {b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
+    spellings = [bytes([byte]) for byte in range(N_BYTES)]
+    if not ids.keys() >= set(spellings):
+        raise ValueError("each single byte must be a token")
+    spellings += sorted((spelling for spelling in ids if len(spelling) > 1), key=ids.get)
+    ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
+    merges = [_last_merge(spelling, ranks) for spelling in spellings[N_BYTES:]]
+    return Vocabulary(spellings, list(map(ids.get, spellings)), merges, {}, _pre_tokenizer([]))
 
 
-def _require_plain_byte_bpe(config: dict) -> None:
-    model, splitter = config["model"], config["pre_tokenizer"] or {}
-    model_extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_extras = ("single_word", "lstrip", "rstrip")
-    plain = (
-        model["type"] == "BPE"
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not config["normalizer"]
-        and not any(model.get(extra) for extra in model_extras)
-        and not any(token[extra] for token in config["added_tokens"] for extra in token_extras)
-    )
-    if not plain:
-        raise ValueError("only byte-level BPE without normalisation or affixes is supported")
+def _last_merge(spelling: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
+    """The two halves of a token: what the earlier merges make of its bytes."""
+    parts = [bytes([byte]) for byte in spelling]
+    while len(parts) > 2:
+        joined = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+        if min(joined) > ranks[spelling]:
+            raise ValueError("each token must be a merge of two earlier ones")
+        at = joined.index(min(joined))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]], ranks[parts[1]]
+
+
+def _pre_tokenizer(specials: Iterable[str]) -> PreTokenizer:
+    return PreTokenizer(any_of(specials), _split_pattern(PLANE), _split_pattern(N_PLANES * PLANE))
 
 
 def _split_pattern(limit: int) -> re.Pattern:
