@@ -54,6 +54,12 @@ PRINTED_CARD = (
     r"(?:(?=2[2-7]|[3-6])[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
 )
 
+# The names under which settings, forms and addresses carry a password.
+PASSWORD_NAME = "(?:[Pp]ass(?:word|wort|wd|phrase)|PASS(?:WORD|WORT|WD|PHRASE))"
+
+# What a template writes in place of a password starts with one of these.
+PLACEHOLDER = r"[$%*<{\[]"
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -64,7 +70,7 @@ class Recognizer:
         confirm: Whether a match is valid. A match that fails is dropped and not tried shorter.
         score: The score of a confirmed match before its context is weighed.
         supports, doubts: Lower-case words that make the match more or less likely.
-        triggers: Plain strings, one of which is in every match. A text with none is skipped.
+        triggers: Plain strings, one of which every match needs. A text with none is skipped.
     """
 
     kind: str
@@ -118,6 +124,11 @@ def _looks_random(value: Column) -> Column:
     return (_digit_count(value) >= 2) & value.rlike("[A-Za-z]") & (_variety(value) >= 10)
 
 
+def _looks_chosen(value: Column) -> Column:
+    """A word of prose has no digit, and code that fetches a password has brackets."""
+    return (_digit_count(value) > 0) & ~value.rlike(rf"^{PLACEHOLDER}|[(\[]")
+
+
 def _variety(value: Column) -> Column:
     return F.size(F.array_distinct(F.split(value, "")))
 
@@ -237,6 +248,23 @@ RECOGNIZERS = (
         supports="token secret password passwd key apikey bearer credential",
         doubts="commit checksum digest public",
     ),
+    Recognizer(
+        "password",
+        rf"""(?<={PASSWORD_NAME}["']? ?[:=] ?["']?)[^\s"',;&]{{6,}}+""",
+        confirm=_looks_chosen,
+        score=0.6,
+        supports="user username login account",
+        doubts="changed expires length policy",
+        triggers=("pass", "Pass", "PASS"),
+    ),
+    Recognizer(
+        "url_login",
+        r"(?<=://)[^\s/?#@:]*+:[^\s/?#@]++(?=@)",
+        confirm=lambda value: ~value.rlike(f":{PLACEHOLDER}"),
+        score=0.8,
+        doubts="placeholder",
+        triggers=("@",),
+    ),
     # The prefixes by which widely used services mark their keys, and JSON web tokens.
     Recognizer(
         "access_key",

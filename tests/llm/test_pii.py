@@ -101,6 +101,29 @@ def test_marked_keys_are_masked_without_context(spark):
     assert masked == [*cases.values(), *clean]
 
 
+def test_passwords_are_masked_in_settings_and_addresses(spark):
+    # These passwords are made up.
+    cases = {
+        "Password: madeup1 and": "Password: <PASSWORD> and",
+        '{"db_passwd": "mädeup!2"}': '{"db_passwd": "<PASSWORD>"}',
+        "DB_PASSWORD = 'madeup3'": "DB_PASSWORD = '<PASSWORD>'",
+        "?password=123456&next=1": "?password=<PASSWORD>&next=1",
+        "db://ann:madeup@localhost:1/x": "db://<URL_LOGIN>@localhost:1/x",
+        "db://:madeup@example.org/x": "db://<URL_LOGIN>/x",
+    }
+    clean = [
+        "Password: required",
+        "password = sha256(entered)",
+        "PASSWORD=${SECRET_1}",
+        "last changed password: 2020-01-01",
+        "db://ann:${SECRET}@localhost",
+        "http://localhost:8080/@ann",
+        "://" + "a:" * 100_000 + " @",
+    ]
+    masked = [row.text for row in in_order(pii.redact(documents(spark, [*cases, *clean])))]
+    assert masked == [*cases.values(), *clean]
+
+
 def test_context_moves_the_score_both_ways(spark):
     docs = documents(spark, ["host 10.0.0.1", "see 10.0.0.1", "version 10.0.0.1"])
     assert [row.spans[0].score for row in in_order(pii.find_spans(docs))] == [1.0, 0.7, 0.5]
