@@ -19,7 +19,7 @@ HIDING = frozenset({"none", "hidden", "collapse"})
 
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 DECLARATION = re.compile(
-    r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?"
+    r"(?:^|;)\s*(display|text-align|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?"
 )
 PLAIN_SELECTOR = re.compile(r"([\w-]*)((?:[.#][\w-]+)?)")
 ARGUMENT = re.compile(r"\([^()]*\)|\[[^\[\]]*\]")

@@ -7,10 +7,12 @@ columns. All visible text is kept; telling content from boilerplate is left to t
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import zip_longest
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,6 +30,20 @@ PREFORMATTED = frozenset("listing pre textarea xmp".split())
 PARAGRAPHS = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 OWN_LINE = BLOCKS | TABLE_PARTS | {"optgroup", "option"}
 INDENTED = frozenset("blockquote dd".split())
+BOXES = frozenset("button input li".split())
+
+# The kinds of form field that do not show their value.
+SILENT_FIELDS = frozenset("checkbox color file hidden image password radio range".split())
+
+# The sections of a table from top to bottom, wherever they are written.
+SECTION_ORDER = ("thead", "tbody", "tfoot")
+
+# The share of a cell's spare room that each alignment leaves before its text.
+ALIGNMENTS = {"center": 0.5, "right": 1.0, "end": 1.0}
+
+ROMAN_NUMERALS = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
 
 GUTTER = 2
 
@@ -45,7 +61,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     Text is invisible in scripts, styles, templates, comments and closed dialogs, under the
     ``hidden`` attribute, and under ``display: none`` or ``visibility: hidden`` in a ``style``
-    attribute or in the page's own style sheets; see :mod:`evenhand.llm.html_styles`.
+    attribute or in the page's own style sheets; see :mod:`evenhand.llm.html_styles`. The values
+    that form fields show are text, and so is what a click unfolds, in ``details`` or ``select``.
 
     A null or empty page has an empty text, and a page without a title a null one. Broken or cut-off
     markup is read as a browser would read it. Each row is rendered alone and whole, so repeated
@@ -77,6 +94,7 @@ class _Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     indent: int = 0
+    alignment: float = 0.0
     markers: _Markers | None = None
 
 
@@ -87,6 +105,7 @@ class _Cell(NamedTuple):
     context: _Context
     first: int
     end: int
+    alignment: float
     canvas: _Canvas
 
 
@@ -94,14 +113,18 @@ class _Markers:
     """The bullets or numbers of one list."""
 
     def __init__(self, owner: Element) -> None:
-        self._next = _integer(owner, "start", 1) if owner.tag == "ol" else None
+        self._kind = owner.attributes.get("type", "1") if owner.tag == "ol" else None
+        self._step = -1 if "reversed" in owner.attributes else 1
+        items = (isinstance(child, Element) and child.tag == "li" for child in owner.children)
+        self._next = _integer(owner, "start", sum(items) if self._step < 0 else 1)
 
     def take(self, item: Element) -> str:
-        if self._next is None:
+        if self._kind is None:
             return "- "
         number = _integer(item, "value", self._next)
-        self._next = number + 1
-        return f"{number}. "
+        self._next = number + self._step
+        numeral = _numeral(number, self._kind.lower())
+        return f"{numeral.upper() if self._kind.isupper() else numeral}. "
 
 
 class _Canvas:
@@ -167,8 +190,8 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
         return
     is_block = not display.startswith(("inline", "contents"))
     blank_line = tag in PARAGRAPHS and not (tag in LISTS and outer.markers)
-    # Boxes that a style lines up, such as the items of a menu, must not run into one word.
-    is_box = tag == "li" or (tag in OWN_LINE and display.startswith("inline-"))
+    # Boxes side by side, such as buttons or the items of a menu, must not run into one word.
+    is_box = tag in BOXES or (tag in OWN_LINE and display.startswith("inline-"))
 
     def set_apart() -> None:
         if is_block:
@@ -186,6 +209,8 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
         marker = (context.markers or _Markers(element)).take(element)
         context = context._replace(indent=context.indent + len(marker))
         canvas.marker += marker
+    elif tag == "input" and element.attributes.get("type", "").lower() not in SILENT_FIELDS:
+        canvas.write(element.attributes.get("value", "") if context.visible else "", context)
 
     rows = _table_rows(element, context) if tag == "table" else None
     for place, child in enumerate(element.children):
@@ -214,11 +239,16 @@ def _style(element: Element, outer: _Context) -> tuple[str, _Context]:
         return "none", outer
     display = "block" if tag in OWN_LINE else "inline"
     context = outer._replace(preformatted=True) if tag in PREFORMATTED else outer
-    for rule, value in outer.styles.of(element).items():
+    rules = outer.styles.of(element)
+    if tag in TABLE_PARTS and "align" in attributes:
+        rules.setdefault("text-align", attributes["align"].lower())
+    for rule, value in rules.items():
         if rule == "display":
             display = value
         elif rule == "white-space":
             context = context._replace(preformatted=value.startswith("pre"))
+        elif rule == "text-align":
+            context = context._replace(alignment=ALIGNMENTS.get(value, 0.0))
         elif value in ("visible", "hidden", "collapse"):
             context = context._replace(visible=value == "visible")
     return display, context
@@ -228,22 +258,22 @@ def _table_rows(table: Element, context: _Context) -> list[list[_Cell]] | None:
     """Places the cells in columns. ``None`` for a table that is too wide or only frames others."""
     if table.holds_table:
         return None
+    children = _shown_children(table, context._replace(indent=0, markers=None))
+    sections = [(child, inside) for child, inside in children if child.tag in SECTIONS]
     rows = []
-    for section, in_section in _shown_children(table, context._replace(indent=0, markers=None)):
-        if section.tag not in SECTIONS:
-            continue
-        busy_until: dict[int, int] = {}
+    for section, in_section in sorted(sections, key=lambda pair: SECTION_ORDER.index(pair[0].tag)):
+        busy_until: dict[int, float] = {}
         for row, in_row in _shown_children(section, in_section):
             cells, first = [], 0
-            for cell, _ in _shown_children(row, in_row):
+            for cell, in_cell in _shown_children(row, in_row):
                 while busy_until.get(first, 0) > len(rows):
                     first += 1
                 end = first + max(_integer(cell, "colspan", 1), 1)
                 if end > MAX_COLUMNS:
                     return None
-                last_row = len(rows) + _integer(cell, "rowspan", 1)
+                last_row = len(rows) + (_integer(cell, "rowspan", 1) or math.inf)
                 busy_until.update(dict.fromkeys(range(first, end), last_row))
-                cells.append(_Cell(cell, in_row, first, end, _Canvas()))
+                cells.append(_Cell(cell, in_row, first, end, in_cell.alignment, _Canvas()))
                 first = end
             rows.append(cells)
     return rows
@@ -270,8 +300,11 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             line, used = "", 0
             for cell, text in zip(row, texts):
                 if text:
-                    padding = max(starts[cell.first] - used, GUTTER if used else 0)
-                    line, used = line + " " * padding + text, used + padding + _width(text)
+                    width = _width(text)
+                    spare = max(starts[cell.end] - starts[cell.first] - GUTTER - width, 0)
+                    start = starts[cell.first] + int(spare * cell.alignment)
+                    padding = max(start - used, GUTTER if used else 0)
+                    line, used = line + " " * padding + text, used + padding + width
             yield line
 
 
@@ -283,6 +316,20 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(character) in "WF") for character in shown)
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A list's number in letters (``a``) or Roman numerals (``i``), or failing that in digits."""
+    numeral = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            numeral = ascii_lowercase[letter] + numeral
+    elif kind == "i" and 0 < number < 4000:
+        for symbol, worth in ROMAN_NUMERALS.items():
+            times, number = divmod(number, worth)
+            numeral += symbol * times
+    return numeral or str(number)
+
+
 def _integer(element: Element, attribute: str, default: int) -> int:
     number = INTEGER.match(element.attributes.get(attribute, ""))
     return int(number[1]) if number else default

@@ -68,7 +68,7 @@ class Element:
 def parse(source: str) -> tuple[Element, str | None, list[Element]]:
     """A page's body, title and style sheets. What belongs in the head stays in the body, unseen."""
     builder, at = _TreeBuilder(), 0
-    source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
+    source = re.sub("\r\n?", "\n", source.removeprefix("\ufeff")).replace("\0", "")
     while markup := MARKUP.search(source, at):
         builder.text(_unescape(source[at : markup.start()]))
         tag, at = (markup["tag"] or "").lower(), markup.end()
@@ -92,7 +92,8 @@ def _unescape(text: str) -> str:
 
 def _attributes(source: str) -> dict[str, str]:
     """Of two attributes with one name, the first counts."""
-    return {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)[::-1]}
+    found = ATTRIBUTE.findall(source)[::-1]
+    return {name.lower(): _unescape("".join(values)) for name, *values in found}
 
 
 class _TreeBuilder:

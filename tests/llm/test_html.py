@@ -34,6 +34,18 @@ LAYOUTS = {
     "<table><td>a<td><table><td>b<td>c</table></table>": "a\n\nb  c",
     "<a title='>' href=x>1 < 2 &amp;&nbsp;&#233;&bogus;</a></i><td>!<b": "1 < 2 & é&bogus;!",
     "<b><p>a</b>b</p></p>c</br>d": "ab\n\nc\nd",
+    "<pre>a\rb\r\nc</pre>": "a\nb\nc",
+    "<ol reversed><li>a<li>b<li>c</ol>": "3. a\n2. b\n1. c",
+    "<ol type=a start=0><li>a<li>b<li value=26>c<li>d</ol>": "0. a\na. b\nz. c\naa. d",
+    "<ol type=I start=4><li>a<li value=1999>b<li value=4000>c</ol>": "IV. a\nMCMXCIX. b\n4000. c",
+    "<table><tfoot><td>c<tbody><td>b<thead><td>a</table>": "a\nb\nc",
+    "<table><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><td>e</table>": "a  b\n   c\n   d\ne",
+    "<table><td>items<td>1000<tr align=right><td align=center>a<td>5</table>": (
+        "items  1000\n  a       5"
+    ),
+    "<style>.n{text-align:right}</style><table><td class=n align=left>1<tr><td>22": " 1\n22",
+    "a<input value='b &amp; c'><button>d</button><button>e</button>": "a b & c d e",
+    "<input type=HIDDEN value=a><input type=radio value=b><input hidden value=c>d": "d",
 }
 
 
