@@ -6,11 +6,17 @@ All but the last return the columns of their input, with ``n_chars`` kept true t
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.llm import jobs, mixing, pii, quality, simhash
 from evenhand.llm.expressions import text_of, word_count
+from evenhand.session import build_session
+from evenhand.sources.staging import stage_once
 from evenhand.sources.storage import scratch_table
 from evenhand.sources.tables import read_as_stored
 
@@ -53,14 +59,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Applies all stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    With ``output_dir``, the results outlive the application there, each under its stage's name. A
+    later run with the same folder trusts the stages that finished and does only the rest, so give
+    a changed corpus a new folder.
+    """
     docs = read_as_stored(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output_dir:
+            docs = stage_once(spark, partial(stage, spark, docs, sf_dir), f"{output_dir}/{name}")
+        else:
+            docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Runs or resumes the pipeline, and prints how much training data it gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to store in, or to resume from")
+    parser.add_argument("--local-cores", type=int, help="run on this many local cores")
+    args = parser.parse_args(argv)
+    encoded = run(build_session(args.local_cores), args.data, args.output)
+    n_rows, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_rows} rows with {n_tokens or 0} tokens in {args.output}")
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """Packs the whole row aside, where no column that an operator adds can replace part of it."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
@@ -70,3 +96,7 @@ def _with_true_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
