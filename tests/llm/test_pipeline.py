@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from evenhand.llm.vocabulary import default_tokenizer
+from tests.faults import Stop, files_in, stop_before_marker
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_decoys
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +41,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.token_ids == library.encode(final[row.doc_id]).ids for row in encoded)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, capsys, monkeypatch):
+    rows = [(i, prose(i, 60), None, "books", None) for i in range(8)]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    data, output = str(tmp_path), tmp_path / "output"
+    with stop_before_marker("_COMPLETE", after=2), pytest.raises(Stop):
+        corpus_pipeline.run(spark, data, str(output))
+    finished = {name: files_in(output / name) for name, _ in corpus_pipeline.STAGES[:2]}
+
+    encoded = corpus_pipeline.run(spark, data, str(output)).collect()
+    assert {name: files_in(output / name) for name in finished} == finished
+    assert sorted(row.training_index for row in encoded) == list(range(12))
+    assert {row.doc_id for row in encoded} == set(range(8))
+
+    stored = files_in(output)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda cores: spark)
+    corpus_pipeline.main(["--data", data, "--output", str(output)])
+    assert files_in(output) == stored
+    assert f"12 rows with {sum(row.n_tokens for row in encoded)} tokens" in capsys.readouterr().out
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
