@@ -19,7 +19,10 @@ JOBS = (
     jobs.token_counts,
     jobs.source_mix,
     jobs.token_round_trip,
+    jobs.piece_round_trip,
     jobs.nearest_neighbours,
+    jobs.ranked_documents,
+    jobs.conversation_trie,
 )
 
 

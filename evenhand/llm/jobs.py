@@ -11,8 +11,21 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.llm import bpe, html_text, licenses, mixing, neighbours, pii, quality, simhash
+from evenhand.llm import (
+    bpe,
+    html_text,
+    lexical_search,
+    licenses,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    sentence_pieces,
+    simhash,
+)
 from evenhand.llm.expressions import text_of, word_count
+from evenhand.llm.id_digests import digest_ids
+from evenhand.llm.prefix_trie import Trie, build_trie
 from evenhand.llm.substrings import remove_repeats
 from evenhand.llm.token_counts import count_tokens
 from evenhand.sources.tables import read_as_stored
@@ -127,10 +140,44 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip_digests(_documents(spark, data_dir))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, closed by the end id, and of their text."""
+    return _digests(sentence_pieces.round_trip(_documents(spark, data_dir), add_eos=True), " ")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    items = read_as_stored(spark, data_dir, "benchmark")
+    return lexical_search.search(_documents(spark, data_dir), items)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with the words that sharing it would save."""
+    return trie_report(build_trie(read_as_stored(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """The figures of each node, with a digest of the ids of the conversations that end there."""
+    ends = digest_ids(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ends.hint("merge"), "node", "left").select(
+        *"conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split(),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
     """Encodes and decodes: ``(doc_id, n_tokens, ids_sha256, decoded_sha256, *more_columns)``."""
-    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.round_trip(docs).select(
+    return _digests(bpe.round_trip(docs), ",", *more_columns)
+
+
+def definition(job: str) -> str:
+    """The plain DuckDB SQL that states a job's result, for the jobs that SQL can state."""
+    return files(__package__).joinpath("sql", f"{job}.sql").read_text("utf-8")
+
+
+def _digests(encoded: DataFrame, separator: str, *more_columns: str) -> DataFrame:
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), separator)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
@@ -139,10 +186,5 @@ def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
     )
 
 
-def definition(job: str) -> str:
-    """The plain DuckDB SQL that states a job's result, for the jobs that SQL can state."""
-    return files(__package__).joinpath("sql", f"{job}.sql").read_text("utf-8")
-
-
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents").select("doc_id", "text", *more_columns)
