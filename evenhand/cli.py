@@ -1,20 +1,28 @@
-"""The command line: list the jobs, run one, audit CSV files, or report on any scored table."""
+"""The command line: list the jobs, run one, load or audit files, or report on any table."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from evenhand.functions.reshape import literal_rows
 from evenhand.operators.fairness import fairness_report
 from evenhand.operators.prepare import require_columns
 from evenhand.plans import catalog
+from evenhand.plans.delivered import audit_deliveries
+from evenhand.plans.ingest import load_csv_files
 from evenhand.plans.report import audit_csv_files
+from evenhand.plans.screenings import AUDIT_COLUMNS
 from evenhand.session import build_session
-from evenhand.sources.csv import scan_csv
+from evenhand.sources.footers import check_columns
+from evenhand.sources.ordinary_csv import read_files
 from evenhand.sources.sinks import write_table
+from evenhand.sources.table_sets import TableSet
 from evenhand.sources.tables import verify_tables
 from evenhand.spec import AuditSpec
 
@@ -29,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.action(build_session(args.local_cores), args)
-    except ValueError as error:
+    except (ValueError, OSError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     result.show(args.show, truncate=False)
 
@@ -37,9 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[args.job]
     accepted = inspect.signature(job).parameters
-    options = {name: getattr(args, name) for name in ("strict", "every") if getattr(args, name)}
+    given = {name: getattr(args, name) for name in ("strict", "every", "store_dir")}
+    options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - accepted.keys():
-        raise ValueError(f"{args.job} does not take --{unknown.pop()}")
+        raise ValueError(f"{args.job} does not take --{min(unknown).replace('_', '-')}")
     verify_tables(spark, args.data)
     if "output_dir" in accepted:
         return job(spark, args.data, output_dir=args.output, **options)
@@ -50,7 +59,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     handling = {"strict": args.strict, "keep_invalid": args.keep_invalid}
     audit_csv_files(spark, args.source, args.output, dict(args.option), **handling)
-    return spark.read.parquet(f"{args.output}/metrics")
+    return TableSet(spark, args.output).read()["metrics"]
+
+
+def _audit_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return audit_deliveries(spark, args.source, args.output, args.needed, args.set_aside)
+
+
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_csv_files(spark, args.source, args.output, dict(args.option), args.strict)
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = TableSet(spark, args.output)
+    names = literal_rows(spark, "name", stored.read())
+    return names.withColumn("path", F.concat(F.lit(f"{stored.location()}/"), "name"))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,9 +88,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         unprivileged=[{args.group: value} for value in args.unprivileged],
     )
     if args.format == "csv":
-        table = scan_csv(spark, args.table)
+        table = read_files(spark, args.table).records
     else:
         table = spark.read.load(args.table, args.format)
+    if args.format == "parquet":
+        check_columns(table, PurePosixPath(args.table).name, spec.role_cols)
     require_columns(table, spec.role_cols)
     return fairness_report(table, spec)
 
@@ -87,12 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to store in; pass it again to resume")
     run.add_argument("--strict", action="store_true", help="stop on invalid rows")
     run.add_argument("--every", help="keep a streaming job running at this interval")
+    run.add_argument("--store-dir", help="folder in which jobs share the latest predictions")
     run.set_defaults(action=_run)
 
-    audit = commands.add_parser("audit-csv", parents=[common], help="audit headed CSV files")
-    audit.add_argument("source", help="a CSV file or a folder of them")
-    audit.add_argument("--output", required=True, help="folder for the report's tables")
-    audit.add_argument(
+    csv_files = argparse.ArgumentParser(add_help=False, parents=[common])
+    csv_files.add_argument("source", help="a CSV file or a folder of them")
+    csv_files.add_argument("--output", required=True, help="folder for the stored tables")
+    csv_files.add_argument(
         "--option",
         nargs=2,
         action="append",
@@ -100,11 +126,28 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "VALUE"),
         help="a setting of Spark's CSV reader, such as sep or encoding",
     )
+
+    load = commands.add_parser("load-csv", parents=[csv_files], help="store CSV files, typed")
+    load.add_argument("--strict", action="store_true", help="stop on malformed records")
+    load.set_defaults(action=_load_csv)
+
+    audit = commands.add_parser("audit-csv", parents=[csv_files], help="audit headed CSV files")
     invalid = audit.add_mutually_exclusive_group()
     invalid.add_argument("--strict", action="store_true", help="stop on invalid rows")
     invalid.add_argument("--keep-invalid", action="store_true", help="audit invalid rows too")
     audit.set_defaults(action=_audit_csv)
 
+    files = commands.add_parser("audit-files", parents=[common], help="audit Parquet deliveries")
+    files.add_argument("source", help="a folder with a file or subfolder per delivery")
+    files.add_argument("--output", required=True, help="folder for the stored tables")
+    files.add_argument("--needed", nargs="+", default=AUDIT_COLUMNS, metavar="COLUMN")
+    files.add_argument("--set-aside", action="store_true", help="skip incomplete deliveries")
+    files.set_defaults(action=_audit_files)
+
+    tables = commands.add_parser("tables", parents=[common], help="locate a report's tables")
+    tables.add_argument("output", help="the output folder of an audit or a load")
+    tables.set_defaults(action=_tables)
+
     report = commands.add_parser("report", parents=[common], help="eight metrics of any table")
     report.add_argument("table", help="path of the table")
     report.add_argument("--format", default="parquet", help="parquet (default), csv, orc or json")

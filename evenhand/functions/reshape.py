@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.functions.expressions import named, quoted
+from evenhand.functions.expressions import named, quoted, text
 
 
 def fan_out(df: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -22,6 +22,10 @@ def fan_out(df: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]
 
 def by_attribute(df: DataFrame, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, attribute, grp)``: each row once per attribute, with its value as text."""
+    if len(attributes) == 1:
+        # Unlike unpivoting, a projection keeps the rows' partitioning.
+        (only,) = attributes
+        return df.select(*keep, *named(attribute=text(only), grp=f"string({quoted(only)})"))
     values = [F.expr(f"string({name}) AS {name}") for name in map(quoted, attributes)]
     return df.unpivot(list(keep), values, "attribute", "grp")
 

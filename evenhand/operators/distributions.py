@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -15,12 +15,17 @@ from evenhand.functions.counts import LABELLED
 from evenhand.functions.expressions import double, is_finite, named
 from evenhand.functions.reshape import with_blank_rows
 from evenhand.operators.cases import cohort_rows, with_roles
-from evenhand.operators.ordered import exact_quantiles
+from evenhand.operators.ordered import Tallies, exact_quantiles, quantile_columns
 from evenhand.operators.sizing import lookup_join
 from evenhand.sources.storage import checkpoint
 from evenhand.spec import AuditSpec
 
 CURVE = ["grp", "label"]
+QUARTILES = {"q1": 1, "median": 2, "q3": 3}
+BOX = [*CURVE, *QUARTILES, "whisker_low", "whisker_high", "n_outliers"]
+
+# A curve needs two different scores to have a bandwidth.
+HAS_DENSITY = "low < high AND h > 0"
 
 # Tukey's fences lie this many interquartile ranges beyond the quartiles.
 FENCE = 1.5
@@ -63,19 +68,7 @@ def score_quartiles(df: DataFrame, spec: AuditSpec) -> DataFrame:
 
 def score_box(df: DataFrame, spec: AuditSpec) -> DataFrame:
     """Quartiles, the most extreme scores within the fences, and the number of scores beyond."""
-    counts = _ScoreCounts(df, spec)
-    inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
-    return (
-        counts.beside(_quartiles(counts.rows).drop("n"))
-        .groupBy(*CURVE, "q1", "median", "q3")
-        .agg(
-            *named(
-                whisker_low=f"min(score) FILTER (WHERE {inside})",
-                whisker_high=f"max(score) FILTER (WHERE {inside})",
-                n_outliers=f"sum(if({inside}, 0, n))",
-            )
-        )
-    )
+    return _summaries(_ScoreCounts(df, spec)).select(*BOX)
 
 
 def score_percentiles(df: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -98,13 +91,25 @@ def score_density(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: floa
     scores. A curve needs two different scores. The work is the distinct scores times the grid, so
     prefer :func:`approx_score_density` for a continuous score.
     """
-    return _exact_density(_ScoreCounts(df, spec), gridsize, cut)
+    counts = _ScoreCounts(df, spec)
+    means = counts.rows.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
+    shapes = counts.beside(means).groupBy(*CURVE).agg(*_shape(_spread_around("mean")))
+    return _kernel_sums(counts.beside(shapes.where(HAS_DENSITY)), gridsize, cut)
 
 
 def score_violin(df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: float = 2) -> DataFrame:
     """:func:`score_density` with each curve's :func:`score_quartiles`, from one scan."""
     counts = _ScoreCounts(df, spec)
-    return _exact_density(counts, gridsize, cut).join(_quartiles(counts.rows), CURVE)
+    return _violin(counts, _summaries(counts), gridsize, cut)
+
+
+def box_and_violin(
+    df: DataFrame, spec: AuditSpec, gridsize: int = 100, cut: float = 2
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`score_box` and :func:`score_violin`, sharing one scan and one summary per curve."""
+    counts = _ScoreCounts(df, spec)
+    summaries = checkpoint(_summaries(counts))
+    return summaries.select(*BOX), _violin(counts, summaries, gridsize, cut)
 
 
 def approx_score_density(
@@ -113,7 +118,7 @@ def approx_score_density(
     """:func:`score_density` to within 1% of each curve's peak, in two scans and no wide shuffle."""
     _require_unweighted(spec)
     scores = labelled_scores(df, spec)
-    shapes = _curve_shapes(scores, "stddev_samp(score)")
+    shapes = scores.groupBy(*CURVE).agg(*_shape("stddev_samp(score)")).where(HAS_DENSITY)
     bins = (
         lookup_join(scores, shapes, CURVE)
         .groupBy(*shapes.columns, *named(bin=f"floor((score - low) / h * {BINS_PER_BANDWIDTH})"))
@@ -144,46 +149,58 @@ def approx_score_quartiles(
 
 
 class _ScoreCounts:
-    """Each curve's weighted scores, stored for repeated reading unless they came as counts."""
+    """Each curve's weighted scores, stored for repeated reading and sized while they are stored."""
 
     def __init__(self, df: DataFrame, spec: AuditSpec) -> None:
-        self.rows = labelled_scores(df, spec)
-        if not spec.weight_col:
-            self.rows = checkpoint(self.rows.groupBy(*CURVE, "score").agg(*named(n="sum(n)")))
-        self._n_curves = self.rows.select(*CURVE).distinct().count()
+        tallies = Tallies.of(labelled_scores(df, spec), CURVE, "score", ["n"])
+        self.tallies, self._max_curves = tallies.stored()
+        self.rows = self.tallies.values
 
     def beside(self, figures: DataFrame) -> DataFrame:
         """Puts each curve's one row of figures beside its scores."""
-        return lookup_join(self.rows, figures, CURVE, lookup_rows=self._n_curves)
+        return lookup_join(self.rows, figures, CURVE, lookup_rows=self._max_curves)
 
 
-def _quartiles(counts: DataFrame) -> DataFrame:
-    steps = {"q1": 1, "median": 2, "q3": 3}
-    picks = {name: f"max(quantile) FILTER (WHERE step = {step})" for name, step in steps.items()}
-    return exact_quantiles(counts, CURVE, "score", 4).groupBy(*CURVE, "n").agg(*named(**picks))
+def _quartiles(counts: DataFrame | Tallies) -> DataFrame:
+    return quantile_columns(counts, CURVE, "score", 4, QUARTILES)
 
 
-def _exact_density(counts: _ScoreCounts, gridsize: int, cut: float) -> DataFrame:
-    means = counts.rows.groupBy(*CURVE).agg(*named(mean="sum(double(score) * n) / sum(n)"))
-    spread = "sqrt(try_divide(sum(n * pow(score - mean, 2)), sum(n) - 1))"
-    shapes = _curve_shapes(counts.beside(means), spread)
-    return _kernel_sums(counts.beside(shapes), gridsize, cut)
+def _summaries(counts: _ScoreCounts) -> DataFrame:
+    """Each curve's :data:`BOX` and its :func:`_shape`."""
+    inside = f"score BETWEEN q1 - {FENCE} * (q3 - q1) AND q3 + {FENCE} * (q3 - q1)"
+    box = named(
+        whisker_low=f"min(score) FILTER (WHERE {inside})",
+        whisker_high=f"max(score) FILTER (WHERE {inside})",
+        n_outliers=f"sum(if({inside}, 0, n))",
+    )
+    curves = counts.beside(_quartiles(counts.tallies).drop("n")).groupBy(*CURVE, *QUARTILES)
+    return curves.agg(*box, *_shape(_spread_around("median")))
 
 
-def _curve_shapes(scores: DataFrame, spread: str) -> DataFrame:
-    """Size, extremes and bandwidth ``h`` of each curve that has two different scores."""
-    shapes = scores.groupBy(*CURVE).agg(
-        *named(
-            size="sum(n)",
-            low="double(min(score))",
-            high="double(max(score))",
-            h=f"{spread} * pow(sum(n), -0.2D)",
-        )
+def _violin(counts: _ScoreCounts, summaries: DataFrame, gridsize: int, cut: float) -> DataFrame:
+    points = counts.beside(summaries.where(HAS_DENSITY))
+    outline = _kernel_sums(points, gridsize, cut, "size", *QUARTILES)
+    return outline.selectExpr(*CURVE, "grid_index", "x", "density", "size AS n", *QUARTILES)
+
+
+def _spread_around(centre: str) -> str:
+    """The standard deviation. No digits cancel, since the centre is within one of the mean."""
+    offset = f"(score - {centre})"
+    squares = f"sum(n * pow({offset}, 2)) - pow(sum(n * {offset}), 2) / sum(n)"
+    return f"sqrt(try_divide({squares}, sum(n) - 1))"
+
+
+def _shape(spread: str) -> list[Column]:
+    """Aggregates for a curve's size, extremes and bandwidth ``h``."""
+    return named(
+        size="sum(n)",
+        low="double(min(score))",
+        high="double(max(score))",
+        h=f"{spread} * pow(sum(n), -0.2D)",
     )
-    return shapes.where("low < high AND h > 0")
 
 
-def _kernel_sums(points: DataFrame, gridsize: int, cut: float) -> DataFrame:
+def _kernel_sums(points: DataFrame, gridsize: int, cut: float, *keep: str) -> DataFrame:
     """Sums the kernels of weighted points, each carrying its curve's shape, over the grid."""
     if gridsize < 2:
         raise ValueError("a density grid needs at least two points")
@@ -193,7 +210,7 @@ def _kernel_sums(points: DataFrame, gridsize: int, cut: float) -> DataFrame:
     return (
         points.withColumn("grid_index", F.expr(f"explode(sequence(0, {gridsize - 1}))"))
         .withColumn("x", F.expr(x))
-        .groupBy(*CURVE, "grid_index", "x")
+        .groupBy(*CURVE, "grid_index", "x", *keep)
         .agg(*named(density=f"if(sum({kernel}) < {double(SMALLEST_DENSITY)}, 0, sum({kernel}))"))
     )
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions import metrics
-from evenhand.functions.counts import cohort_tally, count_where
+from evenhand.functions.counts import cohort_tally
 from evenhand.functions.expressions import named, text
 from evenhand.functions.reshape import fan_out
 from evenhand.operators.cases import cohort_counts, cohort_rows, group_counts
-from evenhand.operators.validation import rejection_reason, require_valid
+from evenhand.operators.validation import measure_valid
 from evenhand.spec import AuditSpec
 
 
@@ -23,7 +23,7 @@ def fairness_report(
 
     The table is taken as it is: an unknown label counts in its cohort's size but in no error rate.
     """
-    return _metric_rows(cohort_counts(df, spec), names)
+    return metric_rows(cohort_counts(df, spec), names)
 
 
 def disparate_impact_labels(df: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -130,7 +130,7 @@ def classifier_audit(df: DataFrame, spec: AuditSpec, strict: bool = False) -> Da
         ["n_u", "n_p"],
         [{"positive_label": "1"} | as_is, {"positive_label": "0"} | flipped],
     )
-    return _metric_rows(both, metrics.CLASSIFIER_METRICS, keep=["positive_label"])
+    return metric_rows(both, metrics.CLASSIFIER_METRICS, keep=["positive_label"])
 
 
 def acceptance_check(
@@ -191,16 +191,17 @@ def inequality_index(df: DataFrame, spec: AuditSpec) -> DataFrame:
     return fan_out(sums, [], rows)
 
 
-def _metric_rows(counts: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+def metric_rows(
+    counts: DataFrame,
+    names: Iterable[str] = tuple(metrics.FAIRNESS_METRICS),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``(*keep, metric, value)`` from rows that hold both cohorts' counts."""
     rows = ({"metric": text(name), "value": metrics.FORMULAS[name]} for name in names)
     return fan_out(counts, keep, rows)
 
 
 def _valid_counts(df: DataFrame, spec: AuditSpec, positive: int, strict: bool) -> DataFrame:
     """The cohort counts of the valid rows, with ``n_invalid`` for the others."""
-    if strict:
-        require_valid(df, spec)
-    return cohort_rows(df.withColumn("rejection", rejection_reason(spec)), spec).agg(
-        *cohort_tally(positive, within="rejection IS NULL"),
-        *named(n_invalid=count_where("rejection IS NOT NULL")),
-    )
+    of_valid = cohort_tally(positive, within="rejection IS NULL")
+    return measure_valid(cohort_rows(df, spec), spec, of_valid, strict)

@@ -9,18 +9,20 @@ row per range. Tied values are merged first, so a heavy tie is a single row.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from evenhand.functions.expressions import named
 from evenhand.operators.sizing import lookup_join, shuffle_width
-from evenhand.sources.storage import checkpoint
+from evenhand.sources.storage import checkpoint, observed
 
 RANGE = "value_range"
+IS_TOTAL = "is_range_total"
 
 # Ranges are sized to keep every task busy, within these bounds on their rows.
 MIN_RANGE_ROWS = 10_000
@@ -30,8 +32,46 @@ MAX_RANGE_ROWS = 20_000_000
 SAMPLED_ROWS_PER_RANGE = 100
 
 
+class Tallies(NamedTuple):
+    """Measures per key and distinct value, and in the same table their total in each range."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        measures: Sequence[str],
+        combine: str = "sum",
+    ) -> Tallies:
+        """Merges rows; the arguments are those of :func:`running_totals`."""
+        merged = _merged(measures, combine)
+        rows = rows.select(*keys, value, *measures)
+        if not _has_fixed_ranges(rows, value):
+            # Every value will be shuffled, so the input is read once and cut by its counts.
+            rows = checkpoint(rows.groupBy(*keys, value).agg(*merged))
+        return _tally_ranged(_with_ranges(rows, value)[0], keys, value, merged)
+
+    @property
+    def values(self) -> DataFrame:
+        """The rows of single values."""
+        return self.rows.where(f"NOT {IS_TOTAL}").drop(IS_TOTAL)
+
+    @property
+    def totals(self) -> DataFrame:
+        """The rows of whole ranges."""
+        return self.rows.where(IS_TOTAL)
+
+    def stored(self) -> tuple[Tallies, int]:
+        """A copy for repeated reading, and its number of ranges, which no count of keys exceeds."""
+        rows, seen = observed(self.rows, checkpoint, n_ranges=f"count_if({IS_TOTAL})")
+        return Tallies(rows), seen["n_ranges"]
+
+
 def running_totals(
-    rows: DataFrame,
+    rows: DataFrame | Tallies,
     keys: Sequence[str],
     value: str,
     measures: Sequence[str],
@@ -54,17 +94,9 @@ def running_totals(
     """
     order = F.desc_nulls_first if descending else F.asc_nulls_first
     combined = {name: F.expr(f"{combine}({name})") for name in measures}
-    merged = named(**{name: f"{combine}({name})" for name in measures})
-    rows = rows.select(*keys, value, *measures)
-    if not (only or _has_fixed_ranges(rows, value)):
-        # Every value will be shuffled, so the input is read once and the cuts come from its counts.
-        rows = checkpoint(rows.groupBy(*keys, value).agg(*merged))
-    ranged, n_cuts = _with_ranges(rows, value)
-
-    def per_value(source: DataFrame) -> DataFrame:
-        return source.groupBy(*keys, RANGE, value).agg(*merged)
+    merged = _merged(measures, combine)
 
-    def per_range(source: DataFrame) -> DataFrame:
+    def with_balances(totals: DataFrame) -> DataFrame:
         across = Window.partitionBy(*keys).orderBy(order(RANGE))
         ends = {"before": -1, "through": Window.currentRow, "total": Window.unboundedFollowing}
         frames = {
@@ -75,19 +107,27 @@ def running_totals(
             for name, column in combined.items()
             for part, frame in frames.items()
         }
-        return source.groupBy(*keys, RANGE).agg(*merged).withColumns(balances)
+        return totals.withColumns(balances)
+
+    if isinstance(rows, Tallies):
+        tallies = rows
+    elif only:
+        ranged, n_cuts = _with_ranges(rows.select(*keys, value, *measures), value)
+        tallies = None if n_cuts else _tally_ranged(ranged, keys, value, merged)
+    else:
+        tallies = Tallies.of(rows, keys, value, measures, combine)
 
-    if only and n_cuts:
+    if tallies is None:
         # One more scan finds the wanted ranges, and only their rows are ever shuffled.
-        ranges = checkpoint(per_range(ranged).where(only))
+        ranges = with_balances(ranged.groupBy(*keys, RANGE).agg(*merged)).where(only)
+        ranges, seen = observed(ranges, checkpoint, n_rows="count(*)")
         slot = F.struct(*keys, RANGE).alias("slot")
         wanted = lookup_join(
-            ranged.select("*", slot), ranges.select(slot), ["slot"], "left_semi", ranges.count()
+            ranged.select("*", slot), ranges.select(slot), ["slot"], "left_semi", seen["n_rows"]
         )
-        values = per_value(wanted)
+        values = wanted.groupBy(*keys, RANGE, value).agg(*merged)
     else:
-        values = per_value(ranged)
-        ranges = per_range(values)
+        values, ranges = tallies.values, with_balances(tallies.totals)
 
     # An opening balance has a null value, which sorts it ahead of the range's own rows.
     openings = ranges.select(
@@ -117,17 +157,54 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int
     Each row stands for ``n`` cases. A quantile is the value at position ``step * (n - 1) / parts``
     of the key's sorted cases, interpolated linearly (Hyndman and Fan 1996, type 7).
     """
-    # A value matters to the steps whose position lies less than 1 away from one of its own.
+    at_step = _interpolated("x", "step", parts)
+    steps = _step_neighbours(rows, keys, value, parts).groupBy(*keys, "n", "step")
+    return steps.agg(*named(quantile=at_step))
+
+
+def quantile_columns(
+    rows: DataFrame | Tallies, keys: Sequence[str], value: str, parts: int, steps: Mapping[str, int]
+) -> DataFrame:
+    """``(*keys, n, *steps)``: some of :func:`exact_quantiles`, side by side under given names."""
+    columns = {
+        name: _interpolated(f"if(step = {step}, x, NULL)", str(step), parts)
+        for name, step in steps.items()
+    }
+    return _step_neighbours(rows, keys, value, parts).groupBy(*keys, "n").agg(*named(**columns))
+
+
+def _step_neighbours(
+    rows: DataFrame | Tallies, keys: Sequence[str], value: str, parts: int
+) -> DataFrame:
+    """``(*keys, n, x, step)`` for each value with a position less than 1 away from the step's."""
     first = f"if(n_through = n, 0, (n_through - n - 1) * {parts} div nullif(n_total - 1, 0) + 1)"
     last = f"least({parts}, (n_through * {parts} - 1) div nullif(n_total - 1, 0))"
-    neighbours = running_totals(rows, keys, value, ["n"], only=f"{first} <= {last}").select(
+    return running_totals(rows, keys, value, ["n"], only=f"{first} <= {last}").select(
         *keys,
         *named(n="n_total", x=f"double({value})", step=f"explode(sequence({first}, {last}))"),
     )
-    fraction = f"step * (n - 1) % {parts} / {parts}"
-    return neighbours.groupBy(*keys, "n", "step").agg(
-        *named(quantile=f"min(x) + (max(x) - min(x)) * ({fraction})")
-    )
+
+
+def _interpolated(neighbour: str, step: str, parts: int) -> str:
+    fraction = f"{step} * (n - 1) % {parts} / {parts}"
+    return f"min({neighbour}) + (max({neighbour}) - min({neighbour})) * ({fraction})"
+
+
+def _merged(measures: Sequence[str], combine: str) -> list[Column]:
+    return named(**{name: f"{combine}({name})" for name in measures})
+
+
+def _tally_ranged(
+    ranged: DataFrame, keys: Sequence[str], value: str, merged: Sequence[Column]
+) -> Tallies:
+    """Each row also counts under a null value, so values and ranges share one shuffle.
+
+    The two are told apart by an aggregate. A test of the value itself would be pushed below the
+    shuffle, and the input would then be read once for each.
+    """
+    twice = ranged.withColumn(value, F.expr(f"explode(array({value}, NULL))"))
+    is_total = F.expr(f"bool_and({value} IS NULL) AS {IS_TOTAL}")
+    return Tallies(twice.groupBy(*keys, RANGE, value).agg(*merged, is_total))
 
 
 def _has_fixed_ranges(rows: DataFrame, value: str) -> bool:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import LABELLED, count_where, tally
-from evenhand.functions.expressions import any_of, named, quoted
+from evenhand.functions.expressions import any_of, named, quoted, text
 from evenhand.operators.cases import with_roles
-from evenhand.sources.storage import checkpoint
+from evenhand.sources.storage import checkpoint, observed
 from evenhand.spec import AuditSpec
 
 RULES = {
@@ -31,8 +31,8 @@ class InvalidDataError(ValueError):
     """A strict audit met invalid rows. ``violations`` maps each broken rule to its row count."""
 
     def __init__(self, violations: Mapping[str, int]) -> None:
-        self.violations = dict(violations)
-        listed = ", ".join(f"{rule} ({count})" for rule, count in sorted(violations.items()))
+        self.violations = {rule: count for rule, count in sorted(violations.items()) if count}
+        listed = ", ".join(f"{rule} ({count})" for rule, count in self.violations.items())
         super().__init__(f"the table is unfit for an audit: {listed}")
 
 
@@ -42,16 +42,14 @@ def validate_dataset(df: DataFrame, spec: AuditSpec, strict: bool = False) -> Da
     With ``strict``, raises :class:`InvalidDataError` on any violation but a missing score.
     """
     unusable = [_missing_feature(spec), *_bad_categories(spec).values()]
-    counts = (
-        with_roles(df.withColumn("lacks_feature", any_of(unusable)), spec)
-        .agg(*named(**{rule: count_where(broken) for rule, broken in RULES.items()}))
-        .unpivot([], list(RULES), "rule", "n_violations")
-    )
-    if not strict:
-        return counts
-    counts = checkpoint(counts)
-    _raise_on_any(counts.where("n_violations > 0").where(~F.col("rule").isin(*TOLERATED_RULES)))
-    return counts
+    rows = with_roles(df.withColumn("lacks_feature", any_of(unusable)), spec)
+    counts = rows.agg(*named(**{rule: count_where(broken) for rule, broken in RULES.items()}))
+    if strict:
+        fatal = {rule: f"max({rule})" for rule in RULES if rule not in TOLERATED_RULES}
+        counts, violations = observed(counts, checkpoint, **fatal)
+        if any(violations.values()):
+            raise InvalidDataError(violations)
+    return counts.unpivot([], list(RULES), "rule", "n_violations")
 
 
 def rejection_tests(spec: AuditSpec) -> dict[str, Column]:
@@ -70,11 +68,26 @@ def rejection_reason(spec: AuditSpec) -> Column:
     return F.coalesce(*(F.when(test, reason) for reason, test in rejection_tests(spec).items()))
 
 
-def require_valid(df: DataFrame, spec: AuditSpec) -> None:
-    """Raises :class:`InvalidDataError` if any row of either cohort has a reason to be rejected."""
-    rows = with_roles(df.withColumn("rejection", rejection_reason(spec)), spec)
-    invalid = rows.where("(in_u OR in_p) AND rejection IS NOT NULL")
-    _raise_on_any(invalid.groupBy("rejection").sum("weight"))
+def measure_valid(
+    rows: DataFrame, spec: AuditSpec, aggregates: Sequence[Column], strict: bool = False
+) -> DataFrame:
+    """One row of ``aggregates`` and ``n_invalid``, validated in the same scan that measures it.
+
+    ``rows`` have their roles, and the aggregates should count those ``WHERE rejection IS NULL``.
+    With ``strict``, the row is computed at once, and :class:`InvalidDataError` is raised in its
+    place if any row was rejected.
+    """
+    reasons = list(rejection_tests(spec))
+    per_reason = ", ".join(count_where(f"rejection = {text(reason)}") for reason in reasons)
+    counts = rows.withColumn("rejection", rejection_reason(spec)).agg(
+        *aggregates,
+        *named(n_invalid=count_where("rejection IS NOT NULL"), per_reason=f"array({per_reason})"),
+    )
+    if strict:
+        counts, seen = observed(counts, checkpoint, per_reason="max(per_reason)")
+        if any(seen["per_reason"]):
+            raise InvalidDataError(dict(zip(reasons, seen["per_reason"])))
+    return counts.drop("per_reason")
 
 
 def exclusion_funnel(df: DataFrame, spec: AuditSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -135,10 +148,3 @@ def _bad_categories(spec: AuditSpec) -> dict[str, Column]:
         f"bad_{column}": ~F.col(column).isin(*allowed).eqNullSafe(True)
         for column, allowed in spec.category_cols.items()
     }
-
-
-def _raise_on_any(violations: DataFrame) -> None:
-    """Takes ``(rule, count)`` rows, of which there is at most one per rule."""
-    found = dict(violations.collect())
-    if found:
-        raise InvalidDataError(found)

@@ -1,12 +1,15 @@
-"""Jobs that read the agencies' CSV exports."""
+"""Jobs that read the agencies' CSV exports, and any other CSV files."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from evenhand.sources import csv, exports, staging
+from evenhand.sources import csv, exports, ordinary_csv, staging
 from evenhand.sources.sinks import write_table
 from evenhand.sources.storage import fresh_folder
+from evenhand.sources.table_sets import TableSet
 from evenhand.sources.tables import read_table
 
 
@@ -40,5 +43,27 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.infer_types(exports.export_fields(_exports(spark, data_dir)), exports.RECORD.names)
 
 
+def load_csv_files(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    options: Mapping[str, str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Loads any file or folder of ordinary CSV into a typed table, and returns the stored rows.
+
+    Names and types are inferred by :func:`evenhand.sources.ordinary_csv.read_files`. ``output_dir``
+    gets a :class:`TableSet` that replaces an earlier one: ``records``, and a ``quarantine`` of the
+    lines with a wrong number of fields. With ``strict``, such a line raises ``ValueError`` instead.
+    """
+    loaded = ordinary_csv.read_files(spark, csv_path, options)
+    if strict and loaded.n_malformed:
+        file = loaded.malformed.first().file
+        raise ValueError(f"{loaded.n_malformed} records do not fit their header, as in {file}")
+    with TableSet(spark, output_dir).rewrite() as draft:
+        draft.add(records=loaded.records, quarantine=loaded.malformed)
+    return draft.stored()["records"]
+
+
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")

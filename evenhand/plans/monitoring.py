@@ -25,9 +25,11 @@ def apply_outcome_reports(
     """Merges each year's late outcomes, corrections and erasures into the stored screenings."""
     folder = output_dir or fresh_folder(spark, "outcome_reports")
     table = CaseTable(spark, SPEC, folder)
-    for name, screenings in deliveries(spark, data_dir, "screenings", folder):
+    needs = [SPEC.id_col, *SPEC.role_cols]
+    for name, screenings in deliveries(spark, data_dir, "screenings", folder, needs):
         table.insert(screenings, name)
-    for name, reports in deliveries(spark, data_dir, "outcome_reports", folder):
+    needs = [SPEC.id_col, SPEC.label_col, "report_id", "reported_at", "filed_at", "expunged"]
+    for name, reports in deliveries(spark, data_dir, "outcome_reports", folder, needs):
         table.apply(reports, name, batch=F.year("filed_at"))
     table.compact()
     current = table.read()
@@ -40,7 +42,8 @@ def incremental_audit(
     """Adds each year's filings to stored monthly confusion counts, without recounting old ones."""
     folder = output_dir or fresh_folder(spark, "incremental_audit")
     counts = MonthlyCounts(spark, SPEC, folder, "screened_at", by=["agency_id"])
-    for name, screenings in deliveries(spark, data_dir, "screenings", folder):
+    needs = [*SPEC.role_cols, "agency_id", "screened_at", "filed_at"]
+    for name, screenings in deliveries(spark, data_dir, "screenings", folder, needs):
         counts.add(filter_groups(screenings, "race", RACES), name, batch=F.year("filed_at"))
     return counts.read()
 

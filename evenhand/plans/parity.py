@@ -14,8 +14,9 @@ def fairness_report(spark: SparkSession, data_dir: str, spec: AuditSpec = SPEC)
     """Reports all eight between-group metrics of the screenings as they are, from one scan.
 
     Pass another ``spec`` to change the columns, the groups, the threshold or the positive label.
+    Raises ``MissingColumnsError`` if any file of the table lacks one of its columns.
     """
-    return fairness.fairness_report(all_screenings(spark, data_dir), spec)
+    return fairness.fairness_report(all_screenings(spark, data_dir, spec.role_cols), spec)
 
 
 def label_fairness_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

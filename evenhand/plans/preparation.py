@@ -32,14 +32,15 @@ def prepare_audit_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Builds and stores the audit's working table, replacing an earlier one."""
-    table = working_table(read_as_stored(spark, data_dir, "screenings"), keep=["screening_id"])
+    stored = read_as_stored(spark, data_dir, "screenings", ["screening_id", *AUDIT_COLUMNS])
+    table = working_table(stored, keep=["screening_id"])
     table = prepare.cast_label(table, "two_year_recid", "two_year_recid_binary")
     return sinks.write_table(table, output_dir or fresh_folder(spark, "prepare"), "audit_table")
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the eleven columns that the audit uses, for every screening."""
-    return prepare.project_columns(all_screenings(spark, data_dir), AUDIT_COLUMNS)
+    return prepare.project_columns(all_screenings(spark, data_dir, AUDIT_COLUMNS), AUDIT_COLUMNS)
 
 
 def filter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,9 @@ def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the all-numeric table of encoded attributes, features, label and decision."""
-    screenings = prepare.filter_groups(read_as_stored(spark, data_dir, "screenings"), "race", RACES)
+    needs = [*BINARY_CODES, *SPEC.feature_cols, *SPEC.role_cols]
+    stored = read_as_stored(spark, data_dir, "screenings", needs)
+    screenings = prepare.filter_groups(stored, "race", RACES)
     return prepare.feature_frame(screenings, SPEC, BINARY_CODES, "predicted_high_risk")
 
 
@@ -111,7 +114,8 @@ def confusion_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarises the working table: its shape, groups, score range and flagged share."""
-    return profile.dataset_profile(working_table(all_screenings(spark, data_dir)), SPEC)
+    table = working_table(all_screenings(spark, data_dir, AUDIT_COLUMNS))
+    return profile.dataset_profile(table, SPEC)
 
 
 def distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:

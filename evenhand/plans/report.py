@@ -1,21 +1,46 @@
-"""The whole audit as a folder of stored tables."""
+"""The whole audit as a set of stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenhand.functions.expressions import text
 from evenhand.operators import distributions, fairness, groups, prepare, profile, validation
 from evenhand.operators.cases import condense
-from evenhand.plans.screenings import AUDIT_COLUMNS, RACES, SPEC, all_screenings, working_table
-from evenhand.sources import exports, ordinary_csv, sinks
+from evenhand.plans.screenings import (
+    AUDIT_COLUMNS,
+    RACES,
+    SEXES,
+    SPEC,
+    all_screenings,
+    working_table,
+)
+from evenhand.sources import exports, ordinary_csv, table_sets
 from evenhand.sources.staging import Source
-from evenhand.sources.storage import checkpoint, fresh_folder, scratch_table
+from evenhand.sources.storage import checkpoint, fresh_folder, observed, scratch_table
+from evenhand.sources.table_sets import Draft, TableSet
 from evenhand.sources.tables import read_table
-from evenhand.spec import AuditSpec
+
+# Every kind of case that the working table can hold, apart from its score. Null is any other value.
+CELLS = list(product(RACES, (*SEXES, None), (0, 1, None), (0, 1)))
+CELL_SIZES = pa.schema(
+    {
+        "race": pa.string(),
+        "sex": pa.string(),
+        "two_year_recid": pa.int32(),
+        "predicted_high_risk": pa.int32(),
+        "n_cases": pa.int64(),
+    }
+)
+COUNT_SPEC = replace(SPEC, id_col=None, weight_col="n_cases")
+CELL_SPEC = replace(COUNT_SPEC, score_col=None, pred_col="predicted_high_risk")
 
 
 def audit_end_to_end(
@@ -23,11 +48,11 @@ def audit_end_to_end(
 ) -> DataFrame:
     """Runs the whole audit, from the raw exports to stored tables, and returns the eight metrics.
 
-    ``output_dir`` receives the landed CSV files, which a rerun reuses; ``quarantine``, with every
-    malformed or invalid record and its reason; the five chart tables; ``score_histogram`` and
-    ``score_box``; ``profile``, ``group_scorecard``, ``metrics`` and ``verdicts``; and last of all
-    ``manifest``, which lists the others. With ``strict``, an invalid record raises
-    ``InvalidDataError`` once the quarantine is stored.
+    ``output_dir`` receives the landed CSV files, which a rerun reuses, and one :class:`TableSet`:
+    ``quarantine``, with every malformed or invalid record and its reason; the five chart tables;
+    ``score_histogram`` and ``score_box``; ``profile``, ``group_scorecard``, ``metrics`` and
+    ``verdicts``; and ``manifest``, which lists the others. With ``strict``, an invalid record
+    raises ``InvalidDataError``, and the set then holds only the quarantine.
     """
     output_dir = output_dir or fresh_folder(spark, "audit")
     landed = exports.land_exports(
@@ -37,10 +62,14 @@ def audit_end_to_end(
 
 
 def write_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stores the numbers behind the audit's five charts and lists each table with its size."""
-    counts, spec = _condensed(working_table(all_screenings(spark, data_dir)))
-    tables = _chart_tables(counts, spec)
-    return sinks.write_report(tables, output_dir or fresh_folder(spark, "report"))
+    """Stores the numbers behind the audit's five charts and lists each table with its size.
+
+    The five replace an earlier report all at once; read them with :class:`TableSet`.
+    """
+    counts, cells = _condensed(working_table(all_screenings(spark, data_dir, AUDIT_COLUMNS)))
+    violin = {"score_distribution": lambda: distributions.score_violin(counts, COUNT_SPEC)}
+    folder = output_dir or fresh_folder(spark, "report")
+    return table_sets.write_report(violin | _outcome_charts(cells), folder)
 
 
 def audit_csv_files(
@@ -56,7 +85,7 @@ def audit_csv_files(
     """Stores the tables of :func:`audit_end_to_end` for a folder of ordinary CSV files.
 
     Returns the audited records with ``predicted_high_risk``. A file that lacks a needed column
-    raises ``ValueError`` before anything is stored.
+    raises ``MissingColumnsError`` before anything is stored.
 
     Args:
         options: Settings of Spark's CSV reader, such as ``sep``.
@@ -77,29 +106,24 @@ def audit_records(
 ) -> DataFrame:
     """Audits typed records, of which those with a ``reason`` could not be read.
 
-    The records are read once, into a table that is narrow but for the rejected ones. That gives the
-    quarantine and a small table of counts, from which every other table is derived.
+    The records are read and validated once, into a table that is narrow but for the rejected ones.
+    That gives the quarantine and a small table of counts, from which every other table is derived.
     """
-    width = len(working_table(records).columns)
     rejected = F.expr("if(reason IS NULL, NULL, struct(*)) AS rejected")
-    parsed = scratch_table(_judged(records, keep_invalid).select(*AUDIT_COLUMNS, rejected))
-    rejects = parsed.where("rejected IS NOT NULL").select("rejected.*")
-    quarantine = sinks.write_table(rejects, output_dir, "quarantine")
-    if strict:
-        validation.require_valid(quarantine.where("NOT malformed"), SPEC)
-
-    counts, spec = _condensed(working_table(parsed.where("rejected.reason IS NULL")))
-    results = _chart_tables(counts, spec) | {
-        "score_box": lambda: distributions.score_box(counts, spec),
-        "score_histogram": lambda: distributions.score_histogram(counts, spec),
-        "profile": lambda: profile.dataset_profile(counts, spec, n_cols=width),
-        "group_scorecard": lambda: groups.group_scorecard(counts, spec),
-        "metrics": lambda: fairness.fairness_report(counts, spec),
-        "verdicts": lambda: fairness.acceptance_check(counts, spec),
-    }
-    stored = sinks.write_tables(results, output_dir) | {"quarantine": quarantine}
-    sinks.write_table(sinks.manifest(stored), output_dir, "manifest")
-    return stored["metrics"]
+    parsed, violations = observed(
+        _judged(records, keep_invalid).select(*AUDIT_COLUMNS, rejected),
+        scratch_table,
+        **{why: f"count_if(rejected.reason = '{why}')" for why in validation.rejection_tests(SPEC)},
+    )
+    stops = strict and any(violations.values())
+    with TableSet(records.sparkSession, output_dir).rewrite() as draft:
+        draft.add(quarantine=parsed.where("rejected IS NOT NULL").select("rejected.*"))
+        if not stops:
+            _add_results(draft, working_table(parsed.where("rejected.reason IS NULL")))
+            draft.add_manifest()
+    if stops:
+        raise validation.InvalidDataError(violations)
+    return draft.stored()["metrics"]
 
 
 def _judged(records: DataFrame, keep_invalid: bool) -> DataFrame:
@@ -111,16 +135,43 @@ def _judged(records: DataFrame, keep_invalid: bool) -> DataFrame:
     )
 
 
-def _condensed(table: DataFrame) -> tuple[DataFrame, AuditSpec]:
-    counts, spec = condense(table, SPEC, keep=["sex"])
-    return checkpoint(counts), spec
+def _add_results(draft: Draft, table: DataFrame) -> None:
+    counts, cells = _condensed(table)
+    draft.add(
+        **_outcome_charts(cells),
+        metrics=lambda: fairness.fairness_report(cells, CELL_SPEC),
+        verdicts=lambda: fairness.acceptance_check(cells, CELL_SPEC),
+        score_histogram=lambda: distributions.score_histogram(counts, COUNT_SPEC),
+        profile=lambda: profile.dataset_profile(counts, COUNT_SPEC, n_cols=len(table.columns)),
+        group_scorecard=lambda: groups.group_scorecard(counts, COUNT_SPEC),
+    )
+    box, violin = distributions.box_and_violin(counts, COUNT_SPEC)
+    draft.add(score_box=box, score_distribution=violin)
+
+
+def _condensed(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A working table's counts by score, and the sizes of its :data:`CELLS`, from one scan.
+
+    There are never more cells than 36, so whatever needs only them needs no shuffle either.
+    """
+
+    def size(cell: tuple) -> str:
+        values = ("NULL" if value is None else text(str(value)) for value in cell)
+        tests = (f"string({name}) <=> {value}" for name, value in zip(CELL_SIZES.names, values))
+        return f"sum(if({' AND '.join(tests)}, n_cases, 0))"
+
+    known = F.expr("if(two_year_recid IN (0, 1), two_year_recid, NULL)")
+    counts, _ = condense(table.withColumn("two_year_recid", known), SPEC, CELL_SIZES.names[:-1])
+    counts, seen = observed(counts, checkpoint, sizes=f"array({', '.join(map(size, CELLS))})")
+    rows = [dict(zip(CELL_SIZES.names, (*cell, n))) for cell, n in zip(CELLS, seen["sizes"]) if n]
+    cells = table.sparkSession.createDataFrame(pa.Table.from_pylist(rows, CELL_SIZES))
+    return counts, cells.coalesce(1)
 
 
-def _chart_tables(counts: DataFrame, spec: AuditSpec) -> dict[str, Source]:
+def _outcome_charts(cells: DataFrame) -> dict[str, Source]:
     return {
-        "score_distribution": lambda: distributions.score_violin(counts, spec),
-        "outcome_by_race": lambda: groups.crosstab_pct(counts, spec, ["race"]),
-        "outcome_by_sex": lambda: groups.crosstab_pct(counts, spec, ["sex"]),
-        "actual_vs_predicted": lambda: groups.actual_vs_predicted(counts, spec),
-        "confusion_pct": lambda: groups.confusion_matrix(counts, spec),
+        "outcome_by_race": lambda: groups.crosstab_pct(cells, CELL_SPEC, ["race"]),
+        "outcome_by_sex": lambda: groups.crosstab_pct(cells, CELL_SPEC, ["sex"]),
+        "actual_vs_predicted": lambda: groups.actual_vs_predicted(cells, CELL_SPEC),
+        "confusion_pct": lambda: groups.confusion_matrix(cells, CELL_SPEC),
     }

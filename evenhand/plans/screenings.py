@@ -61,9 +61,9 @@ SPEC = AuditSpec(
 RAW_SCORE_SPEC = replace(SPEC, score_col="raw_score")
 
 
-def all_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every screening, of any race, repeats included."""
-    return read_table(spark, data_dir, "screenings")
+def all_screenings(spark: SparkSession, data_dir: str, needs: Sequence[str] = ()) -> DataFrame:
+    """Every screening, of any race, repeats included. All files must hold the columns ``needs``."""
+    return read_table(spark, data_dir, "screenings", needs=needs)
 
 
 def audited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def audited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`audited` as a stream."""
-    return prepare.filter_groups(stream_table(spark, data_dir, "screenings"), "race", RACES)
+    screenings = stream_table(spark, data_dir, "screenings", needs=SPEC.role_cols)
+    return prepare.filter_groups(screenings, "race", RACES)
 
 
 def working_table(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

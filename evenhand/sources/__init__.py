@@ -1 +1,8 @@
 """Reading inputs and storing results: Parquet tables, CSV exports and restartable tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks that look into files carry their code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

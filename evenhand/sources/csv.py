@@ -1,5 +1,8 @@
 """Strict CSV reading on top of Spark's own parser.
 
+Each file is read by its own header. Since no field holds a line break, a large file is split over
+many tasks; :mod:`evenhand.sources.ordinary_csv` reads the files in which fields may.
+
 Each non-empty line is a record, and lines end in LF or CRLF. Fields are separated by commas and
 may be quoted, with a doubled quote standing for one quote. Backslashes are plain text and nothing
 is trimmed. Empty and ``N/A`` fields are null, quoted or not. A record is malformed when it has the
@@ -12,15 +15,16 @@ than plain integers and would not say why it rejected a record.
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from evenhand.functions.expressions import named, quoted, text
 from evenhand.functions.reshape import fan_out
+from evenhand.sources.headers import Layout, all_names, read_layouts, require_names, unique_names
 
 NULL_MARKER = "N/A"
 
@@ -34,9 +38,10 @@ FIELD = '(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
 # An integer field holds a sign and up to nine digits, which always fits 32 bits.
 INTEGER_FIELD = "[+-]?[0-9]{1,9}"
 
-# What type inference takes for a whole number and for a decimal number.
+# What type inference takes for a whole number, a decimal number and an infinity.
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 
 PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -49,14 +54,19 @@ PARSER_OPTIONS = {
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The well-formed records of a CSV file or folder, typed. All files have the same header.
+    """The well-formed records of a CSV file or folder, typed. Files may differ in column order.
 
-    Without ``schema``, names come from the header and types from all the values, which costs an
+    Without ``schema``, names come from the headers and types from all the values, which costs an
     extra scan. Of a repeated name, the first keeps it and later ones get ``_1``, ``_2`` and so on.
+    Raises ``MissingColumnsError`` if a file lacks a column of the schema, or else of another file.
     """
+    layouts = read_layouts(spark, path)
+    names = all_names(layouts, path) if schema is None else schema.names
+    fields = _bound_fields(spark, layouts, names)
     if schema is None:
-        schema = infer_schema(spark, path)
-    fields = read_fields(spark, path, schema.names)
+        schema = StructType()
+        for name, kind in zip(names, fields.selectExpr(inferred_types(names)).first()[0]):
+            schema.add(name, DataType.fromDDL(kind))
     return fields.where(malformation(schema).isNull()).select(*typed_columns(schema))
 
 
@@ -72,37 +82,12 @@ def judged(fields: DataFrame, schema: StructType) -> DataFrame:
     return checked.toDF(*unique_names(["reason", "line", *schema.names]))
 
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema of headed CSV files, from their header and all their values."""
-    header = _lines(spark, path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header to take column names from")
-    names = unique_names(next(csv.reader(header)))
-    types = {"integer": "long", "double": "double", "string": "string"}
-    schema = StructType()
-    for column in sorted(infer_types(read_fields(spark, path, names), names).collect()):
-        schema.add(column.column_name, types[column.dtype])
-    return schema
-
-
-def unique_names(header: Iterable[str]) -> list[str]:
-    """Leaves the first use of each name alone and numbers the later ones. Case is ignored."""
-    names: dict[str, str] = {}
-    for place, given in enumerate(header):
-        wanted = given or f"unnamed_{place}"
-        name, repeats = wanted, 0
-        while name.lower() in names:
-            repeats += 1
-            name = f"{wanted}_{repeats}"
-        names[name.lower()] = name
-    return list(names.values())
-
-
 def read_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Every record as :data:`LINE`, text fields and :data:`UNPARSED`. No header is a record."""
-    lines = _lines(spark, path)
-    records = lines.where(~F.col(LINE).isin(list(lines.first() or [])))
-    return with_fields(records, LINE, names)
+    """Every record as :data:`LINE`, the named text fields and :data:`UNPARSED`.
+
+    No header is a record, not even where files were joined end to end and it stands again.
+    """
+    return _bound_fields(spark, read_layouts(spark, path), names)
 
 
 def with_fields(df: DataFrame, line_col: str, names: Sequence[str]) -> DataFrame:
@@ -151,6 +136,23 @@ def typed_columns(schema: StructType) -> list[Column]:
     return named(**{field.name: _typed(field) for field in schema})
 
 
+def inferred_types(names: Sequence[str]) -> str:
+    """A SQL aggregate of text fields: for each, the narrowest type that holds all its values.
+
+    That is ``bigint``, ``double`` or ``string``, and the last for a column without values. Records
+    with the wrong number of fields are ignored.
+    """
+
+    def narrowest(value: str) -> str:
+        is_bigint = f"{value} RLIKE r'{WHOLE_NUMBER}' AND try_cast({value} AS bigint) IS NOT NULL"
+        is_double = f"{value} RLIKE r'{DECIMAL_NUMBER}|{INFINITY}'"
+        kind = f"""CASE WHEN {value} IS NULL OR {UNPARSED} IS NOT NULL THEN NULL
+                        WHEN {is_bigint} THEN 0 WHEN {is_double} THEN 1 ELSE 2 END"""
+        return f"array('bigint', 'double', 'string')[coalesce(max({kind}), 2)]"
+
+    return f"array({', '.join(narrowest(quoted(name)) for name in names)})"
+
+
 def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
     """``(column_no, column_name, dtype, is_numeric, n_null)`` from every value, not a sample.
 
@@ -177,11 +179,25 @@ def infer_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
     return fan_out(fields.where(f"{UNPARSED} IS NULL").agg(*named(**summaries)), [], rows)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _bound_fields(
+    spark: SparkSession, layouts: Sequence[Layout], names: Sequence[str]
+) -> DataFrame:
+    require_names(layouts, names)
+
+    def read(layout: Layout) -> DataFrame:
+        records = _lines(spark, layout.paths).where(F.col(LINE) != layout.header)
+        fields = with_fields(records, LINE, layout.renamed({name: name for name in names}))
+        return fields.selectExpr(LINE, *map(quoted, names), UNPARSED)
+
+    if not layouts:
+        return with_fields(_lines(spark, []), LINE, names)
+    return reduce(DataFrame.union, map(read, layouts))
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return spark.read.text(path, lineSep="\n").where(r"value NOT IN ('', '\r')").select(
-        F.expr(line).alias(LINE)
-    )
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(r"value NOT IN ('', '\r')").select(F.expr(line).alias(LINE))
 
 
 def _typed(field: StructField) -> str:

@@ -1,20 +1,25 @@
 """Handing each file of a growing table to a batch job exactly once.
 
-The files that a run finds new make one delivery. Their list is recorded before any is read, so a
-run that resumes after a stop sees the same rows under the same name, whatever has arrived since.
-A file is known by its full address, as in a stream, so deliveries may come in folders of their own.
+The files that a run finds new make one delivery. Their list is recorded before any row is used, so
+a run that resumes after a stop sees the same rows under the same name, whatever has arrived since.
+
+A file is known by its name inside the table and a digest of its content. So the data may be moved,
+copied or sent again without being counted twice, while other files of the same name, in a data
+folder of their own, still add up.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenhand.sources.storage import Folder
-from evenhand.sources.tables import read_table, table_files
+from evenhand.sources.files import file_digests, name_within
+from evenhand.sources.storage import Folder, literal_path
+from evenhand.sources.tables import read_table, table_files, table_path
 
 
 class Delivery(NamedTuple):
@@ -24,28 +29,49 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
-def deliveries(spark: SparkSession, data_dir: str, table: str, ledger: str) -> Iterator[Delivery]:
+def deliveries(
+    spark: SparkSession, data_dir: str, table: str, ledger: str, needs: Sequence[str] = ()
+) -> Iterator[Delivery]:
     """Yields the deliveries of a table that the job with the folder ``ledger`` has not finished.
 
-    A delivery counts as finished once the caller asks for the next. Files of finished deliveries
-    are never opened again and may be removed. Raises ``ValueError`` if one has been rewritten,
-    since its rows could then be neither skipped nor added safely.
+    A delivery counts as finished once the caller asks for the next. Its files may then be removed,
+    and are not opened again while their address, size and time stay the same. Raises ``ValueError``
+    if one has been given other content, since its rows could be neither skipped nor added safely.
+    A file that lacks one of ``needs`` is refused before it is recorded, and so can be mended.
     """
     folder = Folder(spark, f"{ledger}/deliveries/{table}")
-    recorded = {
-        name: json.loads(folder.read_marker(name)) for name in folder.names() if name.isdigit()
-    }
-    known = {file: stamp for files in recorded.values() for file, stamp in files.items()}
-    present = table_files(spark, data_dir, table)
-    if changed := [file for file, stamp in present.items() if known.get(file, stamp) != stamp]:
+    records = {n: json.loads(folder.read_marker(n)) for n in folder.names() if n.isdigit()}
+    stamps = {file: stamp for record in records.values() for file, stamp, _ in record["met"]}
+    known = {file: identity for record in records.values() for file, _, identity in record["met"]}
+
+    present = dict(table_files(spark, data_dir, table).select("file", "stamp").collect())
+    unfamiliar = [file for file, stamp in present.items() if stamps.get(file) != stamp]
+    met = _identities(spark, table_path(data_dir, table), unfamiliar)
+    if changed := [file for file, identity in met.items() if known.get(file, identity) != identity]:
         raise ValueError(f"{changed[0]} has changed since it was delivered; add new files instead")
+    new = sorted(set(met.values()) - set(known.values()))
+    known |= met
+    addresses = {known[file]: file for file in (*known, *present)}
+
+    def rows_of(identities: Sequence[str]) -> DataFrame:
+        return read_table(spark, data_dir, table, [addresses[file] for file in identities], needs)
 
-    new = {file: stamp for file, stamp in present.items() if file not in known}
-    if new or not recorded:
-        name = f"{len(recorded) + 1:010d}"
-        folder.write_marker(name, json.dumps(new))
-        recorded[name] = new
-    for name, files in recorded.items():
-        if not folder.has(f"{name}.finished"):
-            yield Delivery(name, read_table(spark, data_dir, table, list(files)))
+    checked = {}
+    if met or not records:
+        name = f"{len(records) + 1:010d}"
+        checked[name] = rows_of(new)
+        records[name] = {"new": new, "met": [(file, present[file], met[file]) for file in met]}
+        folder.write_marker(name, json.dumps(records[name]))
+    for number, (name, record) in enumerate(records.items()):
+        # Even an empty first delivery is handed over, so that the job has something to answer from.
+        if (record["new"] or number == 0) and not folder.has(f"{name}.finished"):
+            yield Delivery(name, checked[name] if name in checked else rows_of(record["new"]))
             folder.write_marker(f"{name}.finished")
+
+
+def _identities(spark: SparkSession, table: str, files: Sequence[str]) -> dict[str, str]:
+    if not files:
+        return {}
+    identity = F.concat_ws(" ", "digest", name_within(spark, table))
+    digests = file_digests(spark, list(map(literal_path, files)))
+    return dict(digests.select("file", identity).collect())

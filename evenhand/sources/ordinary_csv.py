@@ -1,22 +1,26 @@
-"""Reading CSV files as spreadsheets and data-frame libraries write them.
+"""Reading CSV files as spreadsheets and data-frame libraries write them, with a schema or without.
 
-Columns are found by name, so files may differ in their order, and in extra columns and line
-endings. Quoted fields may hold line breaks, which means that a file is read by one task.
+Each file is read by its own header, so files may differ in column order and in line endings. Of a
+repeated name, the first keeps it and later ones get ``_1``, ``_2`` and so on. Quoted fields may
+hold line breaks, which means that a file is read by one task.
+
+``options`` go to Spark's CSV reader, such as ``sep``, or an ``encoding`` that agrees with ASCII.
 """
 
 from __future__ import annotations
 
-import csv as text_csv
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from evenhand.functions.expressions import named, quoted, text
 from evenhand.sources import csv
-from evenhand.sources.storage import literal_path
+from evenhand.sources.headers import Layout, all_names, read_layouts, require_names
+from evenhand.sources.storage import observed, scratch_table
 
 # The customary spellings of a missing value, besides the empty field.
 NULL_MARKERS = (
@@ -24,6 +28,49 @@ NULL_MARKERS = (
     *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 
+READER_OPTIONS = csv.PARSER_OPTIONS | dict.fromkeys(
+    ("header", "multiLine", "recursiveFileLookup"), "true"
+)
+
+FILE = "_file"
+
+
+class Loaded(NamedTuple):
+    """Typed ``records``, and ``(file, line)`` of those with a ``malformed`` number of fields."""
+
+    records: DataFrame
+    malformed: DataFrame
+    n_malformed: int
+
+
+def read_files(
+    spark: SparkSession,
+    path: str,
+    options: Mapping[str, str] | None = None,
+    null_markers: Sequence[str] = NULL_MARKERS,
+) -> Loaded:
+    """Reads a file or folder without a schema, inferring types from all records of all files.
+
+    A column is ``bigint`` if all its values are 64-bit integers, else ``double`` if they are
+    numbers or infinities, and else, or without values, ``string``. The files are parsed once: the
+    types are observed while their text is stored. Raises ``MissingColumnsError`` if a file lacks a
+    column that another has.
+    """
+    options = READER_OPTIONS | dict(options or {})
+    layouts = read_layouts(spark, path, options)
+    # Until the end, fields go by their place, so that no name can clash with a working column.
+    places = {name: f"field{place}" for place, name in enumerate(all_names(layouts, path))}
+    fields, seen = observed(
+        _text_fields(spark, layouts, places, options, null_markers).drop(csv.LINE),
+        scratch_table,
+        types=csv.inferred_types(list(places.values())),
+        n_malformed=f"count({csv.UNPARSED})",
+    )
+    typed = (F.col(place).cast(kind) for place, kind in zip(places.values(), seen["types"]))
+    malformed = fields.select(*named(file=FILE, line=csv.UNPARSED)).where("line IS NOT NULL")
+    records = fields.where(f"{csv.UNPARSED} IS NULL").select(*typed).toDF(*places)
+    return Loaded(records, malformed, seen["n_malformed"])
+
 
 def check_files(
     spark: SparkSession,
@@ -34,50 +81,42 @@ def check_files(
 ) -> DataFrame:
     """``(reason, line, *schema)`` for every record; the first two are null if it is well-formed.
 
-    Raises ``ValueError``, naming the columns and a file, if a header lacks any of ``schema``. Of a
-    repeated name the first is used. ``options`` go to Spark's CSV reader, such as ``sep``, or an
-    ``encoding`` that agrees with ASCII.
+    Other columns are ignored. Raises ``MissingColumnsError`` if a file lacks any of ``schema``.
     """
-    options = csv.PARSER_OPTIONS | {"header": "true", "multiLine": "true"} | dict(options or {})
-    dialect = {
-        "delimiter": options.get("sep", options.get("delimiter", ",")),
-        "quotechar": options.get("quote", '"'),
+    options = READER_OPTIONS | dict(options or {})
+    layouts = read_layouts(spark, path, options)
+    if not layouts:
+        raise ValueError(f"{path} has no header to find the columns by")
+    fields = _text_fields(spark, layouts, {n: n for n in schema.names}, options, null_markers)
+    # A column of whole numbers with gaps is often written as 3.0.
+    whole = {
+        field.name: F.regexp_replace(quoted(field.name), r"(?<=[0-9])\.0+\z", "")
+        for field in schema
+        if isinstance(field.dataType, IntegralType)
     }
-    parts = []
-    for header, files in _layouts(spark, path):
-        names = csv.unique_names(next(text_csv.reader([header], **dialect)))
-        if missing := [name for name in schema.names if name not in names]:
-            raise ValueError(f"{min(files)} lacks required columns: {', '.join(missing)}")
-        # Told the line ending, the parser leaves the line breaks inside quotes as they are.
-        ending = {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
-        reader = spark.read.options(**ending | options).schema(csv.text_schema(names))
-        fields = reader.csv(list(map(literal_path, files)))
-        parts.append(_checked(fields, names, schema, null_markers))
-    if not parts:
-        raise ValueError(f"{path} has no header to take column names from")
-    return reduce(DataFrame.union, parts)
-
-
-def _layouts(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with its files, whose names Spark's listing holds in memory too."""
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    place = F.monotonically_increasing_id().alias("at")
-    placed = lines.select("value", "_metadata.file_path", place)
-    headers = placed.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    return sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
-
-
-def _checked(
-    fields: DataFrame, names: Sequence[str], schema: StructType, null_markers: Sequence[str]
-) -> DataFrame:
-    def cleaned(field: StructField) -> str:
-        name = value = quoted(field.name)
-        if isinstance(field.dataType, IntegralType):
-            # A column of whole numbers with gaps is often written as 3.0.
-            value = rf"regexp_replace({name}, r'(?<=[0-9])\.0+\z', '')"
-        return f"if({name} IN ({', '.join(map(text, ('', *null_markers)))}), NULL, {value})"
+    return csv.judged(fields.withColumns(whole), schema)
+
 
+def _text_fields(
+    spark: SparkSession,
+    layouts: Sequence[Layout],
+    aliases: Mapping[str, str],
+    options: Mapping[str, str],
+    null_markers: Sequence[str],
+) -> DataFrame:
+    """Each record's :data:`FILE`, line and unparsed text, and its fields under their aliases."""
+    require_names(layouts, list(aliases))
+    markers = ", ".join(map(text, ("", *null_markers)))
+    values = {a: f"if({quoted(a)} IN ({markers}), NULL, {quoted(a)})" for a in aliases.values()}
     verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    line = F.coalesce(csv.UNPARSED, F.to_csv(F.struct(*map(quoted, names)), verbatim))
-    values = named(**{field.name: cleaned(field) for field in schema})
-    return csv.judged(fields.select(csv.UNPARSED, line.alias(csv.LINE), *values), schema)
+
+    def read(layout: Layout) -> DataFrame:
+        names = layout.renamed(aliases)
+        # Told the line ending, the parser leaves the line breaks inside quotes as they are.
+        reader = spark.read.option("lineSep", layout.ending).options(**options)
+        fields = reader.schema(csv.text_schema(names)).csv(layout.paths)
+        line = F.coalesce(csv.UNPARSED, F.to_csv(F.struct(*map(quoted, names)), verbatim))
+        file = F.col("_metadata.file_path").alias(FILE)
+        return fields.select(file, line.alias(csv.LINE), csv.UNPARSED, *named(**values))
+
+    return reduce(DataFrame.union, map(read, layouts))

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from evenhand.functions.counts import pooled
-from evenhand.functions.expressions import named
-from evenhand.functions.reshape import with_blank_rows
-from evenhand.sources.staging import Source, resolve
+from pyspark.sql.types import StructType
 
 SLICE_COL = "slice_key"
 
@@ -28,9 +21,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Report tables are small, so their jobs are submitted side by side rather than one after another.
-CONCURRENT_WRITES = 8
-
 
 def write_table(
     df: DataFrame,
@@ -45,38 +35,12 @@ def write_table(
     path = f"{output_dir}/{name}"
     options = CSV_OPTIONS if format == "csv" else {}
     df.write.partitionBy(*partition_by).save(path, format, mode="overwrite", **options)
-    return df.sparkSession.read.load(path, format, df.schema, **options)
-
-
-def write_tables(
-    tables: Mapping[str, Source], output_dir: str, format: str = "parquet"
-) -> dict[str, DataFrame]:
-    """Stores each table under its name and returns the stored copies.
-
-    A table may be given as a function, so that the jobs which build it run side by side too.
-    """
+    return read_back(df.sparkSession, path, format, df.schema)
 
-    def write(name: str) -> DataFrame:
-        return write_table(resolve(tables[name]), output_dir, name, format)
 
-    spark = SparkSession.active()
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
-    return {name: finished.result() for name, finished in zip(tables, writes)}
-
-
-def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(name, n_rows)`` for each table, empty ones included."""
-    rows = (df.select(F.lit(name).alias("name"), *named(n_rows="1")) for name, df in tables.items())
-    listed = with_blank_rows(reduce(DataFrame.unionByName, rows), "name", tables)
-    return listed.groupBy("name").agg(*pooled(["n_rows"]))
-
-
-def write_report(
-    tables: Mapping[str, Source], output_dir: str, format: str = "parquet"
-) -> DataFrame:
-    """Stores each table under its name and returns the :func:`manifest` of the stored copies."""
-    return manifest(write_tables(tables, output_dir, format))
+def read_back(spark: SparkSession, path: str, format: str, schema: StructType) -> DataFrame:
+    """A table that :func:`write_table` stored."""
+    return spark.read.load(path, format, schema, **(CSV_OPTIONS if format == "csv" else {}))
 
 
 def write_slices(df: DataFrame, col: str, output_dir: str, name: str = "slices") -> DataFrame:

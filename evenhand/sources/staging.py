@@ -1,8 +1,9 @@
 """Landing a source once and reusing it, without ever trusting an interrupted landing.
 
-Each attempt writes to a new subfolder of the target and only then records that subfolder and its
-size in a marker file. A target without a marker is incomplete, whatever files it holds, and is done
-again; Spark's own ``mode("ignore")`` would accept it. A landing that has lost files is refused.
+Each attempt writes to a new subfolder of the target, then stores a *receipt* with the name and the
+digest of each of its files, and only then records both in a marker file. A target without a marker
+is incomplete, whatever files it holds, and is done again; Spark's own ``mode("ignore")`` would
+accept it. A landing is refused once any file has been changed, lost or added, but it may be moved.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from evenhand.sources.files import FILES_IN_MESSAGE, file_digests, name_within
 from evenhand.sources.storage import Folder
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -27,26 +29,39 @@ def resolve(source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else source()
 
 
-def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> str:
-    """Returns the folder of a completed ``write`` under ``target``, running it only if needed."""
+def write_once(
+    spark: SparkSession, target: str, write: Callable[[str], None], verify: bool = True
+) -> str:
+    """Returns the folder of a completed ``write`` under ``target``, running it only if needed.
+
+    The files of an earlier run are read once to hold them against their receipt, and ``OSError``
+    names those that differ. Turn ``verify`` off for storage on which files cannot change.
+    """
     folder = Folder(spark, target)
-    if not folder.has(COMPLETE_MARKER):
-        attempt = folder.reserve("data")
-        write(f"{target}/{attempt}")
-        receipt = {"folder": attempt, "bytes": folder.size(attempt)}
-        folder.write_marker(COMPLETE_MARKER, json.dumps(receipt))
-    receipt = json.loads(folder.read_marker(COMPLETE_MARKER))
-    if folder.size(receipt["folder"]) != receipt["bytes"]:
-        raise OSError(f"{target} is marked complete, but its files have changed since")
-    return f"{target}/{receipt['folder']}"
+    if folder.has(COMPLETE_MARKER):
+        landing = json.loads(folder.read_marker(COMPLETE_MARKER))
+        if not all(folder.has(landing.get(part, part)) for part in ("data", "receipt")):
+            raise OSError(f"{target} is marked complete, but its files or their receipt are gone")
+        if verify:
+            _verify(spark, f"{target}/{landing['data']}", f"{target}/{landing['receipt']}")
+    else:
+        landing = {part: folder.reserve(part) for part in ("data", "receipt")}
+        write(f"{target}/{landing['data']}")
+        _receipt(spark, f"{target}/{landing['data']}").write.json(f"{target}/{landing['receipt']}")
+        folder.write_marker(COMPLETE_MARKER, json.dumps(landing))
+    return f"{target}/{landing['data']}"
 
 
 def stage_once(
-    spark: SparkSession, source: Source, target: str, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    partition_by: Sequence[str] = (),
+    verify: bool = True,
 ) -> DataFrame:
     """Stores ``source`` as Parquet under ``target`` once, and returns the stored rows.
 
-    A later call writes nothing and does not read the source.
+    A later call writes nothing and does not read the source; see :func:`write_once` on ``verify``.
     """
 
     def write(path: str) -> None:
@@ -55,6 +70,18 @@ def stage_once(
         # A partitioned table without rows has no file to take its schema from.
         Folder(spark, path).write_marker(SCHEMA_FILE, rows.schema.json())
 
-    path = write_once(spark, target, write)
+    path = write_once(spark, target, write, verify)
     schema = StructType.fromJson(json.loads(Folder(spark, path).read_marker(SCHEMA_FILE)))
     return spark.read.schema(schema).parquet(path)
+
+
+def _receipt(spark: SparkSession, path: str) -> DataFrame:
+    return file_digests(spark, [path]).select(name_within(spark, path).alias("name"), "digest")
+
+
+def _verify(spark: SparkSession, path: str, receipt: str) -> None:
+    present = _receipt(spark, path)
+    both = present.union(spark.read.json(receipt, present.schema))
+    unmatched = both.groupBy("name", "digest").count().where("count = 1").select("name").distinct()
+    if names := [row.name for row in unmatched.orderBy("name").take(FILES_IN_MESSAGE)]:
+        raise OSError(f"{path} is marked complete, but files have changed: {', '.join(names)}")

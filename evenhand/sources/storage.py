@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from evenhand.functions.expressions import named
 from evenhand.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,23 +60,23 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def observed(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame], /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Stores rows, and returns them with SQL aggregates that were taken on the way, at no job."""
+    observation = Observation()
+    return store(df.observe(observation, *named(**aggregates))), observation.get
+
+
 def literal_path(uri: str) -> str:
     """A file's address as Spark reports it, made into a path that is not read as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def stored_columns(table: DataFrame) -> set[str] | None:
-    """The lower-case column names in a file of a Parquet table; ``None`` if it has no files.
-
-    Like Spark's own inference this reads one footer, but without starting a job for it.
-    """
-    spark, files = table.sparkSession, table._jdf.inputFiles()
-    if not len(files):
-        return None
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(files[0]))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    return {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's objects for the file system of a path, and for the path."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 class Folder:
@@ -81,10 +84,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = locate(spark, path)
         self._made_here: set[str] = set()
 
+    def address(self) -> str:
+        """The folder's path in full, with its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
+    def depth(self) -> int:
+        """How many folders down from the top of its file system it is."""
+        return self._fs.makeQualified(self._root).depth()
+
     def is_single_file(self) -> bool:
         """Whether the path names one file rather than a folder."""
         return self._fs.isFile(self._root)
@@ -100,10 +110,6 @@ class Folder:
         entries = self._fs.listStatus(self._child(inside))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str) -> int | None:
-        """The bytes of all the files under a subfolder; ``None`` if it does not exist."""
-        return self._fs.getContentSummary(self._child(name)).getLength() if self.has(name) else None
-
     def read_marker(self, name: str) -> str:
         """The text of a small file."""
         stream = self._fs.open(self._child(name))

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.sources.storage import Folder, literal_path, stored_columns
+from evenhand.sources.footers import check_columns, partition_columns
+from evenhand.sources.storage import Folder, literal_path
 
 _COHORT = "array<struct<race: string, sex: string, c_charge_degree: string>>"
 
@@ -47,50 +48,72 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files: Sequence[str] | None = None,
+    needs: Sequence[str] = (),
 ) -> DataFrame:
     """Reads a table, or some of its :func:`table_files`, with its declared types.
 
-    Spark would read a declared column that is not stored as nulls, and a null score flags nobody.
-    Such a column is left out instead, so a job that needs it stops with its name.
+    Every file's footer is checked, so a column that any file lacks is never read as nulls. One of
+    ``needs`` raises ``MissingColumnsError`` at once, and any other stops the job that computes it.
+    Either way, the message names the file and the column.
     """
-    paths = [f"{data_dir}/{name}.parquet"] if files is None else map(literal_path, files)
-    table = spark.read.schema(SCHEMAS[name]).parquet(*paths)
-    stored = stored_columns(table)
-    absent = [] if stored is None else [column for column in table.columns if column not in stored]
-    return table.drop(*absent) if absent else table
+    reader, root = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name)
+    if any(partition_columns(file, f"{name}.parquet") for file in files or ()):
+        reader = reader.option("basePath", root)
+    table = reader.parquet(*([root] if files is None else map(literal_path, files)))
+    stand_ins = check_columns(table, f"{name}.parquet", needs)
+    return table.withColumns(stand_ins) if stand_ins else table
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
-    """The size and time of each file of a table, by its full address. None is opened."""
-    listing = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile")
-    stamp = "concat(length, ' bytes at ', unix_millis(modificationTime))"
-    return dict(listing.selectExpr("_metadata.file_path", stamp).collect())
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``(file, n_bytes, stamp)`` for each file of a table, stamped by size and time, unopened."""
+    listing = spark.read.load(table_path(data_dir, name), "binaryFile")
+    stamp = "concat(length, ' bytes at ', unix_millis(modificationTime)) AS stamp"
+    return listing.selectExpr("_metadata.file_path AS file", "length AS n_bytes", stamp)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads a table with its files' own schema, so that a missing or retyped column shows."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_as_stored(
+    spark: SparkSession, data_dir: str, name: str, needs: Sequence[str] = ()
+) -> DataFrame:
+    """Reads a table with its files' own types, once each file is seen to hold all of ``needs``."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    if needs:
+        check_columns(table, f"{name}.parquet", needs)
+    return table
 
 
 def verify_tables(spark: SparkSession, data_dir: str) -> None:
-    """Raises ``ValueError`` if a table that is present lacks a declared column."""
-    present = [name for name in SCHEMAS if Folder(spark, data_dir).has(f"{name}.parquet")]
-    for name in present:
-        stored = read_table(spark, data_dir, name).columns
-        missing = [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in stored]
-        if missing:
-            raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
+    """Raises ``MissingColumnsError`` if any file of any table lacks a declared column."""
+    for name, schema in SCHEMAS.items():
+        if Folder(spark, data_dir).has(f"{name}.parquet"):
+            read_table(spark, data_dir, name, needs=StructType.fromDDL(schema).names)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = 10_000,
+    needs: Sequence[str] = (),
 ) -> DataFrame:
-    """Reads a table as a stream that picks up files as they are added to its folder."""
-    path = f"{data_dir}/{name}.parquet"
+    """Reads a table as a stream that picks up files as they are added to its folder.
+
+    The files that are there when the stream starts are checked as by :func:`read_table`.
+    """
+    path = table_path(data_dir, name)
+    so_far = spark.read.schema(SCHEMAS[name]).parquet(path)
+    stand_ins = check_columns(so_far, f"{name}.parquet", needs)
     if Folder(spark, path).is_single_file():
         # A file stream takes a folder or a pattern, so name a lone file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*read_table(spark, data_dir, name).columns)
+    return reader.parquet(path).withColumns(stand_ins)

@@ -37,7 +37,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, remember: int | None = None) -> None:
         self._spark, self._path, self._remember = spark, path, remember
         self._folder = Folder(spark, path)
-        self._current = self._latest_commit()
+        self._current = _Commit(**latest_commit(self._folder) or {})
 
     @property
     def batches(self) -> list[str]:
@@ -83,8 +83,10 @@ class VersionedTable:
         self._current = current
         self._folder.release_all_but({*current.folders, *previous.folders})
 
-    def _latest_commit(self) -> _Commit:
-        for version in reversed(self._folder.names()):
-            if self._folder.has(f"{version}/{COMMIT_FILE}"):
-                return _Commit(**json.loads(self._folder.read_marker(f"{version}/{COMMIT_FILE}")))
-        return _Commit()
+
+def latest_commit(folder: Folder) -> dict | None:
+    """What the last committed one of a folder's numbered versions records, if there is any."""
+    for version in reversed(folder.names()):
+        if folder.has(f"{version}/{COMMIT_FILE}"):
+            return json.loads(folder.read_marker(f"{version}/{COMMIT_FILE}"))
+    return None

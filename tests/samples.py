@@ -33,14 +33,18 @@ def frame(spark, rows, schema: str):
     )
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows under the declared schema of the named table."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
 def deliver(folder: Path, **tables: list[dict]) -> str:
     """Adds one Parquet file of rows to each named table, and returns the data folder."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, schema), part)
+        pq.write_table(arrow_table(name, rows), part)
     return str(folder)
 
 

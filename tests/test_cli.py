@@ -1,9 +1,12 @@
 """The command line, run against the test session. The CSV records are made up."""
 
+import re
+
 import pytest
 
 from evenhand import cli
 from evenhand.plans import catalog
+from evenhand.sources.table_sets import TableSet
 from tests.compare import assert_matches_definition
 from tests.samples import HEADER, P, U, record
 
@@ -40,7 +43,8 @@ def test_run_refuses_a_table_that_lacks_a_column_but_not_one_without_files(spark
     spark.range(1).toDF("agency_id").write.parquet(str(tmp_path / "agencies.parquet"))
     with pytest.raises(SystemExit):
         cli.main(["run", "fairness_rollup", "--data", str(tmp_path)])
-    assert "agencies lacks required columns: agency_name, district" in capsys.readouterr().err
+    message = r"agencies.parquet/part-\S+ lacks required columns: agency_name, district"
+    assert re.search(message, capsys.readouterr().err)
 
 
 def test_report_takes_columns_groups_threshold_and_positive_label(tmp_path, capsys):
@@ -59,5 +63,17 @@ def test_audit_of_a_csv_file_with_extra_columns(spark, tmp_path):
     widened = (f"{line},x" for line in lines)
     source.write_text("\n".join([f"{HEADER},reason", *widened, bad]))
     cli.main(["audit-csv", str(source), "--output", str(tmp_path)])
-    assert dict(spark.read.parquet(str(tmp_path / "metrics")).collect())["fpr_gap_pp"] == 100
-    assert spark.read.parquet(str(tmp_path / "quarantine")).first().line == bad
+    stored = TableSet(spark, str(tmp_path)).read()
+    assert dict(stored["metrics"].collect())["fpr_gap_pp"] == 100
+    assert stored["quarantine"].first().line == bad
+
+
+def test_loaded_files_can_be_located_and_audited_as_a_delivery(spark, tmp_path, capsys):
+    source, output = tmp_path / "scores.csv", str(tmp_path / "loaded")
+    source.write_text("\n".join([HEADER, record(U, "0", "9"), record(P, "0", "NULL")]))
+    cli.main(["load-csv", str(source), "--output", output])
+    cli.main(["tables", output])
+    records = f"{TableSet(spark, output).location()}/records"
+    assert records in capsys.readouterr().out
+    cli.main(["audit-files", records, "--output", str(tmp_path / "audit")])
+    assert "|all|2|NULL|100.0|NULL|" in capsys.readouterr().out.replace(" ", "")

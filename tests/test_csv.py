@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from evenhand.plans import catalog, ingest, report
 from evenhand.sources import csv
+from evenhand.sources.table_sets import TableSet
 from tests.compare import assert_rows
 from tests.samples import HEADER, P, U, deliver, export, record
 
@@ -91,7 +92,7 @@ def test_a_line_of_a_million_fields_stops_no_job(spark, tmp_path):
     assert_rows(run("stream_csv_ingest"), [(1, 1, 0, 1, 1)])
     assert run("infer_csv_types").where("is_numeric").count() == 9
     assert run("audit_end_to_end", str(tmp_path)).count() == 8
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = TableSet(spark, str(tmp_path)).read()["quarantine"]
     assert_rows(quarantine.select("reason", "line"), [("field_count", commas)])
 
 
@@ -110,7 +111,7 @@ def test_ordinary_files_are_read_by_name_and_refused_if_one_lacks_a_column(spark
     write("a [1].csv", ["\ufeff" + header, record(U, score="7.0", charge='"a\r\nb\n;"')], "\r\n")
     write("b.csv", [header, record(P, score="NULL", charge='"NA"'), "cut,short"], "\n", step=-1)
     assert_rows(audit(tmp_path / "out"), [(U, 7, "a\r\nb\n;", 1), (P, None, None, 0)])
-    verdicts = spark.read.parquet(str(tmp_path / "out" / "verdicts")).where("basis = 'labels'")
+    verdicts = TableSet(spark, str(tmp_path / "out")).read()["verdicts"].where("basis = 'labels'")
     assert_rows(verdicts.select("ratio_ok", "difference_ok"), [(True, True)])
 
     write("c.csv", [header.replace("priors_count", "priors")], "\n")

@@ -1,15 +1,16 @@
 """The properties of Spark's plans that the jobs rely on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from evenhand.operators import ordered, sizing
+from evenhand.operators import fairness, ordered, sizing
 from evenhand.plans import catalog
+from evenhand.plans.screenings import SPEC, all_screenings
 from tests.compare import assert_rows
+from tests.plans import count_jobs, final_plan
+from tests.samples import P, U, deliver, screening
 
 SINGLE_SCAN_JOBS = [
     "fairness_report",
@@ -31,11 +32,7 @@ SINGLE_SCAN_JOBS = [
 
 
 def executed_plan(spark, data_dir, job):
-    result = catalog.jobs()[job](spark, data_dir)
-    result.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+    return final_plan(catalog.jobs()[job](spark, data_dir))
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +63,33 @@ def test_the_report_reads_three_columns_of_two_groups_and_shuffles_once(spark, s
     assert plan.count("Exchange") == 1
 
 
+def test_the_quartiles_take_four_exchanges(spark, small):
+    assert executed_plan(spark, small, "score_quartiles").count("+- Exchange") == 4
+
+
+@pytest.mark.parametrize(
+    "job, limit",
+    [("score_box", 8), ("score_density", 8), ("write_report", 18), ("audit_end_to_end", 35)],
+)
+def test_no_job_is_spent_on_counting(spark, small, job, limit):
+    assert count_jobs(spark, lambda: catalog.jobs()[job](spark, small)) <= limit
+
+
+@pytest.mark.parametrize("audit", [fairness.label_audit, fairness.classifier_audit])
+def test_a_strict_audit_reads_each_row_once(spark, tmp_path, audit):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = all_screenings(spark, deliver(tmp_path, screenings=[screening(1, U), screening(2, P)]))
+    strict = audit(rows.mapInArrow(counting, rows.schema), SPEC, strict=True)
+    assert_rows(strict, audit(rows, SPEC).collect())
+    assert n_read.value == 2
+
+
 def test_copies_of_a_screening_are_merged_by_hashing_rather_than_sorting(spark, small):
     plan = executed_plan(spark, small, "attach_predictions").splitlines()
     merges = [line for line in plan if "Aggregate" in line and "race#" in line]

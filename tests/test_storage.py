@@ -1,5 +1,7 @@
 """Staging, stored reports and versioned tables: reruns and stops."""
 
+import os
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +10,8 @@ import pytest
 from evenhand.operators.validation import InvalidDataError
 from evenhand.plans import ingest, preparation, report
 from evenhand.plans.screenings import all_screenings
-from evenhand.sources import sinks, staging, storage
+from evenhand.sources import sinks, staging, storage, table_sets
+from evenhand.sources.table_sets import TableSet
 from evenhand.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_rows
 from tests.faults import Stop, files_in, stop_before_marker
@@ -59,17 +62,68 @@ def test_a_landing_that_lost_a_file_fails_clearly(spark, tmp_path):
         staging.stage_once(spark, spark.range(3), str(tmp_path))
 
 
+@pytest.mark.parametrize("job", [ingest.stage_once, ingest.scan_csv])
+def test_a_change_that_keeps_the_size_and_time_of_a_file_is_refused(spark, small, tmp_path, job):
+    job(spark, small, str(tmp_path))
+    file = max(tmp_path.glob("*/data-*/**/part-*"), key=lambda path: path.stat().st_size)
+    status, content = file.stat(), bytearray(file.read_bytes())
+    # One deliberately corrupted byte, which the file system's own checksum is not left to notice.
+    content[len(content) // 2] ^= 1
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink()
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    with pytest.raises(OSError, match=f"files have changed: [^,]*{file.name}$"):
+        job(spark, small, str(tmp_path))
+
+
+def test_a_landing_may_be_moved_and_read_in_any_splits_but_not_added_to(spark, tmp_path, settings):
+    staging.stage_once(spark, spark.range(20_000), str(tmp_path / "here"))
+    moved = shutil.copytree(tmp_path / "here", tmp_path / "over" / "there")
+    settings("spark.sql.files.maxPartitionBytes", "5000")
+    assert staging.stage_once(spark, spark.range(0), str(moved)).count() == 20_000
+    file = next(moved.rglob("*.parquet"))
+    shutil.copy(file, file.with_name("again.parquet"))
+    with pytest.raises(OSError, match="files have changed: again.parquet$"):
+        staging.stage_once(spark, spark.range(0), str(moved))
+
+
+def test_a_stopped_rerun_never_shows_old_and_new_tables_together(spark, tmp_path):
+    def write(**sizes):
+        tables = {name: lambda n=n: spark.range(int(n)) for name, n in sizes.items()}
+        return table_sets.write_report(tables, str(tmp_path), "json")
+
+    def shown():
+        return {name: table.count() for name, table in stored.read().items()}
+
+    stored = TableSet(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        stored.read()
+    assert_rows(write(a=1, b=0, c=1), [("a", 1), ("b", 0), ("c", 1)])
+    first = stored.read()
+    with pytest.raises(ValueError):
+        write(a=2, b="fails")
+    with stop_before_marker("_commit.json"), pytest.raises(Stop):
+        write(a=3, b=3)
+    assert shown() == {"a": 1, "b": 0, "c": 1}
+
+    write(a=4, b=4)
+    assert shown() == {"a": 4, "b": 4}
+    assert first["a"].count() == 1 and len(stored.superseded()) == 3
+    assert spark.read.json(f"{stored.location()}/b").count() == 4
+
+
 def test_the_whole_audit_stores_and_lists_every_table_after_a_strict_stop(spark, awkward, tmp_path):
     def stored(name):
-        return spark.read.parquet(str(tmp_path / name))
+        return TableSet(spark, str(tmp_path)).read()[name]
 
     with pytest.raises(InvalidDataError):
         report.audit_end_to_end(spark, awkward, str(tmp_path), strict=True)
-    assert {path.name for path in tmp_path.iterdir()} == {"landed", "quarantine"}
+    assert TableSet(spark, str(tmp_path)).read().keys() == {"quarantine"}
 
     # A made-up fragment, as a stop in the middle of a write would leave.
-    (tmp_path / "metrics").mkdir()
-    (tmp_path / "metrics" / "part-0.parquet").write_text("PAR1")
+    fragment = tmp_path / "tables" / "v0000000002-stopped" / "metrics" / "part-0.parquet"
+    fragment.parent.mkdir(parents=True)
+    fragment.write_text("PAR1")
     metrics = report.audit_end_to_end(spark, str(tmp_path / "gone"), str(tmp_path))
     assert_matches_definition(metrics, "audit_end_to_end", awkward)
 

@@ -1,5 +1,8 @@
 """Tables that are kept current delivery by delivery: late rows, reruns, stops and replays."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,11 +10,12 @@ from evenhand.operators.upkeep import CaseTable, MonthlyCounts
 from evenhand.plans import monitoring
 from evenhand.plans.screenings import SPEC, all_screenings, audited
 from evenhand.sources import deliveries
+from evenhand.sources.files import MissingColumnsError
 from evenhand.sources.tables import read_table
 from evenhand.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_rows
 from tests.faults import Stop, files_in, stop_before_marker
-from tests.samples import U, awkward_tables, deliver, outcome, screening
+from tests.samples import U, arrow_table, awkward_tables, deliver, outcome, screening
 
 JOBS = [monitoring.apply_outcome_reports, monitoring.incremental_audit]
 
@@ -43,12 +47,38 @@ def test_deliveries_of_equal_size_in_one_year_add_up(spark, tmp_path):
     assert totals == [3, 6, 8]
 
 
+def test_a_copied_data_folder_changes_nothing_and_a_moved_one_resumes(spark, tmp_path):
+    def total(folder):
+        return monitoring.incremental_audit(spark, str(folder), str(tmp_path / "output")).first().n
+
+    for _ in range(2):
+        deliver(tmp_path / "first", screenings=[screening(1)] * 3)
+    with stop_before_marker("_commit.json"), pytest.raises(Stop):
+        total(tmp_path / "first")
+    moved = (tmp_path / "first").rename(tmp_path / "moved")
+    copy = shutil.copytree(moved, tmp_path / "deeper" / "copy")
+    assert [total(moved), total(copy)] == [6, 6]
+    assert total(deliver(copy, screenings=[screening(2)])) == total(moved) == 7
+
+
+def test_an_incomplete_file_is_not_recorded_and_can_be_mended(spark, tmp_path):
+    data_dir = deliver(tmp_path / "data", screenings=[])
+    file, rows = next(tmp_path.rglob("part-0.parquet")), arrow_table("screenings", [screening(1)])
+    pq.write_table(rows.drop_columns("decile_score"), file)
+    with pytest.raises(MissingColumnsError):
+        monitoring.incremental_audit(spark, data_dir, str(tmp_path))
+    pq.write_table(rows, file)
+    assert monitoring.incremental_audit(spark, data_dir, str(tmp_path)).first().n == 1
+
+
 def test_a_file_may_have_any_name_but_not_be_rewritten(spark, tmp_path):
     data_dir = deliver(tmp_path / "data", screenings=[screening(1)])
     file = next(tmp_path.rglob("part-0.parquet"))
     file = file.rename(file.with_name("week [1] 100%.parquet"))
     assert monitoring.incremental_audit(spark, data_dir, str(tmp_path)).first().n == 1
     file.write_bytes(file.read_bytes())
+    assert monitoring.incremental_audit(spark, data_dir, str(tmp_path)).first().n == 1
+    pq.write_table(arrow_table("screenings", [screening(2)]), file)
     with pytest.raises(ValueError, match="has changed"):
         monitoring.incremental_audit(spark, data_dir, str(tmp_path))
 
