@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.counts import LABELLED, count_where
@@ -25,6 +25,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "latest.*")
 
 
+def mark_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds ``is_latest``, true for one row of each key. For the few rows that a key has left."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return df.withColumn("is_latest", F.row_number().over(newest_first) == 1)
+
+
 def attach_predictions(truth: DataFrame, predictions: DataFrame, on: str) -> DataFrame:
     """Pairs each case with its predictions by key; a case without any keeps one row of nulls.
 

@@ -1,38 +1,55 @@
-"""Jobs that audit the predictions of outside candidate models."""
+"""Jobs that audit the predictions of outside candidate models.
+
+Each needs the latest predictions, and finding those is most of its work. Give the jobs one
+``store_dir`` and it is done once: the first stores them there in buckets of the screening, and the
+others join that copy without sorting or shuffling it. It is made anew when the predictions change.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.operators import candidates, validation
+from evenhand.operators.sizing import shuffle_width
 from evenhand.plans.screenings import SPEC, all_screenings, audited
-from evenhand.sources.tables import read_table
+from evenhand.sources.buckets import stage_bucketed
+from evenhand.sources.tables import read_table, table_files
 
 SUPPLIED_DECISIONS = replace(SPEC, pred_col="pred")
 SUPPLIED_PROBABILITIES = replace(SPEC, score_col="probability")
 
 # Of several predictions, the one that is greatest in these columns stands.
 RECENCY = ["scored_at", "prediction_id"]
+OF_ANY_MODEL = ["screening_id"]
+OF_EACH_MODEL = ["screening_id", "model_name"]
+
+# The stored bytes of predictions that go into one bucket, which a task joins in memory.
+BUCKET_BYTES = 2**24
 
 
-def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_predictions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Pairs each screening with its latest prediction from any model, if it has one."""
     supplied = ["model_name", "probability", "pred"]
-    latest = _latest(spark, data_dir, ["screening_id"], supplied)
+    latest = _latest(spark, data_dir, store_dir, OF_ANY_MODEL, supplied)
     truth = all_screenings(spark, data_dir).select("screening_id", "race", "two_year_recid")
     return candidates.attach_predictions(truth, latest, "screening_id").selectExpr(
         "screening_id", "race AS grp", "two_year_recid AS label", "prediction_id", *supplied
     )
 
 
-def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def validate_dataset(
+    spark: SparkSession, data_dir: str, strict: bool = False, store_dir: str | None = None
+) -> DataFrame:
     """Counts what makes the screenings and their latest predictions unfit for an audit.
 
     With ``strict``, any violation but a missing score raises ``InvalidDataError``.
     """
-    latest = _latest(spark, data_dir, ["screening_id"], ["pred"])
+    latest = _latest(spark, data_dir, store_dir, OF_ANY_MODEL, ["pred"])
     checked = [*SPEC.role_cols, *SPEC.feature_cols, *SPEC.category_cols]
     truth = all_screenings(spark, data_dir).select("screening_id", *checked)
     pairs = candidates.attach_predictions(truth, latest, "screening_id")
@@ -40,38 +57,67 @@ def validate_dataset(spark: SparkSession, data_dir: str, strict: bool = False) -
     return validation.validate_dataset(pairs, every_copy, strict)
 
 
-def model_fairness_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_fairness_comparison(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Compares the candidate models' decisions on accuracy and on the fairness metrics."""
-    pairs = _pairs_per_model(spark, data_dir, "pred")
+    pairs = _pairs_per_model(spark, data_dir, store_dir, "pred")
     return candidates.model_comparison(pairs, SUPPLIED_DECISIONS, "model_name")
 
 
-def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_calibration(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Measures how well each candidate model's probabilities match each group's outcomes."""
-    pairs = _pairs_per_model(spark, data_dir, "probability")
+    pairs = _pairs_per_model(spark, data_dir, store_dir, "probability")
     return candidates.model_calibration(pairs, SUPPLIED_PROBABILITIES, "model_name")
 
 
-def model_decision_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_decision_flips(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Shows whose errors each candidate model would mend or cause by replacing the score."""
-    pairs = _pairs_per_model(spark, data_dir, "pred")
+    pairs = _pairs_per_model(spark, data_dir, store_dir, "pred")
     return candidates.decision_flips(pairs, SUPPLIED_DECISIONS, "model_name")
 
 
-def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Checks that each candidate model was tried on a like share and kind of both groups."""
-    latest = _latest(spark, data_dir, ["screening_id", "model_name"], ["pred"])
+    latest = _latest(spark, data_dir, store_dir, OF_EACH_MODEL, ["pred"])
     screenings = audited(spark, data_dir)
     return candidates.model_coverage(screenings, latest, SUPPLIED_DECISIONS, "model_name")
 
 
-def _latest(spark: SparkSession, data_dir: str, per: list[str], values: list[str]) -> DataFrame:
-    predictions = read_table(spark, data_dir, "predictions").select(*per, *RECENCY, *values)
-    return candidates.latest_per_key(predictions, per, RECENCY)
+def _latest(
+    spark: SparkSession, data_dir: str, store_dir: str | None, per: list[str], values: list[str]
+) -> DataFrame:
+    columns = [*per, *RECENCY, *values]
+    if store_dir is None:
+        predictions = read_table(spark, data_dir, "predictions", needs=columns)
+        return candidates.latest_per_key(predictions.select(*columns), per, RECENCY)
+    stored = _stored_latest(spark, data_dir, store_dir)
+    return (stored.where("is_latest") if per == OF_ANY_MODEL else stored).select(*columns)
+
+
+def _stored_latest(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Each model's latest prediction per screening, with ``is_latest`` for the latest of those."""
+
+    def derive() -> DataFrame:
+        predictions = read_table(spark, data_dir, "predictions")
+        per_model = candidates.latest_per_key(predictions, OF_EACH_MODEL, RECENCY)
+        return candidates.mark_latest(per_model, OF_ANY_MODEL, RECENCY)
+
+    files = table_files(spark, data_dir, "predictions")
+    state, size = files.selectExpr("hex(bit_xor(xxhash64(file, stamp)))", "sum(n_bytes)").first()
+    n_buckets = max(shuffle_width(spark), math.ceil((size or 0) / BUCKET_BYTES))
+    target = f"{store_dir}/latest_predictions/{state or 'empty'}"
+    return stage_bucketed(spark, derive, target, "screening_id", n_buckets)
 
 
-def _pairs_per_model(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+def _pairs_per_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None, value: str
+) -> DataFrame:
     """Audited screenings with each model's latest ``value``, even if that one is unusable."""
-    latest = _latest(spark, data_dir, ["screening_id", "model_name"], [value])
+    latest = _latest(spark, data_dir, store_dir, OF_EACH_MODEL, [value])
     truth = audited(spark, data_dir).select("screening_id", *SPEC.role_cols)
     return candidates.attach_predictions(truth, latest, "screening_id")
