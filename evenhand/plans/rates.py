@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenhand.operators import groups, persons
+from evenhand.operators import groups, persons, survival
 from evenhand.plans.screenings import RACES, SPEC, all_screenings, audited, working_table
 from evenhand.sources.tables import read_table
 from evenhand.spec import AuditSpec
@@ -87,6 +87,12 @@ def first_screening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.first_visit_audit(screenings, SPEC, RACES, "person_id", "screened_at")
 
 
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows how soon each group's flagged and unflagged people are screened again."""
+    screenings = all_screenings(spark, data_dir)
+    return survival.time_to_return(screenings, SPEC, RACES, "person_id", "screened_at")
+
+
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates how many people were screened and wrongly flagged, per agency and overall."""
     return persons.approx_distinct_persons(audited(spark, data_dir), SPEC, "person_id", "agency_id")

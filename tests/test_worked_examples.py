@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from evenhand.plans import catalog
+from evenhand.sources.table_sets import TableSet
 from tests.compare import assert_rows
 from tests.samples import START, P, U, deliver, outcome, screening
 
@@ -118,7 +119,7 @@ def test_value_per_screening(run, job, column):
 
 def test_the_stored_chart_tables(spark, run, tmp_path):
     def stored(name):
-        return spark.read.parquet(str(tmp_path / name))
+        return TableSet(spark, str(tmp_path)).read()[name]
 
     run("write_report", str(tmp_path))
     assert_rows(stored("outcome_by_race"), BY_RACE)
@@ -231,3 +232,21 @@ def test_repaired_scores_meet_halfway(spark, run, tmp_path, monkeypatch):
     assert_rows(result.select("rank_share", "repaired_score"), expected)
     effect = spark.read.parquet(str(tmp_path / "repair_effect"))
     assert_rows(effect, [("before", 5.0, 1.0, 5 / 8), ("after", 2.75, 2.5, 1.0)])
+
+
+def test_spells_end_on_the_next_later_day_or_when_observation_does(spark, tmp_path):
+    def visit(key, person, day, race=U, score=9, hour=0):
+        when = START + timedelta(days=day, hours=hour)
+        return screening(key, race, score=score, person_id=person, screened_at=when)
+
+    rows = [visit(1, 1, 0), visit(1, 1, 0), visit(2, 1, 0, hour=23), visit(3, 1, 4, "Other")]
+    rows += [visit(4, 2, 6), visit(5, 3, 3), visit(6, 3, 10, "Other"), visit(7, 4, 8)]
+    rows += [visit(8, 5, 10, P, None), visit(9, None, 99), screening(10, screened_at=None)]
+    curves = catalog.jobs()["time_to_return"](spark, deliver(tmp_path, screenings=rows))
+    expected = [
+        (U, True, 2, 5, 0, 1, 100.0),
+        (U, True, 4, 4, 2, 1, 50.0),
+        (U, True, 7, 1, 1, 0, 0.0),
+        (P, False, 0, 1, 0, 1, 100.0),
+    ]
+    assert_rows(curves, expected)
