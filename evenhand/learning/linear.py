@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from evenhand.functions.expressions import double, named
 from evenhand.functions.reshape import with_blank_rows
-from evenhand.sources.storage import checkpoint
+from evenhand.learning.newton import ConvergenceError
+from evenhand.sources.storage import checkpoint, observed
 
 INTERCEPT = "1"
 
@@ -26,6 +27,8 @@ NEUTRAL_WEIGHT = {"binomial": 1.0, "gaussian": 1e-9}
 # Log-odds are held within this bound, so a probability is never exactly 0 or 1.
 MAX_LOG_ODDS = 15
 
+MAX_ITERATIONS = 100
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -45,19 +48,27 @@ class LinearModel:
         """Learns the SQL formula ``target``: a ``binomial`` condition or a ``gaussian`` number.
 
         ``offset`` is a term whose coefficient is fixed at 1. Rows with equal terms are collapsed
-        first, so the fit iterates over patterns rather than rows.
+        first, so the fit iterates over patterns rather than rows. Raises ``ConvergenceError`` if
+        the coefficients have not settled within :data:`MAX_ITERATIONS`.
         """
         xs = {f"x{index}": f"double({term})" for index, term in enumerate(terms)}
         patterns = training.groupBy(*named(**xs, offset=f"double({offset or 0})")).agg(
             *named(n="double(count(*))", mean=f"avg(double({target}))")
         )
         padded = with_blank_rows(patterns, "mean", [0.5]).fillna(NEUTRAL_WEIGHT[family], "n")
-        assembler = VectorAssembler(inputCols=list(xs), outputCol="features")
+        stored, occurs = observed(padded.fillna(0), checkpoint, **{x: f"any({x} != 0)" for x in xs})
+        # No ridge is applied to a term that is always 0, and with one the fit may never settle.
+        used = [x for x in xs if occurs[x]] or list(xs)
+        assembler = VectorAssembler(inputCols=used, outputCol="features")
         regression = GeneralizedLinearRegression(
             family=family, labelCol="mean", weightCol="n", offsetCol="offset"
-        ).setRegParam(RIDGE[family])
-        fitted = regression.fit(checkpoint(assembler.transform(padded.fillna(0)).drop(*xs)))
-        slopes = dict(zip(terms, fitted.coefficients.tolist()))
+        )
+        regression.setRegParam(RIDGE[family]).setMaxIter(MAX_ITERATIONS + 1)
+        fitted = regression.fit(assembler.transform(stored))
+        if fitted.summary.numIterations > MAX_ITERATIONS:
+            raise ConvergenceError(f"the fit has not settled after {MAX_ITERATIONS} iterations")
+        found = dict(zip(used, fitted.coefficients.tolist()))
+        slopes = {term: found.get(x, 0.0) for term, x in zip(terms, xs)}
         return cls({INTERCEPT: fitted.intercept} | slopes | ({offset: 1.0} if offset else {}))
 
     @classmethod

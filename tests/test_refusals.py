@@ -4,13 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from evenhand import AuditSpec
+from evenhand.learning import linear
 from evenhand.learning.newton import ConvergenceError, Evaluation, maximise
 from evenhand.operators import breakdowns, fairness, groups, strata
 from evenhand.plans import catalog
 from evenhand.plans.screenings import all_screenings
+from evenhand.sources.files import MissingColumnsError
 from tests.compare import assert_matches_definition, assert_rows
 from tests.samples import frame
 
@@ -21,7 +22,7 @@ def test_a_job_names_the_absent_column_that_it_needs(spark, small, tmp_path):
     unscored = all_screenings(spark, small).drop("decile_score")
     unscored.write.parquet(str(tmp_path / "screenings.parquet"))
     for job in ("fairness_report", "incremental_audit", "stream_fairness_report"):
-        with pytest.raises(AnalysisException, match="decile_score"):
+        with pytest.raises(MissingColumnsError, match="lacks required columns: decile_score"):
             catalog.jobs()[job](spark, str(tmp_path))
     spellings = catalog.jobs()["distinct_groups"](spark, str(tmp_path))
     assert_matches_definition(spellings, "distinct_groups", small)
@@ -54,3 +55,10 @@ def test_running_out_of_steps_is_not_taken_for_having_no_solution():
     assert maximise(peak_at_log_of(0), reach, 30) is None
     with pytest.raises(ConvergenceError):
         maximise(peak_at_log_of(1e-3), reach, 3)
+
+
+def test_a_fit_that_reaches_its_cap_raises(spark, small, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 1)
+    rows = all_screenings(spark, small).dropna()
+    with pytest.raises(ConvergenceError):
+        linear.LinearModel.fit(rows, ["priors_count"], "two_year_recid = 1", "binomial")
