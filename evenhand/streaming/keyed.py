@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Keys that differ only in this many last bits share a state entry, and so a call into Python.
-BLOCK_BITS = 6
-
 
 def merged_per_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merges the rows of each Arrow batch that agree in ``keys``, by the maximum of other columns.
@@ -36,11 +36,15 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     return merged_per_task(rows, rows.columns).dropDuplicates([key])
 
 
-def maximum_changes(rows: DataFrame, key: str) -> DataFrame:
-    """Follows the greatest value so far of each text column, per whole-number ``key``.
+def maximum_changes(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """Follows the greatest value so far of each text column, per ``key``.
+
+    For each key that a batch names, the old maxima are emitted with ``weight`` -1 and the new ones
+    with +1. Values must not be null.
 
-    When a batch raises any of a key's maxima, the old ones are emitted with ``weight`` -1 and the
-    new ones with +1. Values must not be null. A batch reads only the state of the keys it names.
+    Keys are hashed into ``n_blocks`` state entries, a number that must stay the same for the life
+    of a query. An entry is one Arrow table, merged without a loop over its rows, so the cost does
+    not depend on how the keys are spaced. A batch reads only the entries of the keys it names.
     """
     values = [name for name in rows.columns if name != key]
     fields = ", ".join(f"{name} string" for name in values)
@@ -48,23 +52,36 @@ def maximum_changes(rows: DataFrame, key: str) -> DataFrame:
     def follow(
         _block: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        before = dict(zip(*state.get)) if state.exists else {}
-        after = dict(before)
+        def maxima(*parts: pa.Table) -> pa.Table:
+            groups = pa.concat_tables(parts).group_by(key, use_threads=False)
+            merged = groups.aggregate([(name, "max") for name in values])
+            return pa.table({key: merged[key]} | {name: merged[f"{name}_max"] for name in values})
+
+        offered = known = schema.empty_table()
         for frame in frames:
-            for case, *offered in zip(*(frame[name].tolist() for name in (key, *values))):
-                after[case] = list(map(max, offered, after.get(case, offered)))
-        changed = [case for case in after if after[case] != before.get(case)]
-        if changed:
-            state.update((list(after), list(after.values())))
-            moves = [(*before[case], -1) for case in changed if case in before]
-            moves += [(*after[case], 1) for case in changed]
-            yield pd.DataFrame(moves, columns=[*values, "weight"])
-
-    blocks = merged_per_task(rows, [key]).withColumn("block", F.shiftright(key, BLOCK_BITS))
+            offered = maxima(offered, pa.Table.from_pandas(frame, schema, False, nthreads=1))
+        if state.exists:
+            known = pa.ipc.open_stream(bytes(state.get[0])).read_all()
+        is_named = pc.is_in(known[key], offered[key].combine_chunks())
+        before = known.filter(is_named)
+        after = maxima(before, offered)
+
+        entry = pa.BufferOutputStream()
+        with pa.ipc.new_stream(entry, schema) as writer:
+            untouched = known.filter(pc.invert(is_named))
+            writer.write_table(pa.concat_tables([untouched, after]).combine_chunks())
+        state.update((entry.getvalue().to_pybytes(),))
+        weights = pa.array(np.repeat([-1, 1], [len(before), len(after)]))
+        moves = pa.concat_tables([before, after]).select(values).append_column("weight", weights)
+        yield moves.to_pandas(use_threads=False)
+
+    merged = merged_per_task(rows.select(key, *values), [key])
+    schema = to_arrow_schema(merged.schema)
+    blocks = merged.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
     return blocks.groupBy("block").applyInPandasWithState(
         follow,
         outputStructType=f"{fields}, weight long",
-        stateStructType="keys array<long>, maxima array<array<string>>",
+        stateStructType="maxima binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from evenhand.session import temporary_settings
+from evenhand.sources.storage import Folder
 from evenhand.sources.versioned import VersionedTable
 
 # Takes a micro-batch, its id and the stored table (None at first), and returns the new table.
@@ -43,6 +44,13 @@ class Sink:
     every: str | None = None
     summary_partitions: int = 8
 
+    def fixed(self, spark: SparkSession, name: str, proposal: int) -> int:
+        """A number that shapes the query's state: the first run's proposal stands for good."""
+        folder = Folder(spark, f"{self.folder}/settings")
+        if not folder.has(name):
+            folder.write_marker(name, str(proposal))
+        return int(folder.read_marker(name))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Starts a query that records its progress in this sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -1,7 +1,7 @@
 """Joining two streams whose rows may be years apart and arrive in either order.
 
-What has arrived is kept in Spark's RocksDB state and looked up by id, so a micro-batch costs as
-much as its own rows, however long the history is.
+What has arrived is kept in Spark's RocksDB state and looked up by id or by a hash of it, so a
+micro-batch makes no more lookups than it has rows, however long the history is.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from evenhand.functions.counts import CELLS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
 from evenhand.operators.revisions import case_facts
+from evenhand.operators.sizing import shuffle_width
 from evenhand.spec import AuditSpec
 from evenhand.streaming.keyed import first_deliveries, maximum_changes
 from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
@@ -22,6 +23,8 @@ from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, q
 # As a case's verdict, this sorts after every finding, so an erasure is final.
 ERASED = "erased"
 
+STATE_BLOCKS_PER_TASK = 64
+
 
 def live_prediction_pairs(
     cases: DataFrame,
@@ -73,13 +76,16 @@ def live_prediction_pairs(
 
 
 def live_confusion_counts(
-    cases: DataFrame, reports: DataFrame, spec: AuditSpec, sink: Sink
+    cases: DataFrame, reports: DataFrame, spec: AuditSpec, sink: Sink, n_blocks: int | None = None
 ) -> LiveTable:
     """Keeps ``(grp, tp, fp, tn, fn, n_unknown)`` right as outcomes and erasures are reported.
 
     A case counts once, under the label of its latest report or else its own, and not at all once
     erased. Each batch withdraws what the cases it changes counted for and adds what they count for
-    now, so a correction moves a case and never adds one. Ids must be whole numbers.
+    now, so a correction moves a case and never adds one.
+
+    Cases are remembered in ``n_blocks`` blocks, and a batch rewrites those that it touches. The
+    first run of a sink fixes that number, so choose about one for each thousand cases expected.
     """
     facts = case_facts(cases, reports, spec)
     # A finding is written as text that sorts by time and then id, and ends in the label found.
@@ -88,7 +94,9 @@ def live_confusion_counts(
     as_text = named(
         own="coalesce(to_json(own), '')", verdict=f"coalesce(if(erased, '{ERASED}', {finding}), '')"
     )
-    moves = maximum_changes(facts.select(spec.id_col, *as_text), spec.id_col)
+    spark = cases.sparkSession
+    blocks = sink.fixed(spark, "blocks", n_blocks or STATE_BLOCKS_PER_TASK * shuffle_width(spark))
+    moves = maximum_changes(facts.select(spec.id_col, *as_text), spec.id_col, blocks)
 
     def update(batch: DataFrame, _: int, stored: DataFrame | None) -> DataFrame:
         label = "if(verdict = '', own.label, int(right(verdict, 1)))"
@@ -102,7 +110,7 @@ def live_confusion_counts(
         )
         return _add_to(stored, change, ["grp"]).where("tp + fp + tn + fn + n_unknown > 0")
 
-    with query_settings(cases.sparkSession, PER_CASE_STATE):
+    with query_settings(spark, PER_CASE_STATE):
         return maintain(moves, sink, update, "append")
 
 
