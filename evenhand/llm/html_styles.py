@@ -50,7 +50,7 @@ class Styles:
         self._may_show = defaultdict(set, body={"display", "visibility"})
         for sheet in sheets:
             always = sheet.attributes.get("media", "").lower() in ("", "all", "screen")
-            self._read("".join(sheet.children), always)
+            self._read("".join(part for part in sheet.children if isinstance(part, str)), always)
 
     def of(self, element: Element) -> dict[str, str]:
         """The winning value of each property that a sheet or the ``style`` attribute sets."""

@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import zip_longest
+from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -20,17 +22,26 @@ from pyspark.sql import DataFrame
 from evenhand.llm.batches import map_texts
 from evenhand.llm.expressions import text_of, with_fields
 from evenhand.llm.html_styles import Styles
-from evenhand.llm.html_tree import BLOCKS, HEADINGS, LISTS, SECTIONS, TABLE_PARTS, Element, parse
+from evenhand.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    LISTS,
+    SECTIONS,
+    TABLE_PARTS,
+    Element,
+    parse,
+)
 
 NEVER_SHOWN = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
-    template title video""".split()
+    """annotation annotation-xml audio canvas clippath datalist defs desc iframe metadata mphantom
+    noembed noframes noscript rp script style symbol template title video""".split()
 )
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 PARAGRAPHS = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 OWN_LINE = BLOCKS | TABLE_PARTS | {"optgroup", "option"}
 INDENTED = frozenset("blockquote dd".split())
-BOXES = frozenset("button input li".split())
+BOXES = frozenset("button input li td th".split())
 
 # The kinds of form field that do not show their value.
 SILENT_FIELDS = frozenset("checkbox color file hidden image password radio range".split())
@@ -47,16 +58,33 @@ ROMAN_NUMERALS = dict(
 
 GUTTER = 2
 
-# These bound the padding that a page can cause. Text beyond them is kept, only not aligned.
-MAX_INDENT = 40
-MAX_COLUMNS = 64
-MAX_COLUMN_WIDTH = 80
+# However short a page is, it may have this much padding.
+MIN_PADDING = 4096
 
 UNEVEN_SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
 INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
-def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """Limits on padding. They never cost any text, and a table's rows always keep their lines.
+
+    Attributes:
+        max_indent: Deeper lists and quotations are indented no further.
+        max_column_width: A wider cell pushes aside only its own row, not its whole column.
+        max_table_depth: The cells of a table inside so many others are set apart but not aligned.
+        padding_factor: All indents and alignment may add this many times the page's own length.
+            A table that would need more has its cells set apart but not aligned. The text is
+            therefore never longer than ``padding_factor + 4`` pages, and :data:`MIN_PADDING`.
+    """
+
+    max_indent: int = 40
+    max_column_width: int = 80
+    max_table_depth: int = 16
+    padding_factor: int = 8
+
+
+def extract_text(pages: DataFrame, html_col: str = "html", layout: Layout = Layout()) -> DataFrame:
     """Adds each page's ``title`` and its visible ``text``, without a shuffle.
 
     Text is invisible in scripts, styles, templates, comments and closed dialogs, under the
@@ -65,19 +93,21 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     that form fields show are text, and so is what a click unfolds, in ``details`` or ``select``.
 
     A null or empty page has an empty text, and a page without a title a null one. Broken or cut-off
-    markup is read as a browser would read it. Each row is rendered alone and whole, so repeated
-    rows stay. Columns of the two names are replaced, and others pass through.
+    markup is mended by the rules in :mod:`evenhand.llm.html_tree`. Each row is rendered alone and
+    whole, so repeated rows stay and an empty table stays empty. Columns of the two names are
+    replaced, and others pass through.
     """
-    return with_fields(pages, map_texts(text_of(html_col), render, "title string, text string"))
+    laid_out = partial(render, layout=layout)
+    return with_fields(pages, map_texts(text_of(html_col), laid_out, "title string, text string"))
 
 
-def render(page: bytes) -> tuple[str | None, str]:
+def render(page: bytes, layout: Layout = Layout()) -> tuple[str | None, str]:
     """The title and the text of one page in UTF-8.
 
     Each step yields the steps for its children, so that deep nesting needs no deep recursion.
     """
     body, title, sheets = parse(page.decode(errors="replace"))
-    canvas = _Canvas()
+    canvas = _Canvas(_Padding(layout, len(page)))
     steps = [_draw(body, canvas, _Context(Styles(sheets)))]
     while steps:
         if step := next(steps[-1], None):
@@ -96,6 +126,8 @@ class _Context(NamedTuple):
     indent: int = 0
     alignment: float = 0.0
     markers: _Markers | None = None
+    table_depth: int = 0
+    in_plain_row: bool = False
 
 
 class _Cell(NamedTuple):
@@ -109,6 +141,19 @@ class _Cell(NamedTuple):
     canvas: _Canvas
 
 
+class _Padding:
+    """A page's layout, and the padding that it has left to spend."""
+
+    def __init__(self, layout: Layout, page_length: int) -> None:
+        self.layout, self._left = layout, MIN_PADDING + layout.padding_factor * page_length
+
+    def spend(self, amount: int) -> bool:
+        """Takes all of the amount or none of it, and tells which."""
+        affordable = amount <= self._left
+        self._left -= amount if affordable else 0
+        return affordable
+
+
 class _Markers:
     """The bullets or numbers of one list."""
 
@@ -130,8 +175,8 @@ class _Markers:
 class _Canvas:
     """Lines of text. Spaces, blank lines and markers are held back until some text follows."""
 
-    def __init__(self) -> None:
-        self.marker = ""
+    def __init__(self, padding: _Padding) -> None:
+        self.padding, self.marker = padding, ""
         self._lines: list[str] = []
         self._parts: list[str] = []
         self._space = self._blank_line = False
@@ -172,7 +217,8 @@ class _Canvas:
         if not self._parts:
             if self._blank_line and self._lines and self._lines[-1]:
                 self._lines.append("")
-            self._parts.append(self.marker.rjust(min(indent, MAX_INDENT)))
+            indent = min(indent, self.padding.layout.max_indent)
+            self._parts.append(self.marker.rjust(indent if self.padding.spend(indent) else 0))
             self.marker, self._blank_line = "", False
         elif self._space:
             self._parts.append(" ")
@@ -188,6 +234,8 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
     if tag == "br":
         canvas.break_line()
         return
+    if tag in CELLS and context.in_plain_row:
+        display = "inline"
     is_block = not display.startswith(("inline", "contents"))
     blank_line = tag in PARAGRAPHS and not (tag in LISTS and outer.markers)
     # Boxes side by side, such as buttons or the items of a menu, must not run into one word.
@@ -212,7 +260,11 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
     elif tag == "input" and element.attributes.get("type", "").lower() not in SILENT_FIELDS:
         canvas.write(element.attributes.get("value", "") if context.visible else "", context)
 
-    rows = _table_rows(element, context) if tag == "table" else None
+    rows = None
+    if tag == "table" and context.table_depth < canvas.padding.layout.max_table_depth:
+        rows = _table_rows(element, context, canvas.padding)
+    elif tag == "table":
+        context = context._replace(in_plain_row=True)
     for place, child in enumerate(element.children):
         if isinstance(child, Element):
             if rows is None or child.tag not in SECTIONS:
@@ -225,7 +277,7 @@ def _draw(element: Element, canvas: _Canvas, outer: _Context) -> Iterator:
     if rows:
         yield from (_draw(c.element, c.canvas, c.context) for row in rows for c in row)
         canvas.break_block()
-        canvas.write("\n".join(_aligned(rows)), context._replace(preformatted=True))
+        canvas.write("\n".join(_aligned(rows, canvas.padding)), context._replace(preformatted=True))
 
     canvas.marker = canvas.marker.removesuffix(marker)
     set_apart()
@@ -254,29 +306,28 @@ def _style(element: Element, outer: _Context) -> tuple[str, _Context]:
     return display, context
 
 
-def _table_rows(table: Element, context: _Context) -> list[list[_Cell]] | None:
-    """Places the cells in columns. ``None`` for a table that is too wide or only frames others."""
-    if table.holds_table:
-        return None
-    children = _shown_children(table, context._replace(indent=0, markers=None))
-    sections = [(child, inside) for child, inside in children if child.tag in SECTIONS]
+def _table_rows(table: Element, context: _Context, padding: _Padding) -> list[list[_Cell]]:
+    """Places the cells in columns, around those that reach down from earlier rows."""
+    in_table = context._replace(indent=0, markers=None, table_depth=context.table_depth + 1)
+    sections = [pair for pair in _shown_children(table, in_table) if pair[0].tag in SECTIONS]
     rows = []
     for section, in_section in sorted(sections, key=lambda pair: SECTION_ORDER.index(pair[0].tag)):
-        busy_until: dict[int, float] = {}
+        tall: list[tuple[int, int, float]] = []
         for row, in_row in _shown_children(section, in_section):
-            cells, first = [], 0
+            # Each tall cell leaves a gap in this row, which is padding like any other.
+            tall = [cell for cell in tall if cell[2] > len(rows) and padding.spend(1)]
+            ahead, cells, first = sorted(tall, reverse=True), [], 0
             for cell, in_cell in _shown_children(row, in_row):
-                while busy_until.get(first, 0) > len(rows):
-                    first += 1
+                while ahead and ahead[-1][0] <= first:
+                    first = max(first, ahead.pop()[1])
                 end = first + max(_integer(cell, "colspan", 1), 1)
-                if end > MAX_COLUMNS:
-                    return None
-                last_row = len(rows) + (_integer(cell, "rowspan", 1) or math.inf)
-                busy_until.update(dict.fromkeys(range(first, end), last_row))
-                cells.append(_Cell(cell, in_row, first, end, in_cell.alignment, _Canvas()))
+                tall.append((first, end, len(rows) + (_integer(cell, "rowspan", 1) or math.inf)))
+                cells.append(_Cell(cell, in_row, first, end, in_cell.alignment, _Canvas(padding)))
                 first = end
             rows.append(cells)
-    return rows
+    # A span covers no more columns than exist.
+    width = max((row[-1].first + 1 for row in rows if row), default=0)
+    return [[cell._replace(end=min(cell.end, width)) for cell in row] for row in rows]
 
 
 def _shown_children(parent: Element, outer: _Context) -> Iterator[tuple[Element, _Context]]:
@@ -287,25 +338,38 @@ def _shown_children(parent: Element, outer: _Context) -> Iterator[tuple[Element,
                 yield child, context
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table. A column starts where every cell that ends before it has ended."""
-    starts = [0] * (MAX_COLUMNS + 1)
-    for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.end):
-        if lines := cell.canvas.finish():
-            reach = starts[cell.first] + min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + GUTTER
-            if reach > starts[cell.end]:
-                starts[cell.end :] = [reach] * len(starts[cell.end :])
+def _aligned(rows: list[list[_Cell]], padding: _Padding) -> Iterator[str]:
+    """The lines of a table, with its cells in columns if the page can afford that."""
+    starts = _column_starts(rows, padding.layout.max_column_width)
+    lines: list[list[tuple[int, int, str]]] = []
     for row in rows:
-        for texts in zip_longest(*(cell.canvas.finish() for cell in row)):
-            line, used = "", 0
-            for cell, text in zip(row, texts):
+        own = defaultdict(list)
+        for cell in row:
+            for number, text in enumerate(cell.canvas.finish()):
+                texts, width = own[number], _width(text)
                 if text:
-                    width = _width(text)
                     spare = max(starts[cell.end] - starts[cell.first] - GUTTER - width, 0)
-                    start = starts[cell.first] + int(spare * cell.alignment)
-                    padding = max(start - used, GUTTER if used else 0)
-                    line, used = line + " " * padding + text, used + padding + width
-            yield line
+                    texts.append((starts[cell.first] + int(spare * cell.alignment), width, text))
+        lines += own.values()
+    in_columns = padding.spend(sum(texts[-1][0] for texts in lines if texts))
+    for texts in lines:
+        parts, used = [], 0
+        for start, width, text in texts:
+            gap = max(start - used if in_columns else 0, GUTTER if parts else 0)
+            parts += [" " * gap, text]
+            used += gap + width
+        yield "".join(parts)
+
+
+def _column_starts(rows: list[list[_Cell]], max_width: int) -> dict[int, int]:
+    """A column starts where every cell that ends before it has ended."""
+    starts, reach = {0: 0}, 0
+    for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.end):
+        if lines := cell.canvas.finish():
+            width = min(max(map(_width, lines)), max_width)
+            reach = max(reach, starts[cell.first] + width + GUTTER)
+        starts[cell.end] = reach
+    return starts
 
 
 def _width(text: str) -> int:

@@ -1,8 +1,8 @@
 """Builds a tree from HTML as it is found on the web, supplying the tags that authors leave out.
 
-Follows the parts of the WHATWG parsing rules that decide what text is shown and where. Inline
-formatting is not reopened after a block has closed it. No input is an error, and the time is linear
-however deeply tags nest.
+Follows the parts of the WHATWG parsing rules that decide what text is shown and where: implied
+tags, misnested and reopened formatting, and the ends of scripts and of SVG or MathML. No input is
+an error, and the time is linear however deeply tags nest.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import pairwise
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -25,14 +26,28 @@ SECTIONS = frozenset("tbody tfoot thead".split())
 CELLS = frozenset("td th".split())
 TABLE_FRAME = SECTIONS | {"table", "tr"}
 TABLE_PARTS = SECTIONS | CELLS | {"caption", "tr"}
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+
+# The roots of SVG and MathML, their elements that may hold HTML, and the tags that end them.
 FOREIGN = ("math", "svg")
+HOLD_HTML = tuple("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
+END_FOREIGN = (FORMATTING - {"a", "font"}) | HEADINGS | frozenset(
+    """blockquote body br center dd div dl dt embed head hr img li listing menu meta ol p pre ruby
+    span sub sup table ul""".split()
+)
+
+# Formatting that is left open does not reach into or out of these.
+FORMATTING_SCOPE = CELLS | {"caption", "object", "template"}
+
+# Only the latest so many unclosed formatting tags are reopened, or the tree could be quadratic.
+MAX_UNCLOSED = 16
 
-# An end tag, written or implied, does not reach past an open element of these kinds.
-SCOPE = ("button", "caption", "object", "table", "td", "template", "th")
+# An end tag does not reach past an open element of these kinds, nor an implied one past a button.
+END_TAG_SCOPE = ("caption", "object", "table", "td", "template", "th")
+SCOPE = ("button", *END_TAG_SCOPE)
 
 # The open elements that a start tag ends, and what shields them from it.
 IMPLIED_ENDS = {
-    "a": (("a",), SCOPE),
     "button": (("button",), SCOPE),
     "li": (("li",), (*SCOPE, *LISTS)),
     "dd": (("dd", "dt"), (*SCOPE, "dl")),
@@ -51,18 +66,19 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"(?ai)</{tag}(?=[\s/>])|\Z") for tag in RAW_TEXT}
+SCRIPT_MARK = re.compile(r"(?ai)<!(?=--)|-->|</?script(?=[\s/>])")
+CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
     """A tag with its attributes and its children, which are elements and texts."""
 
-    __slots__ = ("tag", "attributes", "children", "holds_table")
+    __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str] | None = None) -> None:
         self.tag, self.attributes = tag, attributes or {}
         self.children: list[Element | str] = []
-        self.holds_table = False
 
 
 def parse(source: str) -> tuple[Element, str | None, list[Element]]:
@@ -75,16 +91,40 @@ def parse(source: str) -> tuple[Element, str | None, list[Element]]:
         if markup["end"]:
             builder.end(tag)
         elif tag:
+            is_raw = tag in RAW_TEXT and not builder.in_foreign()
             opened = builder.start(tag, _attributes(markup["rest"]), markup["rest"].endswith("/"))
-            if opened and tag in RAW_TEXT:
-                content = source[at : RAW_TEXT_ENDS[tag].search(source, at).start()]
-                builder.text(_unescape(content) if tag in ("textarea", "title") else content)
+            if opened and is_raw:
+                content = source[at : _raw_text_end(source, at, tag)]
+                escapable = tag in ("textarea", "title")
+                opened.children.append(_unescape(content) if escapable else content)
                 at += len(content)
+        elif builder.in_foreign() and (literal := CDATA.match(source, markup.start())):
+            builder.text(literal[1])
+            at = literal.end()
     builder.text(_unescape(source[at:]))
     title = builder.title and " ".join("".join(builder.title.children).split())
     return builder.body, title, builder.sheets
 
 
+def _raw_text_end(source: str, start: int, tag: str) -> int:
+    """Inside ``<!-- -->``, a script may write another, whose end tag does not end it."""
+    if tag != "script":
+        return RAW_TEXT_ENDS[tag].search(source, start).start()
+    commented = nested = False
+    for mark in SCRIPT_MARK.finditer(source, start):
+        if mark[0] == "<!":
+            commented = True
+        elif mark[0] == "-->":
+            commented = nested = False
+        elif not mark[0].startswith("</"):
+            nested = commented
+        elif nested:
+            nested = False
+        else:
+            return mark.start()
+    return len(source)
+
+
 def _unescape(text: str) -> str:
     """Eight digits already lie beyond Unicode, and Python refuses to convert thousands."""
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -106,50 +146,114 @@ class _TreeBuilder:
         self._open = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
+        # For each formatting scope, the formatting elements whose end tag has not come yet.
+        self._unclosed: list[list[Element]] = [[]]
+        self._formatting_depths: dict[Element, int] = {}
+
+    def in_foreign(self) -> int:
+        """The depth of the SVG or MathML whose own rules apply here; 0 where those of HTML do."""
+        return self._innermost(FOREIGN, HOLD_HTML)
 
     def text(self, text: str) -> None:
         if text and not (self._open[-1].tag in TABLE_FRAME and text.isspace()):
+            self._reopen_formatting()
             self._attach(text)
 
-    def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
-        """Adds an element, after the tags that it implies. Tells whether it is left open."""
+    def start(
+        self, tag: str, attributes: dict[str, str], self_closing: bool = False
+    ) -> Element | None:
+        """Adds an element, after the tags that it implies, and returns it if it is left open."""
+        while tag in END_FOREIGN and (depth := self.in_foreign()):
+            self._close_from(depth)
         if tag in ("html", "body"):
             self.body.attributes = attributes | self.body.attributes
         if tag in ("html", "head", "body", "colgroup", "col"):
-            return False
+            return None
         if tag in TABLE_PARTS:
             if not self._innermost(("table",), ("template",)):
-                return False
+                return None
             self._make_room_in_table(tag)
         else:
             self._end_implied_by(tag)
+            if tag not in BLOCKS and tag not in RAW_TEXT:
+                self._reopen_formatting()
 
         element = Element(tag, attributes)
         if tag == "title" and not self.title and not self._innermost(FOREIGN):
             self.title = element
         if tag == "style" and not self._innermost(("template",)):
             self.sheets.append(element)
-        if tag == "table" and (outer := self._innermost(("table",))):
-            self._open[outer].holds_table = True
         self._attach(element)
-        if tag in VOID or (self_closing and (tag in FOREIGN or self._innermost(FOREIGN))):
-            return False
+        if tag in VOID or (self_closing and (tag in FOREIGN or self.in_foreign())):
+            return None
+        if tag in FORMATTING and not self.in_foreign():
+            self._unclosed[-1].append(element)
+            del self._unclosed[-1][:-MAX_UNCLOSED]
         self._push(element)
-        return True
+        return element
 
     def end(self, tag: str) -> None:
         """Closes an element and all inside it. A stray end tag is ignored, but for two kinds."""
+        if tag in FORMATTING and self._end_formatting(tag):
+            return
         if tag in TABLE_PARTS or tag in ("table", "template"):
             depth = self._innermost((tag,), () if tag == "template" else ("table", "template"))
         else:
-            depth = self._innermost(HEADINGS if tag in HEADINGS else (tag,), SCOPE)
+            shields = SCOPE if tag == "p" else END_TAG_SCOPE
+            depth = self._innermost(HEADINGS if tag in HEADINGS else (tag,), shields)
         inline = tag not in BLOCKS and tag not in SCOPE and tag not in TABLE_PARTS
         if depth and not (inline and depth < self._block_depths[-1]):
             self._close_from(depth)
         elif tag in ("br", "p") and self.start(tag, {}):
             self.end(tag)
 
+    def _end_formatting(self, tag: str) -> bool:
+        """The adoption agency rule. Tells whether such a formatting element was still unclosed.
+
+        Blocks that are open inside it move out of it and stay open. What they hold so far keeps
+        the formatting, under a copy of the element, and what follows does not.
+        """
+        unclosed = self._unclosed[-1]
+        element = next((element for element in reversed(unclosed) if element.tag == tag), None)
+        depth = self._formatting_depths.get(element)
+        if element is None or (depth and depth < self._innermost(END_TAG_SCOPE)):
+            return element is not None
+        unclosed.remove(element)
+        if not depth:
+            return True
+        carried = self._open[depth + 1 : self._block_depths[-1] + 1]
+        self._close_from(depth)
+        for parent, inner in pairwise([element, *carried]):
+            if inner.tag in BLOCKS:
+                parent.children.pop()
+        for inner in carried:
+            if inner.tag in BLOCKS:
+                wrapper = Element(tag, element.attributes)
+                wrapper.children, inner.children = inner.children, [wrapper]
+                self._attach(inner)
+                self._push(inner)
+            elif inner in unclosed:
+                self._reopen(unclosed.index(inner))
+        return True
+
+    def _reopen_formatting(self) -> None:
+        """Formatting that the end of a block has cut off goes on after it."""
+        unclosed = self._unclosed[-1]
+        first = len(unclosed)
+        while first and unclosed[first - 1] not in self._formatting_depths:
+            first -= 1
+        for place in range(first, len(unclosed)):
+            self._reopen(place)
+
+    def _reopen(self, place: int) -> None:
+        cut_off = self._unclosed[-1][place]
+        self._unclosed[-1][place] = copy = Element(cut_off.tag, cut_off.attributes)
+        self._attach(copy)
+        self._push(copy)
+
     def _end_implied_by(self, tag: str) -> None:
+        if tag in ("a", "nobr") and not self.in_foreign():
+            self._end_formatting(tag)
         if tag in IMPLIED_ENDS:
             while depth := self._innermost(*IMPLIED_ENDS[tag]):
                 self._close_from(depth)
@@ -189,11 +293,19 @@ class _TreeBuilder:
         self._depths[element.tag].append(len(self._open))
         if element.tag in BLOCKS:
             self._block_depths.append(len(self._open))
+        elif element.tag in FORMATTING:
+            self._formatting_depths[element] = len(self._open)
+        elif element.tag in FORMATTING_SCOPE:
+            self._unclosed.append([])
         self._open.append(element)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag = self._open.pop().tag
-            self._depths[tag].pop()
-            if tag in BLOCKS:
+            element = self._open.pop()
+            self._depths[element.tag].pop()
+            if element.tag in BLOCKS:
                 self._block_depths.pop()
+            elif element.tag in FORMATTING:
+                del self._formatting_depths[element]
+            elif element.tag in FORMATTING_SCOPE:
+                self._unclosed.pop()

@@ -31,7 +31,24 @@ LAYOUTS = {
         "t\na  b  d\n   c\n   eeeeee"
     ),
     "<table><tr><td>a</td>b<tr hidden><td>c</table>": "b\na",
-    "<table><td>a<td><table><td>b<td>c</table></table>": "a\n\nb  c",
+    "<table><td>a<td><table><td>b<td>c</table></table>": "a  b  c",
+    "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f<tr><td>ggg<td>h<td>i": (
+        "a    b   c  f\n     dd  e\nggg  h      i"
+    ),
+    "<table><td colspan='100%' align=right>t<tr><td>a<td>b<tr><td>c<td>d": "   t\na  b\nc  d",
+    "<a style='display:none'><div>skip</a></div><p>Visible article</p>": "Visible article",
+    "<b hidden><i><div>a<p>b</b>c</p>d</div>e": "c\n\nd\ne",
+    "<b><i hidden><div>a</b>b</i>c</div>": "c",
+    "<p><b hidden>a<p>b</b>c<p>d": "c\n\nd",
+    "<a hidden>a<div><a>b": "b",
+    "<table><td><b hidden>a<td>b</table>c": "b\n\nc",
+    "<div hidden><button>a</div>b": "b",
+    "<svg><defs><path d='x'><p>Visible</p>": "Visible",
+    "<svg><title>a</svg>b<svg><script><![CDATA[ '<p>c' ]]></script></svg>": "b",
+    "<svg><defs><foreignObject><p>a</p></foreignObject></defs><text>b": "b",
+    "<math><semantics><mi>x</mi><annotation>\\chi</annotation></semantics></math>": "x",
+    "<script><!-- write('<script>a</script>'); b //--></script>c": "c",
+    "<script><!-- a </script>b<script>'<script>'</script>c": "bc",
     "<a title='>' href=x>1 < 2 &amp;&nbsp;&#233;&bogus;</a></i><td>!<b": "1 < 2 & é&bogus;!",
     "<b><p>a</b>b</p></p>c</br>d": "ab\n\nc\nd",
     "<pre>a\rb\r\nc</pre>": "a\nb\nc",
@@ -100,12 +117,63 @@ def test_no_soup_of_tags_loses_or_repeats_visible_text(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", text_of(page)))) == list(range(len(tags)))
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "em", "font", "div", "/div"]), st.booleans())))
+def test_misnested_formatting_hides_just_the_text_between_its_tags(steps):
+    page, formatting, blocks, visible = "", {}, [], []
+    for number, (tag, hides) in enumerate(steps):
+        if tag == "/div":
+            page, blocks = f"{page}</div>", blocks[:-1]
+        elif tag in formatting:
+            page += f"</{tag}>"
+            del formatting[tag]
+        else:
+            page += f"<{tag} hidden>" if hides else f"<{tag}>"
+            if tag == "div":
+                blocks.append(hides)
+            else:
+                formatting[tag] = hides
+        page += f" w{number} "
+        if not any([*formatting.values(), *blocks]):
+            visible.append(f"w{number}")
+    assert text_of(page).split() == visible
+
+
+def test_a_table_of_any_width_keeps_its_rows():
+    rows = [[f"{letter * (1 + n % 3)}{n}" for n in range(100)] for letter in "ab"]
+    page = "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows)
+    assert text_of(page) == "\n".join("  ".join(row) for row in rows)
+
+
+CRAFTED = {
+    "wide gaps": "<table>" + f"<td>{'x' * 80}" * 63 + "<td>" + "y<br>" * 20_000,
+    "stairs": "<table>" + "<tr><td rowspan=0 colspan=999999999>y" * 20_000,
+    "deep indents": ("<table><td>" + "<dl><dd>" * 20) * 30 + "<pre>" + "y\n" * 20_000,
+    "long numerals": "<ol type=i start=2000>" + "<li>y" * 20_000,
+    "never closed": "".join(f"<p><b id={n}>y" for n in range(20_000)),
+}
+
+
+@pytest.mark.parametrize("name", CRAFTED)
+def test_the_text_stays_within_twelve_pages(name):
+    text = text_of(CRAFTED[name])
+    assert text.count("y") == 20_000
+    assert len(text) <= 12 * len(CRAFTED[name]) + html_text.MIN_PADDING
+
+
+def test_beyond_the_limits_only_padding_is_given_up():
+    page = b"<table><td>long<td>b<tr><td>c<td>d</table>"
+    assert html_text.render(page, html_text.Layout(max_table_depth=0))[1] == "long b\nc d"
+    assert html_text.render(page, html_text.Layout(max_column_width=2))[1] == "long  b\nc   d"
+
+
 SHARDS = """< </ > /> <!-- --> = " ' & &#x ; \xa0 title script textarea template ol th thead body
     hidden colspan=0 rowspan=-1 start=x style=display:none style=white-space:pre""".split(" ")
+OPENINGS = ["<title>", "</title", "<table>", "<td ", "<svg>", "<style>", "<![CDATA[", "<b>", "</b>"]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*SHARDS, *TAGS, " ", "<title>", "</title", "<table>", "<td "])))
+@given(st.lists(st.sampled_from([*SHARDS, *TAGS, *OPENINGS, " "])))
 def test_no_wreckage_is_an_error(shards):
     assert isinstance(text_of("".join(shards)), str)
 
