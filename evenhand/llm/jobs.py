@@ -84,10 +84,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names or quotes, and where the three commonest stand."""
+    """The licences that each document names or quotes, with their ``label:start:end`` in words."""
     templates = licenses.builtin_templates()
     base = [place for place, (_, wording) in enumerate(templates) if wording.lower() in BASE_NAMES]
     mentions = F.filter("spans", lambda span: span.template.isin(base))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span.label, span.start, span.end))
     return licenses.scan_licenses(_documents(spark, data_dir), templates).select(
         "doc_id",
         "n_words",
@@ -95,8 +96,10 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(mentions.start).alias("first_word"),
         F.array_max(mentions.start).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(mentions.label)), ",").alias("base_labels"),
-        F.array_join("labels", ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_union("labels", mentions.label)), ",").alias("labels"),
         "score",
+        "best_label",
+        F.array_join(spans, ",").alias("spans"),
     )
 
 

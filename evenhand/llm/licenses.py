@@ -1,9 +1,9 @@
-"""Finding licence names and notices, even where a notice has been reworded in places.
+"""Finding licence names, notices and whole texts, even where they are reworded in places.
 
 One suffix automaton holds the words of all templates. Each text is streamed through it once, which
 gives its matching statistics and from them its maximal matches with every template. Matches that
 follow each other in both text and template are chained, and a chain that covers enough of its
-template is reported. Nothing is shuffled; each task receives the automaton.
+template is reported. Nothing is shuffled; the automaton is broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.llm.batches import map_texts
+from evenhand.llm.batches import broadcast_with_code, map_texts
 from evenhand.llm.expressions import text_of, with_fields
 from evenhand.llm.suffix_automaton import SuffixAutomaton
 
@@ -29,7 +29,7 @@ NOTICE_WORDS = 10
 
 
 class Template(NamedTuple):
-    """A name of a licence, or the wording of its notice."""
+    """A name of a licence, or the wording of its notice or of its whole text."""
 
     label: str
     wording: str
@@ -46,17 +46,20 @@ class Span(NamedTuple):
 
 
 def builtin_templates() -> list[Template]:
-    """The names and standard notices of common licences.
+    """The names, standard notices and whole texts of common licences.
 
-    In their file, a line such as ``[mit]`` opens a licence and each paragraph is a template.
+    In the file of names and notices, a line such as ``[mit]`` opens a licence and each paragraph is
+    a template. A whole text, as its steward publishes it, is a file ``<label>_<version>.txt``.
     """
     content = files(__package__).joinpath("license_templates.txt").read_text("utf-8")
     _, *sections = re.split(r"^\[(\S+)\]$", content, flags=re.MULTILINE)
-    return [
+    short = [
         Template(label, " ".join(paragraph.split()))
         for label, section in zip(sections[::2], sections[1::2])
         for paragraph in section.strip().split("\n\n")
     ]
+    whole = sorted(files(__package__).joinpath("license_texts").iterdir(), key=str)
+    return short + [Template(file.name.split("_")[0], file.read_text("utf-8")) for file in whole]
 
 
 def scan_licenses(
@@ -67,15 +70,18 @@ def scan_licenses(
     max_gap: int = 20,
     min_coverage: float = 0.6,
 ) -> DataFrame:
-    """Adds ``n_words``, ``spans``, ``labels`` (distinct and sorted) and the best ``score``.
+    """Adds ``n_words``, ``spans``, ``labels``, and the best span's ``score`` and ``best_label``.
 
     A span is ``(label, template, score, start, end, template_start, template_end, covered)``, in
     words from 0 with ends exclusive; ``template`` is a place in ``templates``. A notice scores the
     share of its words that are covered. Of notices that mostly overlap, only the best fit is
-    reported, but every mention of a name is.
+    reported, but every mention of a name is. A whole licence counts as a long notice. ``labels``
+    are distinct and sorted, and leave out a name that stands inside a longer span, since licences
+    name each other.
 
-    Each row is scanned alone and whole, so repeated rows stay. A null or empty text has no words,
-    no spans and a score of 0. Columns of the four names are replaced, and others pass through.
+    Each row is scanned alone and whole, so repeated rows stay and an empty table stays empty. A
+    null or empty text has no words, no spans, no best label and a score of 0. Columns of the five
+    names are replaced, and others pass through.
 
     Args:
         min_match: The fewest consecutive words that count toward a notice.
@@ -84,14 +90,14 @@ def scan_licenses(
     """
     templates = builtin_templates() if templates is None else templates
     scanner = Scanner(templates, min_match, max_gap, min_coverage)
+    shared = broadcast_with_code(docs.sparkSession, scanner)
     places = ", ".join(f"{field}: long" for field in Span._fields)
     span = f"struct<label: string, template: int, score: double, {places}>"
-    found = map_texts(text_of(text_col), scanner.scan, f"n_words long, spans array<{span}>")
+    fields = f"n_words long, spans array<{span}>, labels array<string>"
+    found = map_texts(text_of(text_col), lambda text: shared.value.scan(text), fields)
+    best = F.array_max(F.transform("spans", lambda s: F.struct(s.score, s.covered, s.label)))
     return with_fields(docs, found).withColumns(
-        {
-            "labels": F.array_sort(F.array_distinct("spans.label")),
-            "score": F.coalesce(F.array_max("spans.score"), F.lit(0.0)),
-        }
+        {"score": F.coalesce(best.score, F.lit(0.0)), "best_label": best.label}
     )
 
 
@@ -115,8 +121,8 @@ class Scanner:
         self._automaton = SuffixAutomaton(self._words)
         self._places = self._places_by_state()
 
-    def scan(self, text: bytes) -> tuple[int, list[tuple]]:
-        """The number of words, and the spans in the order of the text."""
+    def scan(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
+        """The number of words, the spans in the order of the text, and the outermost's labels."""
         words = license_words(text)
         names, notices = [], []
         for template, matches in self._maximal_matches(words).items():
@@ -126,10 +132,14 @@ class Scanner:
             else:
                 chains = self._chains(matches)
                 notices += [(c, template) for c in chains if c.covered >= self._min_coverage * size]
-        return len(words), [
-            (self._labels[template], template, self._score(span, template), *span)
-            for span, template in sorted(names + self._best_fits(notices))
-        ]
+        spans, labels, reach = [], set(), 0
+        found = names + self._best_fits(notices)
+        for span, template in sorted(found, key=lambda pair: (pair[0].start, -pair[0].end)):
+            spans.append((self._labels[template], template, self._score(span, template), *span))
+            if span.end > reach:
+                labels.add(self._labels[template])
+                reach = span.end
+        return len(words), spans, sorted(labels)
 
     def _score(self, span: Span, template: int) -> float:
         return span.covered / max(len(self._words[template]), NOTICE_WORDS)

@@ -9,7 +9,10 @@ from evenhand.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, stored_rows, with_decoys
 
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-NOTICES = {label: text for label, text in licenses.builtin_templates() if len(text.split()) > 25}
+TEMPLATES = licenses.builtin_templates()
+NOTICES = {label: text for label, text in TEMPLATES if 25 < len(text.split()) < 500}
+WHOLE_TEXTS = [template for template in TEMPLATES if len(template.wording.split()) >= 500]
+SCANNER = licenses.Scanner(TEMPLATES, 4, 20, 0.6)
 
 
 def plain_mentions(text):
@@ -26,8 +29,7 @@ def plain_mentions(text):
 
 
 def notices_in(text):
-    scanner = licenses.Scanner(licenses.builtin_templates(), 4, 20, 0.6)
-    spans = scanner.scan(text.encode())[1]
+    spans = SCANNER.scan(text.encode())[1]
     return [(span[0], span[2], span[3]) for span in spans if span[-1] >= licenses.NOTICE_WORDS]
 
 
@@ -43,13 +45,13 @@ def test_matching_statistics_equal_a_plain_search(sequences, text):
 def test_the_job_finds_every_mention_in_samples_and_odd_rows(spark, small, tmp_path):
     texts = [row["text"] for row in stored_rows(small)] + ODD_TEXTS + list(NOTICES.values())
     texts += ["MIT_License mit-license", "émit license, mit licensed"]
-    texts += ["Lesser General Public\nLicense"]
+    texts += ["Lesser General Public\nLicense", *(text for _, text in WHOLE_TEXTS)]
     texts += [prose(1, 100_000) + " apache license", "mit license " * 20_000]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for row, text in zip(in_order(jobs.license_mentions(spark, str(tmp_path))), texts, strict=True):
         assert row[1:6] == plain_mentions(text)
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
-        assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
+        assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels) == bool(row.spans)
 
 
 @pytest.mark.parametrize("label", NOTICES)
@@ -58,6 +60,32 @@ def test_a_notice_is_told_from_its_relatives_inside_comments(label):
     assert notices_in(f"{prose(1, 30)} {commented} {prose(2, 30)}") == [(label, 1.0, 30)]
 
 
+def test_a_whole_licence_gets_its_own_label_alone_even_when_edited(spark):
+    def edited(wording):
+        words = wording.split()
+        words[37::50] = ["changed"] * len(words[37::50])
+        return f"{prose(1, 30)} {' '.join(words)} {prose(2, 30)}"
+
+    texts = [version for _, text in WHOLE_TEXTS for version in (text, edited(text))]
+    rows = in_order(licenses.scan_licenses(documents(spark, texts)))
+    assert {"apache", "artistic", "cc0", "gpl", "lgpl", "mpl"} <= {t.label for t in WHOLE_TEXTS}
+    for (label, _), exact, inexact in zip(WHOLE_TEXTS, rows[::2], rows[1::2], strict=True):
+        assert (exact.labels, exact.best_label, exact.score) == ([label], label, 1)
+        assert (inexact.labels, inexact.best_label, inexact.spans[0].start) == ([label], label, 30)
+        assert 0.9 < inexact.score < 1
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.booleans(), min_size=12, max_size=40))
+def test_a_chain_covers_every_long_enough_run_that_is_left_intact(intact):
+    words = [f"w{number}" for number in range(len(intact))]
+    scanner = licenses.Scanner([licenses.Template("own", " ".join(words))], 2, len(words), 0)
+    text = " ".join(word if kept else "other" for word, kept in zip(words, intact))
+    runs = [run.span() for run in re.finditer(b"\1{2,}", bytes(intact))]
+    expected = [(runs[0][0], runs[-1][1], sum(end - start for start, end in runs))] if runs else []
+    assert [(*span[3:5], span[-1]) for span in scanner.scan(text.encode())[1]] == expected
+
+
 def test_matches_are_chained_across_edits_but_not_out_of_order():
     words = NOTICES["mit"].split()
     edited = " ".join([*words[:20], "some new words", *words[20:50], *words[55:]])
