@@ -300,8 +300,8 @@ def find_spans(
     different kinds may. No context takes a confirmed email, IPv4 address, card or international
     phone number below the default threshold.
 
-    Each row is judged alone and whole, so repeated rows stay. A null or empty text has no spans.
-    Other columns pass through, except one called ``spans``, which is replaced.
+    Each row is judged alone and whole, so repeated rows stay and an empty table stays empty. A null
+    or empty text has no spans. Other columns pass through, but one called ``spans`` is replaced.
     """
     return docs.withColumn("spans", _spans(text_of(text_col), recognizers, min_score))
 
@@ -311,15 +311,25 @@ def redact(
     text_col: str = "text",
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
     min_score: float = 0.5,
+    min_doubted_score: float = 0.6,
 ) -> DataFrame:
     """Replaces each span of :func:`find_spans` by a tag such as ``<EMAIL>``.
 
+    Masking destroys text, so a span whose context speaks only against it must reach
+    ``min_doubted_score``. "Section 3.2.1.4" then stays, but not "server release 3.2.1.4".
+
     Overlapping spans become one tag, named after the one that starts first, or is longer on a tie.
     A null text stays null, and all rows and other columns stay as they are.
     """
     text = column(text_col)
-    spans = F.array_sort(
+    lowest = {known.kind: known.score for known in sorted(recognizers, key=lambda r: -r.score)}
+    unweighed = F.map_from_arrays(F.lit(list(lowest)), F.lit(list(lowest.values())))
+    convincing = F.filter(
         _spans(text_of(text_col), recognizers, min_score),
+        lambda span: span.score >= F.least(unweighed[span.kind], F.lit(min_doubted_score)),
+    )
+    spans = F.array_sort(
+        convincing,
         lambda a, b: F.when(a.start == b.start, b.end - a.end).otherwise(a.start - b.start),
     )
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text))

@@ -129,6 +129,13 @@ def test_context_moves_the_score_both_ways(spark):
     assert [row.spans[0].score for row in in_order(pii.find_spans(docs))] == [1.0, 0.7, 0.5]
 
 
+def test_doubt_alone_saves_a_number_from_masking_but_not_an_address(spark):
+    spared = ["section 3.2.1.4 of the act", "isbn 4111111111111111", "balance +1 202 555 0143"]
+    cases = {"server release 3.2.1.4": "server release <IP>", "noreply a@b.cd": "noreply <EMAIL>"}
+    masked = [row.text for row in in_order(pii.redact(documents(spark, [*spared, *cases])))]
+    assert masked == [*spared, *cases.values()]
+
+
 def test_long_runs_and_many_spans_are_read_to_the_end(spark):
     runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "1." * 3 + "9" * 300_000]
     texts = [f"{run}, x@y.zz" for run in runs] + ["a@b" + ".c" * 100_000, "é x@y.zz " * 20_000]
