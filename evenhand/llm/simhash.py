@@ -28,7 +28,7 @@ from evenhand.functions.expressions import spare_name
 from evenhand.llm.batches import map_texts
 from evenhand.llm.components import component_roots
 from evenhand.llm.expressions import row_key, text_of
-from evenhand.operators.sizing import lookup_join, shuffle_width
+from evenhand.operators.sizing import lookup_join, shuffle_width, spread
 from evenhand.sources.storage import scratch_table
 
 BITS = 64
@@ -102,7 +102,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links reach, the row's own included. Only A to Z are
     lower-cased. A null or blank text has fingerprint 0 and links like any other. Repeated rows are
-    repeated in the result. A row without an id links too, but cannot name a component.
+    repeated in the result. A row without an id links too, but cannot name a component. An empty
+    table stays empty.
     """
     return _grouped(docs, simhash, id_col, text_col).select(
         F.col("key.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id")
@@ -128,7 +129,8 @@ def drop_near_duplicates(
 def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Pairs of values of the column ``fingerprint`` that connect whatever links would connect."""
     masks = F.lit(simhash.key_masks().view(np.int64).tolist()).cast("array<long>")
-    keyed = fingerprints.select("fingerprint").distinct().withColumn("mask", F.explode(masks))
+    distinct = spread(fingerprints.select("fingerprint").distinct(), ["fingerprint"])
+    keyed = distinct.withColumn("mask", F.explode(masks))
     entries = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
     sizes = entries.groupBy("bucket").agg(_n_slices(F.count("*")).alias("slices"))
     crowded = scratch_table(sizes.where("slices > 1"))
