@@ -39,6 +39,9 @@ from evenhand.sources.storage import scratch_table
 # No route puts more than about this share of a shard's words into one shard.
 ROUTE_SHARE = 1 / 16
 
+# Each shard is a task of its own, up to this many times the width of a shuffle.
+MAX_WAVES = 8
+
 # An odd multiplier that rolls the hashes of words into the hash of a run.
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,7 +146,7 @@ def _search(passages: DataFrame, loads: DataFrame, window: int, shard_words: int
 
     salt = F.pmod(F.xxhash64("id"), F.col("salts"))
     dealt = lookup_join(passages, heavy, ["route"], "left").select(
-        F.pmod(F.xxhash64("route", salt), F.lit(n_shards)).alias("shard"),
+        F.pmod(F.xxhash64("route", salt), F.lit(n_shards)).cast("int").alias("shard"),
         F.col("salts").isNotNull().alias("salted"),
         *OCCURRENCE,
         "text",
@@ -152,7 +155,10 @@ def _search(passages: DataFrame, loads: DataFrame, window: int, shard_words: int
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard.combine_chunks(), window)
 
-    return dealt.groupBy("shard").applyInArrow(search, from_arrow_schema(FINDINGS))
+    # Dealt by a hash, a few tasks would get several times their share of these large groups.
+    n_tasks = min(n_shards, MAX_WAVES * shuffle_width(passages.sparkSession))
+    shards = dealt.repartitionById(n_tasks, "shard").groupBy("shard")
+    return shards.applyInArrow(search, from_arrow_schema(FINDINGS))
 
 
 def _cut_passages(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
