@@ -79,7 +79,7 @@ def remove_repeats(
 
     A null text has no words. Ids are integers. A document never loses words to itself, nor to
     another row with its id, so repeated rows get equal results. A row without an id is neither
-    earlier nor later than any other and takes no part.
+    earlier nor later than any other and takes no part. An empty table stays empty.
 
     Args:
         shard_words: The words that one index holds. It bounds memory and never changes a result.
@@ -180,6 +180,8 @@ def _cut_passages(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _route_loads(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A route stays ``common`` from slice to slice, so a hot one has two witnesses a task."""
+    still_common = np.empty(0, np.int64)
     for batch in batches:
         for part in slices(batch["text"]):
             cuts = [_cut_passages(text.split(), window) for text in batch["text"][part].to_pylist()]
@@ -192,8 +194,9 @@ def _route_loads(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             is_first[1:] = (routes[1:] != routes[:-1]) | (ids[1:] != ids[:-1])
             firsts = np.flatnonzero(is_first)
             routes, ids, words = routes[firsts], ids[firsts], np.add.reduceat(sizes, firsts)
-            common = np.zeros(len(routes), bool)
-            common[2:] = routes[2:] == routes[:-2]
+            common = np.isin(routes, still_common)
+            common[2:] |= routes[2:] == routes[:-2]
+            still_common = np.unique(routes[common])
             yield pa.record_batch([routes, ids, words, common], schema=LOADS)
 
 
