@@ -37,8 +37,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text"
     """Adds ``token_ids``, equal to those that its own library gives for the file ``tokenizer``.
 
     Nothing is added, truncated or padded, and a special token's string becomes that token. A null
-    or empty text has no ids. Each row is encoded alone and whole, so repeated rows stay. Other
-    columns pass through, except one called ``token_ids``, which is replaced.
+    or empty text has no ids. Each row is encoded alone and whole, so repeated rows stay and an
+    empty table stays empty. Other columns pass through, but one called ``token_ids`` is replaced.
     """
     encoder = broadcast_with_code(docs.sparkSession, Encoder(load_vocabulary(tokenizer)))
     ids = map_texts(text_of(text_col), lambda text: encoder.value.encode(text), "array<int>")

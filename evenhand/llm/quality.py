@@ -59,7 +59,8 @@ def judge(
     Lines are compared in lower case, with numbers and spacing evened out; blank lines always stay.
     Rows with the same text count as one document, so that a much-copied article is left for
     deduplication rather than lost altogether. A null host is a host of its own. A null text stays
-    null, has no words and fails. Null ids are allowed, and repeated rows get the same verdict.
+    null, has no words and fails. Null ids are allowed, and repeated rows get the same verdict. An
+    empty table stays empty.
     """
     key, removal = spare_name("key", docs), spare_name("removal", docs)
     page = row_key(id_col, text_col).withField("host", F.xxhash64(column(host_col)))

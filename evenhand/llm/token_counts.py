@@ -44,7 +44,8 @@ def count_tokens(
 
     Nothing is added, truncated or padded. A special token's string is one token for a ``.json``
     file, and ordinary text for the others. A null or empty text has 0 bytes and 0 tokens. Rows with
-    null or repeated ids are counted one by one, and other columns are ignored.
+    null or repeated ids are counted one by one, an empty table stays empty, and other columns are
+    ignored.
 
     Args:
         tokenizer: The path of a ``.json``, ``.tiktoken`` or SentencePiece ``.model`` file.

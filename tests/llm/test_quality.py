@@ -1,15 +1,68 @@
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from evenhand.llm import jobs, quality
 from evenhand.operators import sizing
 from tests.compare import assert_rows, connect
-from tests.llm.corpus import ODD_TEXTS, frame, in_order, plan_of, prose, with_decoys
+from tests.llm.corpus import ODD_TEXTS, frame, in_order, plan_of, prose, stored_rows, with_decoys
 
 SCHEMA = "doc_id long, text string, source string"
 
 
+def plain_verdicts(rows):
+    def words_of(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
+
+    on_host, with_line = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        for line in filter(words_of, (text or "").split("\n")):
+            on_host[host].add(text)
+            with_line[host, normalised(line)].add(text)
+    for doc_id, text, host in rows:
+        words, lines = words_of(text), (text or "").split("\n")
+        worded = list(filter(words_of, lines))
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        repeated = {at + i for at, run in enumerate(windows) if times[run] > 1 for i in range(3)}
+        limit = max(5, 0.005 * len(on_host[host]))
+        gone = [line for line in worded if len(with_line[host, normalised(line)]) > limit]
+        n_gone = sum(len(words_of(line)) for line in gone)
+        failed = len(words) < 50 or 2 * len(repeated) > len(words)
+        yield {
+            "doc_id": doc_id,
+            "text": text and "\n".join(line for line in lines if line not in gone),
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
+            "n_dup_lines": len(worded) - len(set(worded)),
+            "n_repeat_words": len(repeated),
+            "base_failed": failed,
+            "n_removed_lines": len(gone),
+            "n_removed_words": n_gone,
+            "kept": not failed and 2 * n_gone <= len(words),
+        }
+
+
+def test_verdicts_and_cleaned_texts_equal_plain_python(spark, small):
+    draw = random.Random(2)
+    shared = ["", " ", "Page 1", "PAGE  22", *(prose(seed, 3 * seed) for seed in range(1, 20))]
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(small)]
+    for number in range(120):
+        lines = [prose(100 + number, draw.randrange(90), 30), *draw.choices(shared, k=4)]
+        rows.append((-number, "\n".join(draw.sample(lines, 5)), draw.choice(["a", "b", None])))
+    rows += [(None, text, None) for text in ODD_TEXTS] + rows[-3:]
+    expected = list(plain_verdicts(rows))
+    assert len({(row["kept"], row["n_removed_lines"] > 0) for row in expected}) == 4
+    judged = quality.judge(frame(spark, rows, SCHEMA)).select(*expected[0])
+    assert_rows(judged, [row.values() for row in expected])
+
+
 def test_the_job_equals_its_definition_and_runs_no_python(spark, medium):
     result = jobs.quality_verdicts(spark, medium)
     assert not re.search("Python|Arrow", plan_of(result))
