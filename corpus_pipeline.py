@@ -2,52 +2,97 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of their input, with ``n_chars`` kept true to the text.
+
+In every stage, a text of any length counts whole and an empty table stays empty. Extra columns may
+have any names: the last stage ignores them, and the others pass them through.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.llm import jobs, mixing, pii, quality, simhash
-from evenhand.llm.expressions import text_of, word_count
+from evenhand.llm.expressions import row_key, text_of, word_count
 from evenhand.session import build_session
 from evenhand.sources.staging import stage_once
-from evenhand.sources.storage import scratch_table
+from evenhand.sources.storage import scratch_table, shared_root
 from evenhand.sources.tables import read_as_stored
 
+# The rows of a mix keep the columns of the documents, so their positions are a table of their own.
+# Its path travels in the metadata of ``doc_id``, through Parquet and any select, filter or shuffle.
+POSITIONS = "training_positions"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes boilerplate lines, and drops documents that are short, repetitive or depleted."""
+    """Removes boilerplate lines, and drops documents that are short, repetitive or depleted.
+
+    A null or empty text is too short. A null source is a source of its own, a null id does no harm,
+    and repeated rows share their verdict.
+    """
     kept = quality.judge(_with_original(docs)).where("kept")
     cleaned = kept.withColumn("original", F.col("original").withField("text", F.col("text")))
     return _with_true_length(cleaned.select("original.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of exact or near copies."""
+    """Keeps the document with the smallest id of each group of exact or near copies.
+
+    All null and blank texts make one group. A null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data and secrets by tags. No document is dropped."""
+    """Replaces personal data and secrets by tags.
+
+    Every row stays, also a repeated one or one without an id. A null or empty text is left so.
+    """
     return _with_true_length(pii.redact(docs))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each document once per use in the curriculum, range-sorted by training position."""
-    sized = _with_original(docs).withColumn("size", word_count(text_of("text"))).drop("text")
-    plan = mixing.plan_mix(sized, mixing.rotate_schedules(docs, jobs.SCHEDULES))
-    return mixing.training_order(plan).select("original.*")
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Gives each document once per use in the curriculum, range-sorted by training position.
+
+    The positions are stored under ``folder``, or else in the shared one. Equal positions go by id.
+    A text without words is never used, and a null source is a source of its own. Rows that agree in
+    id, even a null one, and in text are used apart, but any one of them stands for all.
+    """
+    keyed = _with_original(docs).withColumn("key", _document_key(docs))
+    size = word_count(text_of("text")).alias("size")
+    sized = scratch_table(keyed.select("key", "source", size))
+    plan = mixing.plan_mix(sized, mixing.rotate_schedules(sized, jobs.SCHEDULES), id_col="key")
+    uses = plan.select("key", F.posexplode("positions").alias("use", "position"))
+    path = f"{folder or shared_root(spark)}/{POSITIONS}-{uuid.uuid4().hex}"
+    uses.write.parquet(path)
+
+    distinct = keyed.select("key", "original").dropDuplicates(["key"])
+    placed = distinct.join(spark.read.parquet(path).hint("merge"), "key")
+    mixed = placed.orderBy("position", "key").select("original.*")
+    return mixed.withMetadata("doc_id", {POSITIONS: path})
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each row's place in training and its token ids, with digests of ids and decoding."""
-    return jobs.round_trip_digests(mixing.with_training_index(docs), "training_index", "token_ids")
+    """Gives each row its ``training_index`` and token ids, with digests of ids and decoding.
+
+    Sort by the index to train; it counts from 0, and is null for rows that were never mixed. Rows
+    that agree in id and text are encoded once. A null or empty text has no tokens.
+    """
+    keyed = docs.select(_document_key(docs).alias("key"), "text")
+    distinct = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("n_uses"))
+    placed = distinct.join(_training_indices(docs).hint("merge"), "key", "left")
+    more = ("indices", "n_uses", "token_ids")
+    encoded = jobs.round_trip_digests(placed.withColumn("doc_id", F.col("key.id")), *more)
+    uses = F.transform(F.sequence(F.lit(1), "n_uses"), lambda _, use: F.get("indices", use))
+    index = F.explode(uses).alias("training_index")
+    return encoded.select(*encoded.drop(*more).columns, index, "token_ids")
 
 
 STAGES = [
@@ -69,6 +114,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if output_dir:
+            stage = partial(stage, folder=output_dir) if stage is mix_sources else stage
             docs = stage_once(spark, partial(stage, spark, docs, sf_dir), f"{output_dir}/{name}")
         else:
             docs = scratch_table(stage(spark, docs, sf_dir))
@@ -87,6 +133,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(f"{n_rows} rows with {n_tokens or 0} tokens in {args.output}")
 
 
+def _document_key(docs: DataFrame) -> Column:
+    """With the very type that it has once stored, a join reuses the shuffle of the texts."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return row_key("doc_id", "text").cast(f"struct<id: {id_type}, content: bigint>")
+
+
+def _training_indices(docs: DataFrame) -> DataFrame:
+    """``(key, indices)``: the places that each document's rows have among those of ``docs``."""
+    present = docs.groupBy(_document_key(docs).alias("key")).count()
+    if (path := docs.schema["doc_id"].metadata.get(POSITIONS)) is None:
+        return present.limit(0).select("key", F.array("count").alias("indices"))
+    uses = docs.sparkSession.read.parquet(path).join(present.hint("merge"), "key")
+    numbered = mixing.with_training_index(uses.where("use < count"), "key")
+    indices = F.sort_array(F.collect_list("training_index"))
+    return numbered.groupBy("key").agg(indices.alias("indices"))
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """Packs the whole row aside, where no column that an operator adds can replace part of it."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("original"))

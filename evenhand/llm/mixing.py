@@ -24,6 +24,8 @@ from evenhand.sources.storage import scratch_table
 # Each source's queue is cut into this many stretches per shuffle task, to be summed apart.
 STRETCHES_PER_TASK = 8
 
+ROW_BITS = 33
+
 
 def rotate_schedules(
     docs: DataFrame, cycle: Sequence[Sequence[float]], source_col: str = "source"
@@ -32,10 +34,8 @@ def rotate_schedules(
     sources = docs.select(column(source_col).cast("string").alias("source")).distinct()
     ordered = sources.orderBy(F.asc_nulls_last("source"))
     ranges = scratch_table(ordered.withColumn("part", F.spark_partition_id()))
-    sizes = dict(ranges.groupBy("part").count().collect())
-    openings = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
     in_range = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source")))
-    rank = F.lit(openings)[F.col("part")] + in_range - 1
+    rank = _rows_before(ranges, F.col("part")) + in_range - 1
     schedules = F.array(*(F.lit(list(map(float, schedule))) for schedule in cycle))
     return ranges.select("source", schedules[rank % len(cycle)].alias("schedule"))
 
@@ -60,7 +60,8 @@ def plan_mix(
 
     A null source is a source of its own, and one without a schedule gets a target of 0. A null or
     negative size counts as 0, and such a document is never used. Repeated rows and rows without an
-    id are separate documents. Columns of the four names are replaced, and others pass through.
+    id are separate documents, and an empty table stays empty. Columns of the four names are
+    replaced, and others pass through.
 
     Args:
         schedules: ``(source, schedule)``, one row per source. All schedules have the same length
@@ -104,35 +105,34 @@ def plan_mix(
 
 
 def training_order(plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per use of a document in a plan, range-sorted by its ``position`` and then by id."""
+    """One row per use of a document in a plan, range-sorted by its ``position`` and then by id.
+
+    ``position`` takes the place of ``positions``, and replaces any column of its name.
+    """
     uses = plan.withColumn("position", F.explode("positions")).drop("positions")
     return uses.orderBy("position", column(id_col))
 
 
-def with_training_index(ordered: DataFrame) -> DataFrame:
-    """Adds ``training_index``: the place from 0 of each row of a :func:`training_order`.
+def with_training_index(uses: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Adds ``training_index``, or replaces it: each row's place from 0 by ``position`` and id.
 
-    The order may have been stored and read again, and is stored here if not. Spark reads files in
-    any order, but their names and offsets still follow the sort. Each split is counted and given
-    its first number, so no row is shuffled.
+    Only those two columns matter, so the rows of a :func:`training_order` may have been stored,
+    filtered or shuffled since. Ranges are sorted apart, and each is told how many rows precede it.
     """
-    stored = ordered if _is_plain_scan(ordered) else scratch_table(ordered)
-    split, row, shift = (spare_name(name, stored) for name in ("split", "row", "shift"))
-    file = F.input_file_name()
-    # Files are numbered with five digits, and get longer names once those run out.
-    place = F.struct(F.length(file), file, F.input_file_block_start(), F.spark_partition_id())
-    placed = stored.withColumns({split: place, row: F.monotonically_increasing_id()})
-    splits = placed.groupBy(split).agg(F.count("*").alias("n"), F.min(row).alias("first"))
-    opening = _preceding(Window.orderBy(split), "n")
-    # There is one row per split, and Spark's own plan of the scan already lists them all.
-    shifts = F.broadcast(splits.select(split, (opening - F.col("first")).alias(shift)))
-    numbered = placed.join(shifts, split).withColumn("training_index", F.col(row) + F.col(shift))
-    return numbered.drop(split, row, shift)
-
-
-def _is_plain_scan(df: DataFrame) -> bool:
-    """Only files are sure to fall into the same partitions whichever of their columns are read."""
-    return df._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    # This number has the range in its upper bits, and in its lower the row's place in the range.
+    row = spare_name("row", uses)
+    in_order = uses.orderBy("position", column(id_col))
+    numbered = scratch_table(in_order.withColumn(row, F.monotonically_increasing_id()))
+    part = F.shiftright(row, ROW_BITS).cast("int")
+    index = _rows_before(numbered, part) + F.col(row) % 2**ROW_BITS
+    return numbered.withColumn("training_index", index).drop(row)
+
+
+def _rows_before(ranges: DataFrame, part: Column) -> Column:
+    """The rows in the ranges of a sort before each row's own. Ranges are as many as its tasks."""
+    sizes = dict(ranges.groupBy(part).count().collect())
+    openings = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    return F.lit(list(openings))[part]
 
 
 def _schedule_length(schedules: DataFrame) -> int:

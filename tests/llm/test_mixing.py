@@ -1,14 +1,12 @@
 from collections import defaultdict
 from itertools import accumulate, cycle
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from evenhand.llm import jobs, mixing
 from tests.compare import assert_rows
-from tests.llm.corpus import frame, stored_rows, with_decoys
+from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose, stored_rows, with_decoys
 
 SCHEMA = "doc_id long, source string, size long"
 SCHEDULES = "source string, schedule array<double>"
@@ -82,16 +80,31 @@ def test_the_order_follows_the_schedules_and_survives_storage(spark, settings, t
 
 def test_an_order_that_was_never_stored_is_numbered_whole(spark):
     payload = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(part)), 512) for part in range(8)))
-    order = spark.range(10_000).withColumn("text", payload).orderBy(F.desc("id"))
-    numbered = mixing.with_training_index(order).collect()
+    order = spark.range(10_000).withColumns({"text": payload, "position": -F.col("id")})
+    numbered = mixing.with_training_index(order, "id").collect()
     assert [row.id + row.training_index for row in numbered] == [9_999] * 10_000
 
 
-def test_file_numbers_may_outgrow_their_five_digits(spark, tmp_path):
-    for number in (20_000, 99_999, 100_000):
-        pq.write_table(pa.table({"file": [number]}), tmp_path / f"part-{number}.parquet")
-    numbered = mixing.with_training_index(spark.read.parquet(str(tmp_path)))
-    assert_rows(numbered, [(20_000, 0), (99_999, 1), (100_000, 2)])
+def test_the_index_survives_a_select_a_filter_and_a_repartition(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    uses = [(i, float(i * 37 % 100)) for i in range(1000)]
+    order = with_decoys(frame(spark, uses, "doc_id long, position double"), "row training_index")
+    order.write.parquet(str(tmp_path / "order"))
+    stored = spark.read.parquet(str(tmp_path / "order"))
+    changed = stored.select("row", "position", "doc_id").where("doc_id % 3 > 0").repartition(7)
+    kept = sorted((position, i) for i, position in uses if i % 3)
+    expected = [("decoy", *use, index) for index, use in enumerate(kept)]
+    assert_rows(mixing.with_training_index(changed), expected)
+
+
+def test_the_job_gives_null_and_blank_texts_no_size_and_no_use(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(1, 100_000)]
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "even"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = in_order(jobs.source_mix(spark, str(tmp_path)))
+    assert [row.size for row in rows] == [len((text or "").encode().split()) for text in texts]
+    assert [(row.taken, row.first_position) for row in rows[:3]] == [(0, None)] * 3
+    assert_targets_are_met(rows)
 
 
 def test_an_unscheduled_source_gives_nothing_and_the_rest_stop_at_their_caps(spark):

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from evenhand.llm.vocabulary import default_tokenizer
+from tests.compare import assert_rows
 from tests.faults import Stop, files_in, stop_before_marker
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_decoys
 
@@ -41,6 +42,49 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.token_ids == library.encode(final[row.doc_id]).ids for row in encoded)
 
 
+def test_the_training_index_follows_the_mix_however_its_rows_are_handled(spark, tmp_path):
+    def ids_by_index(docs):
+        rows = corpus_pipeline.encode_tokens(spark, docs, "").orderBy("training_index").collect()
+        assert [row.training_index for row in rows] == list(range(len(rows)))
+        return [row.doc_id for row in rows]
+
+    rows = [(i, prose(i, 5 + i % 9), None, "abc"[i % 3], None) for i in range(200)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows, SCHEMA), "")
+    order = [row.doc_id for row in mixed.collect()]
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    stored = spark.read.parquet(str(tmp_path / "mixed"))
+    assert ids_by_index(stored) == order != sorted(order)
+    changed = stored.select("text", "doc_id").where("doc_id % 4 > 0").repartition(5)
+    assert ids_by_index(changed) == [doc_id for doc_id in order if doc_id % 4]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_on_its_own_takes_odd_rows_and_an_empty_table(spark, name, stage):
+    long_text = prose(1, 100_000)
+    rows = [(i, text, None, None, None) for i, text in enumerate([*ODD_TEXTS, long_text])]
+    rows += [rows[3], (None, "no id", None, None, None), (None,) * 5]
+    decoys = "original key size use position indices count n_uses token_ids kept"
+    docs = with_decoys(frame(spark, rows, SCHEMA), decoys)
+    result = stage(spark, docs, "").collect()
+    assert stage(spark, docs.limit(0), "").collect() == []
+
+    given = Counter(row[:2] for row in rows)
+    if name == "bpe_encoding":
+        library = Tokenizer.from_file(default_tokenizer())
+        expected = [(row[0], None, library.encode(row[1] or "").ids) for row in rows]
+        assert_rows([(row.doc_id, row.training_index, row.token_ids) for row in result], expected)
+        return
+    assert all(row[decoy] == "decoy" for row in result for decoy in decoys.split())
+    kept = Counter((row.doc_id, row.text) for row in result)
+    if name == "source_mixing":
+        worded = Counter({doc: n for doc, n in given.items() if (doc[1] or "").encode().split()})
+        assert worded <= kept <= worded + worded
+    else:
+        firsts = [rows[i][:2] for i in (0, 3, 4, 6, 7)] + [(None, "no id")]
+        expected = {"quality_rules": [(7, long_text)], "simhash_near_dedup": firsts, "pii": given}
+        assert kept == Counter(expected[name])
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, capsys, monkeypatch):
     rows = [(i, prose(i, 60), None, "books", None) for i in range(8)]
     frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
