@@ -16,7 +16,7 @@ from evenhand.operators.fairness import metric_rows
 from evenhand.plans.screenings import AUDIT_COLUMNS, SPEC
 from evenhand.sources.files import MissingColumnsError, list_files, name_within
 from evenhand.sources.footers import stored_columns
-from evenhand.sources.storage import checkpoint, literal_path
+from evenhand.sources.storage import checkpoint, literal_path, observed
 from evenhand.sources.table_sets import TableSet
 
 # The name of the row that pools the accepted deliveries.
@@ -56,9 +56,11 @@ def audit_deliveries(
     per_file = _file_counts(spark, source, held).unionByName(files, allowMissingColumns=True)
     all_missing = "array_join(array_sort(array_distinct(flatten(collect_set(missing)))), ',')"
     totals = pooled(["n_rows", *COHORT_COUNTS])
-    counts = checkpoint(
-        per_file.groupBy(_delivery(name)).agg(*totals, *named(missing=f"nullif({all_missing}, '')"))
-    )
+    lacks = named(missing=f"nullif({all_missing}, '')")
+    counts = per_file.groupBy(_delivery(name)).agg(*totals, *lacks)
+    counts, seen = observed(counts, checkpoint, clashes=f"any(delivery = '{POOLED}')")
+    if seen["clashes"]:
+        raise ValueError(f"the name {POOLED!r} is that of the pooled row; rename that delivery")
     accepted = counts.where("missing IS NULL").agg(F.lit(POOLED).alias("delivery"), *totals)
     gaps = named(**{gap: f"if(missing IS NULL, {FORMULAS[gap]}, NULL)" for gap in ERROR_GAPS})
     summary = counts.unionByName(accepted, allowMissingColumns=True)

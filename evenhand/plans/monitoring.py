@@ -14,10 +14,15 @@ from evenhand.operators.upkeep import CaseTable, MonthlyCounts
 from evenhand.plans.screenings import RACES, SPEC, audited_stream
 from evenhand.sources.deliveries import deliveries
 from evenhand.sources.storage import fresh_folder
-from evenhand.sources.tables import stream_table
+from evenhand.sources.tables import ArrivalCheck, stream_table
 from evenhand.streaming import ingest, monitors, pairing
 from evenhand.streaming.live import Sink
 
+# The columns that every file of a feed must hold.
+CASE_COLUMNS = [SPEC.id_col, *SPEC.role_cols]
+REPORT_COLUMNS = [SPEC.id_col, SPEC.label_col, "report_id", "reported_at", "expunged"]
+PREDICTION_COLUMNS = [SPEC.id_col, "prediction_id", "model_name", "scored_at", "pred"]
+
 
 def apply_outcome_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -25,10 +30,9 @@ def apply_outcome_reports(
     """Merges each year's late outcomes, corrections and erasures into the stored screenings."""
     folder = output_dir or fresh_folder(spark, "outcome_reports")
     table = CaseTable(spark, SPEC, folder)
-    needs = [SPEC.id_col, *SPEC.role_cols]
-    for name, screenings in deliveries(spark, data_dir, "screenings", folder, needs):
+    for name, screenings in deliveries(spark, data_dir, "screenings", folder, CASE_COLUMNS):
         table.insert(screenings, name)
-    needs = [SPEC.id_col, SPEC.label_col, "report_id", "reported_at", "filed_at", "expunged"]
+    needs = [*REPORT_COLUMNS, "filed_at"]
     for name, reports in deliveries(spark, data_dir, "outcome_reports", folder, needs):
         table.apply(reports, name, batch=F.year("filed_at"))
     table.compact()
@@ -53,14 +57,15 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Ingests each arriving export exactly once, and counts files and records per agency."""
     exports = stream_table(spark, data_dir, "export_files")
-    return ingest.ingest_exports(exports, "agency_id", _sink(spark, output_dir, every)).final()
+    sink = _sink(spark, data_dir, output_dir, every)
+    return ingest.ingest_exports(exports, "agency_id", sink).final()
 
 
 def stream_fairness_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keeps the fairness metrics current over a feed that may deliver a screening twice."""
-    sink = _sink(spark, output_dir, every)
+    sink = _sink(spark, data_dir, output_dir, every, screenings=CASE_COLUMNS)
     return monitors.live_fairness_report(audited_stream(spark, data_dir), SPEC, sink).final()
 
 
@@ -68,35 +73,46 @@ def stream_windowed_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitors each group's flagged rate and mean score in sliding four-week windows."""
-    screenings, sink = audited_stream(spark, data_dir), _sink(spark, output_dir, every)
-    return monitors.windowed_rates(screenings, SPEC, "screened_at", "filed_at", sink).final()
+    times = ["screened_at", "filed_at"]
+    sink = _sink(spark, data_dir, output_dir, every, screenings=[*SPEC.role_cols, *times])
+    return monitors.windowed_rates(audited_stream(spark, data_dir), SPEC, *times, sink).final()
 
 
 def stream_parity_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raises one alert per unbroken run of quarters in which an agency breaches parity."""
-    screenings, sink = audited_stream(spark, data_dir), _sink(spark, output_dir, every)
-    return monitors.parity_alerts(screenings, SPEC, "agency_id", "screened_at", sink).final()
+    per = ["agency_id", "screened_at"]
+    sink = _sink(spark, data_dir, output_dir, every, screenings=[*SPEC.role_cols, *per])
+    return monitors.parity_alerts(audited_stream(spark, data_dir), SPEC, *per, sink).final()
 
 
 def stream_attach_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pairs live screenings with the models' live decisions and counts the disagreements."""
-    screenings, sink = audited_stream(spark, data_dir), _sink(spark, output_dir, every)
-    predictions = stream_table(spark, data_dir, "predictions")
-    return pairing.live_prediction_pairs(screenings, predictions, SPEC, "screened_at", sink).final()
+    needs = {"screenings": [*CASE_COLUMNS, "screened_at"], "predictions": PREDICTION_COLUMNS}
+    sink = _sink(spark, data_dir, output_dir, every, **needs)
+    feeds = audited_stream(spark, data_dir), stream_table(spark, data_dir, "predictions")
+    return pairing.live_prediction_pairs(*feeds, SPEC, "screened_at", sink).final()
 
 
 def stream_delayed_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keeps each group's confusion counts right while outcomes arrive years after the score."""
-    screenings, sink = audited_stream(spark, data_dir), _sink(spark, output_dir, every)
-    reports = stream_table(spark, data_dir, "outcome_reports")
-    return pairing.live_confusion_counts(screenings, reports, SPEC, sink).final()
-
-
-def _sink(spark: SparkSession, output_dir: str | None, every: str | None) -> Sink:
-    return Sink(output_dir or fresh_folder(spark, "stream"), every)
+    needs = {"screenings": CASE_COLUMNS, "outcome_reports": REPORT_COLUMNS}
+    sink = _sink(spark, data_dir, output_dir, every, **needs)
+    feeds = audited_stream(spark, data_dir), stream_table(spark, data_dir, "outcome_reports")
+    return pairing.live_confusion_counts(*feeds, SPEC, sink).final()
+
+
+def _sink(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    every: str | None,
+    **needs: list[str],
+) -> Sink:
+    folder = output_dir or fresh_folder(spark, "stream")
+    return Sink(folder, every, before_batch=ArrivalCheck(spark, data_dir, **needs))

@@ -37,6 +37,18 @@ def partition_columns(file: str, table_folder: str) -> set[str]:
     return set(PARTITION_FOLDER.findall(below.lower()))
 
 
+def absent_columns(
+    spark: SparkSession, files: Sequence[str], table_folder: str, wanted: Sequence[str]
+) -> dict[str, list[str]]:
+    """The files of a table that lack any wanted column, in any letter case, with those columns."""
+    lacking = {}
+    for file, held in stored_columns(spark, files).items():
+        held |= partition_columns(file, table_folder)
+        if absent := [name for name in wanted if name.lower() not in held]:
+            lacking[file] = absent
+    return lacking
+
+
 def check_columns(table: DataFrame, table_folder: str, needs: Sequence[str]) -> dict[str, Column]:
     """Checks all files of a freshly read table, and returns a stand-in for each incomplete column.
 
@@ -44,11 +56,8 @@ def check_columns(table: DataFrame, table_folder: str, needs: Sequence[str]) ->
     file lacks gets a stand-in which fails with the same message once it is computed, so only the
     jobs that use it stop.
     """
-    wanted, lacking = list(dict.fromkeys([*table.columns, *needs])), {}
-    for file, held in stored_columns(table.sparkSession, table.inputFiles()).items():
-        held |= partition_columns(file, table_folder)
-        if absent := [name for name in wanted if name.lower() not in held]:
-            lacking[file] = absent
+    wanted = list(dict.fromkeys([*table.columns, *needs]))
+    lacking = absent_columns(table.sparkSession, table.inputFiles(), table_folder, wanted)
 
     def of(names: Sequence[str]) -> dict[str, list[str]]:
         among = {file: [n for n in absent if n in names] for file, absent in lacking.items()}

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.sources.footers import check_columns, partition_columns
+from evenhand.sources.files import MissingColumnsError
+from evenhand.sources.footers import absent_columns, check_columns, partition_columns
 from evenhand.sources.storage import Folder, literal_path
 
 _COHORT = "array<struct<race: string, sex: string, c_charge_degree: string>>"
@@ -107,7 +108,8 @@ def stream_table(
 ) -> DataFrame:
     """Reads a table as a stream that picks up files as they are added to its folder.
 
-    The files that are there when the stream starts are checked as by :func:`read_table`.
+    The files that are there when the stream starts are checked as by :func:`read_table`. For those
+    that come later, give the stream's sink an :class:`ArrivalCheck`.
     """
     path = table_path(data_dir, name)
     so_far = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -117,3 +119,24 @@ def stream_table(
         path = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).withColumns(stand_ins)
+
+
+class ArrivalCheck:
+    """Checks the files that tables have gained since it was last called.
+
+    Args:
+        needs: For each table by name, the columns that all its files must hold.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **needs: Sequence[str]) -> None:
+        self._spark, self._data_dir, self._needs = spark, data_dir, needs
+        self._passed: set[str] = set()
+
+    def __call__(self) -> None:
+        """Raises ``MissingColumnsError`` if a new file lacks a needed column."""
+        for name, needs in self._needs.items():
+            table = self._spark.read.schema(SCHEMAS[name]).parquet(table_path(self._data_dir, name))
+            new = [file for file in table.inputFiles() if file not in self._passed]
+            if lacking := absent_columns(self._spark, new, f"{name}.parquet", needs):
+                raise MissingColumnsError(lacking)
+            self._passed.update(new)

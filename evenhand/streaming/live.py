@@ -38,11 +38,15 @@ class Sink:
 
     State with one entry per unit and period is small, and every partition costs files per batch, so
     it gets ``summary_partitions`` rather than the session's number. The first run fixes that.
+
+    ``before_batch`` is called ahead of each update of a maintained table. By raising, it stops the
+    job with nothing of that batch stored.
     """
 
     folder: str
     every: str | None = None
     summary_partitions: int = 8
+    before_batch: Callable[[], None] | None = None
 
     def fixed(self, spark: SparkSession, name: str, proposal: int) -> int:
         """A number that shapes the query's state: the first run's proposal stands for good."""
@@ -86,6 +90,8 @@ def maintain(
     table = VersionedTable(spark, f"{sink.folder}/result", remember=1)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if sink.before_batch:
+            sink.before_batch()
         if str(batch_id) in table.batches:
             # The batch must still run, or the query's own state would miss it.
             batch.write.format("noop").mode("append").save()

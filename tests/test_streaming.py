@@ -3,18 +3,19 @@
 from datetime import date, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from evenhand.plans import monitoring
 from evenhand.plans.screenings import SPEC, audited_stream
 from evenhand.sources.exports import quarantine_of, records_of
-from evenhand.sources.tables import stream_table
+from evenhand.sources.tables import ArrivalCheck, stream_table
 from evenhand.streaming import monitors, pairing
 from evenhand.streaming.live import Sink
 from tests.compare import assert_matches_definition, assert_rows
 from tests.faults import stop_after_marker, stop_before_marker
-from tests.samples import START, P, U, awkward_tables, deliver, outcome, screening
+from tests.samples import START, P, U, arrow_table, awkward_tables, deliver, outcome, screening
 
 FEEDS = ("screenings", "predictions", "outcome_reports", "export_files")
 
@@ -94,6 +95,24 @@ def test_late_rows_unite_and_withdraw_alerts_while_the_query_runs(spark, tmp_pat
         live.query.stop()
 
 
+def test_a_file_that_arrives_without_a_column_stops_the_running_query(spark, tmp_path):
+    data_dir = deliver(tmp_path / "data", screenings=[screening(1)])
+    check = ArrivalCheck(spark, data_dir, screenings=SPEC.role_cols)
+    sink = Sink(str(tmp_path / "output"), every="100 milliseconds", before_batch=check)
+    live = monitors.live_fairness_report(audited_stream(spark, data_dir), SPEC, sink)
+    try:
+        live.query.processAllAvailable()
+        before = live.read().collect()
+        unscored = arrow_table("screenings", [screening(2)]).drop_columns("decile_score")
+        pq.write_table(unscored, tmp_path / "late.parquet")
+        (tmp_path / "late.parquet").rename(f"{data_dir}/screenings.parquet/late.parquet")
+        with pytest.raises(StreamingQueryException, match="late.parquet lacks .*: decile_score"):
+            live.query.awaitTermination(120)
+        assert_rows(live.read(), before)
+    finally:
+        live.query.stop()
+
+
 def test_a_correction_moves_a_screening_and_an_erasure_withdraws_it(spark, tmp_path):
     def counts_after(screenings=(), reports=()):
         data_dir = deliver(tmp_path / "data", screenings=screenings, outcome_reports=reports)
