@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -41,6 +41,24 @@ def map_texts(text: Column, function: Callable[[bytes], Any], result_type: str)
     return F.arrow_udf(apply, spark_type)(text.cast("binary"))
 
 
+def bounded_blocks(
+    queries: DataFrame, size: Callable[[Row], int], max_rows: int, max_size: int
+) -> Iterator[list[Row]]:
+    """A set of queries in blocks that are fit to broadcast, fetched one partition at a time.
+
+    A block exceeds ``max_size`` only if it is a single row.
+    """
+    block, filled = [], 0
+    for row in queries.toLocalIterator():
+        if block and (len(block) == max_rows or filled + size(row) > max_size):
+            yield block
+            block, filled = [], 0
+        block.append(row)
+        filled += size(row)
+    if block:
+        yield block
+
+
 def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcasts an object of this subpackage. On its own, Spark would send only its class name."""
     return spark.sparkContext.broadcast(_Parcel(value))

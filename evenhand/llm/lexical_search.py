@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from evenhand.llm.batches import broadcast_with_code, slices
+from evenhand.llm.batches import bounded_blocks, broadcast_with_code, slices
 from evenhand.llm.expressions import column, text_of
 from evenhand.sources.storage import scratch_table
 
@@ -81,7 +81,7 @@ def search(
         raise ValueError("k must be positive, k1 not negative, and b from 0 to 100 percent")
     corpus, queries = _texts(docs, id_col, text_col), _texts(items, item_id_col, item_text_col)
     found, first = [docs.sparkSession.createDataFrame([], MATCHES).limit(0)], 0
-    for block in _query_blocks(queries.distinct()):
+    for block in bounded_blocks(queries.distinct(), _text_size, BLOCK_QUERIES, BLOCK_BYTES):
         found.append(_search_block(corpus, block, first, k, bm25))
         first += len(block)
     lot = F.floor(F.spark_partition_id() / MERGED_TASKS)
@@ -162,17 +162,8 @@ def _texts(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return table.select(column(id_col).cast("long").alias("id"), text.alias("text"))
 
 
-def _query_blocks(queries: DataFrame) -> Iterator[list[Row]]:
-    """The queries in blocks of bounded size, fetched one partition at a time."""
-    block, n_bytes = [], 0
-    for query in queries.toLocalIterator():
-        if block and (len(block) == BLOCK_QUERIES or n_bytes + len(query.text) > BLOCK_BYTES):
-            yield block
-            block, n_bytes = [], 0
-        block.append(query)
-        n_bytes += len(query.text)
-    if block:
-        yield block
+def _text_size(query: Row) -> int:
+    return len(query.text)
 
 
 def _search_block(corpus: DataFrame, block: list[Row], first: int, k: int, bm25: Bm25) -> DataFrame:
