@@ -2,18 +2,26 @@
 
 After Malkov and Yashunin, *Efficient and Robust Approximate Nearest Neighbor Search Using
 Hierarchical Navigable Small World Graphs* (2018). Many insertions or searches advance in step, so
-that each step is a few array operations.
+that each step is a few array operations. Since a shard's size is bounded, a new node finds its
+candidates among the earlier ones by a matrix product, which is exact and cheaper than a walk.
 """
 
 from __future__ import annotations
 
+import math
+from functools import cached_property
+
 import numpy as np
 
 NO_NODE = -1
 
-# How many searches advance together, and how many nodes each expands per step.
+# How many insertions or searches advance together, and how many nodes a search expands per step.
 BATCH = 128
-STRIDE = 4
+STRIDE = 8
+
+# The narrowest beam that is tried, as a multiple of the neighbours wanted, and how it then grows.
+FIRST_BEAM = 3
+BEAM_GROWTH = 1.4
 
 
 class Graph:
@@ -21,115 +29,101 @@ class Graph:
 
     A node has ``2 * degree`` slots for the ground layer and then ``degree`` for each higher layer
     that it reaches. Nodes are in random order, and each layer holds the first of those below it,
-    so node 0 is where every search enters.
+    so node 0 is where every search enters. The last slots of the ground layer join all nodes in a
+    ring, so a wide enough beam reaches every one.
     """
 
     def __init__(
         self, vectors: np.ndarray, offsets: np.ndarray, links: np.ndarray, degree: int
     ) -> None:
         self.vectors, self.offsets, self.links, self.degree = vectors, offsets, links, degree
-        self._levels = np.diff(offsets) // degree - 2
+        self._top_layer = offsets[1] // degree - 2
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Inserts vectors that come in random order."""
-        levels, layer_size = np.zeros(len(vectors), np.int64), len(vectors)
-        while layer_size := layer_size // degree:
-            levels[:layer_size] += 1
-        offsets = np.concatenate([[0], np.cumsum((levels + 2) * degree)])
-        links = np.full(offsets[-1], NO_NODE, np.int32)
-        graph = cls(_on_sphere(vectors), offsets, links, degree)
-        for level in range(levels[0], -1, -1):
-            nodes = np.flatnonzero(levels[1:] == level) + 1
-            for start in range(0, len(nodes), BATCH):
-                graph._insert(nodes[start : start + BATCH], level, beam)
-        return cls(vectors, offsets, links, degree)
+        """Inserts vectors that come in random order, each choosing from ``beam`` candidates."""
+        layer_sizes = [len(vectors)]
+        while layer_sizes[-1] >= degree:
+            layer_sizes.append(layer_sizes[-1] // degree)
+        nodes = np.arange(len(vectors))
+        n_layers = sum(nodes < size for size in layer_sizes)
+        offsets = np.concatenate([[0], np.cumsum((n_layers + 1) * degree)])
+        graph = cls(vectors, offsets, np.full(offsets[-1], NO_NODE, np.int32), degree)
+        points = _on_sphere(vectors)
+        for layer, size in enumerate(layer_sizes):
+            links = _link_layer(points[:size], degree, beam, graph._capacity(layer))
+            graph.links[graph._slots(nodes[:size], layer)] = links
+        graph.links[graph._slots(nodes, 0)[:, -1]] = np.roll(nodes, -1)
+        return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` best nodes found for each query, best first, padded with ``NO_NODE``."""
-        return self._explore(queries, self._descend(queries, 0), 0, beam)[0]
-
-    def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
-        """Walks down through the layers above ``level`` with a narrow beam."""
+        rough = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
         entries = np.zeros((len(queries), 1), np.int32)
-        for layer in range(self._levels[0], level, -1):
-            entries = self._explore(queries, entries, layer, STRIDE)[0]
-        return entries
+        for layer in range(self._top_layer, 0, -1):
+            entries = self._explore(rough, entries, layer, STRIDE)
+        return self._explore(rough, entries, 0, max(beam, STRIDE))[:, :beam]
+
+    def nearest(self, queries: np.ndarray, count: int, beam: int) -> list[np.ndarray]:
+        """The ``count`` best nodes that a search finds for each query, in full precision."""
+        found = self.search(queries, beam)
+        scores = np.stack([self.vectors[nodes] @ query for nodes, query in zip(found, queries)])
+        scores[found == NO_NODE] = -np.inf
+        best = _leading(scores, count) & (found != NO_NODE)
+        return [nodes[marks] for nodes, marks in zip(found, best)]
+
+    def true_nearest(self, queries: np.ndarray, count: int) -> list[np.ndarray]:
+        """The ``count`` best nodes for each query, by brute force."""
+        return list(map(np.flatnonzero, _leading(queries @ self.vectors.T, count)))
+
+    def beam_for(self, queries: np.ndarray, count: int, target_recall: float) -> int:
+        """A beam that holds a share of the ``count`` best nodes, for an evenly spaced batch."""
+        sample = queries[:: math.ceil(len(queries) / BATCH)]
+        wanted, beam = _leading(sample @ self.vectors.T, count), FIRST_BEAM * count
+        while beam < len(self.vectors):
+            hits = np.take_along_axis(wanted, self.search(sample, beam), axis=1).sum(axis=1)
+            if np.minimum(hits, count).mean() >= target_recall * count:
+                break
+            beam = math.ceil(beam * BEAM_GROWTH)
+        return beam
+
+    @cached_property
+    def _rough_vectors(self) -> np.ndarray:
+        """Single precision is enough to find the way, and halves what each step has to fetch."""
+        return (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
 
     def _explore(
         self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> np.ndarray:
         """Expands the best nodes of each beam until all in it are expanded."""
-        nodes = np.full((len(queries), max(beam, STRIDE)), NO_NODE, np.int32)
-        scores, waiting = np.full(nodes.shape, -np.inf), np.full(nodes.shape, -np.inf)
-        seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
-        seen[:, NO_NODE] = True
+        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
+        scores, waiting = np.full((2, *nodes.shape), -np.inf, np.float32)
+        # Each search has a stretch of flags, the first of which is for ``NO_NODE``.
+        stretch = len(self.vectors) + 1
+        seen = np.zeros(len(queries) * stretch, bool)
+        seen[::stretch] = True
         rows, found = np.arange(len(queries)), entries
         while len(rows):
             found = np.sort(found, axis=1)
-            fresh = ~seen[rows[:, None], found]
-            fresh[:, 1:] &= found[:, 1:] != found[:, :-1]
-            asking, asked = np.repeat(rows, fresh.sum(axis=1)), found[fresh]
-            seen[asking, asked] = True
-            gains = np.full(found.shape, -np.inf)
-            gains[fresh] = np.einsum("ij,ij->i", queries[asking], self.vectors[asked])
+            flags = found + (rows * stretch + 1)[:, None]
+            stale = seen.take(flags)
+            stale[:, 1:] |= found[:, 1:] == found[:, :-1]
+            seen[flags] = True
+            gains = _products(self._rough_vectors.take(found, axis=0), queries[rows])
+            gains[stale], found[stale] = -np.inf, NO_NODE
 
             pooled = np.hstack([scores[rows], gains])
-            best = np.arange(len(rows))[:, None], _largest(pooled, nodes.shape[1])
-            nodes[rows] = np.hstack([nodes[rows], np.where(fresh, found, NO_NODE)])[best]
-            scores[rows], waiting[rows] = pooled[best], np.hstack([waiting[rows], gains])[best]
+            best = _largest(pooled, beam) + pooled.shape[1] * np.arange(len(rows))[:, None]
+            scores[rows] = pooled.take(best)
+            nodes[rows] = np.hstack([nodes[rows], found]).take(best)
+            waiting[rows] = np.hstack([waiting[rows], gains]).take(best)
 
             rows = rows[waiting[rows].max(axis=1) > -np.inf]
             picked = rows[:, None], _largest(waiting[rows], STRIDE)
             waiting[picked] = -np.inf
-            found = self.links[self._slots(np.maximum(nodes[picked], 0), layer)]
+            found = self.links.take(self._slots(np.maximum(nodes[picked], 0), layer))
             found = found.reshape(len(rows), STRIDE * self._capacity(layer))
-        return _best_first(nodes, scores, beam)
-
-    def _insert(self, new: np.ndarray, level: int, beam: int) -> None:
-        """The graph does not hold a batch's own nodes yet, so they are offered to each other."""
-        vectors = self.vectors[new]
-        earlier = new[None, :] < new[:, None]
-        peers = np.where(earlier, new, NO_NODE)
-        peer_scores = np.where(earlier, vectors @ vectors.T, -np.inf)
-        entries = self._descend(vectors, level)
-        for layer in range(level, -1, -1):
-            entries, scores = self._explore(vectors, entries, layer, beam)
-            offered = np.hstack([entries, peers]), np.hstack([scores, peer_scores])
-            chosen = self._diverse(*_best_first(*offered, beam), self.degree)
-            self.links[self._slots(new, layer)[:, : chosen.shape[1]]] = chosen
-            self._link_back(new, chosen, layer)
-
-    def _link_back(self, new: np.ndarray, chosen: np.ndarray, layer: int) -> None:
-        """Offers each new node to those it chose. A node with too many links chooses anew."""
-        rows, places = np.nonzero(chosen != NO_NODE)
-        order = np.lexsort((places, chosen[rows, places]))
-        sources, targets = new[rows[order]], chosen[rows, places][order]
-        targets, firsts, which = np.unique(targets, return_index=True, return_inverse=True)
-        turns = np.arange(len(sources)) - firsts[which]
-        offers = np.full((len(targets), turns.max() + 1), NO_NODE, np.int32)
-        offers[which, turns] = sources
-
-        slots, capacity = self._slots(targets, layer), self._capacity(layer)
-        pooled = -np.sort(-np.hstack([self.links[slots], offers[:, : self.degree]]), axis=1)
-        self.links[slots] = pooled[:, :capacity]
-        crowded = np.flatnonzero(pooled[:, capacity] != NO_NODE)
-        for start in range(0, len(crowded), BATCH):
-            part = crowded[start : start + BATCH]
-            nodes = pooled[part]
-            scores = np.einsum("ik,ijk->ij", self.vectors[targets[part]], self.vectors[nodes])
-            scores[nodes == NO_NODE] = -np.inf
-            self.links[slots[part]] = self._diverse(*_best_first(nodes, scores), capacity)
-
-    def _diverse(self, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-        """Prefers candidates that are nearer to the owner than to any better one preferred."""
-        vectors = self.vectors[nodes]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
-        passed_over = nodes == NO_NODE
-        for i in range(nodes.shape[1] - 1):
-            passed_over[:, i + 1 :] |= shadows[:, i, i + 1 :] & ~passed_over[:, i, None]
-        order = np.argsort(passed_over, axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(nodes, order, axis=1)
+        return np.take_along_axis(nodes, np.argsort(-scores, axis=1), axis=1)
 
     def _capacity(self, layer: int) -> int:
         return self.degree if layer else 2 * self.degree
@@ -139,6 +133,52 @@ class Graph:
         return self.offsets[nodes][..., None] + first + np.arange(self._capacity(layer))
 
 
+def _link_layer(points: np.ndarray, degree: int, beam: int, capacity: int) -> np.ndarray:
+    """Each node links to earlier ones and is linked back. One with too many links chooses anew."""
+    batches = np.array_split(np.arange(len(points)), math.ceil(len(points) / BATCH))
+    picks = [_diverse(points, new, _earlier(points, new, beam), degree) for new in batches]
+    chosen = np.vstack(picks)
+    later, earlier = np.nonzero(chosen != NO_NODE)[0], chosen[chosen != NO_NODE]
+    owners, offers = np.concatenate([later, earlier]), np.concatenate([earlier, later])
+    offers = np.append(offers[np.argsort(owners, kind="stable")], NO_NODE)
+    counts = np.bincount(owners, minlength=len(points))
+    firsts = np.cumsum(counts) - counts
+
+    # The most crowded go together and few at a time, so that they do not widen every batch.
+    links, pending = np.full((len(points), capacity), NO_NODE), np.argsort(-counts, kind="stable")
+    while len(pending):
+        places = np.arange(max(counts[pending[0]], capacity))
+        part, pending = np.split(pending, [math.ceil(BATCH * capacity / len(places))])
+        offered = offers[np.where(places < counts[part, None], firsts[part, None] + places, -1)]
+        is_crowded = len(places) > capacity
+        links[part] = _diverse(points, part, offered, capacity) if is_crowded else offered
+    return links
+
+
+def _earlier(points: np.ndarray, new: np.ndarray, count: int) -> np.ndarray:
+    """For each of a run of nodes, the ``count`` nearest of those that came before it."""
+    scores = points[new] @ points[: new[-1] + 1].T
+    scores[:, new[0] :][new[:, None] <= new] = -np.inf
+    nearest = _largest(scores, min(count, scores.shape[1]))
+    return np.where(nearest < new[:, None], nearest, NO_NODE)
+
+
+def _diverse(points: np.ndarray, owners: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
+    """Picks the nearest candidates, preferring those nearer to the owner than to any picked."""
+    around, rows = points.take(offered, axis=0), np.arange(len(owners))
+    nearness = _products(around, points[owners])
+    # Nearness on the sphere spans 2, so a penalty of 3 puts a candidate behind all without one.
+    merit = np.where(offered == NO_NODE, -np.inf, nearness)
+    picked = np.full((len(owners), count), NO_NODE)
+    for place in range(count):
+        best = rows, merit.argmax(axis=1)
+        picked[:, place] = np.where(merit[best] > -np.inf, offered[best], NO_NODE)
+        merit[best] = -np.inf
+        shadowed = _products(around, around[best]) > nearness
+        merit = np.where(shadowed, np.minimum(merit, nearness - 3), merit)
+    return picked
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """The stereographic projection, on which links are chosen.
 
@@ -151,12 +191,17 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([2 * np.sqrt(typical) * vectors, squares - typical]) / (squares + typical)
 
 
-def _largest(scores: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
+def _products(stacks: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The inner products of each vector with its own stack of others."""
+    return (stacks @ vectors[:, :, None])[:, :, 0]
+
+
+def _leading(scores: np.ndarray, count: int) -> np.ndarray:
+    """Marks the largest scores of each row, with all that tie with the last to within rounding."""
+    count = min(count, scores.shape[1])
+    last = np.partition(scores, -count)[:, [-count]]
+    return scores >= last - 1e-12 * np.abs(last)
 
 
-def _best_first(
-    nodes: np.ndarray, scores: np.ndarray, count: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(-scores, axis=1)[:, :count]
-    return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)
+def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+    return np.argpartition(scores, -count, axis=1)[:, -count:]

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
 Every row is indexed. Rows are dealt to shards by a hash of their id, so shards are even whatever
-the vectors are, and equal vectors in a shard share a node. The index is an ordinary table with a
-row per node. Queries visit every shard in blocks of bounded size, and Spark merges the answers.
+the vectors are, and equal vectors in a shard share a node. The index is a stored table with one row
+of flat arrays per shard. A search never shuffles it: the queries are broadcast in blocks of bounded
+size, each shard answers where it is read, and Spark merges the answers.
 
 A row takes no part, as query or as candidate, if its id is null, or if its vector is null, empty or
 zero or holds a null or non-finite component. Only vectors of the same length are compared.
@@ -12,34 +13,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from evenhand.llm.batches import bounded_blocks
 from evenhand.llm.expressions import column
-from evenhand.llm.hnsw import BATCH, NO_NODE, Graph
-from evenhand.operators.sizing import shuffle_width
+from evenhand.llm.hnsw import BATCH, Graph
 from evenhand.sources.storage import scratch_table
 
-SHARD = ["dimensions", "shard"]
+# Node i has row i of the vectors, and the links and the ids between its offsets i and i + 1.
 INDEX = pa.schema(
     {
         "dimensions": pa.int32(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "degree": pa.int32(),
-        "node": pa.int32(),
-        "ids": pa.list_(pa.int64()),
-        "vector": pa.list_(pa.float64()),
+        "vectors": pa.list_(pa.float64()),
+        "link_offsets": pa.list_(pa.int64()),
         "links": pa.list_(pa.int32()),
+        "id_offsets": pa.list_(pa.int64()),
+        "ids": pa.list_(pa.int64()),
     }
 )
+QUERIES = pa.schema({"id": pa.int64(), "vector": pa.list_(pa.float64())})
 ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-# The queries that a task holds beside one shard.
-BLOCK_ROWS = 2**14
+# A block of queries is closed at this many queries or components.
+BLOCK_ROWS, BLOCK_COMPONENTS = 2**16, 2**22
+
+# Shards are made smaller than they may be, to keep every core busy, but not below this.
+MIN_SHARD_ROWS = 2**10
+
+# A proposer names nodes for each query of a batch. A strategy suits one to a graph and a block.
+Proposer = Callable[[np.ndarray], list[np.ndarray]]
+Strategy = Callable[[Graph, np.ndarray], Proposer]
 
 
 def build_index(
@@ -47,28 +59,31 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     degree: int = 16,
-    beam: int = 96,
+    beam: int = 48,
     shard_rows: int = 2**14,
 ) -> DataFrame:
-    """Builds and stores the graphs: ``(dimensions, shard, degree, node, ids, vector, links)``.
+    """Builds each shard's graph in a task of its own, and stores it as a row of :data:`INDEX`.
 
-    Repeated rows count once, other columns are ignored, and reruns give the same index.
+    Repeated rows count once, other columns are ignored, and an empty table gives an empty index.
+    Reruns on as many cores give the same index.
 
     Args:
         degree: The links that a new node makes in each layer; two or more.
         beam: How many candidates they are chosen from.
-        shard_rows: The rows of a shard, all of which one task holds in memory.
+        shard_rows: About the most rows of a shard, all of which one task holds in memory.
     """
     if degree < 2 or beam < 1:
         raise ValueError("a graph needs a degree of at least 2 and a beam of at least 1")
+    n_rows, cores = embeddings.count(), embeddings.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_rows / shard_rows), min(cores, n_rows // MIN_SHARD_ROWS), 1)
     rows = _usable(embeddings, id_col, vector_col).distinct()
-    n_shards = max(math.ceil(embeddings.count() / shard_rows), 1)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
+    shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
+    dealt = rows.withColumns({"dimensions": F.size("vector"), "shard": shard})
 
-    def build(shard: pa.Table) -> pa.Table:
-        return _index_shard(shard, degree, beam)
+    def build(rows: pa.Table) -> pa.Table:
+        return _index_shard(rows, degree, beam)
 
-    shards = _spread(dealt, SHARD, n_shards).groupBy(*SHARD)
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "dimensions")
     return scratch_table(shards.applyInArrow(build, from_arrow_schema(INDEX)))
 
 
@@ -76,41 +91,44 @@ def search(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    beam: int = 256,
+    target_recall: float = 0.95,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query.
 
+    No one beam suits all vectors. So each shard holds a sample of each block's queries against
+    brute force, and widens its beam until it finds ``target_recall`` of their neighbours.
+
     A row with the query's own id is no candidate. Scores are exact inner products in double
     precision, and ties go to the smaller id. Of queries that share an id, the one with the least
-    vector is answered. A wider ``beam`` finds more of the true neighbours; see :func:`recall`.
+    vector is answered. An empty index or table of queries gives no rows.
     """
-    beam = max(beam, k + 1)
 
-    def candidates(graph: Graph, block: np.ndarray) -> np.ndarray:
-        # A beam that holds the whole graph need not depend on links to reach it.
-        if len(graph.vectors) <= beam:
-            return np.tile(np.arange(len(graph.vectors)), (len(block), 1))
-        return graph.search(block, beam)
+    def through_graph(graph: Graph, asked: np.ndarray) -> Proposer:
+        beam = graph.beam_for(asked, k + 1, target_recall)
+        return lambda batch: graph.nearest(batch, k + 1, beam)
 
-    return _nearest(index, _usable(queries, id_col, vector_col), k, candidates)
+    return _nearest(index, _usable(queries, id_col, vector_col), k, through_graph)
 
 
-def recall(
-    found: DataFrame,
+def exact_search(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-) -> float:
-    """The share of the true neighbours, by brute force, that are in ``found``; 1 if none exist."""
+) -> DataFrame:
+    """Like :func:`search`, but multiplies each query with every vector and so misses nothing."""
+
+    def by_brute_force(graph: Graph, _: np.ndarray) -> Proposer:
+        return lambda batch: graph.true_nearest(batch, k + 1)
+
+    return _nearest(index, _usable(queries, id_col, vector_col), k, by_brute_force)
 
-    def candidates(graph: Graph, block: np.ndarray) -> np.ndarray:
-        return np.argsort(block @ -graph.vectors.T, axis=1)[:, : 4 * (k + 1)]
 
-    truth = _nearest(index, _usable(queries, id_col, vector_col), k, candidates)
+def recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the rows of an :func:`exact_search` that a search found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
     marked = truth.join(hits, ["query_id", "vec_id"], "left").fillna({"hit": 0.0})
     return marked.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
@@ -120,44 +138,35 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = column(vector_col).cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     nonzero = F.exists(vector, lambda component: component != 0)
-    return rows.where(column(id_col).isNotNull() & finite & nonzero).select(
-        column(id_col).cast("long").alias("id"),
-        vector.alias("vector"),
-        F.size(vector).alias("dimensions"),
-    )
+    usable = rows.where(column(id_col).isNotNull() & finite & nonzero)
+    return usable.select(column(id_col).cast("long").alias("id"), vector.alias("vector"))
 
 
-def _spread(rows: DataFrame, keys: list[str], n_groups: int) -> DataFrame:
-    """Fixes the number of tasks. Groups are small but slow, and would be packed by their size."""
-    return rows.repartition(min(8 * n_groups, 8 * shuffle_width(rows.sparkSession)), *keys)
+def _nearest(index: DataFrame, queries: DataFrame, k: int, strategy: Strategy) -> DataFrame:
+    """Takes each block of queries past the index, and stores the best ``k`` of its answers."""
+    distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    blocks = bounded_blocks(distinct, lambda row: len(row.vector), BLOCK_ROWS, BLOCK_COMPONENTS)
+    found = [_best(index.sparkSession.createDataFrame(ANSWERS.empty_table()), k)]
+    for block in blocks:
+        asked = pa.table(list(zip(*block)), QUERIES)
+        found.append(scratch_table(_best(_ask_shards(index, asked, k, strategy), k)))
+    return reduce(DataFrame.union, found)
 
 
-def _nearest(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int,
-    candidates: Callable[[Graph, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Takes each block of queries to each shard, and keeps the best ``k`` of all answers."""
-    queries = scratch_table(queries.groupBy("id").agg(F.min("vector").alias("vector")))
-    n_blocks = max(math.ceil(queries.count() / BLOCK_ROWS), 1)
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asked = queries.select(
-        "*",
-        F.size("vector").alias("dimensions"),
-        F.expr(f"explode(sequence(0L, {n_shards - 1})) AS shard"),
-        F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"),
-    )
-    served = index.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-
-    def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        if not nodes.num_rows or not block.num_rows:
-            return ANSWERS.empty_table()
-        return pa.Table.from_batches(_answers(nodes, block, k, candidates)).combine_chunks()
-
-    keys = [*SHARD, "block"]
-    shards, blocks = (_spread(s, keys, n_shards * n_blocks).groupBy(*keys) for s in (served, asked))
-    answers = shards.cogroup(blocks).applyInArrow(answer, from_arrow_schema(ANSWERS))
+def _ask_shards(index: DataFrame, block: pa.Table, k: int, strategy: Strategy) -> DataFrame:
+    shared = index.sparkSession.sparkContext.broadcast(block)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = pc.list_value_length(shared.value["vector"])
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                if len(alike := shared.value.filter(pc.equal(lengths, shard["dimensions"]))):
+                    yield from _answers(shard, alike, k, strategy)
+
+    return index.select(*INDEX.names).mapInArrow(answer, from_arrow_schema(ANSWERS))
+
+
+def _best(answers: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -167,46 +176,42 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _index_shard(shard: pa.Table, degree: int, beam: int) -> pa.Table:
-    distinct, which = np.unique(_matrix(shard), axis=0, return_inverse=True)
+def _index_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+    distinct, which = np.unique(_matrix(rows), axis=0, return_inverse=True)
     order = np.random.default_rng(len(distinct)).permutation(len(distinct))
     graph = Graph.build(distinct[order], degree, beam)
 
-    ids, nodes = shard["id"].to_numpy(), np.argsort(order)[which]
-    by_node, bounds = np.lexsort((ids, nodes)), np.arange(len(distinct) + 1)
-    columns = [
-        *(shard[key][: len(distinct)] for key in SHARD),
-        np.full(len(distinct), degree),
-        bounds[:-1],
-        pa.ListArray.from_arrays(np.searchsorted(nodes[by_node], bounds), ids[by_node]),
-        pa.ListArray.from_arrays(bounds * distinct.shape[1], graph.vectors.ravel()),
-        pa.ListArray.from_arrays(graph.offsets, graph.links),
-    ]
+    ids, nodes = rows["id"].to_numpy(), np.argsort(order)[which]
+    by_node = np.lexsort((ids, nodes))
+    id_offsets = np.searchsorted(nodes[by_node], np.arange(len(distinct) + 1))
+    flat = graph.vectors.ravel(), graph.offsets, graph.links, id_offsets, ids[by_node]
+    lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in flat)
+    columns = [rows["dimensions"][:1], rows["shard"][:1], [degree], *lists]
     return pa.table(columns, INDEX.names).cast(INDEX)
 
 
 def _answers(
-    nodes: pa.Table, block: pa.Table, k: int, candidates: Callable[[Graph, np.ndarray], np.ndarray]
+    shard: pa.StructScalar, block: pa.Table, k: int, strategy: Strategy
 ) -> Iterator[pa.RecordBatch]:
     """For each query, the best ``k`` rows behind the nodes that one shard proposes."""
-    nodes = nodes.sort_by("node")
-    links, members = nodes["links"].combine_chunks(), nodes["ids"].combine_chunks()
-    degree = nodes["degree"][0].as_py()
-    graph = Graph(_matrix(nodes), links.offsets.to_numpy(), links.values.to_numpy(), degree)
-    ids, bounds = members.values.to_numpy(), members.offsets.to_numpy()
+    vectors, offsets, links, bounds, ids = (shard[n].values.to_numpy() for n in INDEX.names[3:])
     query_ids, queries = block["id"].to_numpy(), _matrix(block)
-
+    graph = Graph(vectors.reshape(-1, queries.shape[1]), offsets, links, shard["degree"].as_py())
+
+    def best_rows(own: int, query: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, ...]:
+        # Adding in order gives equal vectors equal scores, whichever shard holds them.
+        scores = np.cumsum(graph.vectors[found] * query, axis=1)[:, -1]
+        # A node's ids are sorted, so only its first k, and the query's own, can matter.
+        places = bounds[found][:, None] + np.arange(k + 1)
+        real = places < bounds[found + 1][:, None]
+        others, scores = ids[places[real]], np.repeat(scores, real.sum(axis=1))
+        order = np.lexsort((others, -scores))
+        order = order[np.sort(np.unique(others[order], return_index=True)[1])]
+        best = order[others[order] != own][:k]
+        return np.full(len(best), own), others[best], scores[best]
+
+    propose = strategy(graph, queries[np.argsort(query_ids)])
     for start in range(0, len(queries), BATCH):
         batch = queries[start : start + BATCH]
-        for own, query, found in zip(query_ids[start:], batch, candidates(graph, batch)):
-            found = found[found != NO_NODE]
-            # Adding in order gives equal vectors equal scores, whichever shard holds them.
-            scores = np.cumsum(graph.vectors[found] * query, axis=1)[:, -1]
-            # A node's ids are sorted, so only its first k, and the query's own, can matter.
-            places = bounds[found][:, None] + np.arange(k + 1)
-            real = places < bounds[found + 1][:, None]
-            others, scores = ids[places[real]], np.repeat(scores, real.sum(axis=1))
-            order = np.lexsort((others, -scores))
-            order = order[np.sort(np.unique(others[order], return_index=True)[1])]
-            best = order[others[order] != own][:k]
-            yield pa.record_batch([np.full(len(best), own), others[best], scores[best]], ANSWERS)
+        per_query = map(best_rows, query_ids[start:], batch, propose(batch))
+        yield pa.record_batch(list(map(np.concatenate, zip(*per_query))), ANSWERS)

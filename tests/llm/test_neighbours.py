@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from evenhand.llm import jobs, neighbours
 from evenhand.llm.hnsw import Graph
 from tests.compare import assert_rows
-from tests.llm.corpus import frame, stored_rows, with_decoys
+from tests.llm.corpus import frame, plan_of, stored_rows, with_decoys
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -42,6 +43,26 @@ def test_the_graph_finds_nine_in_ten_neighbours(shape):
     assert np.mean([np.isin(t, f).mean() for t, f in zip(truth, found)]) > 0.95
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_the_measured_beam_finds_nine_in_ten_on_a_full_shard(dimensions):
+    vectors = np.random.default_rng(3).normal(size=(2**14 + 128, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sample, held_out, indexed = np.split(vectors, [64, 128])
+    graph = Graph.build(indexed, 16, 48)
+    found = graph.search(held_out, graph.beam_for(sample, 20, 0.95))[:, :20]
+    truth = np.argsort(-held_out @ indexed.T, axis=1)[:, :20]
+    assert np.mean([np.isin(t, f).mean() for t, f in zip(truth, found)]) > 0.9
+
+
+def test_each_shard_is_one_stored_row_that_a_search_does_not_move(spark, monkeypatch):
+    rows = frame(spark, enumerate(np.random.default_rng(4).normal(size=(500, 8)).tolist()), SCHEMA)
+    index = neighbours.build_index(rows, shard_rows=100)
+    assert index.count() == len(index.inputFiles()) == 5
+    monkeypatch.setattr(neighbours, "scratch_table", lambda answers: answers)
+    below_search = plan_of(neighbours.search(index, rows)).partition("MapInArrow")[2]
+    assert "FileScan" in below_search and not re.search("Exchange|Generate", below_search)
+
+
 def test_the_job_on_the_samples(spark, medium):
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(medium, "embeddings")}
     expected = list(plain_neighbours(vectors, [key for key in vectors if key % 20 == 0]))
@@ -56,11 +77,13 @@ def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark, monkeyp
     vectors = dict(enumerate(matrix.tolist()))
     rows = frame(spark, vectors.items(), SCHEMA)
     index, queries = neighbours.build_index(rows, shard_rows=1000), rows.where("vec_id % 20 = 0")
-    result = neighbours.search(index, queries, beam=32)
+    result = neighbours.search(index, queries, target_recall=0.9)
     found = result.collect()
 
-    share = share_found(found, plain_neighbours(vectors, range(0, 3000, 20)))
-    assert share > 0.9 and neighbours.recall(result, index, queries) == pytest.approx(share)
+    expected = list(plain_neighbours(vectors, range(0, 3000, 20)))
+    truth, share = neighbours.exact_search(index, queries), share_found(found, expected)
+    assert_rows(truth, expected)
+    assert share > 0.9 and neighbours.recall(result, truth) == pytest.approx(share)
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 61, 3))
 
 
