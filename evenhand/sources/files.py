@@ -82,10 +82,13 @@ def group_files(
     file that Arrow cannot open, for want of a connector or of credentials that only Spark has, is
     opened here through Spark's own connector. No file is ever passed over.
     """
-    found = dict(_describe_on_executors(spark, files, describe)) if len(files) > FEW_FILES else {}
+    if len(files) > FEW_FILES:
+        found = dict(_describe_on_executors(spark, files, describe))
+    else:
+        found = dict(enumerate(_describe_through_arrow(files, describe)))
     groups = defaultdict(list)
     for place, file in enumerate(files):
-        if found.get(place) is None:
+        if found[place] is None:
             with io.BufferedReader(_HadoopFile(spark, file)) as opened:
                 found[place] = describe(opened, file)
         groups[found[place]].append(file)
@@ -96,9 +99,8 @@ def _describe_on_executors(
     spark: SparkSession, files: Sequence[str], describe: Describe
 ) -> Iterator[tuple[int, str | None]]:
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system = cache(_arrow_file_system)
         for batch in batches:
-            findings = [_try_describe(f, file_system, describe) for f in batch["file"].to_pylist()]
+            findings = _describe_through_arrow(batch["file"].to_pylist(), describe)
             found = pa.table({"finding": pa.array(findings, pa.string()), "place": batch["place"]})
             yield from found.group_by("finding").aggregate([("place", "list")]).to_batches()
 
@@ -110,6 +112,23 @@ def _describe_on_executors(
     return ((place, finding) for finding, places in findings.collect() for place in places)
 
 
+def _describe_through_arrow(files: Sequence[str], describe: Describe) -> list[str | None]:
+    """The finding for each file, or ``None`` for one that Arrow cannot open."""
+    file_system = cache(_arrow_file_system)
+
+    def attempt(file: str) -> str | None:
+        address = urlsplit(file)
+        if (store := file_system(address.scheme, address.netloc)) is None:
+            return None
+        try:
+            with store.open_input_file(_arrow_path(store, address.netloc, address.path)) as opened:
+                return describe(opened, file)
+        except OSError:
+            return None
+
+    return list(map(attempt, files))
+
+
 def _arrow_file_system(scheme: str, authority: str) -> FileSystem | None:
     try:
         return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")[0]
@@ -117,19 +136,6 @@ def _arrow_file_system(scheme: str, authority: str) -> FileSystem | None:
         return None
 
 
-def _try_describe(
-    file: str, file_system: Callable[[str, str], FileSystem | None], describe: Describe
-) -> str | None:
-    address = urlsplit(file)
-    if (store := file_system(address.scheme, address.netloc)) is None:
-        return None
-    try:
-        with store.open_input_file(_arrow_path(store, address.netloc, address.path)) as opened:
-            return describe(opened, file)
-    except OSError:
-        return None
-
-
 def _arrow_path(store: FileSystem, authority: str, path: str) -> str:
     """On an object store, Arrow's paths begin with the bucket or container."""
     bucket = "" if store.type_name in ("local", "hdfs") else authority.partition("@")[0]

@@ -16,6 +16,8 @@ from evenhand.sources.table_sets import TableSet
 from tests.compare import assert_rows
 
 SCHEMA = StructType().add("age", "long").add("score", "long")
+# Files are opened here through Arrow, on executors, or through Spark's own connector.
+OPENERS = [("FEW_FILES", 32), ("FEW_FILES", 0), ("ARROW_SCHEMES", {"file": "unknown"})]
 READERS = {
     "strict": csv.scan_csv,
     "strict with a schema": lambda spark, path: csv.scan_csv(spark, path, SCHEMA),
@@ -26,12 +28,12 @@ READERS = {
 }
 
 
-@pytest.mark.parametrize("few_files", [0, files.FEW_FILES])
+@pytest.mark.parametrize("setting, value", OPENERS)
 @pytest.mark.parametrize("reader", READERS)
 def test_column_orders_may_differ_and_no_header_is_a_record(
-    spark, tmp_path, monkeypatch, reader, few_files
+    spark, tmp_path, monkeypatch, reader, setting, value
 ):
-    monkeypatch.setattr(files, "FEW_FILES", few_files)
+    monkeypatch.setattr(files, setting, value)
     (tmp_path / "a.csv").write_text("age,score\n30,1\n")
     (tmp_path / "b [2].csv").write_bytes('﻿"Score",age\r\n2,40\r\n3,50'.encode())
     (tmp_path / "empty.csv").write_text("")
