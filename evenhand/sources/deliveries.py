@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.sources.files import file_digests, name_within
+from evenhand.sources.digests import file_digests
+from evenhand.sources.files import name_within
 from evenhand.sources.storage import Folder, literal_path
 from evenhand.sources.tables import read_table, table_files, table_path
 

@@ -14,12 +14,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenhand.sources.files import FILES_IN_MESSAGE, file_digests, name_within
+from evenhand.session import temporary_settings
+from evenhand.sources.digests import file_digests
+from evenhand.sources.files import FILES_IN_MESSAGE, name_within
 from evenhand.sources.storage import Folder
 
 COMPLETE_MARKER = "_COMPLETE"
 SCHEMA_FILE = "_schema.json"
 
+# A receipt shuffles only a row per split, which is not worth a job per stage to plan again.
+ONE_JOB = {"spark.sql.adaptive.enabled": "false"}
+
 # A function defers opening the source, which a rerun may no longer be able to reach.
 Source = DataFrame | Callable[[], DataFrame]
 
@@ -47,7 +52,9 @@ def write_once(
     else:
         landing = {part: folder.reserve(part) for part in ("data", "receipt")}
         write(f"{target}/{landing['data']}")
-        _receipt(spark, f"{target}/{landing['data']}").write.json(f"{target}/{landing['receipt']}")
+        receipt = _receipt(spark, f"{target}/{landing['data']}")
+        with temporary_settings(spark, ONE_JOB):
+            receipt.write.json(f"{target}/{landing['receipt']}")
         folder.write_marker(COMPLETE_MARKER, json.dumps(landing))
     return f"{target}/{landing['data']}"
 

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from itertools import permutations
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from evenhand.operators.validation import InvalidDataError
 from evenhand.plans import ingest, preparation, report
 from evenhand.plans.screenings import all_screenings
 from evenhand.sources import sinks, staging, storage, table_sets
+from evenhand.sources.digests import file_digests
 from evenhand.sources.table_sets import TableSet
 from evenhand.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_rows
@@ -76,6 +78,27 @@ def test_a_change_that_keeps_the_size_and_time_of_a_file_is_refused(spark, small
         job(spark, small, str(tmp_path))
 
 
+def test_two_landed_lines_that_change_places_are_refused(spark, small, tmp_path):
+    ingest.scan_csv(spark, small, str(tmp_path))
+    file = max(tmp_path.glob("*/data-*/part-*"), key=lambda path: path.stat().st_size)
+    header, first, second, rest = file.read_bytes().split(b"\n", 3)
+    file.write_bytes(b"\n".join([header, second, first, rest]))
+    file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(OSError, match=f"files have changed: {file.name}$"):
+        ingest.scan_csv(spark, small, str(tmp_path))
+
+
+def test_every_order_of_lines_has_a_digest_of_its_own_in_any_splits(spark, tmp_path, settings):
+    for number, lines in enumerate(permutations(["one", "", "the third line", "four"])):
+        (tmp_path / f"{number}.txt").write_text("\n".join(lines) + "\n")
+    whole = dict(file_digests(spark, [str(tmp_path)]).collect())
+    assert len(set(whole.values())) == 24
+
+    settings("spark.sql.files.openCostInBytes", "0")
+    settings("spark.sql.files.maxPartitionBytes", "7")
+    assert dict(file_digests(spark, [str(tmp_path)]).collect()) == whole
+
+
 def test_a_landing_may_be_moved_and_read_in_any_splits_but_not_added_to(spark, tmp_path, settings):
     staging.stage_once(spark, spark.range(20_000), str(tmp_path / "here"))
     moved = shutil.copytree(tmp_path / "here", tmp_path / "over" / "there")
