@@ -22,6 +22,7 @@ from evenhand.streaming.live import Sink
 CASE_COLUMNS = [SPEC.id_col, *SPEC.role_cols]
 REPORT_COLUMNS = [SPEC.id_col, SPEC.label_col, "report_id", "reported_at", "expunged"]
 PREDICTION_COLUMNS = [SPEC.id_col, "prediction_id", "model_name", "scored_at", "pred"]
+EXPORT_COLUMNS = ["file_id", "agency_id", "content"]
 
 
 def apply_outcome_reports(
@@ -56,7 +57,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Ingests each arriving export exactly once, and counts files and records per agency."""
-    exports = stream_table(spark, data_dir, "export_files")
+    exports = stream_table(spark, data_dir, "export_files", guards=EXPORT_COLUMNS)
     sink = _sink(spark, data_dir, output_dir, every)
     return ingest.ingest_exports(exports, "agency_id", sink).final()
 

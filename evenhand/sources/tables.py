@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from evenhand.sources.files import MissingColumnsError
 from evenhand.sources.footers import absent_columns, check_columns, partition_columns
+from evenhand.sources.guards import marked, refuse_marks
 from evenhand.sources.storage import Folder, literal_path
 
 _COHORT = "array<struct<race: string, sex: string, c_charge_degree: string>>"
@@ -105,20 +106,23 @@ def stream_table(
     name: str,
     files_per_batch: int = 10_000,
     needs: Sequence[str] = (),
+    guards: Sequence[str] = (),
 ) -> DataFrame:
     """Reads a table as a stream that picks up files as they are added to its folder.
 
     The files that are there when the stream starts are checked as by :func:`read_table`. For those
-    that come later, give the stream's sink an :class:`ArrivalCheck`.
+    that come later, give the stream's sink an :class:`ArrivalCheck`, or name the columns as
+    ``guards``, which the scan itself then refuses to miss; see :mod:`evenhand.sources.guards`.
     """
     path = table_path(data_dir, name)
     so_far = spark.read.schema(SCHEMAS[name]).parquet(path)
-    stand_ins = check_columns(so_far, f"{name}.parquet", needs)
+    stand_ins = check_columns(so_far, f"{name}.parquet", [*needs, *guards])
     if Folder(spark, path).is_single_file():
         # A file stream takes a folder or a pattern, so name a lone file by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).withColumns(stand_ins)
+    schema = marked(so_far.schema, guards) if guards else SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return refuse_marks(reader.parquet(path)).withColumns(stand_ins)
 
 
 class ArrivalCheck:
