@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,17 +20,25 @@ class PieceModel:
     Attributes:
         ids, scores: Of each ordinary piece. Two neighbours merge when together they spell a
             piece: the one with the highest score first, and of equals the leftmost.
-        byte_ids: The id of each of the 256 bytes, which spell a character that is no piece.
+        fixed_ids: Of the user-defined pieces, which are taken whole and merge with nothing.
+        byte_ids: The id of each of the 256 bytes, which spell a character that is no piece. If
+            there are none, each run of such characters becomes one ``unk_id``.
         surfaces: The bytes that each id decodes to.
         opening: What is put before a text, so that its first word looks like the others.
+        trims: Whether the model drops the spaces that lead a text.
+        rewrite: For a model that changes characters or spaces, its whole normalisation.
         bos_id, eos_id: The ids that mark a text's beginning and end; negative if there are none.
     """
 
     ids: dict[str, int]
     scores: dict[str, float]
+    fixed_ids: dict[str, int]
     byte_ids: list[int]
     surfaces: list[bytes]
     opening: str
+    trims: bool
+    rewrite: Callable[[bytes], bytes] | None
+    unk_id: int
     bos_id: int
     eos_id: int
 
@@ -46,12 +55,13 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     if obstacles := _obstacles(model):
         raise ValueError(f"{file} cannot be used: it {', and '.join(obstacles)}")
 
-    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    ids, scores, fixed_ids, byte_ids, surfaces = {}, {}, {}, {}, []
     for number, entry in enumerate(model.pieces):
-        surface = b""
+        piece, surface = entry.piece.replace(SPACE_MARK, " "), b""
         if entry.type == entry.NORMAL:
-            piece = entry.piece.replace(SPACE_MARK, " ")
             ids[piece], scores[piece], surface = number, entry.score, piece.encode()
+        elif entry.type == entry.USER_DEFINED:
+            fixed_ids[piece], surface = number, piece.encode()
         elif entry.type == entry.BYTE:
             byte = int(entry.piece.strip("<>"), 16)
             byte_ids[byte], surface = number, bytes([byte])
@@ -61,29 +71,43 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(
         ids=ids,
         scores=scores,
-        byte_ids=[byte_ids[byte] for byte in range(256)],
+        fixed_ids=fixed_ids,
+        byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
         surfaces=surfaces,
         opening=" " if model.normalizer_spec.add_dummy_prefix else "",
+        trims=model.normalizer_spec.remove_extra_whitespaces,
+        rewrite=_Rewriter(model.SerializeToString()) if _rewrites(model) else None,
+        unk_id=model.trainer_spec.unk_id,
         bos_id=model.trainer_spec.bos_id,
         eos_id=model.trainer_spec.eos_id,
     )
 
 
+class _Rewriter:
+    """Normalises a text by the compiled table in a model file, which the library looks up."""
+
+    def __init__(self, model: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self._library = SentencePieceProcessor(model_proto=model)
+
+    def __call__(self, text: bytes) -> bytes:
+        return self._library.normalize(text)
+
+
+def _rewrites(model) -> bool:
+    return bool(
+        model.normalizer_spec.precompiled_charsmap
+        or model.normalizer_spec.remove_extra_whitespaces
+        or model.trainer_spec.treat_whitespace_as_suffix
+    )
+
+
 def _obstacles(model) -> list[str]:
-    trainer, normalizer = model.trainer_spec, model.normalizer_spec
     found = {
-        "is not of the BPE type": trainer.model_type != trainer.BPE,
-        "has no byte fallback": not trainer.byte_fallback,
-        "rewrites characters": (
-            normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap
-        ),
-        "drops or moves spaces": (
-            normalizer.remove_extra_whitespaces
-            or not normalizer.escape_whitespaces
-            or trainer.treat_whitespace_as_suffix
-        ),
-        "has user-defined or unused pieces": any(
-            entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces
-        ),
+        "is not of the BPE type": model.trainer_spec.model_type != model.trainer_spec.BPE,
+        "rewrites decoded text": model.denormalizer_spec.precompiled_charsmap,
+        "does not mark its spaces": not model.normalizer_spec.escape_whitespaces,
+        "has unused pieces": any(entry.type == entry.UNUSED for entry in model.pieces),
     }
     return [obstacle for obstacle, applies in found.items() if applies]

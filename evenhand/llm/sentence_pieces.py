@@ -10,6 +10,9 @@ The encoder therefore takes the longest token that is compatible with the one be
 when there is none. A prefix has only one valid encoding, so a position that has failed once is
 marked in a bitfield and never entered again, and the time is linear in the length of the text.
 
+Before any of that, a text is normalised if its model asks for it, and user-defined pieces such as
+chat markers are cut out, the leftmost and longest first.
+
 Nothing is shuffled. The model, whose size its file fixes, is broadcast.
 """
 
@@ -126,6 +129,8 @@ class PieceEncoder:
         self._head = _packed([model.bos_id] if add_bos else [])
         self._tail = _packed([model.eos_id] if add_eos else [])
         self._segments = _segment_pattern(model.ids)
+        fixed = sorted(model.fixed_ids, key=len, reverse=True)
+        self._fixed = re.compile(f"({'|'.join(map(re.escape, fixed))})") if fixed else None
 
         self._alphabet = set(" ".join(model.ids))
         reachable = {piece for piece in model.ids if len(merge(piece, model.scores)) == 1}
@@ -147,9 +152,24 @@ class PieceEncoder:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a whole text in UTF-8."""
-        spaced = self._model.opening + _as_text(text).replace(SPACE_MARK, " ") if text else ""
-        body = b"".join(map(self._remembered.__getitem__, self._segments.findall(spaced)))
-        return np.frombuffer(self._head + body + self._tail, np.intc)
+        model, spaced = self._model, self._normalised(text).replace(SPACE_MARK, " ")
+        parts = self._fixed.split(spaced) if self._fixed else [spaced]
+        parts[::2] = map(self._ids_of_stretch, parts[::2])
+        parts[1::2] = (_packed([model.fixed_ids[piece]]) for piece in parts[1::2])
+        ids = np.frombuffer(b"".join([self._head, *parts, self._tail]), np.intc)
+        if model.byte_ids:
+            return ids
+        return ids[(ids != model.unk_id) | (np.diff(ids, prepend=-1) != 0)]
+
+    def _normalised(self, text: bytes) -> str:
+        if not text:
+            return ""
+        if self._model.rewrite:
+            return _as_text(self._model.rewrite(text))
+        return self._model.opening + _as_text(text)
+
+    def _ids_of_stretch(self, text: str) -> bytes:
+        return b"".join(map(self._remembered.__getitem__, self._segments.findall(text)))
 
     @cached_property
     def _remembered(self) -> _SegmentMemory:
@@ -168,6 +188,8 @@ class PieceEncoder:
     def _ids_of_token(self, token: str) -> bytes:
         if token in self._model.ids:
             return _packed([self._model.ids[token]])
+        if not self._model.byte_ids:
+            return _packed([self._model.unk_id])
         return _packed([self._model.byte_ids[byte] for byte in token.encode()])
 
     def _ids_of_segment(self, segment: str) -> bytes:
@@ -203,17 +225,23 @@ class PieceDecoder:
     def __init__(self, model: PieceModel) -> None:
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._is_mark = np.array([not surface for surface in model.surfaces])
-        self._openers = {number for piece, number in model.ids.items() if piece[0] == model.opening}
+        pieces = model.ids | model.fixed_ids if model.opening or model.trims else {}
+        self._openers = {number for piece, number in pieces.items() if piece[0] == " "}
+        # What spells nothing at the start of a text.
+        self._is_blank = self._is_mark.copy()
+        if model.trims and " " in pieces:
+            self._is_blank[pieces[" "]] = True
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the known ids, without the space that encoding put before it."""
         ids = ids[(ids >= 0) & (ids < len(self._surfaces))]
-        is_mark = self._is_mark[ids]
-        if is_mark.all():
+        is_blank = self._is_blank[ids]
+        if is_blank.all():
             return ""
+        ids = ids[is_blank.argmin() :]
         # A mark such as the end id spells nothing, but no character's bytes reach across it.
-        text = "".join(map(self._spelled, np.split(ids, np.flatnonzero(is_mark))))
-        return text[1:] if ids[is_mark.argmin()] in self._openers else text
+        text = "".join(map(self._spelled, np.split(ids, np.flatnonzero(self._is_mark[ids]))))
+        return text[1:] if ids[0] in self._openers else text
 
     def _spelled(self, ids: np.ndarray) -> str:
         _, _, gathered = self._surfaces.take(ids).buffers()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from evenhand.llm import jobs, sentence_pieces
@@ -34,6 +34,9 @@ TEXTS = st.lists(
     st.sampled_from(FRAGMENTS) | st.sampled_from(sorted(MODEL.ids)) | st.text(max_size=3)
 ).map("".join)
 
+USER_DEFINED = ["<|user|>", "<|user|>▁says", "<|", "Ｆｕ"]
+UNFOLDED = ["Ｆｕｌｌ ﬁ", "e\u0301"]
+
 
 def altered_model(tmp_path, change) -> str:
     model = ModelProto.FromString(LIBRARY.serialized_model_proto())
@@ -97,6 +100,80 @@ def test_scores_need_not_follow_the_order_of_merging(tmp_path):
     assert PieceDecoder(model).decode(ids) == library.decode(ids.tolist())
 
 
+def with_user_defined_pieces(model):
+    for piece in USER_DEFINED:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    for piece in ("▁▁", "ing", "7"):
+        model.pieces[LIBRARY.piece_to_id(piece)].type = ModelProto.SentencePiece.USER_DEFINED
+
+
+def without_byte_fallback(model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[MODEL.byte_ids[0] : MODEL.byte_ids[-1] + 1]
+
+
+def with_trimmed_spaces(model):
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
+def with_trailing_spaces(model):
+    model.trainer_spec.treat_whitespace_as_suffix = True
+    for entry in model.pieces:
+        entry.piece = entry.piece.lstrip("▁").ljust(len(entry.piece), "▁")
+
+
+def with_folded_characters(model):
+    rule = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    table = ModelProto.FromString(rule).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = table
+
+
+def with_several_changes(model):
+    model.normalizer_spec.add_dummy_prefix = False
+    with_user_defined_pieces(model)
+    without_byte_fallback(model)
+    with_trimmed_spaces(model)
+    with_folded_characters(model)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        with_user_defined_pieces,
+        without_byte_fallback,
+        with_trimmed_spaces,
+        with_trailing_spaces,
+        with_folded_characters,
+        with_several_changes,
+    ],
+)
+def test_other_merging_models_equal_the_library(tmp_path, change):
+    path = altered_model(tmp_path, change)
+    model, library = load_piece_model(path), SentencePieceProcessor(model_file=path)
+    encoder, decoder = PieceEncoder(model, add_eos=True), PieceDecoder(model)
+    special = [0, 1, 2, library.piece_to_id("▁"), *model.fixed_ids.values()]
+
+    @settings(max_examples=400, deadline=None, database=None)
+    @given(
+        st.lists(TEXTS | st.sampled_from([*USER_DEFINED, *UNFOLDED]), max_size=6).map("".join),
+        st.lists(st.sampled_from(special) | st.integers(0, len(library) - 1)),
+    )
+    def check(text, ids):
+        assert encoder.encode(text.encode()).tolist() == library.encode(text, add_eos=True)
+        assert decoder.decode(np.array(ids, np.intc)) == (library.decode(ids) or "")
+
+    check()
+
+
+def test_a_normalising_model_reaches_the_executors(spark, tmp_path):
+    path = altered_model(tmp_path, with_several_changes)
+    library, texts = SentencePieceProcessor(model_file=path), [*ODD_TEXTS, " Ａ  <|user|>𐍈𐍈"]
+    result = sentence_pieces.round_trip(documents(spark, texts), path)
+    for row, text in zip(in_order(result), texts, strict=True):
+        assert row.token_ids == library.encode(text or "")
+        assert row.decoded == (library.decode(row.token_ids) or "")
+
+
 def test_a_model_of_another_type_is_refused(tmp_path):
     path = altered_model(tmp_path, lambda model: setattr(model.trainer_spec, "model_type", 1))
     with pytest.raises(ValueError, match="not of the BPE type"):
