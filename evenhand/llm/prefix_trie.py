@@ -20,6 +20,7 @@ handled in stretches. Prefixes are told apart by 128 bits, which rules out chanc
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -27,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions.expressions import named
-from evenhand.llm.expressions import column, text_of, word_count
+from evenhand.llm.batches import map_texts
+from evenhand.llm.expressions import column, text_of
 from evenhand.operators.sizing import lookup_join, shuffle_width
 from evenhand.sources.storage import scratch_table
 
@@ -129,18 +131,23 @@ def _digested(rows: DataFrame) -> DataFrame:
     """``(conv_id, depth, digest, words)``. A text is shuffled only if it has to break a tie."""
     slot = F.xxhash64("conv_id", "turn").alias("slot")
     ties = rows.groupBy(slot).agg(*named(n_tied="count(*)")).where("n_tied > 1")
-    narrow = lookup_join(rows.select("*", slot), ties, ["slot"], "left").select(
-        "conv_id",
-        "turn",
-        word_count(F.col("said.text")).alias("words"),
+    read = map_texts(F.col("said.text"), _digest_and_words, "digest binary, words long")
+    with_role = "concat(read.digest, cast(said.role AS binary))"
+    narrow = lookup_join(rows.select("*", slot), ties, ["slot"], "left").withColumn("read", read)
+    narrow = narrow.select(
+        *"conv_id turn read.words".split(),
         *named(
-            digest="unhex(left(sha2(concat_ws(':', length(said.role), said.*), 256), 32))",
-            tie="if(n_tied IS NULL, NULL, said)",
+            digest=f"unhex(left(sha2({with_role}, 256), 32))", tie="if(n_tied IS NULL, NULL, said)"
         ),
     )
     return with_depth(narrow, ["tie"]).select("conv_id", "depth", "digest", "words")
 
 
+def _digest_and_words(text: bytes) -> tuple[bytes, int]:
+    """Splitting bytes costs a fraction of matching each word by a regular expression."""
+    return hashlib.sha256(text).digest(), len(text.split())
+
+
 def _extended(prefix: str, digests: str) -> str:
     """A prefix's digest with a block, or the start of one, put in or taken out again."""
     halves = (
@@ -198,14 +205,17 @@ def _distinct_blocks(blocks: DataFrame) -> DataFrame:
 
 def _refined(groups: DataFrame, *measures: str) -> DataFrame:
     """A row for each block that stays whole, and for each turn of one where siblings diverge."""
-    turn = f"""named_struct(
-        'parent', if(i = 0, parent, {_extended("parent", "slice(digests, 1, i)")}),
-        'node', {_extended("parent", "slice(digests, 1, i + 1)")},
-        'depth', depth + i, 'before', before + {_total("slice(words, 1, i)")}, 'words', array(w)
-    )"""
-    whole = "array(struct(parent, node, depth, before, words))"
-    parts = F.expr(f"if(diverges, transform(words, (w, i) -> {turn}), {whole})")
-    return groups.select(F.inline(parts), *measures)
+    places = F.explode(F.expr("sequence(0, if(diverges, size(words) - 1, 0))"))
+    return groups.withColumn("i", places).select(
+        *named(
+            parent=f"if(i = 0, parent, {_extended('parent', 'slice(digests, 1, i)')})",
+            node=f"if(diverges, {_extended('parent', 'slice(digests, 1, i + 1)')}, node)",
+            depth="depth + i",
+            before=f"before + {_total('slice(words, 1, i)')}",
+            words="if(diverges, slice(words, i + 1, 1), words)",
+        ),
+        *measures,
+    )
 
 
 def _runs(groups: DataFrame) -> DataFrame:
