@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,10 @@ from evenhand.plans.ingest import load_csv_files
 from evenhand.plans.report import audit_csv_files
 from evenhand.plans.screenings import AUDIT_COLUMNS
 from evenhand.session import build_session
-from evenhand.sources.footers import check_columns
 from evenhand.sources.ordinary_csv import read_files
 from evenhand.sources.sinks import write_table
 from evenhand.sources.table_sets import TableSet
-from evenhand.sources.tables import verify_tables
+from evenhand.sources.tables import read_parquet, verify_tables
 from evenhand.spec import AuditSpec
 
 
@@ -89,10 +87,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
     if args.format == "csv":
         table = read_files(spark, args.table).records
+    elif args.format == "parquet":
+        table = read_parquet(spark, args.table, spec.role_cols)
     else:
         table = spark.read.load(args.table, args.format)
-    if args.format == "parquet":
-        check_columns(table, PurePosixPath(args.table).name, spec.role_cols)
     require_columns(table, spec.role_cols)
     return fairness_report(table, spec)
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenhand.functions.counts import COHORT_COUNTS, cohort_tally, pooled
 from evenhand.functions.expressions import named
@@ -14,16 +15,19 @@ from evenhand.functions.metrics import ERROR_GAPS, FORMULAS
 from evenhand.operators.cases import with_roles
 from evenhand.operators.fairness import metric_rows
 from evenhand.plans.screenings import AUDIT_COLUMNS, SPEC
+from evenhand.sources.drift import by_drift, read_converted
 from evenhand.sources.files import MissingColumnsError, list_files, name_within
-from evenhand.sources.footers import stored_columns
+from evenhand.sources.footers import Footers, stored_columns
 from evenhand.sources.storage import checkpoint, literal_path, observed
 from evenhand.sources.table_sets import TableSet
 
 # The name of the row that pools the accepted deliveries.
 POOLED = "all"
 
-# The columns that are measured, wide enough for integers of any size.
-MEASURED = "race string, decile_score bigint, two_year_recid bigint"
+# The columns that are measured. A file that stores them in other types is converted.
+MEASURED = (
+    StructType().add("race", "string").add("decile_score", "long").add("two_year_recid", "long")
+)
 
 
 def audit_deliveries(
@@ -88,9 +92,13 @@ def _inventory(spark: SparkSession, missing: Mapping[str, Sequence[str]]) -> Dat
     return spark.createDataFrame(pa.table([list(missing), list(missing.values())], schema))
 
 
-def _file_counts(spark: SparkSession, source: str, held: Mapping[str, frozenset[str]]) -> DataFrame:
-    readable = [literal_path(file) for file, names in held.items() if names]
-    paths = [source] if len(readable) == len(held) else readable
-    rows = spark.read.schema(MEASURED).option("recursiveFileLookup", True).parquet(*paths)
-    placed = with_roles(rows.select("*", *named(file="_metadata.file_path")), SPEC)
+def _file_counts(spark: SparkSession, source: str, held: Footers) -> DataFrame:
+    readable = {file: columns for file, columns in held.items() if columns}
+    reader, file = spark.read.option("recursiveFileLookup", True), named(file="_metadata.file_path")
+    if any(sorts := by_drift(MEASURED, readable)):
+        rows = read_converted(reader, MEASURED, sorts, *file)
+    else:
+        paths = [source] if len(readable) == len(held) else map(literal_path, readable)
+        rows = reader.schema(MEASURED).parquet(*paths).select("*", *file)
+    placed = with_roles(rows, SPEC)
     return placed.groupBy("file").agg(*named(n_rows="count(*)"), *cohort_tally())

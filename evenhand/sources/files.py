@@ -54,8 +54,12 @@ def list_files(spark: SparkSession, path: str, **options: str) -> list[str]:
 def name_within(spark: SparkSession, folder: str, file_col: str = "file") -> Column:
     """A file's plain path below ``folder``, which stays the same when the folder is moved."""
     above = rf"^[^/]*(//[^/]*)?+(/[^/]+){{{Folder(spark, folder).depth()}}}/?"
-    inside = F.regexp_replace(file_col, above, "")
-    return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
+    return _unquoted(F.regexp_replace(file_col, above, ""))
+
+
+def scanned_file() -> Column:
+    """The plain address of the file that a row is being read from, as for an error message."""
+    return _unquoted(F.col("_metadata.file_path"))
 
 
 def group_files(
@@ -80,6 +84,10 @@ def group_files(
     return dict(groups)
 
 
+def _unquoted(address: Column) -> Column:
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def _describe_on_executors(
     spark: SparkSession, files: Sequence[str], describe: Describe
 ) -> Iterator[tuple[int, str | None]]:

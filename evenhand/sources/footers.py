@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -22,12 +22,26 @@ from evenhand.sources.files import MissingColumnsError, group_files
 
 PARTITION_FOLDER = re.compile(r"/([^/=]+)=[^/]*(?=/)")
 
+# The Spark type that reads each of Arrow's flat types. Parquet stores a null column as integers.
+READ_AS = {
+    "bool": "boolean",
+    **dict.fromkeys(("null", "int8", "int16", "int32", "uint8", "uint16"), "int"),
+    **dict.fromkeys(("int64", "uint32"), "bigint"),
+    "uint64": "decimal(20,0)",
+    "float": "float",
+    "double": "double",
+    **dict.fromkeys(("string", "large_string", "string_view"), "string"),
+}
 
-def stored_columns(spark: SparkSession, files: Sequence[str]) -> dict[str, frozenset[str]]:
-    """The lower-case column names of each file; none if it is cut short or is not Parquet."""
+# For each file, its columns' lower-case names and types. A time or a nested type is ``None``.
+Footers = Mapping[str, Mapping[str, str | None]]
+
+
+def stored_columns(spark: SparkSession, files: Sequence[str]) -> Footers:
+    """The columns of each file; none if it is cut short or is not Parquet."""
     held = {}
-    for names, alike in group_files(spark, files, _footer_names).items():
-        held |= dict.fromkeys(alike, frozenset(json.loads(names)))
+    for columns, alike in group_files(spark, files, _footer_columns).items():
+        held |= dict.fromkeys(alike, json.loads(columns))
     return held
 
 
@@ -37,27 +51,28 @@ def partition_columns(file: str, table_folder: str) -> set[str]:
     return set(PARTITION_FOLDER.findall(below.lower()))
 
 
-def absent_columns(
-    spark: SparkSession, files: Sequence[str], table_folder: str, wanted: Sequence[str]
-) -> dict[str, list[str]]:
+def absent_columns(held: Footers, table_folder: str, wanted: Sequence[str]) -> dict[str, list[str]]:
     """The files of a table that lack any wanted column, in any letter case, with those columns."""
     lacking = {}
-    for file, held in stored_columns(spark, files).items():
-        held |= partition_columns(file, table_folder)
-        if absent := [name for name in wanted if name.lower() not in held]:
+    for file, columns in held.items():
+        present = columns.keys() | partition_columns(file, table_folder)
+        if absent := [name for name in wanted if name.lower() not in present]:
             lacking[file] = absent
     return lacking
 
 
-def check_columns(table: DataFrame, table_folder: str, needs: Sequence[str]) -> dict[str, Column]:
+def check_columns(
+    table: DataFrame, table_folder: str, needs: Sequence[str], held: Footers | None = None
+) -> dict[str, Column]:
     """Checks all files of a freshly read table, and returns a stand-in for each incomplete column.
 
     Raises :class:`MissingColumnsError` if any file lacks one of ``needs``. Any other column that a
     file lacks gets a stand-in which fails with the same message once it is computed, so only the
-    jobs that use it stop.
+    jobs that use it stop. Footers that were read already can be given as ``held``.
     """
+    held = held or stored_columns(table.sparkSession, table.inputFiles())
     wanted = list(dict.fromkeys([*table.columns, *needs]))
-    lacking = absent_columns(table.sparkSession, table.inputFiles(), table_folder, wanted)
+    lacking = absent_columns(held, table_folder, wanted)
 
     def of(names: Sequence[str]) -> dict[str, list[str]]:
         among = {file: [n for n in absent if n in names] for file, absent in lacking.items()}
@@ -72,9 +87,18 @@ def check_columns(table: DataFrame, table_folder: str, needs: Sequence[str]) ->
     }
 
 
-def _footer_names(opened: BinaryIO, _file: str) -> str:
+def _footer_columns(opened: BinaryIO, _file: str) -> str:
     try:
-        names = pq.read_schema(opened).names
+        schema = pq.read_schema(opened)
     except pa.ArrowInvalid:
-        names = []
-    return json.dumps(sorted(name.lower() for name in names))
+        schema = []
+    types = {field.name.lower(): _read_as(field.type) for field in schema}
+    return json.dumps(types, sort_keys=True)
+
+
+def _read_as(kind: pa.DataType) -> str | None:
+    if pa.types.is_dictionary(kind):
+        kind = kind.value_type
+    if pa.types.is_decimal(kind):
+        return f"decimal({kind.precision},{kind.scale})"
+    return READ_AS.get(str(kind))

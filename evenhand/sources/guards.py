@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from evenhand.functions.expressions import quoted
+from evenhand.sources.files import scanned_file
 
 # The key under which Spark keeps the value of a column for the files that lack it.
 DEFAULT_KEY = "EXISTS_DEFAULT"
@@ -44,11 +45,11 @@ def marked(schema: StructType, names: Sequence[str]) -> StructType:
 
 def refuse_marks(scan: DataFrame) -> DataFrame:
     """Makes each column of a scan under a :func:`marked` schema fail where it meets its mark."""
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
     def guard(field: StructField) -> Column:
         value = F.col(quoted(field.name))
-        refusal = F.raise_error(F.concat(file, F.lit(f" lacks required columns: {field.name}")))
+        fault = F.lit(f" lacks required columns: {field.name}")
+        refusal = F.raise_error(F.concat(scanned_file(), fault))
         return F.when(value == F.expr(field.metadata[DEFAULT_KEY]), refusal).otherwise(value)
 
     guards = {field.name: guard(field) for field in scan.schema if DEFAULT_KEY in field.metadata}

@@ -6,13 +6,20 @@ mean UTC, so calendar arithmetic on them does not depend on the session's time z
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from evenhand.sources.drift import by_drift, disagree, read_converted, widened
 from evenhand.sources.files import MissingColumnsError
-from evenhand.sources.footers import absent_columns, check_columns, partition_columns
+from evenhand.sources.footers import (
+    absent_columns,
+    check_columns,
+    partition_columns,
+    stored_columns,
+)
 from evenhand.sources.guards import marked, refuse_marks
 from evenhand.sources.storage import Folder, literal_path
 
@@ -66,13 +73,16 @@ def read_table(
 
     Every file's footer is checked, so a column that any file lacks is never read as nulls. One of
     ``needs`` raises ``MissingColumnsError`` at once, and any other stops the job that computes it.
-    Either way, the message names the file and the column.
+    Either way, the message names the file and the column. Files that store a column in another
+    type are converted without loss; see :mod:`evenhand.sources.drift`.
     """
-    reader, root = spark.read.schema(SCHEMAS[name]), table_path(data_dir, name)
-    if any(partition_columns(file, f"{name}.parquet") for file in files or ()):
-        reader = reader.option("basePath", root)
-    table = reader.parquet(*([root] if files is None else map(literal_path, files)))
-    stand_ins = check_columns(table, f"{name}.parquet", needs)
+    root = table_path(data_dir, name)
+    paths = [root] if files is None else map(literal_path, files)
+    table = _reader(spark, root, files or ()).schema(SCHEMAS[name]).parquet(*paths)
+    held = stored_columns(spark, table.inputFiles())
+    stand_ins = check_columns(table, f"{name}.parquet", needs, held)
+    if any(sorts := by_drift(table.schema, held)):
+        table = read_converted(_reader(spark, root, held), table.schema, sorts)
     return table.withColumns(stand_ins) if stand_ins else table
 
 
@@ -86,13 +96,33 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as_stored(
     spark: SparkSession, data_dir: str, name: str, needs: Sequence[str] = ()
 ) -> DataFrame:
-    """Reads a table with its files' own types, once each file is seen to hold all of ``needs``."""
+    """Reads a table with its files' own types, once each file is seen to hold all of ``needs``.
+
+    If they disagree on the type of one of those, a table with a declared schema is read by that.
+    """
     table = spark.read.parquet(table_path(data_dir, name))
     if needs:
-        check_columns(table, f"{name}.parquet", needs)
+        held = stored_columns(spark, table.inputFiles())
+        if name in SCHEMAS and disagree(held, needs):
+            return read_table(spark, data_dir, name, needs=needs)
+        check_columns(table, f"{name}.parquet", needs, held)
     return table
 
 
+def read_parquet(spark: SparkSession, path: str, needs: Sequence[str]) -> DataFrame:
+    """Reads any Parquet table, once each file is seen to hold all of ``needs``.
+
+    If the files store one of those as different kinds of number, it gets the widest of them.
+    """
+    table = spark.read.parquet(path)
+    held = stored_columns(spark, table.inputFiles())
+    check_columns(table, PurePosixPath(path).name, needs, held)
+    if not disagree(held, needs):
+        return table
+    schema = widened(table.schema, held)
+    return read_converted(_reader(spark, path, held), schema, by_drift(schema, held))
+
+
 def verify_tables(spark: SparkSession, data_dir: str) -> None:
     """Raises ``MissingColumnsError`` if any file of any table lacks a declared column."""
     for name, schema in SCHEMAS.items():
@@ -141,6 +171,14 @@ class ArrivalCheck:
         for name, needs in self._needs.items():
             table = self._spark.read.schema(SCHEMAS[name]).parquet(table_path(self._data_dir, name))
             new = [file for file in table.inputFiles() if file not in self._passed]
-            if lacking := absent_columns(self._spark, new, f"{name}.parquet", needs):
+            held = stored_columns(self._spark, new)
+            if lacking := absent_columns(held, f"{name}.parquet", needs):
                 raise MissingColumnsError(lacking)
             self._passed.update(new)
+
+
+def _reader(spark: SparkSession, root: str, files: Iterable[str]) -> DataFrameReader:
+    """A reader for single files of a table, which keeps the columns that their folders give."""
+    folder = PurePosixPath(root).name
+    partitioned = any(partition_columns(file, folder) for file in files)
+    return spark.read.option("basePath", root) if partitioned else spark.read

@@ -75,7 +75,7 @@ def test_files_that_only_spark_can_open_are_checked_too(spark, tmp_path, monkeyp
     monkeypatch.setattr(files, "ARROW_SCHEMES", {"file": "unknown"})
     pq.write_table(pa.table({"A": [1], "b": [2]}), tmp_path / "a.parquet")
     held = footers.stored_columns(spark, files.list_files(spark, str(tmp_path)))
-    assert list(held.values()) == [{"a", "b"}]
+    assert list(held.values()) == [{"a": "bigint", "b": "bigint"}]
 
 
 def test_deliveries_are_refused_by_name_or_set_aside(spark, tmp_path, opened_anywhere):
