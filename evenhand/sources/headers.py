@@ -28,6 +28,9 @@ COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 # A longer first line is not taken for a header.
 MAX_HEADER_LENGTH = 2**22
 
+# A file of more bytes, four of Spark's usual splits, is too much for one task.
+LARGE_FILE_BYTES = 2**29
+
 
 class Layout(NamedTuple):
     """Files that have the same header and line ending.
@@ -36,6 +39,7 @@ class Layout(NamedTuple):
         header, ending: As they are written, without a byte order mark.
         names: The header's :func:`unique_names`.
         paths: What to hand to a reader, with ``recursiveFileLookup``, to read just ``files``.
+        large: Whether the files are uncompressed and over :data:`LARGE_FILE_BYTES` each.
     """
 
     header: str
@@ -43,6 +47,7 @@ class Layout(NamedTuple):
     names: list[str]
     files: list[str]
     paths: list[str]
+    large: bool
 
     def renamed(self, aliases: Mapping[str, str]) -> list[str]:
         """A name for each field in file order: its alias, in any letter case, or else a spare."""
@@ -63,20 +68,33 @@ def read_layouts(
         _first_record,
         encoding=given.get("encoding", given.get("charset", "utf-8")),
         multi_line=given.get("multiline", "").lower() == "true",
-        delimiter=given.get("sep", given.get("delimiter", ",")).replace(r"\t", "\t"),
+        delimiter=separator(given),
         quotechar=given.get("quote", '"'),
     )
+
+    def describe(opened: BinaryIO, file: str) -> str:
+        n_bytes = opened.seek(0, io.SEEK_END)
+        opened.seek(0)
+        large = n_bytes > LARGE_FILE_BYTES and PurePosixPath(file).suffix not in COMPRESSIONS
+        return json.dumps([*first_record(opened, file), large])
+
     layouts = []
-    for found, files in group_files(spark, list_files(spark, path, **given), first_record).items():
-        written, names = json.loads(found)
+    for found, files in group_files(spark, list_files(spark, path, **given), describe).items():
+        written, names, large = json.loads(found)
         if names:
             header = written.removesuffix("\n").removesuffix("\r")
             ending, paths = written[len(header) :] or "\n", list(map(literal_path, files))
-            layouts.append(Layout(header, ending, unique_names(names), files, paths))
+            layouts.append(Layout(header, ending, unique_names(names), files, paths, large))
     # A folder is listed far faster than its files are looked up one by one.
     return [layouts[0]._replace(paths=[path])] if len(layouts) == 1 else layouts
 
 
+def separator(options: Mapping[str, str]) -> str:
+    """The character between fields, under the options of Spark's CSV reader."""
+    given = {key.lower(): value for key, value in options.items()}
+    return given.get("sep", given.get("delimiter", ",")).replace(r"\t", "\t")
+
+
 def all_names(layouts: Sequence[Layout], path: str) -> list[str]:
     """Every column of any layout, in order of appearance. Raises ``ValueError`` if none has any."""
     if not layouts:
@@ -114,8 +132,8 @@ def unique_names(header: Iterable[str]) -> list[str]:
 
 def _first_record(
     opened: BinaryIO, file: str, encoding: str, multi_line: bool, **dialect: str
-) -> str:
-    """The text and the fields of the first non-empty record, as JSON."""
+) -> tuple[str, list[str]]:
+    """The text and the fields of the first non-empty record."""
     if compression := COMPRESSIONS.get(PurePosixPath(file).suffix):
         opened = pa.input_stream(opened, compression)
     text = io.TextIOWrapper(opened, encoding, "replace", newline="" if multi_line else "\n")
@@ -134,4 +152,4 @@ def _first_record(
         names = next(csv.reader(islice(lines(), None if multi_line else 1), **dialect), [])
     except csv.Error as error:
         raise ValueError(f"{unquote(file)} has no readable header: {error}") from error
-    return json.dumps(["".join(taken), names])
+    return "".join(taken), names

@@ -2,9 +2,11 @@
 
 Each file is read by its own header, so files may differ in column order and in line endings. Of a
 repeated name, the first keeps it and later ones get ``_1``, ``_2`` and so on. Quoted fields may
-hold line breaks, which means that a file is read by one task.
+hold line breaks, for which Spark's reader needs a whole file in one task. The records of a large
+file are therefore found by :mod:`evenhand.sources.records`, and go to the same parser one by one.
 
 ``options`` go to Spark's CSV reader, such as ``sep``, or an ``encoding`` that agrees with ASCII.
+With any but :data:`SPLITTABLE_OPTIONS`, or if it is compressed, even a large file takes one task.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from evenhand.functions.expressions import named, quoted, text
 from evenhand.sources import csv
-from evenhand.sources.headers import Layout, all_names, read_layouts, require_names
+from evenhand.sources.headers import Layout, all_names, read_layouts, require_names, separator
+from evenhand.sources.records import whole_records
 from evenhand.sources.storage import observed, scratch_table
 
 # The customary spellings of a missing value, besides the empty field.
@@ -32,6 +35,9 @@ READER_OPTIONS = csv.PARSER_OPTIONS | dict.fromkeys(
     ("header", "multiLine", "recursiveFileLookup"), "true"
 )
 
+# The options that leave the rules for quotes, lines and characters as they are.
+SPLITTABLE_OPTIONS = {"sep", "delimiter", "pathglobfilter", "maxcolumns"}
+
 FILE = "_file"
 
 
@@ -109,14 +115,41 @@ def _text_fields(
     markers = ", ".join(map(text, ("", *null_markers)))
     values = {a: f"if({quoted(a)} IN ({markers}), NULL, {quoted(a)})" for a in aliases.values()}
     verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    chosen = {key.lower() for key, value in options.items() if READER_OPTIONS.get(key) != value}
 
     def read(layout: Layout) -> DataFrame:
         names = layout.renamed(aliases)
-        # Told the line ending, the parser leaves the line breaks inside quotes as they are.
-        reader = spark.read.option("lineSep", layout.ending).options(**options)
-        fields = reader.schema(csv.text_schema(names)).csv(layout.paths)
+        parse = _by_record if layout.large and chosen <= SPLITTABLE_OPTIONS else _by_file
+        fields = parse(spark, layout, names, options)
         line = F.coalesce(csv.UNPARSED, F.to_csv(F.struct(*map(quoted, names)), verbatim))
-        file = F.col("_metadata.file_path").alias(FILE)
-        return fields.select(file, line.alias(csv.LINE), csv.UNPARSED, *named(**values))
+        return fields.select(FILE, line.alias(csv.LINE), csv.UNPARSED, *named(**values))
 
     return reduce(DataFrame.union, map(read, layouts))
+
+
+def _by_file(
+    spark: SparkSession, layout: Layout, names: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
+    # Told the line ending, the parser leaves the line breaks inside quotes as they are.
+    reader = spark.read.option("lineSep", layout.ending).options(**options)
+    fields = reader.schema(csv.text_schema(names)).csv(layout.paths)
+    return fields.select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def _by_record(
+    spark: SparkSession, layout: Layout, names: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
+    scan = spark.read.options(**options).text(layout.paths, lineSep=layout.ending[-1])
+    records = whole_records(scan, separator(options), layout.ending).where("record_no > 1")
+    # The parser would drop a leading byte order mark, so a blank field leads. It would also end the
+    # record at U+FFFF, so that is escaped with U+FFFE.
+    escaped = F.expr(r"replace(replace(record, '\ufffe', '\ufffe0'), '\uffff', '\ufffe1')")
+    shielded = F.concat(F.lit(separator(options)), escaped)
+    parsed = F.from_csv(shielded, csv.text_schema(["_lead", *names]), dict(options))
+    restored = {
+        name: rf"replace(replace({quoted(name)}, '\ufffe1', '\uffff'), '\ufffe0', '\ufffe')"
+        for name in names
+    }
+    restored[csv.UNPARSED] = f"if({csv.UNPARSED} IS NULL, NULL, {csv.LINE})"
+    fields = records.select(*named(**{FILE: "file", csv.LINE: "record"}), F.inline(F.array(parsed)))
+    return fields.select(FILE, *named(**restored))

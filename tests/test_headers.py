@@ -60,7 +60,8 @@ def test_only_the_first_bytes_of_a_file_are_read():
             self.n_read = self.tell()
 
     opened = Counted(b"a,b\n" + b"1,2\n" * 10**6)
-    assert "a,b" in headers._first_record(opened, "big.csv", "utf-8", multi_line=True)
+    header = headers._first_record(opened, "big.csv", "utf-8", multi_line=True)
+    assert header == ("a,b\n", ["a", "b"])
     assert opened.n_read <= 2**16
 
 
