@@ -8,6 +8,9 @@ scanned with its own types, and its values are converted.
 A conversion never rounds and never makes a value null. A score of 4.5 in an integer column stops
 the job that computes the column, with the file's name. Files without drift keep their plain scan,
 with filters pushed down, and nothing is shuffled.
+
+A time may come in nanoseconds or as ISO text. Text with a zone is moved to UTC, and text without
+one means UTC. A bare number is refused, since nothing tells its unit.
 """
 
 from __future__ import annotations
@@ -22,9 +25,15 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructField, Struc
 
 from evenhand.functions.expressions import quoted
 from evenhand.sources.files import scanned_file
-from evenhand.sources.footers import Footers
+from evenhand.sources.footers import NANOSECONDS, Footers
 from evenhand.sources.storage import literal_path
 
+TIME = "timestamp_ntz"
+
+# A time as text starts with a whole date and has no part finer than a microsecond.
+EXACT_TIME = r"\A\s*\d{4}-\d\d-\d\d(?!.*\.\d{6}0*[1-9])"
+ZONED_TIME = r":[\d.]+\s*[A-Za-z+-]"
+
 # The declared types that values are converted to, with the stored ones that Spark reads unaided.
 READABLE = {
     "boolean": {"boolean"},
@@ -32,6 +41,7 @@ READABLE = {
     "bigint": {"int", "bigint"},
     "double": {"int", "float", "double"},
     "string": {"string"},
+    TIME: set(),
 }
 
 WHOLE, FRACTIONAL = {"boolean", "int", "bigint"}, {"float", "double"}
@@ -77,7 +87,7 @@ def read_converted(
 
     def read(drift: Drift) -> DataFrame:
         stored = declared | dict(drift)
-        own = {name: StructField(name, DataType.fromDDL(kind)) for name, kind in drift}
+        own = {name: StructField(name, _scanned_as(kind)) for name, kind in drift}
         typed = reader.schema(StructType([own.get(field.name, field) for field in schema]))
         values = (_converted(name, stored[name], kind) for name, kind in declared.items())
         return typed.parquet(*map(literal_path, sorts[drift])).select(*values, *more)
@@ -89,6 +99,25 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _scanned_as(stored: str) -> DataType:
+    return LongType() if stored == NANOSECONDS else DataType.fromDDL(stored)
+
+
+def _as_time(value: Column, stored: str) -> Column:
+    """The time in UTC that a value states exactly, or else null."""
+
+    def since_epoch(micros: Column) -> Column:
+        return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast(TIME))
+
+    if stored == NANOSECONDS:
+        return F.when(value % 1000 == 0, since_epoch(F.call_function("div", value, F.lit(1000))))
+    if stored != "string":
+        return F.lit(None).cast(TIME)
+    instant = since_epoch(F.unix_micros(value.try_cast("timestamp")))
+    parsed = F.when(value.rlike(ZONED_TIME), instant).otherwise(value.try_cast(TIME))
+    return F.when(value.rlike(EXACT_TIME), parsed)
+
+
 def _converted(name: str, stored: str, declared: str) -> Column:
     value = F.col(quoted(name))
     if stored == declared:
@@ -96,12 +125,12 @@ def _converted(name: str, stored: str, declared: str) -> Column:
     if stored in FRACTIONAL and declared != "double":
         # Tools that have no nullable integers write a gap as NaN.
         value = F.when(~F.isnan(value), value)
-    result = value.try_cast(declared)
-    if declared == "string":
+    result = _as_time(value, stored) if declared == TIME else value.try_cast(declared)
+    if declared == TIME or stored == "string":
+        fits = result.isNotNull()
+    elif declared == "string" or stored == NANOSECONDS:
         # A number in place of a name is a code, which would match no group and vanish unnoticed.
         fits = F.lit(False)
-    elif stored == "string":
-        fits = result.isNotNull()
     else:
         fits = result.try_cast(stored) == value
     fault = F.lit(f" holds a value of {name} that is no {declared}: "), value.cast("string")

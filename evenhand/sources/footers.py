@@ -2,14 +2,15 @@
 
 Spark reads a column that a file lacks as nulls, without a word. In an audit a null score flags
 nobody, so one such file can make a biased score look fair. Only footers are read here, never rows,
-and so a column that is stored but all null is told from one that is absent.
+and so a column that is stored but all null is told from one that is absent. The fields inside a
+nested column are checked too: a cohort that has lost its ``sex`` would quietly take in both sexes.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from evenhand.sources.files import MissingColumnsError, group_files
 
@@ -33,7 +35,11 @@ READ_AS = {
     **dict.fromkeys(("string", "large_string", "string_view"), "string"),
 }
 
-# For each file, its columns' lower-case names and types. A time or a nested type is ``None``.
+# The type of a time as pandas writes it, which Spark can read only as a number.
+NANOSECONDS = "nanoseconds"
+
+# For each file, the lower-case names and the types of its columns. Any other time is ``None``, and
+# so are a nested column and the fields inside it, which go by dotted names.
 Footers = Mapping[str, Mapping[str, str | None]]
 
 
@@ -71,11 +77,15 @@ def check_columns(
     jobs that use it stop. Footers that were read already can be given as ``held``.
     """
     held = held or stored_columns(table.sparkSession, table.inputFiles())
-    wanted = list(dict.fromkeys([*table.columns, *needs]))
+    holder = {path: f.name for f in table.schema for path in _declared_fields(f.name, f.dataType)}
+    wanted = list(dict.fromkeys([*table.columns, *needs, *holder]))
     lacking = absent_columns(held, table_folder, wanted)
 
     def of(names: Sequence[str]) -> dict[str, list[str]]:
-        among = {file: [n for n in absent if n in names] for file, absent in lacking.items()}
+        among = {
+            file: [n for n in absent if holder.get(n, n) in names and holder.get(n) not in absent]
+            for file, absent in lacking.items()
+        }
         return {file: absent for file, absent in among.items() if absent}
 
     if fatal := of(needs):
@@ -89,11 +99,37 @@ def check_columns(
 
 def _footer_columns(opened: BinaryIO, _file: str) -> str:
     try:
-        schema = pq.read_schema(opened)
+        leaves = pq.read_metadata(opened).schema
+        schema = leaves.to_arrow_schema()
     except pa.ArrowInvalid:
-        schema = []
-    types = {field.name.lower(): _read_as(field.type) for field in schema}
-    return json.dumps(types, sort_keys=True)
+        leaves = schema = []
+    types = {path: None for field in schema for path in _stored_fields(field.name, field.type)}
+    types |= {field.name: _read_as(field.type) for field in schema}
+    # Arrow also shows Spark's own 96-bit times as nanoseconds.
+    types |= {leaf.path: None for leaf in leaves if leaf.physical_type == "INT96"}
+    return json.dumps({name.lower(): kind for name, kind in types.items()}, sort_keys=True)
+
+
+def _stored_fields(path: str, kind: pa.DataType) -> Iterator[str]:
+    """The dotted names of the fields inside a column, through any lists and values of maps."""
+    if pa.types.is_struct(kind):
+        for field in kind:
+            yield f"{path}.{field.name}"
+            yield from _stored_fields(f"{path}.{field.name}", field.type)
+    elif kind.num_fields:
+        items = kind.item_type if pa.types.is_map(kind) else kind.field(0).type
+        yield from _stored_fields(path, items)
+
+
+def _declared_fields(path: str, kind: DataType) -> Iterator[str]:
+    """As :func:`_stored_fields`, for the type under which Spark reads the column."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield f"{path}.{field.name}"
+            yield from _declared_fields(f"{path}.{field.name}", field.dataType)
+    elif isinstance(kind, ArrayType | MapType):
+        items = kind.valueType if isinstance(kind, MapType) else kind.elementType
+        yield from _declared_fields(path, items)
 
 
 def _read_as(kind: pa.DataType) -> str | None:
@@ -101,4 +137,6 @@ def _read_as(kind: pa.DataType) -> str | None:
         kind = kind.value_type
     if pa.types.is_decimal(kind):
         return f"decimal({kind.precision},{kind.scale})"
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return NANOSECONDS
     return READ_AS.get(str(kind))

@@ -12,9 +12,11 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from evenhand.session import temporary_settings
 from evenhand.sources.drift import by_drift, disagree, read_converted, widened
 from evenhand.sources.files import MissingColumnsError
 from evenhand.sources.footers import (
+    NANOSECONDS,
     absent_columns,
     check_columns,
     partition_columns,
@@ -98,14 +100,17 @@ def read_as_stored(
 ) -> DataFrame:
     """Reads a table with its files' own types, once each file is seen to hold all of ``needs``.
 
-    If they disagree on the type of one of those, a table with a declared schema is read by that.
+    If they disagree on the type of one of those, or hold nanoseconds, a table with a declared
+    schema is read by that. Without ``needs``, no file is checked.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
-    if needs:
-        held = stored_columns(spark, table.inputFiles())
-        if name in SCHEMAS and disagree(held, needs):
-            return read_table(spark, data_dir, name, needs=needs)
-        check_columns(table, f"{name}.parquet", needs, held)
+    if not needs:
+        return spark.read.parquet(table_path(data_dir, name))
+    table = _with_own_types(spark, table_path(data_dir, name))
+    held = stored_columns(spark, table.inputFiles())
+    too_fine = any(NANOSECONDS in columns.values() for columns in held.values())
+    if name in SCHEMAS and (too_fine or disagree(held, needs)):
+        return read_table(spark, data_dir, name, needs=needs)
+    check_columns(table, f"{name}.parquet", needs, held)
     return table
 
 
@@ -113,8 +118,9 @@ def read_parquet(spark: SparkSession, path: str, needs: Sequence[str]) -> DataFr
     """Reads any Parquet table, once each file is seen to hold all of ``needs``.
 
     If the files store one of those as different kinds of number, it gets the widest of them.
+    A time in nanoseconds is read as their number.
     """
-    table = spark.read.parquet(path)
+    table = _with_own_types(spark, path)
     held = stored_columns(spark, table.inputFiles())
     check_columns(table, PurePosixPath(path).name, needs, held)
     if not disagree(held, needs):
@@ -177,6 +183,12 @@ class ArrivalCheck:
             self._passed.update(new)
 
 
+def _with_own_types(spark: SparkSession, path: str) -> DataFrame:
+    """Spark would refuse a whole table over one column of nanoseconds, even an unused one."""
+    with temporary_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        return spark.read.parquet(path)
+
+
 def _reader(spark: SparkSession, root: str, files: Iterable[str]) -> DataFrameReader:
     """A reader for single files of a table, which keeps the columns that their folders give."""
     folder = PurePosixPath(root).name
