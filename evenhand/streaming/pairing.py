@@ -41,10 +41,11 @@ def live_prediction_pairs(
     Copies on either side count once. The pairs are appended to ``<sink.folder>/pairs``, and the
     result is ``(model_name, grp, n_pairs, n_flagged, n_disagree)``.
 
-    One case's predictions are dealt over ``salts`` tasks, each of which keeps the case. That
-    number must stay the same for the life of a sink.
+    One case's predictions are dealt over ``salts`` tasks, each of which keeps the case. The first
+    run of a sink fixes that number, since under a larger one predictions would miss stored cases.
     """
     spark, key = cases.sparkSession, spec.id_col
+    salts = sink.fixed(spark, "salts", salts)
     case_side = with_roles(cases.dropna(subset=[time_col]), spec).select(
         key, "grp", *named(case_time=quoted(time_col), current="pred")
     )

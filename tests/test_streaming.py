@@ -151,6 +151,19 @@ def test_a_batch_reads_no_more_state_as_the_history_grows(spark, tmp_path, setti
     assert len(lookups) == 20 and 0 < sum(lookups[-5:]) <= 1.1 * sum(lookups[1:6])
 
 
+def test_a_restart_with_more_salts_still_finds_the_stored_cases(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    scored = {"screening_id": 7, "model_name": "a", "scored_at": START, "pred": 1}
+    late = [scored | {"prediction_id": key} for key in range(20)]
+    for salts, cases, predictions in ((1, [screening(7)], []), (16, [], late)):
+        data_dir = deliver(tmp_path / "data", screenings=cases, predictions=predictions)
+        streams = [stream_table(spark, data_dir, name) for name in ("screenings", "predictions")]
+        sink = Sink(str(tmp_path / "output"))
+        pairs = pairing.live_prediction_pairs(*streams, SPEC, "screened_at", sink, salts=salts)
+        result = pairs.final()
+    assert_rows(result, [("a", U, 20, 20, 20)])
+
+
 def test_a_feed_without_files_has_an_empty_report_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "screenings.parquet").mkdir()
     before = spark.conf.getAll
