@@ -9,7 +9,9 @@ whose every prefix stays within its proportional share of ``d``. Neither filter
 Only distinct fingerprints are compared, and a task returns a spanning forest of the links it finds,
 never all its pairs. A crowded bucket is cut into slices, which meet two at a time in tiles. For a
 hot bucket that would be quadratic, so its slices are first searched alone, which unites nearly all
-of a large group of near copies. Only the fingerprints left outside then meet the whole bucket.
+of a large group of near copies. The bucket is then parted by ``d + 1`` combs of interleaved bits,
+on one of which any linked pair agrees, while different groups seldom do. In each part, only the
+fingerprints outside its largest group meet the rest.
 """
 
 from __future__ import annotations
@@ -85,6 +87,12 @@ class SimHash:
         choices = np.array(list(combinations(self.segment_masks(), self.key_segments)))
         return np.bitwise_or.reduce(choices, axis=1)
 
+    def comb_masks(self) -> np.ndarray:
+        """Disjoint sets of evenly spaced bits, one more than a link may differ in."""
+        count = self.max_distance + 1
+        combs = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
+        return np.array(combs, np.uint64)
+
     def has_viable_chain(self, differences: np.ndarray) -> np.ndarray:
         """The pigeonring test, on the exclusive or of pairs of fingerprints."""
         ring = np.bitwise_count(self.segment_masks()[:, None] & differences)
@@ -128,9 +136,8 @@ def drop_near_duplicates(
 
 def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Pairs of values of the column ``fingerprint`` that connect whatever links would connect."""
-    masks = F.lit(simhash.key_masks().view(np.int64).tolist()).cast("array<long>")
     distinct = spread(fingerprints.select("fingerprint").distinct(), ["fingerprint"])
-    keyed = distinct.withColumn("mask", F.explode(masks))
+    keyed = distinct.withColumn("mask", _each(simhash.key_masks()))
     entries = keyed.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
     sizes = entries.groupBy("bucket").agg(_n_slices(F.count("*")).alias("slices"))
     crowded = scratch_table(sizes.where("slices > 1"))
@@ -146,7 +153,9 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Dat
         return links
     roots = component_roots(links)
     hot = scratch_table(_with_roots(sliced.where(is_hot).drop("slices"), roots))
-    return roots.union(_link_tiles(_outsider_tiles(hot), simhash))
+    combed = hot.withColumn("mask", _each(simhash.comb_masks()))
+    parts = combed.withColumn("bucket", F.expr("xxhash64(bucket, mask, fingerprint & mask)"))
+    return roots.union(_link_tiles(_outsider_tiles(parts.drop("mask")), simhash))
 
 
 def _grouped(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> DataFrame:
@@ -169,6 +178,10 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _each(masks: np.ndarray) -> Column:
+    return F.explode(F.lit(masks.view(np.int64).tolist()).cast("array<long>"))
+
+
 def _n_slices(n_rows: Column) -> Column:
     return F.ceil(n_rows / SLICE_ROWS)
 

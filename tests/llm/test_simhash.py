@@ -69,7 +69,9 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, monkeypatch, settin
     assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
 
 
-def test_stragglers_join_a_large_group_whose_own_pairs_are_skipped(spark, monkeypatch):
+@pytest.fixture
+def tiled(monkeypatch):
+    """Makes buckets of over 64 hot, and records the rows that each search puts into tiles."""
     monkeypatch.setattr(simhash, "SLICE_ROWS", 64)
     monkeypatch.setattr(simhash, "MAX_SLICES", 1)
     tiled, link_tiles = [], simhash._link_tiles
@@ -79,6 +81,10 @@ def test_stragglers_join_a_large_group_whose_own_pairs_are_skipped(spark, monkey
         return link_tiles(tiles, scheme)
 
     monkeypatch.setattr(simhash, "_link_tiles", counting)
+    return tiled
+
+
+def test_stragglers_join_a_large_group_whose_own_pairs_are_skipped(spark, tiled):
     # A straggler four bits away links to just one member, and one five bits away to none.
     draw, group = random.Random(3), list(range(1024))
     stragglers = [flipped(draw.choice(group), 4 + i % 2, draw, range(10, 63)) for i in range(20)]
@@ -91,6 +97,19 @@ def test_stragglers_join_a_large_group_whose_own_pairs_are_skipped(spark, monkey
     assert for_outsiders < 2 * by_slice
 
 
+def test_several_large_groups_of_one_bucket_are_all_spared(spark, tiled):
+    groups = [far | low for far in (0, 0b11111 << 40, 0b11111 << 50) for low in range(256)]
+    # This one differs in four combs from its only partner, a member of the second group.
+    straggler = groups[300] ^ 0b1111 << 20
+    expected = plain_components({value: value for value in [*groups, straggler]})
+    assert len(set(expected.values())) == 3
+    values = frame(spark, [(value,) for value in expected], "fingerprint long")
+    roots = component_roots(simhash.spanning_links(values))
+    assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
+    by_slice, for_outsiders = tiled
+    assert for_outsiders < by_slice / 10
+
+
 def test_components_of_a_path_and_a_hub_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", -1)
     edges = [(i, i + 1) for i in range(12)] + [(500, i) for i in range(100, 900)] + [(50, 50)]
