@@ -55,12 +55,22 @@ def disagree(held: Footers, names: Sequence[str]) -> bool:
     return any(len({file.get(name.lower()) for file in held.values()}) > 1 for name in names)
 
 
+def has_nanoseconds(held: Footers) -> bool:
+    """Whether any file holds a time that Spark cannot read unaided."""
+    return any(NANOSECONDS in columns.values() for columns in held.values())
+
+
 def widened(schema: StructType, held: Footers) -> StructType:
-    """One file's schema, with room for each column that the files store as different numbers."""
+    """One file's schema, with room for each column that the files store as different numbers.
+
+    A column that any file stores in nanoseconds becomes a time.
+    """
 
     def widest(field: StructField) -> StructField:
         name = field.name.lower()
         stored = {columns[name] for columns in held.values() if name in columns}
+        if NANOSECONDS in stored:
+            return StructField(field.name, DataType.fromDDL(TIME))
         if len(stored) < 2 or not stored <= WHOLE | FRACTIONAL:
             return field
         return StructField(field.name, DoubleType() if stored & FRACTIONAL else LongType())

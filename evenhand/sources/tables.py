@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from evenhand.session import temporary_settings
-from evenhand.sources.drift import by_drift, disagree, read_converted, widened
+from evenhand.sources.drift import by_drift, disagree, has_nanoseconds, read_converted, widened
 from evenhand.sources.files import MissingColumnsError
 from evenhand.sources.footers import (
-    NANOSECONDS,
     absent_columns,
     check_columns,
     partition_columns,
@@ -107,8 +106,7 @@ def read_as_stored(
         return spark.read.parquet(table_path(data_dir, name))
     table = _with_own_types(spark, table_path(data_dir, name))
     held = stored_columns(spark, table.inputFiles())
-    too_fine = any(NANOSECONDS in columns.values() for columns in held.values())
-    if name in SCHEMAS and (too_fine or disagree(held, needs)):
+    if name in SCHEMAS and (has_nanoseconds(held) or disagree(held, needs)):
         return read_table(spark, data_dir, name, needs=needs)
     check_columns(table, f"{name}.parquet", needs, held)
     return table
@@ -118,12 +116,12 @@ def read_parquet(spark: SparkSession, path: str, needs: Sequence[str]) -> DataFr
     """Reads any Parquet table, once each file is seen to hold all of ``needs``.
 
     If the files store one of those as different kinds of number, it gets the widest of them.
-    A time in nanoseconds is read as their number.
+    Times in nanoseconds are converted, and never rounded.
     """
     table = _with_own_types(spark, path)
     held = stored_columns(spark, table.inputFiles())
     check_columns(table, PurePosixPath(path).name, needs, held)
-    if not disagree(held, needs):
+    if not (has_nanoseconds(held) or disagree(held, needs)):
         return table
     schema = widened(table.schema, held)
     return read_converted(_reader(spark, path, held), schema, by_drift(schema, held))

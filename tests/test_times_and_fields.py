@@ -41,7 +41,15 @@ def test_a_table_that_is_all_in_nanoseconds_can_be_read(spark, tmp_path):
     write(tmp_path, "screenings", "a", {"filed_at": before_epoch, "age": [30]})
     declared = read_as_stored(spark, str(tmp_path), "screenings", ["age"])
     assert_rows(filing_times(declared), [("1969-12-31 23:59:59.999999",)])
-    assert_rows(read_parquet(spark, f"{tmp_path}/screenings.parquet", ["age"]), [(-1000, 30)])
+
+
+@pytest.mark.parametrize("units", [("ns", "us"), ("us", "ns")])
+def test_units_are_not_mixed_in_a_table_without_a_declared_schema(spark, tmp_path, units):
+    for number, unit in enumerate(units):
+        times = pa.array([MOMENT], pa.timestamp(unit))
+        write(tmp_path, "own", number, {"filed_at": times, "age": [30]})
+    table = read_parquet(spark, f"{tmp_path}/own.parquet", ["age"])
+    assert_rows(filing_times(table), [(str(MOMENT),)] * 2)
 
 
 @pytest.mark.parametrize(
