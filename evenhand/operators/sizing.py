@@ -58,16 +58,21 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    n_salts: int | None = None,
 ) -> DataFrame:
     """An inner, left or semi join of two large tables, where a key may be hot in ``rows``.
 
     One pass without a wide shuffle lists at most ``1 / HOT_SHARE`` candidates for hot keys. Their
-    rows are dealt over all tasks by a hash of the row, and only their partners are repeated.
+    rows are dealt over ``n_salts`` tasks, by default all, by a hash of the row, and only their
+    partners are repeated.
     """
     key = F.xxhash64(*on)
     hot = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = F.when(key.isin(hot), n_salts or shuffle_width(rows.sparkSession)).otherwise(1)
     salt = spare_name("salt", rows, partners)
     hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     dealt = rows.withColumn(salt, F.pmod(F.hash(*hashable), salts))

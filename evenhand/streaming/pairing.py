@@ -1,11 +1,12 @@
 """Joining two streams whose rows may be years apart and arrive in either order.
 
-What has arrived is kept in Spark's RocksDB state and looked up by id or by a hash of it, so a
+The ids that have arrived are kept in Spark's RocksDB state and looked up singly or by a hash, so a
 micro-batch makes no more lookups than it has rows, however long the history is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from evenhand.functions.counts import CELLS, pooled, tally
 from evenhand.functions.expressions import named, quoted
 from evenhand.operators.cases import with_roles
 from evenhand.operators.revisions import case_facts
-from evenhand.operators.sizing import shuffle_width
+from evenhand.operators.sizing import salted_join, shuffle_width
 from evenhand.spec import AuditSpec
+from evenhand.streaming.history import History
 from evenhand.streaming.keyed import first_deliveries, maximum_changes
 from evenhand.streaming.live import PER_CASE_STATE, LiveTable, Sink, maintain, query_settings
 
@@ -41,39 +43,53 @@ def live_prediction_pairs(
     Copies on either side count once. The pairs are appended to ``<sink.folder>/pairs``, and the
     result is ``(model_name, grp, n_pairs, n_flagged, n_disagree)``.
 
-    One case's predictions are dealt over ``salts`` tasks, each of which keeps the case. The first
-    run of a sink fixes that number, since under a larger one predictions would miss stored cases.
+    Both sides wait in ``<sink.folder>/arrivals``, and each batch is joined with itself and with
+    the earlier rows of nearby days. A join of the two streams would instead make several state
+    lookups and writes for every row. The predictions of a hot case are dealt over ``salts`` tasks.
     """
     spark, key = cases.sparkSession, spec.id_col
-    salts = sink.fixed(spark, "salts", salts)
     case_side = with_roles(cases.dropna(subset=[time_col]), spec).select(
         key, "grp", *named(case_time=quoted(time_col), current="pred")
     )
     model_side = predictions.where("pred IN (0, 1)").select(
         key, "prediction_id", "model_name", "scored_at", "pred"
     )
-    every_salt = F.explode(F.lit(list(range(salts))))
-    repeated = first_deliveries(case_side, key).withColumn("salt", every_salt)
-    dealt = first_deliveries(model_side, "prediction_id")
-    dealt = dealt.withColumn("salt", F.pmod(F.hash("prediction_id"), F.lit(salts)))
+    arrivals = (
+        first_deliveries(case_side, key)
+        .unionByName(first_deliveries(model_side, "prediction_id"), allowMissingColumns=True)
+        .withColumn("day", F.expr("unix_date(coalesce(date(case_time), date(scored_at)))"))
+    )
+    history = History(spark, f"{sink.folder}/arrivals", arrivals.schema)
+    # The date of a time with a zone moves with the session's zone, by up to two days.
+    reach = math.ceil(within_hours / 24) + 2
     in_time = f"scored_at BETWEEN case_time AND case_time + INTERVAL {int(within_hours)} HOURS"
-    pairs = dealt.join(repeated, [key, "salt"]).where(in_time).drop("salt")
     counts = {
         "n_pairs": "count(*)",
         "n_flagged": "count_if(pred = 1)",
         "n_disagree": "count_if(pred != current)",
     }
 
+    def paired(predictions_in: DataFrame, cases_in: DataFrame) -> DataFrame:
+        scored = predictions_in.where("scored_at IS NOT NULL").select(model_side.columns)
+        known = cases_in.where("case_time IS NOT NULL").select(case_side.columns)
+        return salted_join(scored, known, [key], n_salts=salts).where(in_time)
+
     def update(batch: DataFrame, batch_id: int, stored: DataFrame | None) -> DataFrame:
+        new = history.add(batch, batch_id)
+        if batch_id > 0:
+            earlier = history.before(batch_id, new, reach)
+            pairs = paired(new, new.union(earlier)).union(paired(earlier, new))
+        else:
+            pairs = paired(new, new)
         # A replayed batch replaces its own folder.
         path = f"{sink.folder}/pairs/batch={batch_id}"
-        batch.write.parquet(path, mode="overwrite")
-        made = spark.read.schema(batch.schema).parquet(path)
+        pairs.write.parquet(path, mode="overwrite")
+        made = spark.read.schema(pairs.schema).parquet(path)
         added = made.groupBy("model_name", "grp").agg(*named(**counts))
         return _add_to(stored, added, ["model_name", "grp"])
 
     with query_settings(spark, PER_CASE_STATE):
-        return maintain(pairs, sink, update, "append")
+        return maintain(arrivals, sink, update, "append")
 
 
 def live_confusion_counts(

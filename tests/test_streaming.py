@@ -1,6 +1,6 @@
 """Streaming jobs match their batch definitions, however rows arrive and wherever they stop."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -164,6 +164,53 @@ def test_a_restart_with_more_salts_still_finds_the_stored_cases(spark, tmp_path,
     assert_rows(result, [("a", U, 20, 20, 20)])
 
 
+def test_pairing_costs_one_state_lookup_and_one_write_per_row(spark, tmp_path):
+    scored = {"model_name": "a", "scored_at": START, "pred": 1}
+    data_dir = deliver(
+        tmp_path / "data",
+        screenings=[screening(key) for key in range(500)],
+        predictions=[scored | {"prediction_id": key, "screening_id": key} for key in range(500)],
+    )
+    streams = [stream_table(spark, data_dir, name) for name in ("screenings", "predictions")]
+    live = pairing.live_prediction_pairs(*streams, SPEC, "screened_at", Sink(str(tmp_path)))
+    assert_rows(live.final(), [("a", U, 500, 500, 500)])
+    (batch,) = live.query.recentProgress
+    for metric in ("rocksdbGetCount", "rocksdbPutCount"):
+        assert sum(operator.customMetrics[metric] for operator in batch.stateOperators) == 1000
+
+
+def test_either_side_of_a_pair_may_come_late_and_stop_while_it_is_stored(spark, tmp_path):
+    def predictions(case, time):
+        day, tick = timedelta(days=1), timedelta(microseconds=1)
+        scored = {"screening_id": case, "model_name": f"m{case}", "pred": 1}
+        return [
+            scored | {"prediction_id": key, "scored_at": time + delay}
+            for key, delay in enumerate([-tick, timedelta(), day, day + tick], 10 * case)
+        ]
+
+    def run(**tables):
+        data_dir = deliver(tmp_path / "data", **tables)
+        return monitoring.stream_attach_predictions(spark, data_dir, str(tmp_path / "output"))
+
+    early, late = datetime(1969, 12, 31, 23, 59), datetime(2031, 6, 1)
+    run(screenings=[screening(1, screened_at=early)], predictions=predictions(2, late))
+    cases = [screening(1, screened_at=early), screening(2, score=9, screened_at=late)]
+    with stop_before_marker("1-to-1"), pytest.raises(StreamingQueryException, match="stopped at"):
+        run(screenings=cases, predictions=predictions(1, early))
+    with stop_after_marker("1-to-1"), pytest.raises(StreamingQueryException, match="stopped at"):
+        run()
+    result = run(screenings=cases, predictions=predictions(1, early) + predictions(2, late))
+    assert_rows(result, [("m1", U, 2, 2, 2), ("m2", U, 2, 2, 0)])
+    pairs = spark.read.parquet(str(tmp_path / "output" / "pairs"))
+    assert_rows(pairs.select("screening_id", "prediction_id"), [(1, 11), (1, 12), (2, 21), (2, 22)])
+
+
+def test_feeds_without_files_have_no_pairs(spark, tmp_path):
+    for name in ("screenings", "predictions"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert_rows(monitoring.stream_attach_predictions(spark, str(tmp_path)), [])
+
+
 def test_a_feed_without_files_has_an_empty_report_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "screenings.parquet").mkdir()
     before = spark.conf.getAll
